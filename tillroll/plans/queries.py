@@ -1,0 +1,393 @@
+"""The batch jobs as named queries: each runs on a snapshot and returns what the job stored."""
+
+from __future__ import annotations
+
+from collections import Counter
+from datetime import date, datetime
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll import schemas
+from tillroll.functions.dates import time_literal, utc_now
+from tillroll.functions.money import line_revenue, total
+from tillroll.operators import marts
+from tillroll.operators.cleaning import cleaned_lines
+from tillroll.operators.frames import as_rows, union_all
+from tillroll.operators.joins import broadcast_if_small, join_on
+from tillroll.operators.uploads import with_upload
+from tillroll.plans import cleaning, loads, models, quarantine_review, refresh, setup, zone_upkeep
+from tillroll.plans.daily_run import DailyRun
+from tillroll.plans.facts import load_facts
+from tillroll.session import side_by_side
+from tillroll.sources.lake import LegacyZone, from_legacy_zone
+from tillroll.sources.sales_csv import read_delivery
+from tillroll.sources.shared_sales import SharedSales
+from tillroll.sources.snapshot import Snapshot
+from tillroll.sources.warehouse import STAGING_VIEW, Warehouse
+
+# A zone row without the run time and the origin, which differ from run to run.
+_CLEANED = (*(name for name in schemas.SALES.names if name != "processed_at"), "year", "month")
+
+
+def _day_totals(rows: DataFrame, keys: list[str], run_time: datetime) -> DataFrame:
+    is_new = F.col("processed_at") == time_literal(run_time)
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(is_new).alias("new_rows"),
+        total("revenue_clean").alias("revenue"),
+    )
+
+
+def _restore_and_load_zone(snapshot: Snapshot, warehouse: Warehouse) -> list[date]:
+    warehouse.sales.append(snapshot.table("warehouse_sales"))
+    return loads.load_dates(warehouse.sales, from_legacy_zone(snapshot.table("zone_sales"))).dates
+
+
+def csv_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of the landed files with the declared header, typed or marked as corrupt."""
+    snapshot = Snapshot(spark, data_dir)
+    landing = snapshot.landed_files()
+    delivery = read_delivery(landing.read_lines(), landing, snapshot.workspace)
+    cleaning.report_refused(delivery)
+    return delivery.records.drop("source_part").withColumnRenamed("source_file", "file_key")
+
+
+def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone after all typed raw lines went through the gate and were enriched."""
+    snapshot = Snapshot(spark, data_dir)
+    cleaning.clean_uploads(snapshot.table("raw_sales"), snapshot.lake)
+    return snapshot.lake.zone.read().select(*_CLEANED)
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine after the gate: each bad raw line with the first rule that it breaks."""
+    snapshot = Snapshot(spark, data_dir)
+    quarantine = snapshot.lake.quarantine
+    cleaning.quarantine_uploads(snapshot.table("raw_sales"), quarantine)
+    return quarantine.read().select(*schemas.RAW_COLUMNS, "upload_id", "quarantine_reason")
+
+
+def clean_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone after the cleaning job ran over all landed CSV files."""
+    snapshot = Snapshot(spark, data_dir)
+    cleaning.clean_files(spark, snapshot.landed_files().path, snapshot.lake.root)
+    return snapshot.lake.zone.read().select("source_file", *_CLEANED)
+
+
+def uploads_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone rebuilt from the current version of every uploaded file."""
+    snapshot = Snapshot(spark, data_dir)
+    cleaning.rebuild_lake(snapshot.table("raw_sales"), snapshot.table("uploads"), snapshot.lake)
+    return snapshot.lake.zone.read().select("source_file", "upload_id", *_CLEANED)
+
+
+def zone_replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and revenue per day of the zone, after the raw lines replaced their days in it."""
+    snapshot = Snapshot(spark, data_dir)
+    zone, run_time = snapshot.lake.zone, utc_now()
+    zone.append(from_legacy_zone(snapshot.table("zone_sales")))
+    zone_upkeep.replace_zone_dates(zone, cleaned_lines(snapshot.table("raw_sales"), run_time))
+    return _day_totals(zone.read(), ["year", "month", "order_date"], run_time)
+
+
+def zone_month_scan(
+    spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1
+) -> DataFrame:
+    """One month of the zone, read from that month's folder alone."""
+    zone = Snapshot(spark, data_dir).restored_zone()
+    return zone_upkeep.read_month(zone, year, month).drop("file_key")
+
+
+def zone_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month as SQL sees it through a table that was defined before the newest one arrived."""
+    snapshot = Snapshot(spark, data_dir)
+    rows = snapshot.table("zone_sales")
+    folder = F.col("year").cast("bigint") * 100 + F.col("month")
+    is_newest = folder.eqNullSafe(rows.agg(F.max(folder)).first()[0])
+
+    zone = LegacyZone(spark, snapshot.workspace.locate("sales"))
+    name = snapshot.empty_warehouse().name("staging.zone_sales")
+    for arrival in (rows.where(~is_newest), rows.where(is_newest)):
+        zone.append(arrival)
+        zone_upkeep.register_zone(zone, name)
+    return (
+        spark.table(name)
+        .groupBy("year", "month")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("order_date").alias("date_count"),
+            F.count_distinct("file_key").alias("source_files"),
+        )
+    )
+
+
+def zone_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and rows per month, before and after the zone was compacted into one layout."""
+    zone = Snapshot(spark, data_dir).restored_zone(padded_folders=True)
+    return zone_upkeep.compact_zone(zone, written_as=F.col("file_key"))
+
+
+def zone_verify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the folders of the zone and the quarantine hold on storage."""
+    snapshot = Snapshot(spark, data_dir)
+    quarantine = snapshot.lake.quarantine
+    zone, _ = side_by_side(
+        spark, snapshot.restored_zone, lambda: quarantine.append(snapshot.table("quarantine_backlog"))
+    )
+    return zone_upkeep.folder_stock(zone, quarantine)
+
+
+def quarantine_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined lines, as read back from the CSV files that the data team is given."""
+    snapshot = Snapshot(spark, data_dir)
+    backlog = snapshot.table("quarantine_backlog")
+    return quarantine_review.export_csv(backlog, snapshot.workspace.locate("export")).read()
+
+
+def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each distinct quarantined line when it was checked again."""
+    snapshot = Snapshot(spark, data_dir)
+    quarantine = snapshot.lake.quarantine
+    warehouse, _ = side_by_side(
+        spark,
+        snapshot.restored_warehouse,
+        lambda: quarantine.append(snapshot.table("quarantine_backlog")),
+    )
+    lines = quarantine_review.reprocess(quarantine, warehouse.sales)
+    revenue = F.when(F.col("outcome") == quarantine_review.RELEASED, line_revenue())
+    return lines.select(*schemas.RAW_COLUMNS, "outcome", revenue.alias("revenue_clean"))
+
+
+def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of a newly created warehouse, after the existing rows moved in."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.empty_warehouse()
+    setup.set_up(warehouse, snapshot.table("warehouse_sales"), snapshot.table("fact_history"))
+    return setup.describe_tables(warehouse)
+
+
+def warehouse_load_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales table after the zone's rows replaced all stored rows of their dates."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse, zone = side_by_side(spark, snapshot.restored_warehouse, snapshot.restored_zone)
+    loads.load_dates(warehouse.sales, from_legacy_zone(zone.read()))
+    return warehouse.sales.read()
+
+
+def warehouse_upsert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales table after late and corrected lines were merged in, with each row's fate."""
+    snapshot = Snapshot(spark, data_dir)
+    sales, run_time = snapshot.restored_warehouse().sales, utc_now()
+    raw = with_upload(snapshot.table("raw_sales"), snapshot.table("uploads"))
+    updated = loads.upsert_lines(sales, cleaned_lines(raw, run_time))
+
+    stored, is_new = sales.read(), F.col("processed_at").eqNullSafe(time_literal(run_time))
+    kept = stored.where(~is_new).withColumn("action", F.lit("kept"))
+    new = join_on(
+        stored.where(is_new).withColumns(loads.line_key_columns()),
+        broadcast_if_small(updated.withColumn("action", F.lit("updated"))),
+        loads.LINE_KEY,
+        "left",
+    ).fillna("inserted", ["action"])
+    return union_all([kept, new]).select(*schemas.ORDER_COLUMNS, "revenue_clean", "action")
+
+
+def warehouse_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line that the repaired sales table keeps, and how often it had been loaded."""
+    snapshot = Snapshot(spark, data_dir)
+    repaired = snapshot.empty_warehouse().sales
+    lines = loads.remove_copies(snapshot.table("warehouse_sales"), repaired, snapshot.workspace)
+    return lines.select(*schemas.ORDER_COLUMNS, "processed_at", "copies")
+
+
+def concurrent_date_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day as a dashboard sees it after four runs loaded all uploads at the same time.
+
+    Each run takes the uploads of one quarter of the year. Late rows and files that were sent again
+    make their dates overlap.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    raw, uploads = snapshot.table("raw_sales"), snapshot.table("uploads")
+    shared = SharedSales(snapshot.readable_warehouse().sales, snapshot.workspace.locate("loads"))
+
+    def load(quarter: int) -> None:
+        its_uploads = uploads.where(F.quarter("uploaded_at") == quarter)
+        shared.load(cleaned_lines(with_upload(raw, its_uploads)))
+
+    side_by_side(spark, *(partial(load, quarter) for quarter in (1, 2, 3, 4)))
+    return (
+        shared.read()
+        .groupBy("order_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("upload_id").alias("loaded_rows"),
+            F.count_distinct("source_file").alias("source_files"),
+            total("revenue_clean").alias("revenue"),
+        )
+    )
+
+
+def fact_sales_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new fact table: every dated staged line under a key from 1 upwards."""
+    snapshot = Snapshot(spark, data_dir)
+    fact = snapshot.empty_warehouse().fact
+    load_facts(fact, snapshot.staged())
+    return fact.read()
+
+
+def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after the staged lines replaced their dates, under keys never used before."""
+    snapshot = Snapshot(spark, data_dir)
+    fact = snapshot.empty_warehouse().fact
+    fact.append(snapshot.table("fact_history"))
+    report = load_facts(fact, snapshot.staged())
+    return fact.read().withColumn("is_new", F.col("sale_key") >= report.first_key)
+
+
+def stg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging view: sellable lines with tidy text and one revenue column."""
+    return Snapshot(spark, data_dir).readable_warehouse().staging_view()
+
+
+def first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month in which each known customer first bought."""
+    return marts.first_purchases(Snapshot(spark, data_dir).staged())
+
+
+def _stored_mart(snapshot: Snapshot, mart: models.Mart) -> DataFrame:
+    return models.build_mart(snapshot.empty_warehouse(), mart, snapshot.staged())
+
+
+def mart_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored mart of monthly sales by region and category, with running revenue."""
+    return _stored_mart(Snapshot(spark, data_dir), models.REGION_MART)
+
+
+def mart_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored mart of sales per product, ranked within its category."""
+    return _stored_mart(Snapshot(spark, data_dir), models.PRODUCT_MART)
+
+
+def mart_customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored mart of customers and revenue by cohort and months since the first purchase."""
+    return _stored_mart(Snapshot(spark, data_dir), models.COHORT_MART)
+
+
+def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored summary of orders, revenue and customers per day, region and category."""
+    snapshot = Snapshot(spark, data_dir)
+    summary = marts.daily_summary(snapshot.staged())
+    return models.store_daily_summary(snapshot.empty_warehouse().daily_summary, summary)
+
+
+def marts_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of each not-null test, after the staging view and the marts were built."""
+    warehouse = Snapshot(spark, data_dir).readable_warehouse()
+    models.build_models(warehouse)
+    results = models.check_models(warehouse)
+    return spark.range(1).select(as_rows(result.asDict() for result in results)).withColumns(
+        {count: F.col(count).cast("bigint") for count in ("checked_rows", "failures")}
+    )
+
+
+def marts_audited_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each mart, whether its rebuild after a load went live, and what readers see now."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse, before = snapshot.empty_warehouse(), snapshot.staged()
+    side_by_side(
+        spark,
+        *(partial(models.build_mart, warehouse, mart, before) for mart in models.MARTS),
+        lambda: _restore_and_load_zone(snapshot, warehouse),
+    )
+    return union_all(
+        warehouse.mart(verdict.mart.name)
+        .read()
+        .select(
+            F.lit(verdict.mart.name).alias("mart"),
+            F.lit(verdict.candidate_rows).cast("bigint").alias("candidate_rows"),
+            F.lit(verdict.failures).cast("bigint").alias("failures"),
+            F.lit(verdict.published).alias("published"),
+            F.count("*").alias("live_rows"),
+            total(verdict.mart.revenue_column).alias("live_revenue"),
+        )
+        for verdict in models.publish_audited(warehouse)
+    )
+
+
+def daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load of the zone inserted, updated and deleted in the stored daily summary."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.empty_warehouse()
+    _, loaded = side_by_side(
+        spark,
+        lambda: warehouse.daily_summary.replace(marts.daily_summary(snapshot.staged())),
+        lambda: _restore_and_load_zone(snapshot, warehouse),
+    )
+    return refresh.merge_daily_summary(warehouse, loaded)
+
+
+def region_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional mart after a load of the zone, recomputed for the touched months only."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.empty_warehouse()
+    _, loaded = side_by_side(
+        spark,
+        lambda: models.build_mart(warehouse, models.REGION_MART, snapshot.staged()),
+        lambda: _restore_and_load_zone(snapshot, warehouse),
+    )
+    return refresh.refresh_region_mart(warehouse, loaded)
+
+
+def cohort_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose month of first purchase a load of the zone changed."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.empty_warehouse()
+    _, loaded = side_by_side(
+        spark,
+        lambda: warehouse.first_purchase.replace(marts.first_purchases(snapshot.staged())),
+        lambda: _restore_and_load_zone(snapshot, warehouse),
+    )
+    return refresh.merge_first_purchases(warehouse, loaded)
+
+
+def daily_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, revenue and failed tests of each dataset after a whole run over the landed files."""
+    snapshot = Snapshot(spark, data_dir)
+    landing, warehouse = side_by_side(spark, snapshot.landed_files, snapshot.restored_warehouse)
+    run = DailyRun(spark, landing.path, snapshot.workspace.path, catalog_prefix=warehouse.prefix)
+    tests = run.run().raise_errors().steps["test_models"].details["failed_tests"]
+    failed = Counter(test["table_name"] for test in tests)
+    failed["warehouse"] = failed[models.SOURCE]
+
+    datasets: dict[str, tuple[DataFrame, Column | str]] = {
+        "quarantine": (run.lake.quarantine.read(), F.lit(None).cast("double")),
+        "zone": (run.lake.zone.read(), "revenue_clean"),
+        "warehouse": (warehouse.sales.read(), "revenue_clean"),
+        "stg_sales": (spark.table(warehouse.name(STAGING_VIEW)), "revenue"),
+    }
+    for mart in models.MARTS:
+        datasets[mart.name] = (warehouse.mart(mart.name).read(), mart.revenue_column)
+    return union_all(
+        rows.select(
+            F.lit(name).alias("dataset"),
+            F.count("*").alias("row_count"),
+            total(revenue).alias("revenue"),
+            F.lit(failed[name]).alias("failed_tests"),
+        )
+        for name, (rows, revenue) in datasets.items()
+    )
+
+
+def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day of the sales table after a run was stopped inside its load and started again.
+
+    The second start shares nothing with the first but the run's id and what is on storage.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    warehouse, raw = snapshot.restored_warehouse(), snapshot.table("raw_sales")
+    for last_step in ("prepare_load", "commit_load"):
+        run = DailyRun(spark, raw, snapshot.workspace.path, "nightly", (), warehouse.prefix)
+        report = run.run(stop_after=last_step).raise_errors()
+    return _day_totals(warehouse.sales.read(), ["order_date"], report.processed_at)

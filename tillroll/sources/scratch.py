@@ -1,0 +1,61 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.errors import TillrollError
+from tillroll.sources.storage import Folder, unique_name
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the cluster names for intermediate data.
+
+    Only a session that runs on one machine may leave it unset; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master != "local" and not context.master.startswith("local["):
+        raise TillrollError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+    return context.getCheckpointDir()
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a reliable checkpoint, for a result that is used repeatedly."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
+class Workspace(Folder):
+    """A folder under the shared root."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        super().__init__(spark, f"{shared_root(spark)}/tillroll-{name}")
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write large intermediate rows as Parquet, so that later passes can prune columns."""
+        name = f"kept-{unique_name()}"
+        rows.write.parquet(self.locate(name))
+        return self.spark.read.schema(rows.schema).parquet(self.pattern(name))
+
+
+class Scratch(Workspace):
+    """A workspace for one ``with`` block, under a new name of its own. It is removed at the end."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, unique_name())
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._files.delete(self._entry(""), True)

@@ -1,0 +1,115 @@
+"""File operations on whatever Hadoop file system a path belongs to.
+
+Only names and small control files go through here. Rows are always read and written by Spark.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from typing import Any
+from urllib.parse import unquote
+from uuid import uuid4
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def unique_name() -> str:
+    """A name for a folder or a run that no other writer will pick."""
+    return uuid4().hex[:16]
+
+
+def percent_decoded(text: Column) -> Column:
+    """Undo the ``%XX`` escapes in a path. Unlike in a web form, a plus sign is itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+class Folder:
+    """A folder on shared storage. Methods take paths relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._path_class(str(path))
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(location).toString()
+
+    def locate(self, name: str = "") -> str:
+        """The full path of an entry."""
+        return f"{self.path}/{name}" if name else self.path
+
+    def pattern(self, name: str = "") -> str:
+        """The full path of an entry for Spark's readers, which take ``[1]`` or ``*`` for a glob."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.locate(name))
+
+    def child(self, name: str) -> Folder:
+        return Folder(self.spark, self.locate(name))
+
+    def relative(self, uri: str) -> str:
+        """The name within this folder of a file that Spark reports by its URI."""
+        return re.sub(self._leading_part(), "", unquote(uri))
+
+    def relative_column(self, path: Column) -> Column:
+        """The name within this folder of each full, unescaped path in a column."""
+        return F.regexp_replace(path, self._leading_part(), "")
+
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._entry(name))
+
+    def is_folder(self, name: str) -> bool:
+        return self._files.isDirectory(self._entry(name))
+
+    def count(self, name: str) -> int:
+        """The number of entries in a subfolder, 0 if it is absent."""
+        return len(self._files.listStatus(self._entry(name))) if self.exists(name) else 0
+
+    def names(self, name: str = "") -> list[str]:
+        """The sorted entries of a subfolder, without the hidden ones that Spark skips too."""
+        if not self.exists(name):
+            return []
+        found = (entry.getPath().getName() for entry in self._files.listStatus(self._entry(name)))
+        return sorted(entry for entry in found if not entry.startswith(("_", ".")))
+
+    def create(self, name: str = "") -> None:
+        self._files.mkdirs(self._entry(name))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename an entry. The target must not exist yet."""
+        destination = self._entry(target)
+        if self._files.exists(destination):
+            raise FileExistsError(self.locate(target))
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._entry(source), destination):
+            raise OSError(f"could not move {self.locate(source)} to {self.locate(target)}")
+
+    def copy_in(self, local_file: str, name: str) -> int:
+        """Copy a file of this machine into the folder and return its stored size in bytes."""
+        target = self._entry(name)
+        self._files.copyFromLocalFile(False, False, self._path_class(str(local_file)), target)
+        return self._files.getFileStatus(target).getLen()
+
+    def write_json(self, name: str, content: Any) -> None:
+        """Create a control file. It appears under its name whole or not at all."""
+        draft = f"_draft-{unique_name()}"
+        stream = self._files.create(self._entry(draft), False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        self.move(draft, name)
+
+    def read_json(self, name: str) -> Any:
+        stream = self._files.open(self._entry(name))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def _entry(self, name: str):
+        return self._path_class(self.locate(name))
+
+    def _leading_part(self) -> str:
+        """A pattern for this folder at the start of a path, however its scheme is spelled."""
+        depth = len([part for part in self.path.split("/") if part])
+        return f"^(?:[^/]+/+){{{depth}}}"
