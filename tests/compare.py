@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from tillroll.sources.snapshot import TABLES
+from tillroll.statements import expand
 
 # Ratios and fitted values may differ in their last digits. Everything else, money too, is exact.
 UNROUNDED = {
@@ -66,3 +69,16 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         for got, wanted, is_loose in zip(row, by_exact_part[exact_part(row)], loose):
             if is_loose and got is not None:
                 assert math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9), row
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may use the library's shared pieces of SQL."""
+    with duck(data_dir) as connection:
+        return connection.sql(expand(sql)).fetchall()

@@ -89,7 +89,10 @@ def segment_customers(staged: DataFrame) -> DataFrame:
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     points, coordinates = _weighted_points(customers), _standardized(customers)
-    centres = _fill_segments(points, coordinates, _best_centres(points, coordinates))
+    # So few points are their own centres.
+    centres = [list(point) for point in points.select(*coordinates).take(SEGMENTS + 1)]
+    if len(centres) > SEGMENTS:
+        centres = _fill_segments(points, coordinates, _best_centres(points, coordinates))
     return customers.withColumn("segment", _nearest(coordinates, sorted(centres))["segment"])
 
 

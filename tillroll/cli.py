@@ -1,0 +1,228 @@
+"""The command line. A command exits with 1 if one of its steps or checks failed."""
+
+from __future__ import annotations
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.functions.dates import utc_now
+from tillroll.named_queries import QUERIES
+from tillroll.operators.marts import daily_summary
+from tillroll.plans import models, quarantine_review, zone_upkeep
+from tillroll.plans.cleaning import clean_files
+from tillroll.plans.daily_run import LAKE_FOLDER, STEPS, WAREHOUSE_FOLDER, DailyRun
+from tillroll.plans.facts import load_facts
+from tillroll.plans.loads import load_dates
+from tillroll.plans.timestamp_repair import repair_timestamps
+from tillroll.quality import csv_checks
+from tillroll.quality.constraints import report_check
+from tillroll.session import build_session
+from tillroll.sources.lake import Lake
+from tillroll.sources.landing import LandingArea, landing_key
+from tillroll.sources.scratch import Scratch
+from tillroll.sources.synthetic import invent_sales, with_defects
+from tillroll.sources.warehouse import ZONE_TABLE, Warehouse
+from tillroll.streaming.ingest import ingest_files
+
+# A command returns False to report a failure.
+Command = Callable[[SparkSession, Namespace], bool | None]
+
+_ARGUMENTS: dict[str, dict] = {
+    "landing": {"help": "the folder where CSV files land"},
+    "target": {"help": "the folder of the lake, the warehouse and the run records"},
+    "file": {"help": "a CSV file on this machine"},
+    "export": {"help": "the folder for the CSV files"},
+    "statement": {"help": "a Spark SQL statement"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "snapshot": {"help": "the folder with the snapshot's Parquet tables"},
+    "--key": {"action": "append", "default": [], "help": "take only this file or folder"},
+    "--run-id": {"help": "resume the run with this id, or start it"},
+    "--stop-after": {"choices": STEPS, "default": STEPS[-1]},
+    "--day": {"type": date.fromisoformat, "help": "yyyy-mm-dd; today by default"},
+    "--days": {"type": int, "default": 1, "help": "spread the lines over this many days"},
+    "--lines": {"type": int, "default": 100},
+    "--seed": {"type": int, "default": 0},
+    "--every": {"help": "keep running and look for files at this interval, like '1 minute'"},
+    "--month": {"type": int, "nargs": 2, "metavar": ("YEAR", "MONTH")},
+    "--audited": {"action": "store_true", "help": "publish only the marts that pass their tests"},
+    "--show": {"type": int, "default": 20, "help": "how many rows to print"},
+    "--output": {"help": "write all rows to this new Parquet folder instead of printing"},
+}
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+
+
+def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
+    def register(function: Command) -> Command:
+        _COMMANDS[name] = (function, arguments)
+        return function
+
+    return register
+
+
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    return Lake(spark, f"{args.target}/{LAKE_FOLDER}")
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, f"{args.target}/{WAREHOUSE_FOLDER}", args.catalog_prefix)
+    warehouse.create_tables()
+    return warehouse
+
+
+def _present(rows: DataFrame, args: Namespace) -> None:
+    if getattr(args, "output", None):
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.show, truncate=False)
+
+
+@_command("generate", "landing", "--day", "--days", "--lines", "--seed")
+def _generate(spark: SparkSession, args: Namespace) -> None:
+    """Land a file of invented sales with some typical defects."""
+    day = args.day or utc_now().date()
+    lines = with_defects(invent_sales(spark, args.lines, day, args.days, args.seed), args.seed)
+    print(LandingArea(spark, args.landing).deliver(lines, landing_key(f"trial_{day}.csv", day)))
+
+
+@_command("upload", "file", "landing", "--day")
+def _upload(spark: SparkSession, args: Namespace) -> None:
+    """Copy a CSV file into the landing folder of its month of arrival."""
+    key, size = LandingArea(spark, args.landing).upload(args.file, args.day or utc_now().date())
+    print(f"{key} ({size} bytes)")
+
+
+@_command("check-files", "landing", "--show")
+def _check_files(spark: SparkSession, args: Namespace) -> bool:
+    """List the landed files whose header or column types have changed."""
+    with Scratch(spark) as scratch:
+        lines = LandingArea(spark, args.landing).numbered_lines(scratch)
+        findings = {
+            "headers": scratch.keep(csv_checks.check_headers(lines).where("status != 'ok'")),
+            "column types": scratch.keep(csv_checks.infer_types(lines).where("NOT fits")),
+        }
+        for rows in findings.values():
+            _present(rows, args)
+        return all([report_check(name, rows) for name, rows in findings.items()])
+
+
+@_command("run", "landing", "target", "--key", "--run-id", "--stop-after")
+def _run(spark: SparkSession, args: Namespace) -> bool:
+    """Clean landed files, load the warehouse, build the marts and test them."""
+    run = DailyRun(spark, args.landing, args.target, args.run_id, args.key, args.catalog_prefix)
+    return not run.run(args.stop_after).failed
+
+
+@_command("clean", "landing", "target", "--key")
+def _clean(spark: SparkSession, args: Namespace) -> None:
+    """Clean landed files into the zone and the quarantine."""
+    clean_files(spark, args.landing, _lake(spark, args).root, args.key)
+
+
+@_command("watch", "landing", "target", "--every")
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Clean the files that have landed since the last watch."""
+    landing = LandingArea(spark, args.landing)
+    ingest_files(landing, _lake(spark, args), args.every).awaitTermination()
+
+
+@_command("load", "target", "--month")
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load the zone, or one month of it, into the warehouse by replacing whole dates."""
+    zone = _lake(spark, args).zone
+    batch = zone_upkeep.read_month(zone, *args.month) if args.month else zone.read()
+    load_dates(_warehouse(spark, args).sales, batch)
+
+
+@_command("models", "target", "--audited")
+def _models(spark: SparkSession, args: Namespace) -> bool:
+    """Build the staging view and the marts, and test them."""
+    warehouse = _warehouse(spark, args)
+    if args.audited:
+        return all(verdict.published for verdict in models.publish_audited(warehouse))
+    models.build_models(warehouse)
+    return all(result.passed for result in models.check_models(warehouse))
+
+
+@_command("facts", "target")
+def _facts(spark: SparkSession, args: Namespace) -> None:
+    """Load the fact table and rebuild the daily summary from the staging view."""
+    warehouse = _warehouse(spark, args)
+    staged = warehouse.staging_view()
+    print(load_facts(warehouse.fact, staged))
+    models.store_daily_summary(warehouse.daily_summary, daily_summary(staged))
+
+
+@_command("verify", "target", "--show")
+def _verify(spark: SparkSession, args: Namespace) -> None:
+    """List the folders and files of the zone and the quarantine."""
+    lake = _lake(spark, args)
+    _present(zone_upkeep.folder_stock(lake.zone, lake.quarantine).sort("year", "month"), args)
+    for table in (lake.zone, lake.quarantine):
+        _present(zone_upkeep.file_stock(table).sort("file"), args)
+
+
+@_command("compact", "target", "--show")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the zone's small files."""
+    _present(zone_upkeep.compact_zone(_lake(spark, args).zone), args)
+
+
+@_command("repair-timestamps", "target")
+def _repair_timestamps(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the zone's files that hold nanosecond timestamps."""
+    print(f"{len(repair_timestamps(_lake(spark, args).zone))} files repaired")
+
+
+@_command("export-quarantine", "target", "export")
+def _export_quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Write the quarantine as CSV files."""
+    quarantine_review.export_csv(_lake(spark, args).quarantine.read(), args.export)
+
+
+@_command("reprocess", "target")
+def _reprocess(spark: SparkSession, args: Namespace) -> None:
+    """Release the quarantined lines that have been mended into the warehouse."""
+    quarantine_review.reprocess(_lake(spark, args).quarantine, _warehouse(spark, args).sales)
+
+
+@_command("sql", "target", "statement", "--show", "--output")
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run SQL over the zone, the warehouse's tables and the marts."""
+    warehouse = _warehouse(spark, args)
+    warehouse.staging_view()
+    for mart in models.MARTS:
+        warehouse.mart(mart.name).register()
+    zone_upkeep.register_zone(_lake(spark, args).zone, warehouse.name(ZONE_TABLE))
+    _present(spark.sql(args.statement), args)
+
+
+@_command("query", "name", "snapshot", "--show", "--output")
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a snapshot."""
+    _present(QUERIES[args.name](spark, args.snapshot), args)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillroll", description="Sales analytics on Spark.")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    parser.add_argument("--catalog-prefix", default="", help="put before the schema names")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (function, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        command.set_defaults(function=function)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the exit code."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
+    succeeded = args.function(spark or build_session(args.master), args)
+    return 1 if succeeded is False else 0

@@ -64,16 +64,19 @@ def number_stored_rows(stored: DataFrame, name: str, first: int = 1) -> DataFram
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Emit each row ``times`` times. Huge counts are cut into chunks and spread over tasks."""
-    starts = F.sequence(F.lit(0).cast("bigint"), F.col("_times") - 1, F.lit(_REPEAT_CHUNK))
-    copies = F.least(F.col("_times") - F.col("_start"), F.lit(_REPEAT_CHUNK)).cast("int")
+    """Emit each row ``times`` times, with a ``copy_no`` from 0.
+
+    Huge counts are cut into chunks, which are spread over tasks before they are expanded.
+    """
+    last = F.col("_times") - 1
+    starts = F.sequence(F.lit(0).cast("bigint"), last, F.lit(_REPEAT_CHUNK))
+    chunk = F.sequence("_start", F.least(F.col("_start") + (_REPEAT_CHUNK - 1), last))
     return (
         rows.withColumn("_times", times)
         .where(F.col("_times") > 0)
         .withColumn("_start", F.explode(starts))
         .repartition(*rows.columns, "_start")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
-        .select(*rows.columns)
+        .select(*rows.columns, F.explode(chunk).alias("copy_no"))
     )
 
 

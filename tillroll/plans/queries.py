@@ -25,7 +25,8 @@ from tillroll.sources.lake import LegacyZone, from_legacy_zone
 from tillroll.sources.sales_csv import read_delivery
 from tillroll.sources.shared_sales import SharedSales
 from tillroll.sources.snapshot import Snapshot
-from tillroll.sources.warehouse import STAGING_VIEW, Warehouse
+from tillroll.sources.synthetic import imitate_sales, with_defects
+from tillroll.sources.warehouse import STAGING_VIEW, ZONE_TABLE, Warehouse
 
 # A zone row without the run time and the origin, which differ from run to run.
 _CLEANED = (*(name for name in schemas.SALES.names if name != "processed_at"), "year", "month")
@@ -45,6 +46,11 @@ def _restore_and_load_zone(snapshot: Snapshot, warehouse: Warehouse) -> list[dat
     return loads.load_dates(warehouse.sales, from_legacy_zone(snapshot.table("zone_sales"))).dates
 
 
+def lookalike_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invented raw lines with the warehouse's volume, skew and typical defects, for load tests."""
+    return with_defects(imitate_sales(Snapshot(spark, data_dir).staged()))
+
+
 def csv_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the landed files with the declared header, typed or marked as corrupt."""
     snapshot = Snapshot(spark, data_dir)
@@ -108,7 +114,7 @@ def zone_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     is_newest = folder.eqNullSafe(rows.agg(F.max(folder)).first()[0])
 
     zone = LegacyZone(spark, snapshot.workspace.locate("sales"))
-    name = snapshot.empty_warehouse().name("staging.zone_sales")
+    name = snapshot.empty_warehouse().name(ZONE_TABLE)
     for arrival in (rows.where(~is_newest), rows.where(is_newest)):
         zone.append(arrival)
         zone_upkeep.register_zone(zone, name)

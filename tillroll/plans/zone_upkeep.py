@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -55,13 +55,19 @@ def register_zone(zone: Zone, name: str) -> DataFrame:
 
 
 def _spread_over_files(rows: DataFrame, months: DataFrame, rows_per_file: int) -> DataFrame:
-    """Cut each month into even files along its days, never more than it had."""
+    """Cut each month along its days into even files, never more than it had; one task per file."""
+    wanted = F.ceil((F.col("source_rows") - F.col("dropped_rows")) / rows_per_file)
+    months = months.select(*MONTH_FOLDER, F.least("source_files", wanted).alias("files"))
+    all_files = months.agg(F.sum("files")).first()[0]
+    up_to_month = F.sum("files").over(Window.orderBy(*MONTH_FOLDER))
+    months = months.withColumn("first_file", up_to_month - F.col("files"))
+
     days = bucket_offsets(rows, ["order_date"], within=MONTH_FOLDER)
-    days = join_on(days, months.select(*MONTH_FOLDER, "source_files"), MONTH_FOLDER, "inner")
-    files = F.least("source_files", F.ceil(F.col("all_rows") / rows_per_file))
+    days = as_lookup(join_on(days, months, MONTH_FOLDER, "inner"))
     place_in_month = F.col("offset") + F.pmod("_spread", "count")
-    placed = join_on(rows, as_lookup(days), [*MONTH_FOLDER, "order_date"], "inner")
-    return placed.repartition(*MONTH_FOLDER, F.floor(place_in_month * files / F.col("all_rows")))
+    file = F.col("first_file") + F.floor(place_in_month * F.col("files") / F.col("all_rows"))
+    placed = join_on(rows, days, [*MONTH_FOLDER, "order_date"], "inner")
+    return placed.repartitionById(all_files or 1, file.cast("int"))
 
 
 def compact_zone(
@@ -74,7 +80,7 @@ def compact_zone(
     present one. The new files go live only if every month has the rows it should.
     """
     zone.finish_interrupted()
-    old_layout = zone.folder.names()
+    old_layout = zone.entries()
     path = F.col("_metadata.file_path")
     rows = zone.scan().withColumns(
         {

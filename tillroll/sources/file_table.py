@@ -74,8 +74,12 @@ class FileTable:
         rows = self.scan() if where is None else self.scan().where(where)
         return rows.select(*self.schema.names)
 
+    def entries(self) -> list[str]:
+        """The files and partition folders at the top of the table."""
+        return self.folder.names()
+
     def is_empty(self) -> bool:
-        return not self.folder.names()
+        return not self.entries()
 
     def append(self, rows: DataFrame, name: str | None = None) -> int:
         """Add rows and return their number. See ``commit`` for ``name``."""
@@ -85,7 +89,7 @@ class FileTable:
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows. They may be computed from the table itself."""
         self.finish_interrupted()
-        return self.commit(self.prepare(rows, superseded=self.folder.names()))
+        return self.commit(self.prepare(rows, superseded=self.entries()))
 
     def prepare_where(self, rows: DataFrame, stale: Column) -> Change:
         """Prepare to swap the stored rows that meet ``stale`` for ``rows``.

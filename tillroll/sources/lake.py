@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Collection
 from datetime import date
 
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillroll import schemas
 from tillroll.functions.dates import from_nanos
 from tillroll.sources.file_table import FileTable
+from tillroll.sources.landing import CSV_DIALECT
 from tillroll.sources.storage import unique_name
 
 # What marks the path of a file from a writer that spelled January as ``month=01``.
@@ -78,15 +80,20 @@ class CsvExport(FileTable):
     """
 
     file_format = "csv"
-    write_options = {
-        "header": "true",
-        "escape": '"',
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
+    write_options = CSV_DIALECT
+    _OWN_FILES = "part-*.csv"
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         super().__init__(spark, path)
         self.schema = schema
-        self.read_options = {**self.write_options, "multiLine": "true", "nullValue": unique_name()}
+        self.read_options = {
+            **CSV_DIALECT,
+            "multiLine": "true",
+            "charToEscapeQuoteEscaping": '"',
+            "nullValue": unique_name(),
+            "pathGlobFilter": self._OWN_FILES,
+        }
+
+    def entries(self) -> list[str]:
+        """The export's own files. Whatever else people keep in its folder is left alone."""
+        return fnmatch.filter(self.folder.names(), self._OWN_FILES)

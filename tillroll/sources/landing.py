@@ -10,12 +10,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sources.scratch import Workspace
 from tillroll.sources.storage import Folder, percent_decoded, unique_name
 
+# How sales files are written: with a header, quotes doubled, and white space left as it is.
+CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 _PART_OF_FILE = r"^file_key=([^/]+)/(.+)$"
 
 
@@ -60,15 +71,32 @@ class LandingArea(Folder):
             "source_part": F.when(is_part, F.regexp_extract(name, _PART_OF_FILE, 2)),
         }
 
+    def numbered_lines(self, workspace: Workspace) -> DataFrame:
+        """All lines as the CSV checks take them. Storing them fixes their ``line_no``."""
+        return workspace.keep(
+            self.read_lines().select(
+                self.relative_column(percent_decoded(F.col("uri"))).alias("file_key"),
+                F.struct("block", F.monotonically_increasing_id().alias("id")).alias("line_no"),
+                "line_text",
+            )
+        )
+
     def upload(self, local_file: str, day: date) -> tuple[str, int]:
-        """Land a file of this machine, and return its key and its size in bytes.
-
-        The file appears whole or not at all. An earlier version is kept under ``_earlier``.
-        """
-        key = landing_key(Path(local_file).name, day)
-        attempt = unique_name()
-        size = self.copy_in(local_file, f"_incoming/{attempt}")
-        if self.exists(key):
-            self.move(key, f"_earlier/{attempt}/{key}")
-        self.move(f"_incoming/{attempt}", key)
+        """Land a file of this machine, and return its key and its size in bytes."""
+        key, incoming = landing_key(Path(local_file).name, day), f"_incoming/{unique_name()}"
+        size = self.copy_in(local_file, incoming)
+        self._reveal(incoming, key)
         return key, size
+
+    def deliver(self, lines: DataFrame, key: str) -> str:
+        """Land raw lines as the parts of one CSV file, and return the entry that holds them."""
+        entry, incoming = f"file_key={quote(key, safe='')}", f"_incoming/{unique_name()}"
+        lines.write.options(**CSV_DIALECT).csv(self.locate(incoming))
+        self._reveal(incoming, entry)
+        return entry
+
+    def _reveal(self, incoming: str, entry: str) -> None:
+        """Let a file appear whole or not at all. An earlier version is kept under ``_earlier``."""
+        if self.exists(entry):
+            self.move(entry, f"_earlier/{unique_name()}/{entry}")
+        self.move(incoming, entry)

@@ -1,8 +1,9 @@
 """Reading sales CSV files with the declared schema.
 
-Spark's CSV source maps fields by position and either ignores a changed header or fails the whole
-read on it. It also takes ``1d`` or ``NaN`` for a price. So the files are read as text, in one pass:
-each header is judged on its own, and numbers must be spelled plainly.
+Spark's CSV source either ignores a changed header or fails the whole read on it, takes ``1d`` or
+``NaN`` for a price, and gives up on a line with too many commas. So the files are read as text, in
+one pass: each header is judged on its own, numbers must be spelled plainly, and no line can stop
+the job.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import csv_fields, unquote
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.schemas import DOUBLE, INT, RAW_COLUMNS, RAW_LINE
@@ -22,12 +24,11 @@ from tillroll.sources.scratch import Workspace, pin
 
 EXPECTED_HEADER = ",".join(RAW_COLUMNS)
 
+# A double of more digits than these would be infinite.
 _NUMBER_SPELLINGS = {
     INT: r"\A[+-]?[0-9]+\z",
-    DOUBLE: r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z",
+    DOUBLE: r"\A[+-]?(?:[0-9]{1,308}(?:\.[0-9]*)?|\.[0-9]+)\z",
 }
-_TEXT_FIELDS = ", ".join(f"{name} string" for name in (*RAW_COLUMNS, "wrong_width"))
-_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "wrong_width"}
 
 
 @dataclass(frozen=True)
@@ -49,24 +50,23 @@ class Delivery:
 
 def typed_fields(lines: DataFrame) -> DataFrame:
     """Swap ``line_text`` for its typed fields; a malformed line keeps it as ``corrupt_record``."""
-    text = F.col("_fields")
-    checks: list[Column] = [text["wrong_width"].isNull()]
+    texts = {name: unquote(F.get("_fields", place)) for place, name in enumerate(RAW_COLUMNS)}
+    values: dict[str, Column] = {}
+    checks = [F.size("_fields") == len(RAW_COLUMNS)]
     for field in RAW_LINE.fields:
+        text = F.col(field.name)
+        values[field.name] = F.when(text != "", text.try_cast(field.dataType))
         if spelling := _NUMBER_SPELLINGS.get(field.dataType):
-            value = text[field.name]
-            is_number = value.rlike(spelling) & value.try_cast(field.dataType).isNotNull()
-            checks.append(value.isNull() | is_number)
+            checks.append((text == "") | (text.rlike(spelling) & values[field.name].isNotNull()))
 
     well_formed = F.col("_well_formed")
     return (
-        lines.withColumn("_fields", F.from_csv("line_text", _TEXT_FIELDS, _DIALECT))
+        lines.withColumn("_fields", csv_fields(F.col("line_text")))
+        .withColumns(texts)
         .withColumn("_well_formed", reduce(and_, checks))
         .select(
             *(name for name in lines.columns if name != "line_text"),
-            *(
-                F.when(well_formed, text[field.name].try_cast(field.dataType)).alias(field.name)
-                for field in RAW_LINE.fields
-            ),
+            *(F.when(well_formed, value).alias(name) for name, value in values.items()),
             F.when(~well_formed, F.col("line_text")).alias("corrupt_record"),
         )
     )

@@ -18,6 +18,7 @@ from tillroll.sources.file_table import FileTable
 from tillroll.sources.storage import Folder
 from tillroll.sources.versioned_table import VersionedTable
 
+ZONE_TABLE = "staging.zone_sales"
 SALES_TABLE = "staging.sales_raw"
 STAGING_VIEW = "staging.stg_sales"
 FACT_TABLE = "analytics.fact_sales"

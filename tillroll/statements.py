@@ -11,16 +11,27 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
-def _load(package: str, name: str) -> str:
-    text = (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8").strip()
-    return re.sub(r"\$([a-z_]+)", lambda piece: _load("tillroll.operators", piece[1]), text)
+def _file(package: str, name: str):
+    return files(package) / "sql" / f"{name}.sql"
+
+
+def _file_of(query: Callable):
+    return _file(query.__module__.rpartition(".")[0], query.__name__)
+
+
+def expand(sql: str) -> str:
+    """Fill in the shared pieces that a statement names."""
+
+    def piece(name: re.Match) -> str:
+        return expand(_file("tillroll.operators", name[1]).read_text(encoding="utf-8"))
+
+    return re.sub(r"\$([a-z_]+)", piece, sql.strip())
 
 
 def has_sql(query: Callable) -> bool:
-    package = query.__module__.rpartition(".")[0]
-    return (files(package) / "sql" / f"{query.__name__}.sql").is_file()
+    return _file_of(query).is_file()
 
 
 def sql_for(query: Callable) -> str:
     """The statement of a named query, over views that are named like the snapshot's tables."""
-    return _load(query.__module__.rpartition(".")[0], query.__name__)
+    return expand(_file_of(query).read_text(encoding="utf-8"))
