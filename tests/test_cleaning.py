@@ -92,15 +92,19 @@ def test_an_upload_replaces_its_own_rows_and_no_others(spark, lake):
 
 
 def test_a_file_that_is_sent_again_replaces_its_earlier_outcome(spark, landing, lake):
+    def counts():
+        stored = lake.zone.read(), lake.quarantine.read(), lake.files.refused()
+        return [rows.count() for rows in stored]
+
     land(landing, "a.csv", csv_line(), csv_line(quantity=0))
     land(landing, "b.csv", csv_line(), header="wrong")
     clean_files(spark, landing, lake.root)
     clean_files(spark, landing, lake.root)
-    assert [table.read().count() for table in (lake.zone, lake.quarantine, lake.refused)] == [1, 1, 1]
+    assert counts() == [1, 1, 1]
 
     land(landing, "b.csv", csv_line())
     clean_files(spark, landing, lake.root, keys=["b.csv"])
-    assert [table.read().count() for table in (lake.zone, lake.quarantine, lake.refused)] == [2, 1, 0]
+    assert counts() == [2, 1, 0]
 
 
 def test_an_upload_lands_in_the_folder_of_its_day_of_arrival(spark, landing, lake, tmp_path):

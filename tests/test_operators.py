@@ -16,10 +16,10 @@ from tillroll.sources.scratch import Scratch, shared_root
 def test_a_lookup_is_broadcast_only_below_the_size_limit(spark, monkeypatch):
     rows = spark.range(1000)
     lookup = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1000))
-    assert "BroadcastHashJoin" in plan_of(rows.join(joins.as_lookup(lookup), "id"))
+    assert "BroadcastHashJoin" in plan_of(joins.join_lookup(rows, joins.as_lookup(lookup), ["id"]))
 
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10_000)
-    joined = rows.join(joins.as_lookup(lookup), "id")
+    joined = joins.join_lookup(rows, joins.as_lookup(lookup), ["id"])
     assert "Broadcast" not in plan_of(joined)
     assert joined.count() == 10
 
@@ -45,7 +45,7 @@ def test_stored_rows_get_the_same_numbers_however_the_files_are_split(spark, tmp
 def test_positions_run_on_across_buckets(spark):
     rows = spark.range(100).selectExpr("id", "id div 7 AS bucket", "nullif(id % 2, 0) AS side")
     offsets = bucket_offsets(rows, ["bucket"], within=["side"])
-    placed = with_position(rows, offsets, order_by=["id"], weight=F.lit(1))
+    placed = with_position(rows, offsets, order_by=["id"])
     expected = [(number, number // 2, 50) for number in range(100)]
     assert_same_rows(placed.select("id", "position", "all_rows"), expected)
 

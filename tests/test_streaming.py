@@ -78,7 +78,7 @@ def test_each_landed_file_is_cleaned_once(spark, tmp_path, lake, run_twice):
     run_twice(ingest.ingest_files, LandingArea(spark, landing), lake)
     assert_same_rows(lake.zone.read().select("source_file"), [("a.csv",), ("later/b.csv",)])
     assert_same_rows(lake.zone.read().where("source_file = 'a.csv'"), first_row)
-    assert lake.quarantine.read().count() == lake.refused.read().count() == 1
+    assert lake.quarantine.read().count() == lake.files.refused().count() == 1
 
 
 def test_parts_of_one_file_may_fall_into_different_batches(spark, tmp_path, lake):

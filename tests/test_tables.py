@@ -16,6 +16,10 @@ def order_ids(table):
     return sorted(row.order_id for row in table.read().collect())
 
 
+def replacing_old(table, new):
+    return table.remove_where(table.prepare(new), F.col("order_id") == "old")
+
+
 def test_an_absent_table_is_empty_and_reading_does_not_create_it(lake, tmp_path):
     assert lake.zone.read().schema == lake.zone.schema
     assert lake.zone.read().count() == 0
@@ -26,10 +30,11 @@ def test_only_files_with_stale_rows_are_rewritten(spark, lake):
     zone = lake.zone
     zone.append(sales_frame(spark, [sale("2024-01-01"), sale("2024-02-01")]))
     untouched = data_files(zone.folder.path)
-    zone.append(sales_frame(spark, [sale("2024-01-02", order_id=name) for name in ("old", None)]))
+    mixed = [sale("2024-01-02", order_id=name) for name in ("old", None)]
+    zone.append(sales_frame(spark, mixed).coalesce(1))
 
     new = sales_frame(spark, [sale("2024-01-02", order_id="new")])
-    change = zone.prepare_where(new, F.col("order_id") == "old")
+    change = replacing_old(zone, new)
     assert (change.new_rows, change.kept_rows, len(change.superseded)) == (1, 1, 1)
     zone.commit(change)
     assert set(untouched) < set(data_files(zone.folder.path))
@@ -42,7 +47,7 @@ def test_a_commit_that_stops_at_any_file_is_finished_later(spark, lake, cut_powe
     stored = [sale(day, order_id=name) for day in days for name in ("kept", "old")]
     lake.zone.append(sales_frame(spark, stored))
     new = sales_frame(spark, [sale(day, order_id="new") for day in (*days, "2024-03-01")])
-    change = lake.zone.prepare_where(new, F.col("order_id") == "old")
+    change = replacing_old(lake.zone, new)
 
     cut_power(moves)
     with pytest.raises(PowerCut):
@@ -87,15 +92,16 @@ def test_paths_may_hold_spaces_and_pattern_characters(spark, tmp_path):
     sales = SalesTable(spark, str(tmp_path / "my shop [1] 5%+é" / "sales"))
     sales.append(sales_frame(spark, [sale(order_id="old"), sale(order_id="kept")]))
     new = sales_frame(spark, [sale(order_id="new")])
-    sales.commit(sales.prepare_where(new, F.col("order_id") == "old"))
+    sales.commit(replacing_old(sales, new))
     assert order_ids(sales) == ["kept", "new"]
 
 
 def test_a_search_by_date_prunes_folders_and_reaches_the_files(spark, warehouse):
     sales = warehouse.sales
     sales.append(sales_frame(spark, [sale("2024-01-08"), sale("2024-02-08")]))
-    plan = plan_of(sales.read(sales.on_dates([date(2024, 1, 8)])))
-    assert "= 202401)]" in plan and "EqualTo(order_date,2024-01-08)" in plan
+    day = sales.read_dates([date(2024, 1, 8)])
+    assert [file.split("/")[-2] for file in day.inputFiles()] == ["order_month=202401"]
+    assert "EqualTo(order_date,2024-01-08)" in plan_of(day)
 
 
 def test_a_version_is_hidden_until_published_and_old_readers_go_on(spark, warehouse):

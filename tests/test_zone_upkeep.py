@@ -12,6 +12,7 @@ from tests.samples import PowerCut, arrow_table, data_files, sale, sales_frame
 from tillroll import schemas
 from tillroll.errors import CheckFailed
 from tillroll.plans import queries, zone_upkeep
+from tillroll.plans.compaction import compact
 from tillroll.plans.timestamp_repair import repair_timestamps
 from tillroll.sources.lake import Zone
 
@@ -68,26 +69,38 @@ def test_compaction_merges_spellings_and_drops_only_doubled_days(spark, lake, fo
     store(folder, "year=2024/month=1/b.parquet", [sale("2024-01-02")])
     store(folder, "year=2024/month=01/c.parquet", [sale("2024-01-02"), sale("2024-01-03"), sale(None)])
 
-    assert_same_rows(zone_upkeep.compact_zone(lake.zone), [(2024, 1, 3, 6, 1, 5, 1)])
+    assert_same_rows(compact(lake.zone), [(2024, 1, 3, 6, 1, 5, 1)])
     (file,) = data_files(folder)
     assert file.startswith("year=2024/month=1/")
-    assert_same_rows(zone_upkeep.compact_zone(lake.zone), [(2024, 1, 1, 5, 0, 5, 1)])
+    assert_same_rows(compact(lake.zone), [(2024, 1, 1, 5, 0, 5, 1)])
 
 
 def test_compaction_splits_a_huge_day_of_identical_rows(spark, lake, folder):
     for number in range(10):
         store(folder, f"year=2024/month=1/{number}.parquet", [sale()] * 400)
-    assert zone_upkeep.compact_zone(lake.zone, rows_per_file=1000).first().file_count == 4
+    assert compact(lake.zone, rows_per_file=1000).first().file_count == 4
     assert all(800 < pq.read_metadata(folder / file).num_rows < 1200 for file in data_files(folder))
 
 
 def test_compaction_that_loses_rows_does_not_go_live(spark, lake, folder, monkeypatch):
-    store(folder, "year=2024/month=1/a.parquet", [sale()] * 2)
+    store(folder, "year=2024/month=01/a.parquet", [sale()] * 2)
     prepare = Zone.prepare
     monkeypatch.setattr(Zone, "prepare", lambda zone, rows, **how: prepare(zone, rows.limit(1), **how))
     with pytest.raises(CheckFailed):
-        zone_upkeep.compact_zone(lake.zone)
-    assert data_files(folder) == ["year=2024/month=1/a.parquet"]
+        compact(lake.zone)
+    assert data_files(folder) == ["year=2024/month=01/a.parquet"]
+
+
+def test_compaction_of_the_sales_table_leaves_tidy_months_alone(spark, warehouse):
+    sales = warehouse.sales
+    for day in ("2024-01-08", "2024-02-01", "2024-02-02", None, None):
+        sales.append(sales_frame(spark, [sale(day)]))
+    rows, january = sales.read().collect(), data_files(sales.folder.path)[0]
+
+    report = compact(sales).select("order_month", "source_files", "file_count")
+    assert_same_rows(report, [(202401, 1, 1), (202402, 2, 1), (None, 2, 1)])
+    assert_same_rows(sales.read(), rows)
+    assert data_files(sales.folder.path)[0] == january
 
 
 def test_compaction_report(spark, data_dir):
@@ -109,7 +122,7 @@ def test_compaction_report(spark, data_dir):
 
 def test_stock_counts_data_files_and_their_bytes(spark, lake, folder):
     assert zone_upkeep.folder_stock(lake.zone, lake.quarantine).count() == 0
-    lake.zone.append(sales_frame(spark, [sale("2024-01-03"), sale("2024-01-09")]))
+    lake.zone.append(sales_frame(spark, [sale("2024-01-03"), sale("2024-01-09")]).coalesce(1))
     store(folder, "year=2024/month=1/no_rows.parquet", [])
     store(folder, "year=2024/month=2/no_rows.parquet", [])
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import as_lookup, join_lookup
 from tillroll.sources.scratch import pin
 
 # A set is frequent if it is in one basket out of this many, and in no fewer than MIN_BASKETS.
@@ -34,13 +34,14 @@ def _grow(suffixes: DataFrame, min_baskets: int) -> DataFrame:
     """
     found = []
     while True:
-        counts = _extensions(suffixes).groupBy("items").agg(F.sum("baskets").alias("basket_count"))
-        frequent = pin(counts.where(F.col("basket_count") >= min_baskets))
-        found.append(frequent)
-        if frequent.isEmpty():
+        extensions = _extensions(suffixes)
+        counts = extensions.groupBy("items").agg(F.sum("baskets").alias("basket_count"))
+        frequent = as_lookup(counts.where(F.col("basket_count") >= min_baskets))
+        found.append(frequent.rows)
+        if frequent.is_empty:
             return union_all(found)
-        kept = _extensions(suffixes).join(broadcast_if_small(frequent), "items", "left_semi")
-        suffixes = pin(_advance(kept).groupBy("items", "rest").agg(F.sum("baskets").alias("baskets")))
+        kept = _advance(join_lookup(extensions, frequent, ["items"], "left_semi"))
+        suffixes = pin(kept.groupBy("items", "rest").agg(F.sum("baskets").alias("baskets")))
 
 
 def _advance(extensions: DataFrame) -> DataFrame:
@@ -56,14 +57,14 @@ def frequent_sets(staged: DataFrame) -> DataFrame:
     all_baskets = contents.agg(F.count_distinct("order_id")).first()[0]
     min_baskets = max(MIN_BASKETS, -(-all_baskets // ONE_BASKET_IN))
 
-    # At most ONE_BASKET_IN times the mean basket size products are frequent, so one window will do.
+    # At most ONE_BASKET_IN times the mean basket size products are frequent: one window will do.
     # Rare products come first, which keeps the suffixes of the popular ones short.
     rarest_first = Window.orderBy("count", "product_name")
     counted = contents.groupBy("product_name").count().where(F.col("count") >= min_baskets)
-    products = broadcast_if_small(pin(counted.withColumn("item", F.row_number().over(rarest_first))))
+    products = as_lookup(counted.withColumn("item", F.row_number().over(rarest_first)))
 
     baskets = pin(
-        contents.join(products, "product_name")
+        join_lookup(contents, products, ["product_name"])
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .where(F.size("rest") > 1)
@@ -74,8 +75,7 @@ def frequent_sets(staged: DataFrame) -> DataFrame:
 
     support = F.col("basket_count") / all_baskets
     return (
-        sets.withColumn("item", F.explode("items"))
-        .join(products, "item")
+        join_lookup(sets.withColumn("item", F.explode("items")), products, ["item"])
         .groupBy("items", "basket_count")
         .agg(
             F.sort_array(F.collect_list("product_name")).alias("products"),

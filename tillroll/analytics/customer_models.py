@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.customers import customer_lines, customer_measures, last_order_date
 from tillroll.session import side_by_side
-from tillroll.sources.scratch import pin
+from tillroll.sources.scratch import pin_with
 
 MEASURES = ("recency_days", "order_count", "units")
 
@@ -31,7 +31,7 @@ Point = list[float]
 
 
 def _weighted_points(customers: DataFrame, *labels: str) -> DataFrame:
-    return pin(customers.groupBy(*MEASURES, *labels).agg(F.count("*").alias("weight")))
+    return customers.groupBy(*MEASURES, *labels).agg(F.count("*").alias("weight"))
 
 
 def _standardized(customers: DataFrame) -> list[Column]:
@@ -69,7 +69,9 @@ def _best_centres(points: DataFrame, coordinates: list[Column]) -> list[Point]:
     return [centre.tolist() for centre, size in zip(best.clusterCenters(), sizes) if size]
 
 
-def _fill_segments(points: DataFrame, coordinates: list[Column], centres: list[Point]) -> list[Point]:
+def _fill_segments(
+    points: DataFrame, coordinates: list[Column], centres: list[Point]
+) -> list[Point]:
     """While a segment is unused, open it at the point that is farthest from all centres."""
     while len(centres) < SEGMENTS:
         distance = _nearest(coordinates, centres)["distance"]
@@ -84,15 +86,15 @@ def _fill_segments(points: DataFrame, coordinates: list[Column], centres: list[P
 
 def segment_customers(staged: DataFrame) -> DataFrame:
     """Group known customers into five segments of similar recency, frequency and volume."""
-    lines = customer_lines(staged)
-    customers = pin(customer_measures(lines, last_order_date(lines)).select("customer_id", *MEASURES))
-    if customers.isEmpty():
+    customers = customer_measures(customer_lines(staged)).select("customer_id", *MEASURES)
+    points, point_count = pin_with(_weighted_points(customers), F.count("*"))
+    if not point_count:
         return customers.withColumn("segment", F.lit(0))
-    points, coordinates = _weighted_points(customers), _standardized(customers)
-    # So few points are their own centres.
-    centres = [list(point) for point in points.select(*coordinates).take(SEGMENTS + 1)]
-    if len(centres) > SEGMENTS:
+    coordinates = _standardized(customers)
+    if point_count > SEGMENTS:
         centres = _fill_segments(points, coordinates, _best_centres(points, coordinates))
+    else:
+        centres = [list(point) for point in points.select(*coordinates).collect()]
     return customers.withColumn("segment", _nearest(coordinates, sorted(centres))["segment"])
 
 
@@ -103,10 +105,11 @@ def repeat_probabilities(staged: DataFrame) -> DataFrame:
     """
     lines = customer_lines(staged)
     cutoff = F.date_sub(last_order_date(lines), REPEAT_HORIZON_DAYS)
-    customers = pin(customer_measures(lines, cutoff).drop("cents"))
-    points = _weighted_points(customers, "bought_again")
+    customers = customer_measures(lines, cutoff).drop("cents")
     label = F.col("bought_again").cast("double")
-    if not points.agg(F.min(label) < F.max(label)).first()[0]:
+    points = _weighted_points(customers, "bought_again")
+    points, labels_differ = pin_with(points, F.min(label) < F.max(label))
+    if not labels_differ:
         return customers.withColumn("probability", label)
 
     logs = [F.log1p(name) for name in MEASURES]

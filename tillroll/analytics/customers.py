@@ -14,7 +14,7 @@ from tillroll.operators.frames import as_rows, sum_or_zero, union_all
 from tillroll.operators.marts import COHORT_KEY, cohort_totals, customer_months
 from tillroll.operators.sequencing import bucket_offsets, with_position
 from tillroll.operators.staging import dated
-from tillroll.sources.scratch import pin
+from tillroll.sources.scratch import pin_with
 
 TOP_SCORE = 5
 
@@ -32,29 +32,34 @@ def last_order_date(lines: DataFrame) -> Column:
     return F.lit(lines.agg(F.max("order_date")).first()[0]).cast("date")
 
 
-def customer_measures(lines: DataFrame, as_of: Column) -> DataFrame:
-    """What each customer had bought by the day ``as_of``, and whether they ``bought_again`` later."""
-    is_past = F.col("order_date") <= as_of
+def customer_measures(lines: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """What each customer had bought by the day ``as_of``, and whether they ``bought_again`` later.
+
+    That day is by default the last order date. The result is pinned.
+    """
+    is_past = F.lit(True) if as_of is None else F.col("order_date") <= as_of
 
     def past(value: Column) -> Column:
         return F.when(is_past, value)
 
     customers = lines.groupBy("customer_id").agg(
-        F.datediff(as_of, F.max(past(F.col("order_date")))).alias("recency_days"),
+        F.max(past(F.col("order_date"))).alias("latest"),
         F.count_distinct(past(F.col("order_id"))).alias("order_count"),
         F.sum(past(F.col("quantity"))).alias("units"),
         sum_or_zero(past(to_cents("revenue"))).alias("cents"),
         F.bool_or(~is_past).alias("bought_again"),
     )
-    return customers.where(F.col("order_count") > 0)
+    customers, last_day = pin_with(customers.where("order_count > 0"), F.max("latest"))
+    recency = F.datediff(F.lit(last_day).cast("date") if as_of is None else as_of, "latest")
+    return customers.withColumn("latest", recency).withColumnRenamed("latest", "recency_days")
 
 
 def retention(staged: DataFrame) -> DataFrame:
     """Every cohort's activity and revenue in every month up to the last, silent ones included."""
-    totals = pin(cohort_totals(customer_months(dated(staged))))
     first_month = month_number("cohort_month")
-    last_month = totals.agg(F.max(first_month + F.col("months_since_first"))).first()[0] or 0
-    ages = F.explode(F.sequence(F.lit(0).cast("bigint"), last_month - first_month))
+    totals = cohort_totals(customer_months(dated(staged)))
+    totals, last_month = pin_with(totals, F.max(first_month + F.col("months_since_first")))
+    ages = F.explode(F.sequence(F.lit(0).cast("bigint"), (last_month or 0) - first_month))
     triangle = totals.where("months_since_first = 0").select(
         "cohort_month", ages.alias("months_since_first"), F.col("active_customers").alias("size")
     )
@@ -96,13 +101,8 @@ def _fifth_scores(rows: DataFrame, measures: Mapping[str, Column]) -> dict[str,
         return fifths_within(F.col(start) + F.col(length)) - fifths_within(F.col(start))
 
     buckets = bucket_offsets(cells, ["bucket"], within=["measure"])
-    values = with_position(
-        cells.groupBy(cells.columns).agg(F.count("*").alias("ties")),
-        buckets.where(fifths_ending_in("offset", "count") > 0),
-        order_by=["value"],
-        weight=F.col("ties"),
-    )
-    cuts = values.select("measure", value, fifths_ending_in("position", "ties").alias("points"))
+    values = with_position(cells, buckets.where(fifths_ending_in("offset", "count") > 0), ["value"])
+    cuts = values.select("measure", value, fifths_ending_in("position", "copies").alias("points"))
 
     scores = dict.fromkeys(measures, F.lit(1))
     for name, cut, points in cuts.where(F.col("points") > 0).collect():
@@ -112,8 +112,7 @@ def _fifth_scores(rows: DataFrame, measures: Mapping[str, Column]) -> dict[str,
 
 def value_scores(staged: DataFrame) -> DataFrame:
     """Score each known customer from 1 to 5 on recency, frequency and spend; ties share a score."""
-    lines = customer_lines(staged)
-    customers = pin(customer_measures(lines, last_order_date(lines)))
+    customers = customer_measures(customer_lines(staged))
     scores = _fifth_scores(
         customers,
         {

@@ -1,8 +1,8 @@
 """Recommend products from what customers of similar taste buy.
 
 The model is a mixture of taste groups (Breese, Heckerman and Kadie, 1998), fitted by expectation
-maximization. Rows stay partitioned by customer and only group totals are shuffled, so neither a best
-seller nor a huge account makes a hot key, and no pairs of products or customers are ever formed.
+maximization. Rows stay partitioned by customer and only group totals are shuffled, so neither a
+best seller nor a huge account makes a hot key, and no pairs of products or customers are formed.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import Lookup, as_lookup, join_lookup
 from tillroll.operators.sequencing import bucket_offsets, with_position
 from tillroll.sources.scratch import pin
 
@@ -25,114 +25,128 @@ _PASSES = 8
 # products follow them in each list, by popularity.
 MODELLED_PRODUCTS = 50_000
 
-# Each group starts with this many purchases spread by overall popularity, which steadies small ones.
+# Each group starts with this many purchases, spread by popularity, which steadies small groups.
 _PRIOR_PURCHASES = 100
 # A longer history counts as this many purchases, so that resellers do not shape the groups.
 _TYPICAL_HISTORY = 15
-# Customers are handled in chunks whose customer-by-product matrix has at most this many cells.
+# Customers are scored in chunks whose customer-by-product matrix has at most this many cells.
 _CHUNK_CELLS = 2_000_000
 
-Emit = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
+Batches = Iterator[pa.RecordBatch]
 
 
-def _number_products(purchases: DataFrame) -> DataFrame:
-    """Number the products from 0 (``position``), those with the most buyers first."""
+def _number_products(purchases: DataFrame) -> Lookup:
+    """Number the products from 0, those with the most buyers first."""
     products = pin(purchases.groupBy("product_name").agg(F.count("*").alias("buyers")))
     products = products.withColumns(
         {"rarity": -F.col("buyers"), "shard": F.pmod(F.hash("product_name"), F.lit(64))}
     )
     offsets = bucket_offsets(products, ["rarity", "shard"])
-    numbered = with_position(products, offsets, order_by=["product_name"], weight=F.lit(1))
-    return pin(numbered.select(F.col("position").alias("product"), "product_name", "buyers", "all_rows"))
+    numbered = with_position(products, offsets, order_by=["product_name"])
+    return as_lookup(numbered.selectExpr("position AS product", "product_name", "buyers", "all_rows"))
 
 
-def _per_chunk(histories: DataFrame, counts: np.ndarray, emit: Emit, schema: str) -> DataFrame:
-    """Call ``emit`` on chunks of customers, their weighted purchases and their group memberships.
+def _history_reader(counts: np.ndarray) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
+    """A function that weighs a batch of histories under the model ``counts``.
 
-    ``counts`` is the model: the purchases of each product that are credited to each group.
+    The model is the purchases of each product that are credited to each group. The function returns
+    the customer, product and weight of each purchase, and each customer's share in each group.
     """
-    log_tastes = np.log(counts / counts.sum(axis=1, keepdims=True)).T
-    log_sizes = np.log(counts.sum(axis=1))
-    width, typical = counts.shape[1], _TYPICAL_HISTORY
-    chunk_rows = max(1, _CHUNK_CELLS // width)
+    log_tastes = np.log(counts / counts.sum(axis=1, keepdims=True))
+    log_sizes = np.log(counts.sum(axis=1, keepdims=True))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, chunk_rows):
-                chunk = batch.slice(start, chunk_rows)
-                lengths = chunk["bought"].value_lengths().to_numpy()
-                rows = np.repeat(np.arange(chunk.num_rows), lengths)
-                products = chunk["bought"].flatten().to_numpy()
-                rows, products = rows[products < width], products[products < width]
+    def weigh(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        lengths = batch["bought"].value_lengths().to_numpy()
+        products = batch["bought"].flatten().to_numpy()
+        modelled = products < log_tastes.shape[1]
+        buyers, products = np.repeat(np.arange(len(batch)), lengths)[modelled], products[modelled]
+        weights = np.minimum(1, _TYPICAL_HISTORY / lengths[buyers])
 
-                bought = np.zeros((chunk.num_rows, width))
-                bought[rows, products] = np.minimum(1, typical / lengths[rows])
-                fit = bought @ log_tastes + log_sizes
-                members = np.exp(fit - fit.max(axis=1, keepdims=True))
-                yield emit(chunk, bought, members / members.sum(axis=1, keepdims=True))
+        fits = [np.bincount(buyers, taste[products] * weights, len(batch)) for taste in log_tastes]
+        fits = np.array(fits) + log_sizes
+        shares = np.exp(fits - fits.max(axis=0))
+        return buyers, products, weights, shares / shares.sum(axis=0)
 
-    return histories.mapInArrow(run, schema)
+    return weigh
 
 
-def _fit_groups(histories: DataFrame, buyers: np.ndarray, seed: int) -> np.ndarray:
-    """Start from popularity with random tilts, then credit purchases to their buyers' groups."""
+def _credit_groups(histories: DataFrame, counts: np.ndarray) -> np.ndarray:
+    """One pass over all histories: credit each purchase to its buyer's groups."""
+    weigh, shape = _history_reader(counts), counts.shape
+    groups = [f"group_{number}" for number in range(TASTE_GROUPS)]
 
-    def credit(_: pa.RecordBatch, bought: np.ndarray, members: np.ndarray) -> pa.RecordBatch:
-        (seen,) = np.nonzero(bought.any(axis=0))
-        shares = members.T @ bought[:, seen]
-        return pa.record_batch([seen, *shares], names=["product", *groups])
+    def credit(batches: Batches) -> Batches:
+        totals = np.zeros(shape)
+        for batch in batches:
+            buyers, products, weights, shares = weigh(batch)
+            totals += [np.bincount(products, it[buyers] * weights, shape[1]) for it in shares]
+        seen = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch([seen, *totals[:, seen]], names=["product", *groups])
 
-    groups = [f"group_{number}" for number in range(TASTE_GROUPS)]
     schema = ", ".join(["product bigint", *(f"{group} double" for group in groups)])
+    credited = histories.select("bought").mapInArrow(credit, schema)
+    totals = np.array(credited.groupBy("product").sum(*groups).collect())
+    credits = np.zeros(shape)
+    credits[:, totals[:, 0].astype(int)] = totals[:, 1:].T
+    return credits
+
+
+def _fit_groups(histories: DataFrame, buyers: np.ndarray, seed: int) -> np.ndarray:
+    """Start from popularity with random tilts, and improve the groups pass by pass."""
     prior = _PRIOR_PURCHASES * buyers / buyers.sum()
     counts = prior * np.random.default_rng(seed).lognormal(size=(TASTE_GROUPS, len(buyers)))
     for _ in range(_PASSES):
-        credited = _per_chunk(histories.select("bought"), counts, credit, schema)
-        totals = np.array(credited.groupBy("product").sum(*groups).collect())
-        counts = np.tile(prior, (TASTE_GROUPS, 1))
-        counts[:, totals[:, 0].astype(int)] += totals[:, 1:].T
+        counts = prior + _credit_groups(histories, counts)
     return counts
 
 
-def _best_unbought(counts: np.ndarray, catalogue_size: int, wanted: int) -> Emit:
+def _best_unbought(
+    histories: DataFrame, counts: np.ndarray, catalogue_size: int, wanted: int
+) -> DataFrame:
+    """Each customer's list of ``products``, best first."""
+    weigh, width = _history_reader(counts), counts.shape[1]
     tastes = counts / counts.sum(axis=1, keepdims=True)
-    width = counts.shape[1]
 
-    def choose(chunk: pa.RecordBatch, bought: np.ndarray, members: np.ndarray) -> pa.RecordBatch:
-        costs = np.where(bought > 0, np.inf, -(members @ tastes))
+    def best_lists(chunk: pa.RecordBatch) -> list[list[int]]:
+        buyers, products, _, shares = weigh(chunk)
+        costs = -(shares.T @ tastes)
+        costs[buyers, products] = np.inf
         best = np.argpartition(costs, min(wanted, width) - 1, axis=1)[:, :wanted]
-        best = np.take_along_axis(best, np.take_along_axis(costs, best, 1).argsort(axis=1), 1)
-        lists = best.tolist()
-        unbought = (bought == 0).sum(axis=1)
+        lists = np.take_along_axis(best, np.take_along_axis(costs, best, 1).argsort(), 1).tolist()
+
+        unbought = width - np.bincount(buyers, minlength=len(chunk))
         for row in np.flatnonzero(unbought < wanted):
             owned = chunk["bought"][row].values.to_numpy()
             tail = np.arange(width, min(catalogue_size, width + len(owned) + wanted))
             lists[row] = [*lists[row][: unbought[row]], *np.setdiff1d(tail, owned)][:wanted]
-        products = pa.array(lists, pa.list_(pa.int64()))
-        return pa.record_batch({"customer_id": chunk["customer_id"], "products": products})
+        return lists
 
-    return choose
+    def choose(batches: Batches) -> Batches:
+        chunk_rows = _CHUNK_CELLS // width
+        for batch in batches:
+            for start in range(0, len(batch), chunk_rows):
+                chunk = batch.slice(start, chunk_rows)
+                lists = pa.array(best_lists(chunk), pa.list_(pa.int64()))
+                yield pa.record_batch({"customer_id": chunk["customer_id"], "products": lists})
+
+    return histories.mapInArrow(choose, "customer_id string, products array<bigint>")
 
 
 def recommend(lines: DataFrame, wanted: int = 10, seed: int = 0) -> DataFrame:
-    """For each customer of ``lines``, the ``wanted`` best products of those they have not bought."""
+    """For each customer of ``lines``, the ``wanted`` best products that they have not bought."""
     purchases = pin(lines.select("customer_id", "product_name").distinct())
     products = _number_products(purchases)
-    best_sellers = products.where(F.col("product") < MODELLED_PRODUCTS)
+    best_sellers = products.rows.where(F.col("product") < MODELLED_PRODUCTS)
     best_sellers = sorted(best_sellers.select("product", "buyers", "all_rows").collect())
     if not best_sellers:
         return purchases.select("customer_id", F.lit(1).alias("position"), "product_name")
 
-    names = broadcast_if_small(products.select("product", "product_name"))
     # A history lists each product once, so the catalogue bounds it, not the number of orders.
-    histories = purchases.join(names, "product_name").groupBy("customer_id")
+    histories = join_lookup(purchases, products, ["product_name"]).groupBy("customer_id")
     histories = pin(histories.agg(F.collect_list("product").alias("bought")))
     counts = _fit_groups(histories, np.array([row.buyers for row in best_sellers]), seed)
 
-    choose = _best_unbought(counts, best_sellers[0].all_rows, wanted)
-    return (
-        _per_chunk(histories, counts, choose, "customer_id string, products array<bigint>")
-        .select("customer_id", F.posexplode("products").alias("place", "product"))
-        .join(names, "product")
-        .select("customer_id", (F.col("place") + 1).alias("position"), "product_name")
-    )
+    lists = _best_unbought(histories, counts, best_sellers[0].all_rows, wanted)
+    chosen = lists.select("customer_id", F.posexplode("products").alias("place", "product"))
+    named = join_lookup(chosen, products, ["product"])
+    return named.selectExpr("customer_id", "place + 1 AS position", "product_name")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.operators.frames import sum_or_zero, union_all
 from tillroll.operators.staging import dated
-from tillroll.sources.scratch import pin
+from tillroll.sources.scratch import pin_with
 
 MIN_LINES_FOR_FIT = 30
 
@@ -42,8 +42,9 @@ def forecast_revenue(staged: DataFrame, weeks: int = 4) -> DataFrame:
     own means. Days without sales count as 0.
     """
     sales = dated(staged).groupBy("category", F.unix_date("order_date").alias("day"))
-    sales = pin(sales.agg(F.sum(to_cents("revenue")).alias("cents")))
-    first, last = (day or 0 for day in sales.agg(F.min("day"), F.max("day")).first())
+    sales = sales.agg(F.sum(to_cents("revenue")).alias("cents"))
+    sales, *span = pin_with(sales, F.min("day"), F.max("day"))
+    first, last = (day or 0 for day in span)
     sales = sales.where(F.lit(last - first + 1 >= MIN_DAYS_FOR_FORECAST))
 
     every_day = F.explode(F.sequence(F.lit(first), F.lit(last)))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
 from tillroll.functions.money import total
+from tillroll.operators.frames import sum_or_zero
 from tillroll.operators.staging import dated
-from tillroll.sources.scratch import pin
+from tillroll.sources.scratch import pin_with
 
 # 2**14 HyperLogLog registers: at most 16 KB a sketch and a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -71,15 +72,15 @@ def heavy_customers(raw: DataFrame) -> DataFrame:
     Every account above 0.2% of the lines is found, and none below 0.1%. Sketches are merged in
     shards, so that no task has to take in those of all others.
     """
-    shards = pin(
+    shards, all_lines = pin_with(
         raw.dropna(subset="customer_id")
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_SHARDS)).alias("shard"))
         .agg(
             F.count("*").alias("lines"),
             F.expr(f"approx_top_k(customer_id, {_COUNTERS}, {_COUNTERS})").alias("frequent"),
-        )
+        ),
+        sum_or_zero("lines"),
     )
-    all_lines = shards.agg(F.sum("lines")).scalar()
     return (
         shards.select(F.inline("frequent"))
         .groupBy(F.col("item").alias("customer_id"))

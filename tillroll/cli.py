@@ -14,6 +14,7 @@ from tillroll.named_queries import QUERIES
 from tillroll.operators.marts import daily_summary
 from tillroll.plans import models, quarantine_review, zone_upkeep
 from tillroll.plans.cleaning import clean_files
+from tillroll.plans.compaction import compact
 from tillroll.plans.daily_run import LAKE_FOLDER, STEPS, WAREHOUSE_FOLDER, DailyRun
 from tillroll.plans.facts import load_facts
 from tillroll.plans.loads import load_dates
@@ -167,8 +168,9 @@ def _verify(spark: SparkSession, args: Namespace) -> None:
 
 @_command("compact", "target", "--show")
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the zone's small files."""
-    _present(zone_upkeep.compact_zone(_lake(spark, args).zone), args)
+    """Merge the small files of the zone and of the sales table."""
+    for table in (_lake(spark, args).zone, _warehouse(spark, args).sales):
+        _present(compact(table), args)
 
 
 @_command("repair-timestamps", "target")

@@ -13,10 +13,14 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def strict_date_sql(column: str) -> str:
+    """``strict_date`` as SQL text."""
+    return f"if({column} RLIKE r'{_ISO_DAY}', try_cast({column} AS date), NULL)"
+
+
 def strict_date(column: str) -> Column:
     """The date that a text spells exactly as ``yyyy-MM-dd``; null for anything else."""
-    text = F.col(column)
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    return F.expr(strict_date_sql(column))
 
 
 def month_start(day: Column | str) -> Column:
@@ -29,13 +33,13 @@ def month_number(day: Column | str) -> Column:
     return (F.year(day) * 12 + F.month(day)).cast("bigint")
 
 
-def calendar_columns(day: Column | str) -> dict[str, Column]:
+def calendar_columns(column: str) -> dict[str, Column]:
     """The calendar facts that are stored beside a date, by column name."""
-    weekday = F.weekday(day)
+    names = ", ".join(f"'{name}'" for name in WEEKDAYS)
     return {
-        "day": F.dayofmonth(day),
-        "day_of_week": F.get(F.lit(list(WEEKDAYS)), weekday),
-        "is_weekend": weekday >= WEEKDAYS.index("Saturday"),
+        "day": F.dayofmonth(column),
+        "day_of_week": F.expr(f"get(array({names}), weekday({column}))"),
+        "is_weekend": F.weekday(column) >= WEEKDAYS.index("Saturday"),
     }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Doubles multiply and divide whole numbers below this size without losing a digit.
-_EXACT_IN_DOUBLE = 1e15
+_EXACT_IN_DOUBLE = 10**15
 
 
 def _column(value: Column | str) -> Column:
@@ -51,25 +51,23 @@ def line_revenue() -> Column:
     Halves go away from zero. Ordinary lines are computed in whole hundredths of a cent; only
     prices with fractions of a cent and enormous totals take the slower way through decimals.
     """
-    quantity, price = F.col("quantity"), F.col("unit_price")
-    percent_paid = 100 - F.col("discount_pct").cast("bigint")
+    price_cents = "rint(unit_price * 100)"
+    paid_units = "(quantity * (100 - bigint(discount_pct)))"
+    hundredths = f"({price_cents} * {paid_units})"
+    is_ordinary = f"{price_cents} / 100 = unit_price AND abs({hundredths}) < {_EXACT_IN_DOUBLE}"
+    ordinary_cents = f"bigint({hundredths} / 100 + signum({hundredths}) / 2)"
 
-    price_cents = F.rint(price * 100)
-    hundredths = price_cents * quantity * percent_paid
-    is_ordinary = (price_cents / 100 == price) & (F.abs(hundredths) < _EXACT_IN_DOUBLE)
-    ordinary_cents = (hundredths / 100 + F.signum(hundredths) / 2).cast("bigint")
+    exact_price = "try_cast(unit_price AS decimal(24, 6))"
+    unusual_cents = f"round(try_multiply({exact_price}, cast({paid_units} AS decimal(19, 0))))"
+    return F.expr(f"if({is_ordinary}, double({ordinary_cents}), double({unusual_cents})) / 100")
 
-    paid_units = (quantity * percent_paid).cast("decimal(19,0)")
-    unusual_cents = F.round(F.try_multiply(price.try_cast("decimal(24,6)"), paid_units))
-    return from_cents(F.when(is_ordinary, ordinary_cents).otherwise(unusual_cents.cast("double")))
 
-
-def off_by_over_a_cent(stated: Column, computed: Column) -> Column:
-    """Whether two amounts lie more than a cent apart; null if either is null.
+def off_by_over_a_cent(stated: str, computed: str) -> Column:
+    """Whether the amounts in two columns lie more than a cent apart; null if either is null.
 
     Doubles put a gap of exactly one cent on either side of 0.01, so whole cents are compared as
     whole numbers.
     """
-    stated_cents = F.rint(stated * 100)
-    exact_cents = F.when(stated_cents / 100 == stated, stated_cents).otherwise(stated * 100)
-    return F.abs(exact_cents - F.rint(computed * 100)) > 1
+    whole_cents = f"rint({stated} * 100)"
+    stated_cents = f"if({whole_cents} / 100 = {stated}, {whole_cents}, {stated} * 100)"
+    return F.expr(f"abs({stated_cents} - rint({computed} * 100)) > 1")

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import strict_date
+from tillroll.functions.dates import strict_date_sql
 
 # Each quarantine reason with the condition that avoids it. Earlier reasons take priority.
-RULES: dict[str, Callable[[], Column]] = {
-    "null_order_id": lambda: F.col("order_id").isNotNull(),
-    "null_unit_price": lambda: F.col("unit_price").isNotNull(),
-    "negative_unit_price": lambda: F.col("unit_price") >= 0,
-    "null_quantity": lambda: F.col("quantity").isNotNull(),
-    "zero_or_negative_quantity": lambda: F.col("quantity") > 0,
-    "invalid_order_date": lambda: strict_date("order_date").isNotNull(),
+RULES = {
+    "null_order_id": "order_id IS NOT NULL",
+    "null_unit_price": "unit_price IS NOT NULL",
+    "negative_unit_price": "unit_price >= 0",
+    "null_quantity": "quantity IS NOT NULL",
+    "zero_or_negative_quantity": "quantity > 0",
+    "invalid_order_date": f"{strict_date_sql('order_date')} IS NOT NULL",
 }
 
 # Outcomes of a line that are decided outside the rules.
@@ -29,9 +25,10 @@ REFUSED = "refused_header"
 
 def passes_gate() -> Column:
     """Whether a raw line keeps every rule. Never null."""
-    return reduce(and_, (holds() for holds in RULES.values()))
+    return F.expr(" AND ".join(f"({holds})" for holds in RULES.values()))
 
 
 def first_broken_rule() -> Column:
     """The reason of the first rule that a raw line breaks; null if it passes the gate."""
-    return F.coalesce(*(F.when(~holds(), reason) for reason, holds in RULES.items()))
+    cases = " ".join(f"WHEN NOT ({holds}) THEN '{reason}'" for reason, holds in RULES.items())
+    return F.expr(f"CASE {cases} END")

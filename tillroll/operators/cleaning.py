@@ -44,7 +44,7 @@ def cleaned_lines(raw: DataFrame, processed_at: datetime | None = None) -> DataF
     return typed.withColumns(
         {
             **calendar_columns("order_date"),
-            "revenue_mismatch": off_by_over_a_cent(F.col("revenue"), F.col("revenue_clean")),
+            "revenue_mismatch": off_by_over_a_cent("revenue", "revenue_clean"),
             "processed_at": time_literal(processed_at or utc_now()),
             "job_version": F.lit(JOB_VERSION),
             "year": F.year("order_date"),

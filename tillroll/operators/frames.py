@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,6 +44,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return first
 
 
+def observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Callable[[], list[Any]]]:
+    """Let the next action on ``rows`` compute aggregates too, instead of a pass of their own.
+
+    Returns the rows to act on, and a function that gives the aggregates' values afterwards.
+    """
+    seen = Observation()
+    named = (aggregate.alias(f"figure_{place}") for place, aggregate in enumerate(aggregates))
+    return rows.observe(seen, *named), lambda: list(seen.get.values())
+
+
 def sum_or_zero(values: Column | str) -> Column:
     """Aggregate: the sum of whole numbers, 0 instead of null when there is none."""
     return F.coalesce(F.sum(values), F.lit(0))

@@ -1,49 +1,96 @@
-"""Joins in which null is an ordinary key value, and broadcasts behind a size check."""
+"""Joins in which null is an ordinary key value, and that choose their way by measured size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from tillroll.operators.frames import sum_or_zero
-from tillroll.sources.scratch import pin
+from tillroll.sources.scratch import pin_with
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 _WORD_BYTES = 8
+_MIN_KEY_BUCKETS = 256
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """Scan ``rows`` for their uncompressed size. Arrays are taken to hold numbers."""
-    size = F.lit(_WORD_BYTES * (len(rows.columns) + 1))
-    for field in rows.schema.fields:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            size += F.coalesce(F.array_size(field.name), F.lit(0)) * _WORD_BYTES
-    return rows.agg(sum_or_zero(size)).first()[0]
+@dataclass(frozen=True)
+class Lookup:
+    """The smaller side of a join, pinned, with a bound on its uncompressed size."""
 
+    rows: DataFrame
+    size_bytes: int
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Hint a broadcast if the measured size allows it, and a shuffle join otherwise.
+    @property
+    def is_empty(self) -> bool:
+        return self.size_bytes == 0
 
-    Adaptive execution splits the hot keys of a shuffle join. It can only do so when the side is
-    read from storage, not straight from an aggregation on the same keys.
-    """
-    small = measured_bytes(stored) <= BROADCAST_LIMIT_BYTES
-    return stored.hint("broadcast" if small else "merge")
+    @property
+    def is_small(self) -> bool:
+        return self.size_bytes <= BROADCAST_LIMIT_BYTES
+
+    def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Lookup:
+        """Some of the rows or columns, under the same bound."""
+        return replace(self, rows=narrow(self.rows))
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: the uncompressed size of ``rows``. Arrays are taken to hold numbers."""
+    parts = [str(_WORD_BYTES * (len(rows.columns) + 1))]
+    for field in rows.schema.fields:
+        if isinstance(field.dataType, StringType):
+            parts.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            parts.append(f"coalesce(array_size(`{field.name}`), 0) * {_WORD_BYTES}")
+    return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Compute the smaller side of a join once, and choose the join by its real size."""
-    return broadcast_if_small(pin(rows))
+def as_lookup(rows: DataFrame) -> Lookup:
+    """Compute ``rows`` once, and measure them in the same pass."""
+    return Lookup(*pin_with(rows, total_bytes(rows)))
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on equally named columns, where null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join that cuts the hot keys of ``rows`` into pieces of ordinary size.
+
+    Adaptive execution finds skew by compressed bytes, and so misses a group of copies. Here rows
+    are counted per bucket of key hashes instead. A bucket gets a piece for each fair share that it
+    holds, and ``side`` is copied to each piece, which at most doubles it.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, _MIN_KEY_BUCKETS)
+    typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
+    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(buckets)).cast("int")
+
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    fair_share = sum(sizes.values()) // buckets + 1
+    counts = (str(max(sizes.get(number, 0) // fair_share, 1)) for number in range(buckets))
+    pieces = F.get(F.expr(f"array({', '.join(counts)})"), bucket)
+
+    # Unlike a random number, the partition id is the same when a task is run again.
+    salted = rows.withColumn("_piece", F.spark_partition_id() % pieces)
+    copied = side.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return join_on(salted, copied.hint("merge"), [*keys, "_piece"], how).drop("_piece")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: Lookup, keys: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """Join a lookup to ``rows``: by broadcast if it is small, else by a salted shuffle.
+
+    Null equals null. Without ``keys``, all columns of the lookup are compared.
+    """
+    keys = keys or lookup.rows.columns
+    if lookup.is_small:
+        return join_on(rows, lookup.rows.hint("broadcast"), keys, how)
+    return _salted_join(rows, lookup.rows, keys, how)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import sum_or_zero, union_all
-from tillroll.operators.joins import as_lookup, join_on
+from tillroll.operators.joins import as_lookup, join_lookup
 from tillroll.sources.scratch import pin
 
 # The most copies that one input row is expanded to within a task.
@@ -20,13 +20,17 @@ def _sum_before(weight: Column | str, window: Window) -> Column:
     return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
 
 
-def bucket_offsets(rows: DataFrame, bucket: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+def bucket_offsets(
+    rows: DataFrame, bucket: Sequence[str], within: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Count the rows in each bucket (``count``), below it (``offset``) and in all (``all_rows``).
 
-    The window sees one row per bucket, however many rows the buckets hold.
+    A row counts as often as its ``weight`` column says, or once. The window sees one row per
+    bucket, however many rows the buckets hold.
     """
     group = Window.partitionBy(*within)
-    sizes = rows.groupBy(*within, *bucket).count()
+    size = F.sum(weight) if weight else F.count("*")
+    sizes = rows.groupBy(*within, *bucket).agg(size.alias("count"))
     return sizes.select(
         "*",
         _sum_before("count", group.orderBy(*bucket)).alias("offset"),
@@ -34,19 +38,18 @@ def bucket_offsets(rows: DataFrame, bucket: Sequence[str], within: Sequence[str]
     )
 
 
-def with_position(
-    rows: DataFrame, offsets: DataFrame, order_by: Sequence[str], weight: Column
-) -> DataFrame:
-    """Add ``position``: the summed ``weight`` of all rows that sort before a row.
+def with_position(rows: DataFrame, offsets: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Each distinct row with its ``copies`` and its ``position``, the number of rows before it.
 
-    Each bucket of ``offsets`` (see ``bucket_offsets``) is sorted on its own. Rows of buckets
-    that it does not list are left out.
+    Each bucket of ``offsets`` (see ``bucket_offsets``) is sorted on its own. Rows of buckets that
+    it does not list are left out before anything is shuffled.
     """
     offsets = offsets.drop("count")
     bucket = [name for name in offsets.columns if name not in ("offset", "all_rows")]
-    inside = _sum_before(weight, Window.partitionBy(*bucket).orderBy(*order_by))
-    placed = join_on(rows, as_lookup(offsets), bucket, "inner")
-    return placed.withColumn("position", F.col("offset") + inside).drop("offset")
+    listed = join_lookup(rows, as_lookup(offsets), bucket)
+    distinct = listed.groupBy(listed.columns).agg(F.count("*").alias("copies"))
+    inside = _sum_before("copies", Window.partitionBy(*bucket).orderBy(*order_by))
+    return distinct.withColumn("position", F.col("offset") + inside).drop("offset")
 
 
 def number_stored_rows(stored: DataFrame, name: str, first: int = 1) -> DataFrame:
@@ -60,7 +63,7 @@ def number_stored_rows(stored: DataFrame, name: str, first: int = 1) -> DataFram
     )
     offsets = as_lookup(bucket_offsets(located, ["_file"]))
     number = F.col("offset") + F.col("_place") + first
-    return located.join(offsets, "_file").select(number.alias(name), *stored.columns)
+    return join_lookup(located, offsets, ["_file"]).select(number.alias(name), *stored.columns)
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:

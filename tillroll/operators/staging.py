@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import TIDY_SQL
@@ -35,10 +35,14 @@ def staging_sql(sales_table: str) -> str:
 
 def dated(lines: DataFrame) -> DataFrame:
     """The lines that have an order date."""
-    return lines.where(F.col("order_date").isNotNull())
+    return lines.where("order_date IS NOT NULL")
 
 
-def order_dates(lines: DataFrame) -> list[date]:
-    """The days that occur among lines. The calendar bounds the list, not the number of rows."""
-    days = dated(lines).select("order_date").distinct().collect()
-    return sorted(row.order_date for row in days)
+def distinct_days() -> Column:
+    """Aggregate: the order dates, sorted. The calendar bounds the list, not the number of rows."""
+    return F.sort_array(F.collect_set("order_date"))
+
+
+def undated_count() -> Column:
+    """Aggregate: the number of lines without an order date."""
+    return F.expr("count_if(order_date IS NULL)")

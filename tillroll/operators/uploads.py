@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import as_lookup, join_lookup
 
 # Uploads are ordered by these columns; the id only breaks ties in time.
 ARRIVAL_ORDER = ("uploaded_at", "upload_id")
@@ -16,13 +16,13 @@ ARRIVAL_ORDER = ("uploaded_at", "upload_id")
 def with_upload(raw: DataFrame, uploads: DataFrame) -> DataFrame:
     """The rows of listed uploads, with their ``source_file`` and ``uploaded_at``."""
     listed = uploads.select("upload_id", F.col("object_key").alias("source_file"), "uploaded_at")
-    return raw.join(broadcast_if_small(listed), "upload_id")
+    return join_lookup(raw, as_lookup(listed), ["upload_id"])
 
 
-def latest_upload(rows: DataFrame, per: Sequence[str]) -> DataFrame:
-    """The ``uploaded_at`` and ``upload_id`` of the last upload with rows in each group.
+def latest_upload(rows: DataFrame, per: Sequence[str], *more: Column) -> DataFrame:
+    """The ``uploaded_at`` and ``upload_id`` of each group's last upload, and ``more`` aggregates.
 
     An aggregate, unlike a window, merges a hot group on the map side.
     """
-    latest = rows.groupBy(*per).agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("arrival"))
-    return latest.select(*per, "arrival.*")
+    latest = rows.groupBy(*per).agg(*more, F.max(F.struct(*ARRIVAL_ORDER)).alias("arrival"))
+    return latest.select("*", "arrival.*").drop("arrival")

@@ -8,22 +8,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, field
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.errors import CheckFailed
 from tillroll.operators.cleaning import cleaned_lines, rejected_lines
-from tillroll.operators.frames import sum_or_zero
+from tillroll.operators.frames import observed
+from tillroll.operators.joins import as_lookup
+from tillroll.operators.staging import distinct_days
 from tillroll.operators.uploads import latest_upload, with_upload
 from tillroll.session import side_by_side
 from tillroll.sources.file_table import FileTable
 from tillroll.sources.lake import Lake, Quarantine
 from tillroll.sources.landing import LandingArea
 from tillroll.sources.sales_csv import Delivery, read_delivery
-from tillroll.sources.scratch import Scratch, pin
+from tillroll.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -36,15 +37,19 @@ class CleaningReport:
     quarantined_rows: int
     written_rows: int
     refused_files: int = 0
+    dates: Sequence[date] = field(default=(), compare=False, repr=False)
 
 
-def _replace_origins(table: FileTable, rows: DataFrame, origins: DataFrame) -> int:
-    return table.commit(table.prepare_keys(rows, origins))
+def _replace_uploads(table: FileTable, rows: DataFrame, raw: DataFrame) -> int:
+    change = table.prepare(rows)
+    if not table.is_empty():
+        change = table.remove_keys(change, as_lookup(raw.select("upload_id").distinct()))
+    return table.commit(change)
 
 
 def quarantine_uploads(raw: DataFrame, quarantine: Quarantine) -> int:
     """Store the bad lines of the uploads in ``raw`` and return their number."""
-    count = _replace_origins(quarantine, rejected_lines(raw), raw.select("upload_id").distinct())
+    count = _replace_uploads(quarantine, rejected_lines(raw), raw)
     log.info("quarantined %d rows in %s", count, quarantine.folder.path)
     return count
 
@@ -53,35 +58,41 @@ def clean_uploads(
     raw: DataFrame, lake: Lake, processed_at: datetime | None = None
 ) -> CleaningReport:
     """Clean typed lines that carry the ``upload_id`` they came with."""
-    cleaned = cleaned_lines(raw, processed_at)
+    cleaned, figures = observed(cleaned_lines(raw, processed_at), distinct_days())
     written, quarantined = side_by_side(
         lake.spark,
-        lambda: _replace_origins(lake.zone, cleaned, raw.select("upload_id").distinct()),
+        lambda: _replace_uploads(lake.zone, cleaned, raw),
         lambda: quarantine_uploads(raw, lake.quarantine),
     )
-    report = CleaningReport(written + quarantined, quarantined, written)
+    report = CleaningReport(written + quarantined, quarantined, written, dates=figures()[0])
     log.info("%s", report)
     return report
 
 
 def rebuild_lake(raw: DataFrame, uploads: DataFrame, lake: Lake) -> CleaningReport:
     """Replace zone and quarantine by the lines of each file's last upload, even an empty one."""
-    current = pin(latest_upload(uploads, per=["object_key"]))
+    current = latest_upload(uploads, per=["object_key"])
     lines = with_upload(raw, current)
-    written, quarantined = side_by_side(
+    cleaned, figures = observed(cleaned_lines(lines), distinct_days())
+    listed, good, bad = side_by_side(
         lake.spark,
-        lambda: lake.zone.overwrite(cleaned_lines(lines)),
-        lambda: lake.quarantine.overwrite(rejected_lines(lines)),
+        lambda: lake.files.prepare_all(current.withColumnRenamed("object_key", "source_file")),
+        lambda: lake.zone.prepare_all(cleaned),
+        lambda: lake.quarantine.prepare_all(rejected_lines(lines)),
     )
-    report = CleaningReport(written + quarantined, quarantined, written)
+    lake.files.commit(listed)
+    written, quarantined = lake.zone.commit(good), lake.quarantine.commit(bad)
+    report = CleaningReport(written + quarantined, quarantined, written, dates=figures()[0])
     log.info("%s", report)
     return report
 
 
-def report_refused(delivery: Delivery) -> None:
-    """Log each refused file with the header that it has."""
-    for file in delivery.refused.toLocalIterator():
-        log.warning("refused %s, whose header is: %s", file.source_file, file.header or "(absent)")
+def report_refused(delivery: Delivery) -> int:
+    """Log each refused file with the header that it has, and return their number."""
+    headers = dict(delivery.refused.select("source_file", "header").collect())
+    for file, header in sorted(headers.items()):
+        log.warning("refused %s, whose header is: %s", file, header or "(absent)")
+    return len(headers)
 
 
 def clean_lines(
@@ -94,27 +105,28 @@ def clean_lines(
     """Clean the text lines of whole files of ``landing``.
 
     Stored rows that agree with one of these files in ``replace_by`` are replaced, also when the
-    file is refused now.
+    file is refused now. A file is listed in ``lake.files`` before its rows go in, so the zone has
+    to be searched for such rows only if a file is on that list already.
     """
     with Scratch(lake.spark) as scratch:
         delivery = read_delivery(lines, landing, scratch)
-        origins = delivery.files.select(*replace_by).distinct()
-        cleaned = cleaned_lines(delivery.records, processed_at)
-        file_counts = delivery.files.agg(
-            sum_or_zero(F.when(F.col("accepted"), F.col("data_lines"))),
-            F.count_distinct(F.when(~F.col("accepted"), F.col("source_file"))),
-        )
-        written, quarantined, (raw_rows, refused_files), *_ = side_by_side(
+        origins = delivery.files.narrowed(lambda files: files.select(*replace_by))
+        cleaned, figures = observed(cleaned_lines(delivery.records, processed_at), distinct_days())
+        good, bad, listed, refused_files = side_by_side(
             lake.spark,
-            lambda: _replace_origins(lake.zone, cleaned, origins),
-            lambda: _replace_origins(lake.quarantine, rejected_lines(delivery.records), origins),
-            file_counts.first,
-            lambda: _replace_origins(lake.refused, delivery.refused, origins),
+            lambda: lake.zone.prepare(cleaned),
+            lambda: lake.quarantine.prepare(rejected_lines(delivery.records)),
+            lambda: lake.files.remove_keys(lake.files.prepare(delivery.files.rows), origins),
             lambda: report_refused(delivery),
         )
-    report = CleaningReport(raw_rows, quarantined, written, refused_files)
-    if raw_rows != quarantined + written:
+    (days,) = figures()
+    report = CleaningReport(delivery.data_lines, bad.new_rows, good.new_rows, refused_files, days)
+    if report.raw_rows != report.quarantined_rows + report.written_rows:
         raise CheckFailed(f"lines are unaccounted for: {report}")
+
+    lake.files.commit(listed)
+    for table, change in ((lake.zone, good), (lake.quarantine, bad)):
+        table.commit(table.remove_keys(change, origins) if listed.superseded else change)
     log.info("%s", report)
     return report
 

@@ -5,15 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.errors import WriteConflict
-from tillroll.functions.dates import is_one_of, time_literal, utc_now
-from tillroll.operators.staging import order_dates
+from tillroll.functions.dates import utc_now
 from tillroll.plans.cleaning import clean_lines, clean_uploads
 from tillroll.plans.models import build_models, check_models
 from tillroll.sources.file_table import Change
@@ -124,10 +122,12 @@ class DailyRun:
 
     def _clean(self) -> dict[str, Any]:
         if isinstance(self.source, DataFrame):
-            return asdict(clean_uploads(self.source, self.lake, self.processed_at))
-        landing = LandingArea(self.spark, self.source)
-        lines = landing.read_lines(self.keys)
-        return asdict(clean_lines(lines, landing, self.lake, self.processed_at))
+            report = clean_uploads(self.source, self.lake, self.processed_at)
+        else:
+            landing = LandingArea(self.spark, self.source)
+            lines = landing.read_lines(self.keys)
+            report = clean_lines(lines, landing, self.lake, self.processed_at)
+        return {**asdict(report), "dates": [day.isoformat() for day in report.dates]}
 
     def _prepare_load(self) -> dict[str, Any]:
         """Write the new warehouse files.
@@ -135,10 +135,10 @@ class DailyRun:
         Each date of the batch is loaded with all that the zone holds for it, so that a few late
         lines do not wipe out what other files brought for their day.
         """
-        zone, sales = self.lake.zone.read(), self.warehouse.sales
-        days = order_dates(zone.where(F.col("processed_at") == time_literal(self.processed_at)))
-        batch = zone.where(self.lake.zone.in_months_of(days) & is_one_of("order_date", days))
-        return asdict(sales.prepare_where(batch, sales.on_dates(days)))
+        days = [date.fromisoformat(day) for day in self.journal.read_json("clean.json")["dates"]]
+        self.lake.zone.finish_interrupted()
+        change, _ = self.warehouse.sales.prepare_dates(self.lake.zone.read_dates(days))
+        return asdict(change)
 
     def _commit_load(self) -> dict[str, Any]:
         sales, name = self.warehouse.sales, f"run-{self.run_id}"

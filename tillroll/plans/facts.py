@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import CheckFailed
 from tillroll.functions.dates import is_one_of
+from tillroll.operators.frames import observed
 from tillroll.operators.sequencing import number_stored_rows
-from tillroll.operators.staging import dated
-from tillroll.quality.constraints import key_defects
+from tillroll.operators.staging import dated, distinct_days, undated_count
+from tillroll.quality.constraints import distinct_numbers
 from tillroll.session import side_by_side
 from tillroll.sources.scratch import Scratch
 from tillroll.sources.warehouse import FactTable
@@ -37,22 +38,20 @@ def load_facts(fact: FactTable, staged: DataFrame) -> FactLoadReport:
     only if the required columns are filled and the new keys are unique.
     """
     fact.finish_interrupted()
+    staged, figures = observed(staged, distinct_days(), undated_count())
     with Scratch(fact.spark) as scratch:
-        batch, rows_per_day, greatest_key = side_by_side(
+        batch, greatest_key = side_by_side(
             fact.spark,
             lambda: scratch.keep(dated(staged)),
-            lambda: dict(staged.groupBy("order_date").count().collect()),
             lambda: fact.read().agg(F.max("sale_key")).first()[0],
         )
-        undated_rows = rows_per_day.pop(None, 0)
         first_key = (greatest_key or 0) + 1
-        keyed = number_stored_rows(batch, "sale_key", first_key)
-        change = fact.prepare_where(keyed, is_one_of("order_date", rows_per_day))
+        change = fact.prepare(number_stored_rows(batch, "sale_key", first_key))
 
+    days, undated_rows = figures()
     if undated_rows:
         log.warning("left out %d staged rows without an order date", undated_rows)
-    new_rows = fact.preview(change).where(F.col("sale_key") >= first_key)
-    repeated_keys, _ = key_defects(new_rows, ["sale_key"])
-    if repeated_keys:
-        raise CheckFailed(f"{repeated_keys} new sale keys are not unique")
+    if repeats := change.new_rows - distinct_numbers(fact.preview(change), "sale_key"):
+        raise CheckFailed(f"{repeats} new facts repeat the sale key of another")
+    change = fact.remove_where(change, is_one_of("order_date", days))
     return FactLoadReport(first_key, fact.commit(change), undated_rows)

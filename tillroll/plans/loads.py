@@ -9,10 +9,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small, join_on
-from tillroll.operators.staging import dated
+from tillroll.operators.frames import observed
+from tillroll.operators.joins import Lookup, as_lookup, join_lookup
+from tillroll.operators.staging import dated, undated_count
 from tillroll.operators.uploads import latest_upload
 from tillroll.schemas import ORDER_COLUMNS, SALES
+from tillroll.session import side_by_side
 from tillroll.sources.scratch import Workspace, pin
 from tillroll.sources.warehouse import SalesTable
 
@@ -36,10 +38,10 @@ def line_key_columns() -> dict[str, Column]:
     return {"product_key": F.trim("product_name")}
 
 
-def stored_line_keys(sales: SalesTable, keys: DataFrame) -> DataFrame:
-    """Those of the (pinned) line ``keys`` that the sales table holds."""
-    stored = sales.read().withColumns(line_key_columns()).select(*LINE_KEY).distinct()
-    return join_on(stored, broadcast_if_small(keys.select(*LINE_KEY)), LINE_KEY, "left_semi")
+def stored_line_keys(sales: SalesTable, lines: Lookup) -> DataFrame:
+    """The key and the ``_file`` of each stored row that has the key of one of ``lines``."""
+    stored = sales.located().withColumns(line_key_columns()).select(*LINE_KEY, "_file")
+    return join_lookup(stored, lines, LINE_KEY, "left_semi")
 
 
 def load_dates(sales: SalesTable, batch: DataFrame) -> LoadReport:
@@ -48,33 +50,48 @@ def load_dates(sales: SalesTable, batch: DataFrame) -> LoadReport:
     The dates come from the rows, so back-dated batches load like any other, and a load that is
     repeated or was interrupted ends in the same table.
     """
-    rows_per_day = dict(batch.groupBy("order_date").count().collect())
-    undated_rows = rows_per_day.pop(None, 0)
+    batch, figures = observed(batch, undated_count())
+    change, days = sales.prepare_dates(dated(batch))
+    (undated_rows,) = figures()
     if undated_rows:
         log.warning("skipping %d rows without an order date", undated_rows)
-    days = sorted(rows_per_day)
-    loaded_rows = sales.commit(sales.prepare_where(dated(batch), sales.on_dates(days)))
+    loaded_rows = sales.commit(change)
     log.info("loaded %d rows of %d days", loaded_rows, len(days))
     return LoadReport(days, loaded_rows, undated_rows)
 
 
-def upsert_lines(sales: SalesTable, incoming: DataFrame) -> DataFrame:
+def upsert_lines(sales: SalesTable, incoming: DataFrame) -> Lookup:
     """Merge cleaned lines in by order and product, and return the keys that were stored before.
 
     ``incoming`` carries ``uploaded_at`` and ``upload_id``. Per key, the lines of the latest upload
     replace all stored ones, whatever their date; the rest of their day stays.
+
+    Only keys are shuffled to find the few that came in several uploads or are stored already.
+    Whole rows then meet just those few.
     """
     sales.finish_interrupted()
     keyed = incoming.withColumns(line_key_columns())
-    winners = pin(latest_upload(keyed, LINE_KEY).drop("uploaded_at"))
-    latest = join_on(keyed, broadcast_if_small(winners), winners.columns, "left_semi")
-    updated = pin(stored_line_keys(sales, winners))
-    sales.commit(sales.prepare_keys(latest, updated, line_key_columns()))
+    is_contested = (F.min("upload_id") != F.max("upload_id")).alias("is_contested")
+    offers = as_lookup(latest_upload(keyed, LINE_KEY, is_contested).drop("uploaded_at"))
+
+    winners = offers.rows.where("is_contested").selectExpr(*LINE_KEY, "upload_id AS winner")
+    judged = sales.join(keyed, as_lookup(winners), LINE_KEY, "left")
+    change, matches = side_by_side(
+        sales.spark,
+        lambda: sales.prepare(judged.where("winner IS NULL OR winner = upload_id")),
+        lambda: pin(stored_line_keys(sales, offers).distinct()),
+    )
+    updated = as_lookup(matches.select(*LINE_KEY).distinct())
+
+    def other_lines(stored: DataFrame) -> DataFrame:
+        return sales.join(stored.withColumns(line_key_columns()), updated, how="left_anti")
+
+    sales.commit(sales.rewrite(change, matches, other_lines))
     return updated
 
 
 def latest_copies(rows: DataFrame) -> DataFrame:
-    """Per distinct order line, the whole row that was processed last and the number of ``copies``."""
+    """Per distinct order line, the whole row that was processed last, and its ``copies``."""
     others = [name for name in SALES.names if name not in (*ORDER_COLUMNS, "processed_at")]
     lines = rows.groupBy(*ORDER_COLUMNS).agg(
         F.max(F.struct("processed_at", *others)).alias("latest"), F.count("*").alias("copies")
@@ -88,5 +105,5 @@ def remove_copies(source: DataFrame, target: SalesTable, scratch: Workspace) ->
     Returns the kept rows with their ``copies``, readable as long as ``scratch`` exists.
     """
     lines = scratch.keep(latest_copies(source))
-    target.overwrite(lines)
+    target.overwrite(target.regroup(lines))
     return lines

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import cleaned_lines, quarantine_reason
-from tillroll.operators.joins import as_lookup, join_on
+from tillroll.operators.joins import as_lookup, join_lookup
 from tillroll.plans.loads import LINE_KEY, line_key_columns, stored_line_keys
 from tillroll.schemas import ORIGIN, RAW_COLUMNS
+from tillroll.session import side_by_side
 from tillroll.sources.lake import CsvExport, Quarantine
-from tillroll.sources.scratch import pin
 from tillroll.sources.warehouse import SalesTable
 
 log = logging.getLogger(__name__)
@@ -38,13 +38,12 @@ def _verdicts(quarantine: Quarantine, sales: SalesTable) -> DataFrame:
         .select(*RAW_COLUMNS, "corrupt_record", "origin.*")
     )
     judged = {"quarantine_reason": quarantine_reason(distinct), **line_key_columns()}
-    lines = pin(distinct.withColumns(judged))
+    lines = as_lookup(distinct.withColumns(judged))
 
-    reason = F.col("quarantine_reason")
-    loaded = stored_line_keys(sales, lines.where(reason.isNull()))
-    loaded = as_lookup(loaded.withColumn("loaded", F.lit(ALREADY_LOADED)))
-    outcome = F.coalesce(reason, "loaded", F.lit(RELEASED))
-    return join_on(lines, loaded, LINE_KEY, "left").withColumn("outcome", outcome).drop("loaded")
+    loaded = stored_line_keys(sales, lines).select(*LINE_KEY).distinct()
+    loaded = as_lookup(loaded.withColumn("outcome", F.lit(ALREADY_LOADED)))
+    outcome = F.coalesce("quarantine_reason", "outcome", F.lit(RELEASED))
+    return join_lookup(lines.rows, loaded, LINE_KEY, "left").withColumn("outcome", outcome)
 
 
 def reprocess(
@@ -58,7 +57,13 @@ def reprocess(
     quarantine.finish_interrupted()
     sales.finish_interrupted()
     lines = _verdicts(quarantine, sales)
-    released = sales.append(cleaned_lines(lines.where(F.col("outcome") == RELEASED), processed_at))
-    still_bad = quarantine.overwrite(lines.where(F.col("quarantine_reason").isNotNull()))
+    mended = cleaned_lines(lines.where(F.col("outcome") == RELEASED), processed_at)
+    release, remainder = side_by_side(
+        sales.spark,
+        lambda: sales.prepare(sales.regroup(mended)),
+        lambda: quarantine.prepare_all(lines.where("quarantine_reason IS NOT NULL")),
+    )
+    released = sales.commit(release)
+    still_bad = quarantine.commit(remainder)
     log.info("released %d lines; %d stay in quarantine", released, still_bad)
     return lines

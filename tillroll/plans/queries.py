@@ -15,9 +15,10 @@ from tillroll.functions.money import line_revenue, total
 from tillroll.operators import marts
 from tillroll.operators.cleaning import cleaned_lines
 from tillroll.operators.frames import as_rows, union_all
-from tillroll.operators.joins import broadcast_if_small, join_on
+from tillroll.operators.joins import join_lookup
 from tillroll.operators.uploads import with_upload
 from tillroll.plans import cleaning, loads, models, quarantine_review, refresh, setup, zone_upkeep
+from tillroll.plans.compaction import compact
 from tillroll.plans.daily_run import DailyRun
 from tillroll.plans.facts import load_facts
 from tillroll.session import side_by_side
@@ -132,7 +133,7 @@ def zone_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and rows per month, before and after the zone was compacted into one layout."""
     zone = Snapshot(spark, data_dir).restored_zone(padded_folders=True)
-    return zone_upkeep.compact_zone(zone, written_as=F.col("file_key"))
+    return compact(zone, written_as=F.col("file_key"))
 
 
 def zone_verify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,9 +192,9 @@ def warehouse_upsert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stored, is_new = sales.read(), F.col("processed_at").eqNullSafe(time_literal(run_time))
     kept = stored.where(~is_new).withColumn("action", F.lit("kept"))
-    new = join_on(
+    new = join_lookup(
         stored.where(is_new).withColumns(loads.line_key_columns()),
-        broadcast_if_small(updated.withColumn("action", F.lit("updated"))),
+        updated.narrowed(lambda keys: keys.withColumn("action", F.lit("updated"))),
         loads.LINE_KEY,
         "left",
     ).fillna("inserted", ["action"])

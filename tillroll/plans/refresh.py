@@ -44,7 +44,7 @@ def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def merge_daily_summary(warehouse: Warehouse, loaded: Collection[date]) -> DataFrame:
     """Recompute the stored daily summary for the loaded days, and return ``summary_changes``."""
     sales, old = warehouse.sales, warehouse.daily_summary.read()
-    fresh = marts.daily_summary(staged_lines(sales.read(sales.on_dates(loaded))))
+    fresh = marts.daily_summary(staged_lines(sales.read_dates(loaded)))
     merged = _outside(old, "summary_date", loaded).unionByName(fresh)
     return summary_changes(old, store_daily_summary(warehouse.daily_summary, merged))
 
@@ -56,7 +56,7 @@ def refresh_region_mart(warehouse: Warehouse, loaded: Collection[date]) -> DataF
     months are carried forward from the mart's own rows.
     """
     sales, mart = warehouse.sales, warehouse.mart(REGION_MART.name)
-    fresh = marts.monthly_region_sales(staged_lines(sales.read(sales.in_months_of(loaded))))
+    fresh = marts.monthly_region_sales(staged_lines(sales.read(sales.folders_of(loaded))))
     kept = _outside(mart.read(), "month", {day.replace(day=1) for day in loaded})
     return mart.replace(marts.with_cumulative_revenue(kept.select(*fresh.columns).union(fresh)))
 
@@ -76,7 +76,7 @@ def merge_first_purchases(warehouse: Warehouse, loaded: Collection[date]) -> Dat
         F.when(settled, F.col("cohort_month")).alias("cohort_month"),
         settled.alias("has_lines"),
     )
-    recent = staged_lines(sales.read(sales.since_month_of(first_month)))
+    recent = staged_lines(sales.read(sales.folders_since(first_month)))
     fresh = marts.first_purchases(recent).withColumn("has_lines", F.lit(True))
     customers = pin(
         union_all([stored, fresh])

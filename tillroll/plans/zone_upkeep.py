@@ -1,31 +1,20 @@
-"""Looking after the processed zone: merging days in, compacting it and taking stock."""
+"""Looking after the processed zone: merging days in, offering it to SQL and taking stock."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.errors import CheckFailed
-from tillroll.functions.dates import is_one_of
 from tillroll.operators.frames import empty_frame, union_all
-from tillroll.operators.joins import as_lookup, join_on
-from tillroll.operators.sequencing import bucket_offsets
-from tillroll.operators.staging import order_dates
 from tillroll.sources import catalog
 from tillroll.sources.file_table import FileTable
-from tillroll.sources.lake import PADDED_MONTH, Quarantine, Zone
-from tillroll.sources.scratch import pin
+from tillroll.sources.lake import MONTH_FOLDER, Quarantine, Zone
 
 log = logging.getLogger(__name__)
 
-MONTH_FOLDER = ("year", "month")
-
-# About 200 MB of Parquet.
-ROWS_PER_FILE = 10_000_000
-
 _FILE_STOCK = schemas.struct(
     file=schemas.TEXT,
     year=schemas.INT,
@@ -39,12 +28,14 @@ _FILE_STOCK = schemas.struct(
 
 def replace_zone_dates(zone: Zone, batch: DataFrame) -> int:
     """Let the cleaned ``batch`` replace the days that it covers. Other days stay where they are."""
-    return zone.commit(zone.prepare_where(batch, is_one_of("order_date", order_dates(batch))))
+    change, _ = zone.prepare_dates(batch, misfiled=True)
+    return zone.commit(change)
 
 
 def read_month(zone: Zone, year: int, month: int) -> DataFrame:
-    """One month of the zone. No file of another month is opened."""
-    return zone.read().where((F.col("year") == year) & (F.col("month") == month))
+    """One month of the zone. No folder of another month is even listed."""
+    rows = zone.read(zone.month_folders(year, month))
+    return rows.where((F.col("year") == year) & (F.col("month") == month))
 
 
 def register_zone(zone: Zone, name: str) -> DataFrame:
@@ -54,61 +45,6 @@ def register_zone(zone: Zone, name: str) -> DataFrame:
     return zone.spark.table(name)
 
 
-def _spread_over_files(rows: DataFrame, months: DataFrame, rows_per_file: int) -> DataFrame:
-    """Cut each month along its days into even files, never more than it had; one task per file."""
-    wanted = F.ceil((F.col("source_rows") - F.col("dropped_rows")) / rows_per_file)
-    months = months.select(*MONTH_FOLDER, F.least("source_files", wanted).alias("files"))
-    all_files = months.agg(F.sum("files")).first()[0]
-    up_to_month = F.sum("files").over(Window.orderBy(*MONTH_FOLDER))
-    months = months.withColumn("first_file", up_to_month - F.col("files"))
-
-    days = bucket_offsets(rows, ["order_date"], within=MONTH_FOLDER)
-    days = as_lookup(join_on(days, months, MONTH_FOLDER, "inner"))
-    place_in_month = F.col("offset") + F.pmod("_spread", "count")
-    file = F.col("first_file") + F.floor(place_in_month * F.col("files") / F.col("all_rows"))
-    placed = join_on(rows, days, [*MONTH_FOLDER, "order_date"], "inner")
-    return placed.repartitionById(all_files or 1, file.cast("int"))
-
-
-def compact_zone(
-    zone: Zone, written_as: Column | None = None, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
-    """Rewrite the zone as few, large files in unpadded folders, and report on each month.
-
-    A day that lies in both ``month=1`` and ``month=01`` was stored by two writers, so its padded
-    copy is left out. ``written_as`` is the path that a row was first stored under, by default its
-    present one. The new files go live only if every month has the rows it should.
-    """
-    zone.finish_interrupted()
-    old_layout = zone.entries()
-    path = F.col("_metadata.file_path")
-    rows = zone.scan().withColumns(
-        {
-            "_written_as": path if written_as is None else written_as,
-            "_spread": F.xxhash64(path, "_metadata.row_index"),
-        }
-    )
-    padded = F.col("_written_as").contains(PADDED_MONTH)
-    doubled = (padded & is_one_of("order_date", order_dates(rows.where(~padded)))).eqNullSafe(True)
-    before = pin(
-        rows.groupBy(*MONTH_FOLDER).agg(
-            F.count_distinct("_written_as").alias("source_files"),
-            F.count("*").alias("source_rows"),
-            F.count_if(doubled).alias("dropped_rows"),
-        )
-    )
-
-    kept = _spread_over_files(rows.where(~doubled), before, rows_per_file)
-    change = zone.prepare(kept, superseded=old_layout, distributed=True)
-    after = zone.preview(change).groupBy(*MONTH_FOLDER)
-    after = after.agg(F.count("*").alias("row_count"), F.count_distinct(path).alias("file_count"))
-    report = pin(join_on(before, after, MONTH_FOLDER, "left").fillna(0, ["row_count", "file_count"]))
-    if not report.where("row_count != source_rows - dropped_rows").isEmpty():
-        raise CheckFailed(f"compaction changed the row counts of {zone.folder.path}")
-    zone.commit(change)
-    return report
-
-
 def list_files(table: FileTable) -> DataFrame:
     """The URI (``file``) and size (``bytes``) of each data file of a table. None is opened."""
     reader = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -125,7 +61,9 @@ def file_stock(table: Zone | Quarantine) -> DataFrame:
     day = F.col("order_date") if has_dates else F.lit(None).cast("date")
     content = table.scan().groupBy(F.col("_metadata.file_path").alias("file"))
     content = content.agg(
-        F.count("*").alias("row_count"), F.min(day).alias("first_date"), F.max(day).alias("last_date")
+        F.count("*").alias("row_count"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
     )
     name = table.folder.relative_column(F.col("file"))
     folder = {
@@ -139,7 +77,9 @@ def file_stock(table: Zone | Quarantine) -> DataFrame:
 def folder_stock(zone: Zone, quarantine: Quarantine) -> DataFrame:
     """Rows, dates, files and bytes of each folder that holds rows. An absent area has none."""
     areas = {"sales": zone, "quarantine": quarantine}
-    files = union_all(file_stock(table).withColumn("area", F.lit(area)) for area, table in areas.items())
+    files = union_all(
+        file_stock(table).withColumn("area", F.lit(area)) for area, table in areas.items()
+    )
     folders = files.groupBy("area", *MONTH_FOLDER).agg(
         F.sum("row_count").alias("row_count"),
         F.min("first_date").alias("first_date"),

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start, strict_date
 from tillroll.operators.frames import as_rows
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import as_lookup, join_lookup
 from tillroll.operators.uploads import ARRIVAL_ORDER
 from tillroll.schemas import RAW_COLUMNS
-from tillroll.sources.scratch import pin
 
 _MONTH_FOLDER = r"^sales/year=([0-9]{4})/month=([0-9]{1,2})/"
 
@@ -67,7 +66,7 @@ def reupload_changes(raw: DataFrame, uploads: DataFrame) -> DataFrame:
     """
     same_file = Window.partitionBy("object_key").orderBy(*ARRIVAL_ORDER)
     previous = F.lag("upload_id").over(same_file).alias("previous_upload_id")
-    pairs = pin(uploads.select("upload_id", previous, "object_key").dropna())
+    pairs = uploads.select("upload_id", previous, "object_key").dropna()
     sides = pairs.select(
         F.col("upload_id").alias("pair"),
         as_rows(
@@ -78,7 +77,7 @@ def reupload_changes(raw: DataFrame, uploads: DataFrame) -> DataFrame:
         ),
     )
     lines = (
-        raw.join(broadcast_if_small(sides), "upload_id")
+        join_lookup(raw, as_lookup(sides), ["upload_id"])
         .groupBy("pair", *RAW_COLUMNS)
         .agg(F.count_if(~F.col("is_now")).alias("before"), F.count_if("is_now").alias("now"))
     )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import calendar_columns
 from tillroll.functions.money import line_revenue
-from tillroll.operators.frames import as_rows
-from tillroll.operators.joins import as_lookup
+from tillroll.operators.frames import as_rows, sum_or_zero
+from tillroll.operators.joins import as_lookup, join_lookup
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +54,16 @@ def key_defects(rows: DataFrame, key: Sequence[str]) -> tuple[int, int]:
     return tuple(per_key.agg(F.count_if(F.col("count") > 1), F.count_if(has_null)).first())
 
 
+def distinct_numbers(rows: DataFrame, column: str) -> int:
+    """The exact number of distinct values in a column of whole numbers that lie close together.
+
+    Bitmaps are shuffled instead of the numbers, at one bit for each.
+    """
+    bitmap = F.bitmap_construct_agg(F.bitmap_bit_position(column))
+    buckets = rows.groupBy(F.bitmap_bucket_number(column)).agg(F.bitmap_count(bitmap).alias("bits"))
+    return buckets.agg(sum_or_zero("bits")).first()[0]
+
+
 def rows_lacking_required(sales: DataFrame) -> DataFrame:
     """The sales rows that the fact table would refuse, with the column they lack."""
     no_id, no_date = F.col("order_id").isNull(), F.col("order_date").isNull()
@@ -67,7 +77,7 @@ def repeated_sale_keys(fact: DataFrame) -> DataFrame:
     Only the key column is shuffled to find them; whole rows are compared for those keys alone.
     """
     repeated = fact.groupBy("sale_key").count().where(F.col("count") > 1).drop("count")
-    versions = fact.join(as_lookup(repeated), "sale_key", "left_semi").groupBy(fact.columns).count()
+    versions = join_lookup(fact, as_lookup(repeated), how="left_semi").groupBy(fact.columns).count()
     return versions.groupBy("sale_key").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("version_count"),

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import csv_fields, unquote
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import as_lookup, join_lookup
 from tillroll.schemas import DOUBLE, INT, RAW_COLUMNS, RAW_LINE
-from tillroll.sources.scratch import pin
 
 # From narrow to wide: each type can hold the values of those before it.
 INFERRED_TYPES = ("empty", "integer", "double", "string")
@@ -69,22 +68,20 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
     ``fits`` is false where a column holds values that its declared type cannot take.
     """
-    headers = pin(_headers(lines).withColumn("names", csv_fields(F.col("header"))))
-    shapes = headers.select("file_key", "header_no", F.array_size("names").alias("width"))
-    fields = csv_fields(F.col("line_text"))
+    names, fields = csv_fields(F.col("header")), F.col("fields")
+    headers = as_lookup(_headers(lines).withColumn("width", F.array_size(names)))
     cells = (
-        lines.where(F.col("line_text") != "")
-        .join(broadcast_if_small(shapes), "file_key")
-        .where(F.col("line_no") > F.col("header_no"))
-        .select("file_key", "width", fields.alias("fields"))
-        .select("file_key", F.posexplode_outer(F.when(F.size("fields") == F.col("width"), F.col("fields"))))
+        join_lookup(lines, headers, ["file_key"])
+        .where("line_text != '' AND line_no > header_no")
+        .withColumn("fields", csv_fields(F.col("line_text")))
+        .select("file_key", F.posexplode_outer(F.when(F.size(fields) == F.col("width"), fields)))
         .select("file_key", "pos", unquote(F.col("col")).alias("value"))
     )
     seen = cells.groupBy("file_key", "pos").agg(
         F.count_if(F.col("value") != "").alias("value_count"),
         F.max(_narrowest_type(F.col("value"))).alias("widest"),
     )
-    columns = headers.select("file_key", F.posexplode("names"))
+    columns = headers.rows.select("file_key", F.posexplode(names))
     columns = columns.withColumn("column_name", unquote(F.col("col")))
     return (
         columns.join(seen, ["file_key", "pos"], "left")

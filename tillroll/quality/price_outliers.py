@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.functions.text import tidy
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import broadcast_if_small
-from tillroll.sources.scratch import pin
+from tillroll.operators.joins import Lookup, join_lookup, total_bytes
+from tillroll.sources.scratch import pin, pin_with
 
 DEVIATIONS = 3
 
@@ -36,7 +36,10 @@ def _is_outlier(cents: str) -> Column:
 
     Nine equal prices and one other put that one exactly on the limit, so floating point will not
     do. With k deviations, n prices and their sum m * n + r, and with distances d and their summed
-    squares q measured from m, the test is (k * k + 1) * r * r > n * (k * k * q - n * d * d + 2 * d * r).
+    squares q measured from m, the test is
+
+        (k * k + 1) * r * r > n * (k * k * q - n * d * d + 2 * d * r)
+
     Dividing by n, upwards, keeps every term within 38 digits.
     """
     n, limit = _exact("kept_rows"), DEVIATIONS**2
@@ -58,24 +61,29 @@ def clip_prices(raw: DataFrame) -> DataFrame:
     prices = priced.groupBy("product_name", to_cents("unit_price").alias("cents"))
     prices = pin(prices.agg(F.count("*").alias("rows")))
 
-    settled, remaining = [], prices
+    is_open = _is_outlier("low") | _is_outlier("high")
+    stays = F.expr("cents BETWEEN low AND high") & ~_is_outlier("cents")
+    history, remaining = [], prices
     for passes in count():
-        moments = pin(_moments(remaining).withColumn("open", _is_outlier("low") | _is_outlier("high")))
-        settled.append(moments.where(~F.col("open")).withColumn("rounds", F.lit(passes)))
-        still_open = moments.where("open")
-        if still_open.isEmpty():
+        moments = _moments(remaining).withColumn("is_open", is_open)
+        moments, size_bytes, any_open = pin_with(moments, total_bytes(moments), F.max("is_open"))
+        history.append(moments.withColumn("rounds", F.lit(passes)))
+        if not any_open:
             break
-        remaining = prices.join(broadcast_if_small(still_open), "product_name").where(
-            F.col("cents").between(F.col("low"), F.col("high")) & ~_is_outlier("cents")
+        still_open = Lookup(moments.where("is_open"), size_bytes)
+        remaining = join_lookup(prices, still_open, ["product_name"]).where(stays)
+
+    # The range only ever narrows, so a product's last pass has its fewest rows.
+    kept_rows, kept_cents = F.min("kept_rows"), F.min("total").cast("double")
+    return (
+        union_all(history)
+        .groupBy("product_name")
+        .agg(
+            kept_rows.alias("kept_rows"),
+            (F.max("kept_rows") - kept_rows).alias("outlier_rows"),
+            from_cents(kept_cents / kept_rows).alias("mean_price"),
+            from_cents(F.max("low")).alias("low_price"),
+            from_cents(F.min("high")).alias("high_price"),
+            F.max("rounds").alias("rounds"),
         )
-
-    sizes = prices.groupBy("product_name").agg(F.sum("rows").alias("all_rows"))
-    return union_all(settled).join(sizes, "product_name").select(
-        "product_name",
-        "kept_rows",
-        (F.col("all_rows") - F.col("kept_rows")).alias("outlier_rows"),
-        from_cents(F.col("total").cast("double") / F.col("kept_rows")).alias("mean_price"),
-        from_cents("low").alias("low_price"),
-        from_cents("high").alias("high_price"),
-        "rounds",
     )

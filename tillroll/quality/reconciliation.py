@@ -9,9 +9,9 @@ from tillroll.functions.dates import is_one_of
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.operators.frames import sum_or_zero
 from tillroll.operators.sequencing import fill_days
-from tillroll.operators.staging import dated, order_dates
+from tillroll.operators.staging import dated
 from tillroll.schemas import ORDER_COLUMNS
-from tillroll.sources.scratch import pin
+from tillroll.sources.scratch import pin_with
 
 _COMPARED = (*ORDER_COLUMNS, "revenue_clean")
 
@@ -34,15 +34,15 @@ def reconcile(zone: DataFrame, sales: DataFrame) -> DataFrame:
     def revenue(side: Column) -> Column:
         return from_cents(sum_or_zero(F.when(side, to_cents("revenue_clean"))))
 
-    days = pin(
+    days, shared = pin_with(
         both.groupBy("order_date").agg(
             F.count_if(in_zone).alias("zone_rows"),
             F.count_if(~in_zone).alias("warehouse_rows"),
             revenue(in_zone).alias("zone_revenue"),
             revenue(~in_zone).alias("warehouse_revenue"),
-        )
+        ),
+        F.expr("collect_set(if(least(zone_rows, warehouse_rows) > 0, order_date, NULL))"),
     )
-    shared = order_dates(days.where(F.least("zone_rows", "warehouse_rows") > 0))
     matches = (
         both.where(is_one_of("order_date", shared) | F.col("order_date").isNull())
         .groupBy(*_COMPARED)

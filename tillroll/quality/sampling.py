@@ -2,37 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.rules import CLEAN, first_broken_rule
 from tillroll.operators.sequencing import bucket_offsets, repeat_rows, with_position
 
-# Each outcome is sorted in this many independent pieces.
-_BUCKETS = 16_384
+# A sample is drawn in at most this many runs of neighbouring lines.
+RUNS = 4_096
+# The lines of an outcome are counted in this many buckets. Only those that a run meets are sorted.
+_BUCKETS = 65_536
 
 
 def sample_by_outcome(raw: DataFrame, one_in: int = 100) -> DataFrame:
     """Draw exactly ``ceil(n / one_in)`` of the ``n`` lines of each outcome at the gate.
 
-    Lines are lined up by a hash of their content and every ``one_in``-th place is drawn, so the
-    sample does not depend on how the input is stored. Copies of a line travel as one row that spans
-    as many places, which gives each copy its own chance without sorting them.
+    Lines are lined up by a hash of their content, and short runs are drawn at even distances, so
+    the sample does not depend on how the input is stored. Copies of a line travel as one row that
+    spans as many places, so a much-repeated line gets its fair share.
     """
+
+    def drawn_before(place: str) -> str:
+        wanted = f"((all_rows + {one_in - 1}) div {one_in})"
+        run = f"(({wanted} + {RUNS - 1}) div {RUNS})"
+        step = f"({run} * {one_in})"
+        return f"least({wanted}, ({place}) div {step} * {run} + least(({place}) % {step}, {run}))"
+
+    def drawn_among(start: str, length: str) -> Column:
+        return F.expr(f"{drawn_before(f'{start} + {length}')} - {drawn_before(start)}")
+
     lines = raw.withColumns(
         {
             "outcome": F.coalesce(first_broken_rule(), F.lit(CLEAN)),
             "ticket": F.xxhash64(*raw.columns),
         }
     ).withColumn("bucket", F.pmod("ticket", F.lit(_BUCKETS)))
-    placed = with_position(
-        lines.groupBy(lines.columns).agg(F.count("*").alias("copies")),
-        bucket_offsets(lines, ["bucket"], within=["outcome"]),
-        order_by=["ticket", *raw.columns],
-        weight=F.col("copies"),
-    )
-    start, end = F.col("position"), F.col("position") + F.col("copies")
-    draws = F.ceil(end / one_in) - F.ceil(start / one_in)
-    return repeat_rows(placed, draws).select(
+    buckets = bucket_offsets(lines, ["bucket"], within=["outcome"])
+    met = buckets.where(drawn_among("offset", "count") > 0)
+    placed = with_position(lines, met, order_by=["ticket", *raw.columns])
+    return repeat_rows(placed, drawn_among("position", "copies")).select(
         "outcome", F.col("all_rows").alias("outcome_rows"), *raw.columns
     )

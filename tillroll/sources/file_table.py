@@ -10,21 +10,27 @@ A table has one writer at a time. ``shared_sales`` is for writers that overlap.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.errors import CheckFailed, WriteConflict
-from tillroll.operators.frames import conform, empty_frame
-from tillroll.operators.joins import as_lookup, join_on
+from tillroll.functions.dates import is_one_of
+from tillroll.operators.frames import conform, empty_frame, observed
+from tillroll.operators.joins import Lookup, join_lookup
+from tillroll.operators.staging import distinct_days
 from tillroll.sources.storage import Folder, unique_name
 
 _PENDING = "_pending.json"
 _APPLIED = "_applied"
 
+# Methods that take ``entries`` work on those files and folders of a table. This is all of them.
+WHOLE_TABLE = ("",)
+
 
 @dataclass(frozen=True)
 class Change:
@@ -57,22 +63,26 @@ class FileTable:
         return {}
 
     def distribute(self, rows: DataFrame) -> DataFrame:
-        """Spread rows over the writing tasks. Rebalancing merges small folders and splits big."""
-        return rows.hint("rebalance", *self.partition_by)
+        """Spread rows over the writing tasks. By default each task writes the rows that it has.
 
-    def after_change(self) -> None:
-        """Called once a change is visible."""
+        Sales arrive roughly in date order, so a task's rows fall in few folders. Without a shuffle,
+        no day can be too large for a task.
+        """
+        return rows
 
-    def scan(self, entries: Sequence[str] = ("",), schema: StructType | None = None) -> DataFrame:
-        """The table or some of its files, with partition columns and Spark's ``_metadata``."""
-        return self._load(entries, "", schema or self.schema)
+    def regroup(self, rows: DataFrame) -> DataFrame:
+        """Gather rows that a shuffle scattered, so that not every task writes to every folder."""
+        return rows.withColumns(self.derived_partitions()).hint("rebalance", *self.partition_by)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows; none if the table was never written. ``where`` sees partitions too."""
-        if self.is_empty():
-            return empty_frame(self.spark, self.schema)
-        rows = self.scan() if where is None else self.scan().where(where)
-        return rows.select(*self.schema.names)
+    def join(
+        self, rows: DataFrame, lookup: Lookup, keys: Sequence[str] = (), how: str = "inner"
+    ) -> DataFrame:
+        """``join_lookup`` for rows on their way into the table: regrouped if it took a shuffle."""
+        joined = join_lookup(rows, lookup, keys, how)
+        return joined if lookup.is_small else self.regroup(joined)
+
+    def after_change(self) -> None:
+        """Called once a change is visible."""
 
     def entries(self) -> list[str]:
         """The files and partition folders at the top of the table."""
@@ -81,89 +91,66 @@ class FileTable:
     def is_empty(self) -> bool:
         return not self.entries()
 
+    def scan(
+        self, entries: Sequence[str] = WHOLE_TABLE, schema: StructType | None = None
+    ) -> DataFrame:
+        """Existing files, with their partition columns and Spark's ``_metadata``."""
+        return self._load(entries, "", schema or self.schema)
+
+    def read(self, entries: Sequence[str] = WHOLE_TABLE) -> DataFrame:
+        """The current rows; none if the table was never written."""
+        if not entries or self.is_empty():
+            return empty_frame(self.spark, self.schema)
+        return self.scan(entries).selectExpr(*(f"`{name}`" for name in self.schema.names))
+
+    def located(self, entries: Sequence[str] = WHOLE_TABLE) -> DataFrame:
+        """The current rows, each with the ``_file`` that holds it."""
+        if not entries or self.is_empty():
+            return empty_frame(self.spark, self.schema).withColumn("_file", F.lit(""))
+        return self.scan(entries).withColumn("_file", F.col("_metadata.file_path"))
+
     def append(self, rows: DataFrame, name: str | None = None) -> int:
         """Add rows and return their number. See ``commit`` for ``name``."""
-        self.finish_interrupted()
         return self.commit(self.prepare(rows), name)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows. They may be computed from the table itself."""
-        self.finish_interrupted()
-        return self.commit(self.prepare(rows, superseded=self.entries()))
-
-    def prepare_where(self, rows: DataFrame, stale: Column) -> Change:
-        """Prepare to swap the stored rows that meet ``stale`` for ``rows``.
+        return self.commit(self.prepare_all(rows))
 
-        Only files that hold a stale row are rewritten.
-        """
+    def prepare_all(self, rows: DataFrame) -> Change:
+        """Prepare for ``rows`` to replace the whole table."""
         self.finish_interrupted()
-        files = [] if self.is_empty() else self._files_of(self._located().where(stale))
-        kept = self.scan(files).where(~stale.eqNullSafe(True)) if files else None
-        return self.prepare(rows, files, kept)
-
-    def prepare_keys(
-        self,
-        rows: DataFrame,
-        keys: DataFrame,
-        computed: Mapping[str, Column] | None = None,
-        within: Column | None = None,
-    ) -> Change:
-        """Prepare to swap the stored rows whose key is among ``keys`` for ``rows``.
+        return self.prepare(rows, superseded=self.entries())
 
-        Null equals null. ``computed`` defines the key columns that are not stored as such.
-        ``within`` is a filter that all such rows pass; it narrows the search for their files.
-        """
+    def prepare(self, rows: DataFrame, superseded: Sequence[str] = ()) -> Change:
+        """Write ``rows`` beside the table, to take the place of the ``superseded`` entries."""
         self.finish_interrupted()
-        if self.is_empty():
-            return self.prepare(rows)
-        lookup = as_lookup(keys)
-
-        def against_keys(stored: DataFrame, how: str) -> DataFrame:
-            return join_on(stored.withColumns(dict(computed or {})), lookup, keys.columns, how)
-
-        searched = self._located() if within is None else self._located().where(within)
-        files = self._files_of(against_keys(searched, "left_semi"))
-        kept = against_keys(self.scan(files), "left_anti") if files else None
-        return self.prepare(rows, files, kept)
-
-    def prepare(
-        self,
-        rows: DataFrame,
-        superseded: Sequence[str] = (),
-        kept: DataFrame | None = None,
-        distributed: bool = False,
+        earlier_changes, folder = self.folder.count(_APPLIED), f"_changes/{unique_name()}"
+        return Change(folder, earlier_changes, self._write(rows, folder), 0, list(superseded))
+
+    def rewrite(
+        self, change: Change, located: DataFrame, keep: Callable[[DataFrame], DataFrame]
     ) -> Change:
-        """Write ``rows``, and the ``kept`` rows of the ``superseded`` files, beside the table.
+        """Extend a change: the files of the ``located`` rows give way to what ``keep`` returns.
 
-        Counts and required columns are checked by the write itself, without another pass.
-        ``distributed`` says that the caller has spread the rows over tasks already.
+        Their names are a part of the listing that Spark holds for any scan of the table.
         """
-        earlier_changes = self.folder.count(_APPLIED)
-        folder = f"_changes/{unique_name()}"
-        content = conform(rows, self.schema).withColumn("_is_new", F.lit(True))
-        if kept is not None:
-            content = content.union(conform(kept, self.schema).withColumn("_is_new", F.lit(False)))
-
-        content = content.withColumns(self.derived_partitions())
-        if not distributed:
-            content = self.distribute(content)
-        seen = Observation()
-        content = content.observe(
-            seen,
-            F.count_if("_is_new").alias("_new"),
-            F.count_if(~F.col("_is_new")).alias("_kept"),
-            *(F.count_if(F.col(column).isNull()).alias(column) for column in self.required),
-        ).drop("_is_new")
-        if self.sort_by:
-            content = content.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = content.write.format(self.file_format).options(**self.write_options)
-        writer.partitionBy(*self.partition_by).save(self.folder.locate(f"{folder}/new"))
+        uris = located.select("_file").distinct().collect()
+        files = sorted(self.folder.relative(uri) for (uri,) in uris)
+        kept_rows = self._write(keep(self.scan(files)), change.folder) if files else 0
+        return replace(change, kept_rows=kept_rows, superseded=files)
 
-        counts = seen.get
-        missing = {column: counts[column] for column in self.required if counts[column]}
-        if missing:
-            raise CheckFailed(f"{self.folder.path}: nulls in required columns: {missing}")
-        return Change(folder, earlier_changes, counts["_new"], counts["_kept"], list(superseded))
+    def remove_where(
+        self, change: Change, stale: Column, entries: Sequence[str] = WHOLE_TABLE
+    ) -> Change:
+        """Extend a change to remove the stored rows that meet ``stale``."""
+        stays = ~stale.eqNullSafe(True)
+        return self.rewrite(change, self.located(entries).where(stale), lambda it: it.where(stays))
+
+    def remove_keys(self, change: Change, keys: Lookup) -> Change:
+        """Extend a change to remove the stored rows that agree with a row of ``keys``."""
+        stale = join_lookup(self.located(), keys, how="left_semi")
+        return self.rewrite(change, stale, lambda rows: self.join(rows, keys, how="left_anti"))
 
     def preview(self, change: Change) -> DataFrame:
         """Scan the files of a prepared change, to check them before they are committed."""
@@ -175,7 +162,6 @@ class FileTable:
 
         Only the first change under a ``name`` takes effect, so repeated work adds nothing.
         """
-        self.finish_interrupted()
         name = name or unique_name()
         if self.has_applied(name):
             return change.new_rows
@@ -186,6 +172,8 @@ class FileTable:
         return change.new_rows
 
     def has_applied(self, name: str) -> bool:
+        """Whether a change was committed under this name."""
+        self.finish_interrupted()
         return self.folder.exists(f"{_APPLIED}/{name}.json")
 
     def finish_interrupted(self) -> None:
@@ -194,6 +182,21 @@ class FileTable:
             pending = self.folder.read_json(_PENDING)
             self._swap_files(Change(**pending["change"]), pending["name"])
 
+    def _write(self, rows: DataFrame, folder: str) -> int:
+        """The write itself counts the rows and checks the required columns."""
+        content = self.distribute(conform(rows, self.schema).withColumns(self.derived_partitions()))
+        content, figures = observed(content, F.count("*"), *map(F.count, self.required))
+        if self.sort_by:
+            content = content.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = content.write.partitionBy(*self.partition_by).options(**self.write_options)
+        writer.save(self.folder.locate(f"{folder}/new"), self.file_format, mode="append")
+
+        row_count, *filled = figures()
+        missing = {name: row_count - n for name, n in zip(self.required, filled) if n < row_count}
+        if missing:
+            raise CheckFailed(f"{self.folder.path}: nulls in required columns: {missing}")
+        return row_count
+
     def _swap_files(self, change: Change, name: str) -> None:
         for entry in change.superseded:
             set_aside = f"{change.folder}/old/{entry}"
@@ -222,10 +225,35 @@ class FileTable:
             reader = reader.option("basePath", self.folder.locate(base))
         return reader.load([self.folder.pattern(entry) for entry in entries], **self.read_options)
 
-    def _located(self) -> DataFrame:
-        return self.scan().withColumn("_file", F.col("_metadata.file_path"))
 
-    def _files_of(self, located: DataFrame) -> list[str]:
-        """The files behind some rows: a part of the listing that Spark holds for the scan."""
-        files = located.select("_file").distinct().collect()
-        return sorted(self.folder.relative(row["_file"]) for row in files)
+class MonthlyTable(FileTable):
+    """Order lines in a folder per month. Work on some days lists only their months' folders.
+
+    Files are sorted by date, so a search for a day skips most of them by their statistics.
+    """
+
+    sort_by = ("order_date",)
+
+    def month_folders(self, year: int, month: int) -> list[str]:
+        """The folders that hold a month; none if it has no rows."""
+        raise NotImplementedError
+
+    def folders_of(self, days: Collection[date]) -> list[str]:
+        """The folders of these days' months."""
+        months = sorted({(day.year, day.month) for day in days})
+        return [folder for month in months for folder in self.month_folders(*month)]
+
+    def read_dates(self, days: Collection[date]) -> DataFrame:
+        """The rows of exactly these days."""
+        return self.read(self.folders_of(days)).where(is_one_of("order_date", days))
+
+    def prepare_dates(self, rows: DataFrame, misfiled: bool = False) -> tuple[Change, list[date]]:
+        """Prepare for ``rows`` to replace the stored rows of their days; return those days too.
+
+        With ``misfiled``, stored rows are also looked for outside the folders of their months.
+        """
+        rows, figures = observed(rows, distinct_days())
+        change = self.prepare(rows)
+        (days,) = figures()
+        searched = WHOLE_TABLE if misfiled else self.folders_of(days)
+        return self.remove_where(change, is_one_of("order_date", days), searched), days

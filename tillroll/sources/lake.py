@@ -3,37 +3,32 @@
 from __future__ import annotations
 
 import fnmatch
-from collections.abc import Collection
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.functions.dates import from_nanos
-from tillroll.sources.file_table import FileTable
+from tillroll.sources.file_table import FileTable, MonthlyTable
 from tillroll.sources.landing import CSV_DIALECT
 from tillroll.sources.storage import unique_name
 
+MONTH_FOLDER = ("year", "month")
+
 # What marks the path of a file from a writer that spelled January as ``month=01``.
 PADDED_MONTH = "/month=0"
 
 
-class Zone(FileTable):
-    """Cleaned lines in ``year=2024/month=1`` folders.
-
-    Files are sorted by date, so a search for some days skips most of them by their statistics.
-    """
+class Zone(MonthlyTable):
+    """Cleaned lines in ``year=2024/month=1`` folders."""
 
     schema = schemas.ZONE
-    partition_by = ("year", "month")
-    sort_by = ("order_date",)
+    partition_by = MONTH_FOLDER
 
-    def in_months_of(self, days: Collection[date]) -> Column:
-        """A filter that opens only the folders of these days' months."""
-        months = sorted({day.year * 100 + day.month for day in days})
-        return (F.col("year") * 100 + F.col("month")).isin(months)
+    def month_folders(self, year: int, month: int) -> list[str]:
+        spellings = {f"year={year}/month={month}", f"year={year}/month={month:02d}"}
+        return sorted(filter(self.folder.exists, spellings))
 
 
 class LegacyZone(Zone):
@@ -54,11 +49,20 @@ class Quarantine(FileTable):
 
     schema = schemas.QUARANTINE
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Each task has just a few bad lines, so they are gathered into larger files."""
+        return self.regroup(rows)
 
-class RefusedFiles(FileTable):
-    """One row per landed file that was left unread because of its header."""
 
-    schema = schemas.struct(schemas.ORIGIN, header=schemas.TEXT, data_lines=schemas.BIGINT)
+class CleanedFiles(FileTable):
+    """One row per landed file that the job has seen, and whether its header was ``accepted``."""
+
+    schema = schemas.struct(
+        schemas.ORIGIN, header=schemas.TEXT, data_lines=schemas.BIGINT, accepted=schemas.FLAG
+    )
+
+    def refused(self) -> DataFrame:
+        return self.read().where("NOT accepted")
 
 
 class Lake:
@@ -69,7 +73,7 @@ class Lake:
         self.root = root
         self.zone = Zone(spark, f"{root}/sales")
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
-        self.refused = RefusedFiles(spark, f"{root}/refused")
+        self.files = CleanedFiles(spark, f"{root}/files")
 
 
 class CsvExport(FileTable):
@@ -89,7 +93,6 @@ class CsvExport(FileTable):
         self.read_options = {
             **CSV_DIALECT,
             "multiLine": "true",
-            "charToEscapeQuoteEscaping": '"',
             "nullValue": unique_name(),
             "pathGlobFilter": self._OWN_FILES,
         }

@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from tillroll.sources.scratch import Workspace
 from tillroll.sources.storage import Folder, percent_decoded, unique_name
 
-# How sales files are written: with a header, quotes doubled, and white space left as it is.
+# A quote within a quoted field is doubled, and no other character has a special meaning there.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# How sales files are written: with a header, and with white space left as it is.
 CSV_DIALECT = {
+    **CSV_QUOTING,
     "header": "true",
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -2,33 +2,34 @@
 
 Spark's CSV source either ignores a changed header or fails the whole read on it, takes ``1d`` or
 ``NaN`` for a price, and gives up on a line with too many commas. So the files are read as text, in
-one pass: each header is judged on its own, numbers must be spelled plainly, and no line can stop
-the job.
+one pass, and only lines of the right shape go on to ``from_csv``: each header is judged on its own,
+numbers must be spelled plainly, and no line can stop the job.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import csv_fields, unquote
-from tillroll.operators.frames import union_all
-from tillroll.operators.joins import broadcast_if_small
-from tillroll.schemas import DOUBLE, INT, RAW_COLUMNS, RAW_LINE
-from tillroll.sources.landing import LandingArea
-from tillroll.sources.scratch import Workspace, pin
+from tillroll import schemas
+from tillroll.operators.joins import Lookup, join_lookup, total_bytes
+from tillroll.schemas import DOUBLE, INT, RAW_COLUMNS, RAW_LINE, TEXT
+from tillroll.sources.landing import CSV_QUOTING, LandingArea
+from tillroll.sources.scratch import Workspace, pin_with
 
 EXPECTED_HEADER = ",".join(RAW_COLUMNS)
 
-# A double of more digits than these would be infinite.
-_NUMBER_SPELLINGS = {
-    INT: r"\A[+-]?[0-9]+\z",
-    DOUBLE: r"\A[+-]?(?:[0-9]{1,308}(?:\.[0-9]*)?|\.[0-9]+)\z",
+# How a field of each type may be spelled. A double of more digits than these would be infinite.
+_INTEGER = r"(?:[+-]?[0-9]++)?"
+_DECIMAL = r"(?:[+-]?(?:[0-9]{1,308}+(?:\.[0-9]*+)?|\.[0-9]++))?"
+_FIELD_SHAPES = {
+    TEXT: r'(?:"(?:[^"\x{FFFF}]++|"")*+"|(?!")[^,\x{FFFF}]*+)',
+    INT: f'(?:{_INTEGER}|"{_INTEGER}")',
+    DOUBLE: f'(?:{_DECIMAL}|"{_DECIMAL}")',
 }
+_LINE_SHAPE = r"\A" + ",".join(_FIELD_SHAPES[field.dataType] for field in RAW_LINE.fields) + r"\z"
 
 
 @dataclass(frozen=True)
@@ -36,39 +37,32 @@ class Delivery:
     """What a set of landed files holds.
 
     ``files`` has a row per file that is not blank: its origin, ``header``, ``data_lines`` and
-    whether it is ``accepted``. ``records`` has a row per data line of the accepted files: its
-    origin, the eleven fields and ``corrupt_record``.
+    whether it is ``accepted``. ``records`` has a row for each of the ``data_lines`` of the accepted
+    files: its origin, the eleven fields and ``corrupt_record``.
     """
 
-    files: DataFrame
+    files: Lookup
     records: DataFrame
+    data_lines: int
 
     @property
     def refused(self) -> DataFrame:
-        return self.files.where(~F.col("accepted"))
+        return self.files.rows.where("NOT accepted")
 
 
 def typed_fields(lines: DataFrame) -> DataFrame:
-    """Swap ``line_text`` for its typed fields; a malformed line keeps it as ``corrupt_record``."""
-    texts = {name: unquote(F.get("_fields", place)) for place, name in enumerate(RAW_COLUMNS)}
-    values: dict[str, Column] = {}
-    checks = [F.size("_fields") == len(RAW_COLUMNS)]
-    for field in RAW_LINE.fields:
-        text = F.col(field.name)
-        values[field.name] = F.when(text != "", text.try_cast(field.dataType))
-        if spelling := _NUMBER_SPELLINGS.get(field.dataType):
-            checks.append((text == "") | (text.rlike(spelling) & values[field.name].isNotNull()))
-
-    well_formed = F.col("_well_formed")
-    return (
-        lines.withColumn("_fields", csv_fields(F.col("line_text")))
-        .withColumns(texts)
-        .withColumn("_well_formed", reduce(and_, checks))
-        .select(
-            *(name for name in lines.columns if name != "line_text"),
-            *(F.when(well_formed, value).alias(name) for name, value in values.items()),
-            F.when(~well_formed, F.col("line_text")).alias("corrupt_record"),
-        )
+    """Swap ``line_text`` for its typed fields; a malformed line keeps it as ``corrupt_record``.
+
+    U+FFFF makes a line malformed, because ``from_csv`` takes it for the end of the line.
+    """
+    options = {**CSV_QUOTING, "columnNameOfCorruptRecord": "_overflow"}
+    fields = F.from_csv("line_text", schemas.struct(RAW_LINE, _overflow=TEXT).toDDL(), options)
+    parsed = lines.withColumn("_fields", F.when(F.col("line_text").rlike(_LINE_SHAPE), fields))
+    well_formed = "_fields IS NOT NULL AND _fields._overflow IS NULL"
+    return parsed.selectExpr(
+        *(name for name in lines.columns if name != "line_text"),
+        *(f"if({well_formed}, _fields.{name}, NULL) AS {name}" for name in RAW_COLUMNS),
+        f"if({well_formed}, NULL, line_text) AS corrupt_record",
     )
 
 
@@ -78,12 +72,10 @@ def _describe_files(parsed: DataFrame, landing: LandingArea) -> DataFrame:
     A header has words where numbers belong, so its text is there as a corrupt record. A file that
     starts with a well-formed order line has a null header.
     """
-    is_record = F.col("corrupt_record").isNull()
-    records = parsed.where(is_record).groupBy("uri", "block")
-    records = records.agg(F.min("line_id").alias("line_id"), F.count("*").alias("lines"))
-    others = parsed.where(~is_record).withColumn("lines", F.lit(1))
-    candidates = union_all([records, others])
-    files = candidates.groupBy("uri").agg(
+    texts = parsed.groupBy("uri", "block", "corrupt_record").agg(
+        F.min("line_id").alias("line_id"), F.count("*").alias("lines")
+    )
+    files = texts.groupBy("uri").agg(
         F.min(F.struct("block", "line_id", "corrupt_record")).alias("first"),
         (F.sum("lines") - 1).alias("data_lines"),
     )
@@ -100,15 +92,16 @@ def _describe_files(parsed: DataFrame, landing: LandingArea) -> DataFrame:
 
 def read_delivery(lines: DataFrame, landing: LandingArea, scratch: Workspace) -> Delivery:
     """Parse lines of ``landing`` once, into ``scratch``, and check the header of each file."""
-    filled = lines.where(F.col("line_text") != "")
-    numbered = filled.withColumn("line_id", F.monotonically_increasing_id())
+    numbered = lines.where("line_text != ''").withColumn("line_id", F.monotonically_increasing_id())
     parsed = scratch.keep(typed_fields(numbered))
-    files = pin(_describe_files(parsed, landing))
+    described = _describe_files(parsed, landing)
+    described, size_bytes, data_lines = pin_with(
+        described, total_bytes(described), F.expr("sum(if(accepted, data_lines, 0))")
+    )
+    files = Lookup(described, size_bytes)
 
     origin = ("source_file", "source_part")
-    readable = broadcast_if_small(files.where("accepted").select("uri", "header_id", *origin))
-    records = parsed.join(readable, "uri").where(F.col("line_id") != F.col("header_id"))
-    return Delivery(
-        files.select(*origin, "header", "data_lines", "accepted"),
-        records.select(*origin, *RAW_COLUMNS, "corrupt_record"),
-    )
+    readable = files.narrowed(lambda it: it.where("accepted").select("uri", "header_id", *origin))
+    records = join_lookup(parsed, readable, ["uri"]).where("line_id != header_id")
+    records = records.selectExpr(*origin, *RAW_COLUMNS, "corrupt_record")
+    return Delivery(files, records, data_lines or 0)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.errors import TillrollError
+from tillroll.operators.frames import observed
 from tillroll.sources.storage import Folder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -35,6 +37,12 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_with(rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
+    """The pinned ``rows``, followed by the values of aggregates that the same pass computed."""
+    rows, figures = observed(rows, *aggregates)
+    return pin(rows), *figures()
+
+
 class Workspace(Folder):
     """A folder under the shared root."""
 

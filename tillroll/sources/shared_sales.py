@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
-from tillroll.functions.dates import is_one_of, month_start
+from tillroll.functions.dates import is_one_of
 from tillroll.operators.frames import conform
-from tillroll.operators.joins import broadcast_if_small
-from tillroll.operators.staging import order_dates
-from tillroll.operators.uploads import ARRIVAL_ORDER, latest_upload
-from tillroll.sources.scratch import pin
+from tillroll.operators.joins import Lookup, join_lookup, total_bytes
+from tillroll.operators.staging import distinct_days
+from tillroll.operators.uploads import ARRIVAL_ORDER
+from tillroll.sources.scratch import pin_with
 from tillroll.sources.storage import Folder, unique_name
 from tillroll.sources.warehouse import SalesTable
 
@@ -48,15 +48,12 @@ class SharedSales:
     def prepare(self, lines: DataFrame) -> str:
         """Store the cleaned lines of whole uploads out of sight, and return the load's name.
 
-        Beside them go its claims: the upload that it offers for each date and file.
+        Beside them go its claims: the uploads that it offers for each date and file.
         """
         load = unique_name()
         rows = conform(lines.withColumn("load", F.lit(load)), _ROWS)
-        by_month = rows.withColumn("month", month_start("order_date")).hint("rebalance", "month")
-        by_month.drop("month").sortWithinPartitions("order_date").write.parquet(
-            self.folder.locate(f"{load}/rows")
-        )
-        claims = latest_upload(self._part([load], "rows", _ROWS), [*_SLOT, "load"])
+        rows.sortWithinPartitions("order_date").write.parquet(self.folder.locate(f"{load}/rows"))
+        claims = self._part([load], "rows", _CLAIMS).distinct()
         claims.write.parquet(self.folder.locate(f"{load}/claims"))
         return load
 
@@ -75,11 +72,12 @@ class SharedSales:
             return base
         claims = self._part(loads, "claims", _CLAIMS).groupBy(*_SLOT)
         winners = claims.agg(F.max(F.struct(*ARRIVAL_ORDER, "load")).alias("best"))
-        winners = pin(winners.select(*_SLOT, "best.upload_id", "best.load"))
+        winners = winners.select(*_SLOT, "best.upload_id", "best.load")
+        winners, size_bytes, days = pin_with(winners, total_bytes(winners), distinct_days())
 
         loaded = self._part(loads, "rows", _ROWS)
-        loaded = loaded.join(broadcast_if_small(winners), winners.columns, "left_semi")
-        replaced = is_one_of("order_date", order_dates(winners)).eqNullSafe(True)
+        loaded = join_lookup(loaded, Lookup(winners, size_bytes), how="left_semi")
+        replaced = is_one_of("order_date", days).eqNullSafe(True)
         return base.where(~replaced).unionByName(loaded)
 
     def _part(self, loads: Iterable[str], part: str, schema: StructType) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 from functools import cached_property
 
@@ -10,11 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.dates import is_one_of
 from tillroll.operators.frames import empty_frame
 from tillroll.operators.staging import staging_sql
 from tillroll.sources import catalog
-from tillroll.sources.file_table import FileTable
+from tillroll.sources.file_table import FileTable, MonthlyTable
 from tillroll.sources.storage import Folder
 from tillroll.sources.versioned_table import VersionedTable
 
@@ -43,31 +41,24 @@ class WarehouseTable(FileTable):
         catalog.refresh(self.spark, self.catalog_name)
 
 
-def _month_folder(day: date) -> int:
-    return day.year * 100 + day.month
-
-
-class SalesTable(WarehouseTable):
-    """All loaded order lines, in one folder per month (``order_month=202401``), sorted by date."""
+class SalesTable(WarehouseTable, MonthlyTable):
+    """All loaded order lines, in folders like ``order_month=202401``."""
 
     schema = schemas.SALES
     partition_by = ("order_month",)
-    sort_by = ("order_date",)
 
     def derived_partitions(self) -> dict[str, Column]:
-        return {"order_month": F.year("order_date") * 100 + F.month("order_date")}
-
-    def in_months_of(self, days: Collection[date]) -> Column:
-        """A filter that opens only the folders of these days' months."""
-        return F.col("order_month").isin(sorted({_month_folder(day) for day in days}))
+        return {"order_month": F.expr("year(order_date) * 100 + month(order_date)")}
 
-    def on_dates(self, days: Collection[date]) -> Column:
-        """A filter for exactly these days."""
-        return self.in_months_of(days) & is_one_of("order_date", days)
+    def month_folders(self, year: int, month: int) -> list[str]:
+        folder = f"order_month={year * 100 + month}"
+        return [folder] if self.folder.exists(folder) else []
 
-    def since_month_of(self, day: date) -> Column:
-        """A filter for a day's month, all later ones and the undated rows."""
-        return (F.col("order_month") >= _month_folder(day)) | F.col("order_month").isNull()
+    def folders_since(self, day: date) -> list[str]:
+        """The folders of a day's month, of all later ones and of the undated rows."""
+        first = day.year * 100 + day.month
+        months = {folder: folder.removeprefix("order_month=") for folder in self.entries()}
+        return [folder for folder, it in months.items() if not it.isdigit() or int(it) >= first]
 
 
 class FactTable(WarehouseTable):

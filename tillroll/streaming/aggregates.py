@@ -17,7 +17,7 @@ from tillroll.functions.money import from_cents, mean_amount, to_cents
 from tillroll.functions.rules import passes_gate
 from tillroll.operators.cleaning import cleaned_lines
 from tillroll.operators.frames import as_rows, union_all
-from tillroll.operators.joins import as_lookup
+from tillroll.operators.joins import as_lookup, join_lookup
 from tillroll.operators.marts import COHORT_KEY, cohort_amounts, cohort_totals, customer_months
 from tillroll.operators.staging import staged_lines
 from tillroll.operators.uploads import with_upload
@@ -113,20 +113,18 @@ def maintain_cohorts(
     activity = _CustomerActivity(table.spark, table.folder.locate("activity"))
 
     def merge(staged: DataFrame, batch_id: int) -> None:
-        activity.finish_interrupted()
         if activity.has_applied(batch_name(batch_id)):
             return
-        gained = pin(customer_months(staged))
-        buyers = as_lookup(gained.select("customer_id").distinct())
-        month_key = ("customer_id", "month")
-        before = pin(_added_up([activity.read().join(buyers, "customer_id", "left_semi")], month_key))
+        gained, month_key = as_lookup(customer_months(staged)), ("customer_id", "month")
+        earlier = join_lookup(activity.read(), gained, ["customer_id"], "left_semi")
+        before = pin(_added_up([earlier], month_key))
 
-        put_in = cohort_totals(_added_up([before, gained], month_key))
+        put_in = cohort_totals(_added_up([before, gained.rows], month_key))
         negated = {name: -F.col(name) for name in put_in.columns if name not in COHORT_KEY}
         taken_out = cohort_totals(before).withColumns(negated)
         totals = _added_up([put_in, taken_out, *_previous(table, batch_id)], COHORT_KEY)
         table.replace(cohort_amounts(totals.where(F.col("active_customers") > 0)), batch_id)
-        activity.append(gained, batch_name(batch_id))
+        activity.append(gained.rows, batch_name(batch_id))
 
     staged = staged_lines(cleaned_lines(raw)).select("customer_id", "order_date", "revenue")
     return start_stream(staged, merge, table.folder.locate("_checkpoint"), every)

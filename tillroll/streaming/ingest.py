@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll import schemas
 from tillroll.operators.cleaning import cleaned_lines
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import broadcast_if_small
-from tillroll.operators.staging import order_dates
-from tillroll.operators.uploads import latest_upload, with_upload
+from tillroll.operators.joins import as_lookup, join_lookup
+from tillroll.operators.staging import distinct_days
+from tillroll.operators.uploads import ARRIVAL_ORDER, latest_upload, with_upload
 from tillroll.plans.cleaning import clean_lines
 from tillroll.sources.file_table import FileTable
 from tillroll.sources.lake import Lake
 from tillroll.sources.landing import LandingArea
-from tillroll.sources.scratch import pin
+from tillroll.sources.scratch import pin, pin_with
 from tillroll.sources.warehouse import SalesTable
 from tillroll.streaming.runner import batch_name, start_stream, track_groups
 
@@ -72,15 +73,15 @@ def merge_uploads(table: UploadedSales, lines: DataFrame, name: str) -> None:
 
     More rows of that same upload are added, and rows of an older one that come late are ignored.
     """
-    table.finish_interrupted()
-    offered = pin(latest_upload(lines, _FILE_DAY))
-    same_days = table.on_dates(order_dates(offered))
-    held = pin(latest_upload(table.read(same_days), _FILE_DAY))
-    winners = pin(latest_upload(union_all([offered, held]), _FILE_DAY).drop("uploaded_at"))
-
-    new_rows = lines.join(broadcast_if_small(winners), winners.columns, "left_semi")
-    outdated = held.join(winners, winners.columns, "left_anti").select(*_FILE_DAY)
-    table.commit(table.prepare_keys(new_rows, outdated, within=same_days), name)
+    if table.has_applied(name):
+        return
+    offered, days = pin_with(lines.select(*_FILE_DAY, *ARRIVAL_ORDER).distinct(), distinct_days())
+    held = pin(table.located(table.folders_of(days)).select(*offered.columns, "_file").distinct())
+    winners = as_lookup(latest_upload(union_all([offered, held]), _FILE_DAY).drop("uploaded_at"))
+
+    current = partial(table.join, lookup=winners, how="left_semi")
+    outdated = join_lookup(held, winners, how="left_anti")
+    table.commit(table.rewrite(table.prepare(current(lines)), outdated, current), name)
 
 
 def load_uploads(

@@ -31,7 +31,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         [
             lake.zone.read().select("source_file", F.lit(CLEAN).alias("outcome"), "revenue_clean"),
             lake.quarantine.read().selectExpr("source_file", "quarantine_reason AS outcome"),
-            lake.refused.read().select("source_file", F.lit(REFUSED).alias("outcome"), "data_lines"),
+            lake.files.refused().withColumn("outcome", F.lit(REFUSED)),
         ]
     )
     return (
