@@ -5,18 +5,18 @@ import os
 import pytest
 
 from tests import samples
-from tillroll.session import build_session
+from tillroll.runtime.session import build_session
+from tillroll.runtime.storage import Folder, unique_name
 from tillroll.sources.lake import Lake
-from tillroll.sources.storage import Folder, unique_name
 from tillroll.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone is not UTC, since no result may depend on that."""
+    """A local session that retries failed tasks. No result may depend on its odd time zone."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -163,7 +163,7 @@ def _odd_sale(pick: random.Random, days: range) -> dict:
     row["processed_at"] += timedelta(days=pick.randrange(3))
     row["processed_at_ns"] = pick.choice([-1, -1000, 0, 999, 1710037800123456999])
     row["sale_key"] = pick.choice([-5, 2**33]) + pick.randrange(80)
-    for column in ("order_date", "year", "month", "day", "day_of_week", "is_weekend", "processed_at"):
+    for column in "order_date year month day day_of_week is_weekend processed_at".split():
         if pick.random() < 0.05:
             row[column] = None
     if row["processed_at"] is None:

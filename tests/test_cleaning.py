@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.samples import csv_line, data_files, land, raw_frame, raw_line
 from tillroll.plans.cleaning import CleaningReport, clean_files, clean_uploads
-from tillroll.session import session_settings
+from tillroll.runtime.session import session_settings
 from tillroll.sources.landing import LandingArea
 from tillroll.sources.sales_csv import EXPECTED_HEADER
 
@@ -39,7 +39,8 @@ def test_every_line_ends_in_the_zone_or_the_quarantine(spark, landing, lake, cap
 
 def test_lines_that_could_upset_a_parser_are_quarantined(spark, landing, lake):
     prices = ("NaN", "Infinity", "1e3", " 1", "0x1p3", "9" * 400)
-    lines = ["   ", '"never closed,' + csv_line(), "," * 30_000]
+    lines = ["   ", '"never closed,' + csv_line(), "," * 30_000, '"a"b' + csv_line()]
+    lines += [csv_line(payment_mode="Ca\uffffrd"), csv_line(quantity=2**31)]
     lines += [csv_line(unit_price=price) for price in prices]
     land(landing, "a.csv", *lines, csv_line())
     assert clean_files(spark, landing, lake.root).written_rows == 1
@@ -48,7 +49,7 @@ def test_lines_that_could_upset_a_parser_are_quarantined(spark, landing, lake):
 
 def test_windows_line_endings_and_a_byte_order_mark_are_understood(spark, landing, lake):
     landing.mkdir()
-    (landing / "a.csv").write_bytes(f"﻿{EXPECTED_HEADER}\r\n{csv_line()}\r\n".encode())
+    (landing / "a.csv").write_bytes(f"\ufeff{EXPECTED_HEADER}\r\n{csv_line()}\r\n".encode())
     clean_files(spark, landing, lake.root)
     assert_same_rows(lake.zone.read().select("payment_mode"), [("Card",)])
 
@@ -59,14 +60,15 @@ def test_a_file_that_many_tasks_share_has_one_header(spark, landing, lake):
     land(landing, "bad.csv", *body, header="something,else")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         assert clean_files(spark, landing, lake.root) == CleaningReport(400, 200, 200, 1)
-    assert_same_rows(lake.quarantine.read().select("corrupt_record").distinct(), [(EXPECTED_HEADER,)])
+    assert_same_rows(lake.quarantine.read().select("corrupt_record"), [(EXPECTED_HEADER,)] * 200)
 
 
 def test_the_zone_has_unpadded_month_folders_and_one_microsecond_stamp(spark, lake, tmp_path):
     lines = [raw_line(order_date="2024-01-31"), raw_line(order_date="2023-11-01")]
     clean_uploads(raw_frame(spark, lines), lake)
     files = data_files(lake.zone.folder.path)
-    assert [file.rpartition("/")[0] for file in files] == ["year=2023/month=11", "year=2024/month=1"]
+    folders = [file.rpartition("/")[0] for file in files]
+    assert folders == ["year=2023/month=11", "year=2024/month=1"]
     stored = pq.read_schema(tmp_path / "lake/sales" / files[0])
     assert stored.field("processed_at").type == pa.timestamp("us")
     assert lake.zone.read().select("processed_at").dropna().distinct().count() == 1
@@ -88,7 +90,8 @@ def test_an_upload_replaces_its_own_rows_and_no_others(spark, lake):
 
     clean_uploads(raw_frame(spark, [raw_line(upload_id=1, order_date="2020-05-05")]), lake)
     assert_same_rows(lake.quarantine.read().select("upload_id"), [(2,), (2,)])
-    assert_same_rows(lake.zone.read().select("upload_id", "year"), [(1, 2020), (2, 2024), (2, 2024)])
+    expected = [(1, 2020), (2, 2024), (2, 2024)]
+    assert_same_rows(lake.zone.read().select("upload_id", "year"), expected)
 
 
 def test_a_file_that_is_sent_again_replaces_its_earlier_outcome(spark, landing, lake):

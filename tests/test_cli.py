@@ -1,10 +1,16 @@
 """A working day at the command line."""
 
+import shutil
+from datetime import datetime
+
+import pyarrow.parquet as pq
 import pytest
 
-from tests.samples import csv_line, data_files, land
+from tests.compare import assert_same_rows
+from tests.samples import PowerCut, arrow_table, csv_line, data_files, land, raw_line
+from tillroll import schemas
 from tillroll.cli import main
-from tillroll.sources.storage import unique_name
+from tillroll.runtime.storage import unique_name
 
 
 @pytest.fixture
@@ -17,18 +23,45 @@ def tillroll(spark, prefix):
     return lambda *words: main(["--catalog-prefix", prefix, *map(str, words)], spark)
 
 
-def test_from_invented_files_to_sql_on_the_marts(spark, tillroll, prefix, tmp_path, capsys):
-    landing, shop = tmp_path / "landing", tmp_path / "shop"
+@pytest.fixture
+def landing(tmp_path):
+    return tmp_path / "landing"
+
+
+@pytest.fixture
+def shop(tmp_path):
+    return tmp_path / "shop"
+
+
+@pytest.fixture
+def typed_lines(tmp_path):
+    """An inbox with a line and its correction, and the list of their two uploads."""
+    inbox, uploads = tmp_path / "inbox", tmp_path / "uploads.parquet"
+    lines = [raw_line(), raw_line(upload_id=2, quantity=5)]
+    arrivals = [
+        {"upload_id": day, "object_key": "a.csv", "uploaded_at": datetime(2024, 2, day)}
+        for day in (1, 2)
+    ]
+    inbox.mkdir()
+    pq.write_table(arrow_table(lines, schemas.UPLOADED_LINE), inbox / "lines.parquet")
+    pq.write_table(arrow_table(arrivals, schemas.UPLOADS), uploads)
+    return inbox, uploads
+
+
+def test_from_invented_files_to_sql_on_the_marts(spark, tillroll, prefix, landing, shop, capsys):
+    export, output = shop.parent / "export", shop.parent / "counts"
     assert tillroll("generate", landing, "--lines", 600, "--day", "2024-06-20", "--days", 20) == 0
     assert tillroll("check-files", landing) == 0
     assert tillroll("run", landing, shop) == 0
     assert tillroll("watch", landing, shop) == 0
-    for command in ("compact", "repair-timestamps", "load", "reprocess", "facts", "verify"):
+    for command in "compact repair-timestamps load dedupe reprocess facts check verify".split():
         assert tillroll(command, shop) == 0
     assert tillroll("load", shop, "--month", 2024, 7) == 0
     assert tillroll("models", shop, "--audited") == 0
-    assert tillroll("export-quarantine", shop, tmp_path / "export") == 0
+    assert tillroll("export-quarantine", shop, export) == 0
     assert "year=2024/month=7/" in capsys.readouterr().out
+    assert tillroll("report", "growth", shop) == 0
+    assert "ratio_to_last_month" in capsys.readouterr().out
 
     counts = f"""
         SELECT count(*) AS lines FROM {prefix}staging.zone_sales
@@ -36,22 +69,70 @@ def test_from_invented_files_to_sql_on_the_marts(spark, tillroll, prefix, tmp_pa
         UNION ALL SELECT sum(total_orders) FROM {prefix}analytics.mart_sales_by_region
         UNION ALL SELECT sum(total_orders) FROM {prefix}analytics.daily_sales_summary
     """
-    assert tillroll("sql", shop, counts, "--output", tmp_path / "counts") == 0
-    bad_lines = spark.read.csv(str(tmp_path / "export"), header=True).count()
-    stored = [row.lines for row in spark.read.parquet(str(tmp_path / "counts")).collect()]
-    assert bad_lines > 0 and stored == [600 - bad_lines] * 4
+    assert tillroll("sql", shop, counts, "--output", output) == 0
+    bad_lines = spark.read.csv(str(export), header=True).count()
+    assert bad_lines > 0
+    assert_same_rows(spark.read.parquet(str(output)), [(600 - bad_lines,)] * 4)
 
 
-def test_failed_checks_show_in_the_exit_code(tillroll, tmp_path, capsys):
-    landing, shop = tmp_path / "landing", tmp_path / "shop"
+def test_failed_checks_show_in_the_exit_code(tillroll, tmp_path, landing, shop, capsys):
     land(tmp_path, "day.csv", csv_line(region=None), csv_line(quantity="1.5"))
     assert tillroll("upload", tmp_path / "day.csv", landing, "--day", "2024-01-09") == 0
     assert data_files(landing) == ["sales/year=2024/month=01/day.csv"]
     assert tillroll("check-files", landing) == 1
     assert "quantity" in capsys.readouterr().out
     assert tillroll("clean", landing, shop) == 0
+    assert tillroll("check", shop) == 1
+    assert "zone_only" in capsys.readouterr().out
     assert tillroll("run", landing, shop) == 1
+    assert tillroll("roll-back", shop, "mart_sales_by_region") == 1
     assert tillroll("models", shop) == 1
+    assert tillroll("roll-back", shop, "mart_sales_by_region") == 0
+
+
+def test_after_a_crash_nothing_is_built_until_the_table_is_whole(
+    tillroll, landing, shop, cut_power
+):
+    land(landing, "a.csv", csv_line())
+    assert tillroll("run", landing, shop, "--stop-after", "commit_load") == 0
+    cut_power(2, within="sales_raw")
+    with pytest.raises(PowerCut):
+        tillroll("load", shop)
+    assert tillroll("models", shop) == 1
+    assert tillroll("recover", shop) == 0
+    assert tillroll("check", shop) == 0
+
+
+def test_the_tables_can_do_without_their_unused_folders(tillroll, landing, shop, capsys):
+    for quantity in (1, 2, 3):
+        land(landing, "a.csv", csv_line(quantity=quantity))
+        assert tillroll("run", landing, shop) == 0
+    assert tillroll("unused", shop) == 0
+    folders = [line.partition("\tfile:")[2] for line in capsys.readouterr().out.splitlines()]
+    assert sum("mart_sales_by_region" in folder for folder in folders) == 1
+    for folder in folders:
+        assert folder.startswith(f"{shop}/")
+        shutil.rmtree(folder)
+    assert tillroll("check", shop) == 0
+
+
+def test_typed_lines_can_be_backfilled_and_upserted(spark, tillroll, prefix, typed_lines, shop):
+    assert tillroll("backfill", *typed_lines, shop) == 0
+    assert tillroll("upsert", *typed_lines, shop) == 0
+    assert_same_rows(spark.read.parquet(f"{shop}/lake/sales").select("quantity"), [(5,)])
+    assert_same_rows(spark.table(f"{prefix}staging.sales_raw").select("quantity"), [(5,)])
+
+
+def test_tables_follow_an_inbox(spark, tillroll, prefix, typed_lines, shop):
+    inbox, uploads = typed_lines
+    assert tillroll("follow", "sales", inbox, shop) == 1
+    for table in ("summary", "cohorts", "bad-rows", "sales", "distinct-lines"):
+        assert tillroll("follow", table, inbox, shop, "--uploads", uploads) == 0
+    assert spark.table(f"{prefix}analytics.live_daily_summary").first().total_revenue == 63.0
+    assert spark.table(f"{prefix}analytics.live_cohorts").first().active_customers == 1
+    assert spark.table(f"{prefix}analytics.live_bad_rows").count() == 8
+    assert spark.read.parquet(f"{shop}/streams/sales").count() == 1
+    assert spark.read.parquet(f"{shop}/streams/distinct-lines").count() == 2
 
 
 def test_a_named_query_prints_its_rows(tillroll, small_data, capsys):

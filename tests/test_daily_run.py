@@ -1,11 +1,16 @@
 """The daily run from landed files to tested marts, with stops along the way."""
 
+from functools import partial
+
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.samples import PowerCut, csv_line, land, sale, sales_frame
+from tillroll.operators import marts
 from tillroll.plans.daily_run import DONE_EARLIER, FAILED, NOT_RUN, SUCCEEDED, DailyRun
 from tillroll.plans.loads import load_dates
+from tillroll.plans.models import MARTS
+from tillroll.schemas import FACT
 
 
 @pytest.fixture
@@ -16,10 +21,8 @@ def start(spark, tmp_path, warehouse):
     lines = csv_line(), csv_line(order_date="2024-02-01"), csv_line(quantity=0)
     land(tmp_path / "landing", "a.csv", *lines)
 
-    def start_run(run_id=None, keys=()):
-        return DailyRun(spark, str(tmp_path / "landing"), str(tmp_path), run_id, keys, warehouse.prefix)
-
-    return start_run
+    landing, target = str(tmp_path / "landing"), str(tmp_path)
+    return partial(DailyRun, spark, landing, target, catalog_prefix=warehouse.prefix)
 
 
 def statuses(report):
@@ -37,14 +40,24 @@ def test_a_second_run_ends_in_the_same_state(start, lake, warehouse):
         report = start().run()
         assert statuses(report) == [SUCCEEDED] * 5 and not report.failed
         assert_loaded_once(lake, warehouse)
-        assert lake.zone.read().count() == warehouse.mart("mart_sales_by_region").read().count() == 2
+        assert lake.zone.read().count() == 2
+        assert warehouse.mart("mart_sales_by_region").read().count() == 2
 
 
 @pytest.mark.parametrize(
     "place, moves",
-    [("lake/sales", 1), ("runs/", 1), ("sales_raw", 0), ("sales_raw", 2), ("sales_raw", 3), ("runs/", 3)],
+    [
+        ("lake/sales", 1),
+        ("runs/", 1),
+        ("sales_raw", 0),
+        ("sales_raw", 2),
+        ("sales_raw", 3),
+        ("runs/", 3),
+    ],
 )
-def test_a_restart_finishes_the_run_wherever_it_stopped(start, lake, warehouse, cut_power, place, moves):
+def test_a_restart_finishes_the_run_wherever_it_stopped(
+    start, lake, warehouse, cut_power, place, moves
+):
     cut_power(moves, within=place)
     with pytest.raises(PowerCut):
         start("nightly").run("commit_load").raise_errors()
@@ -86,5 +99,21 @@ def test_a_failed_test_fails_the_run_but_raises_nothing(start, tmp_path):
     land(tmp_path / "landing", "b.csv", csv_line(region=None))
     report = start().run().raise_errors()
     assert statuses(report) == [SUCCEEDED] * 4 + [FAILED]
-    (test,) = report.steps["test_models"].details["failed_tests"]
+    (test,) = report.failed_tests
     assert (test["table_name"], test["column_name"]) == ("mart_sales_by_region", "region")
+
+
+def test_incremental_runs_end_like_a_rebuild_and_keep_other_days_keys(start, warehouse, tmp_path):
+    assert not start(incremental=True).run().raise_errors().failed
+    older_facts = warehouse.fact.read().where("order_id = 'old'").collect()
+    late = csv_line(order_date="2023-11-30"), csv_line(customer_id="C-2", region="south")
+    land(tmp_path / "landing", "b.csv", *late)
+    assert not start(keys=["b.csv"], incremental=True).run().raise_errors().failed
+
+    staged = warehouse.staging_view()
+    for mart in MARTS:
+        assert_same_rows(warehouse.mart(mart.name).read(), mart.build(staged))
+    assert_same_rows(warehouse.daily_summary.read(), marts.daily_summary(staged))
+    assert_same_rows(warehouse.first_purchase.read(), marts.first_purchases(staged))
+    assert_same_rows(warehouse.fact.read().drop("sale_key"), staged.select(FACT.names[1:]))
+    assert_same_rows(warehouse.fact.read().where("order_id = 'old'"), older_facts)

@@ -58,7 +58,8 @@ def test_one_cent_is_no_mismatch_but_two_are(spark):
 
     lines = [line(100.0, 100.01), line(5.11, 5.1), line(100.0, 100.02), line(1.0, 1.011)]
     assert cleaned(spark, "revenue_mismatch", *lines) == [False, False, True, True]
-    assert cleaned(spark, "revenue_mismatch", {"revenue": None}, {"discount_pct": None}) == [None] * 2
+    unknown = [{"revenue": None}, {"discount_pct": None}]
+    assert cleaned(spark, "revenue_mismatch", *unknown) == [None, None]
 
 
 def test_the_first_broken_rule_names_the_reason(spark):

@@ -38,12 +38,14 @@ def test_frequent_sets_equal_a_search_by_intersection(spark, data_dir):
                 support = len(both) / len(baskets)
                 lift = support / math.prod(len(holders[name]) / len(baskets) for name in names)
                 if chosen:
-                    expected[names] = (len(names), len(both), support, pytest.approx(lift, rel=1e-12))
+                    close_lift = pytest.approx(lift, rel=1e-12)
+                    expected[names] = (len(names), len(both), support, close_lift)
                 extend(names, both, options[place + 1 :])
 
     extend((), baskets, sorted(holders))
     found = queries.frequent_baskets(spark, data_dir).collect()
-    assert {tuple(row.products): row[1:] for row in found} == expected and len(found) == len(expected)
+    assert {tuple(row.products): row[1:] for row in found} == expected
+    assert len(found) == len(expected)
 
 
 def test_a_basket_with_the_whole_catalogue_counts_like_any_other(spark):
@@ -84,7 +86,9 @@ def test_a_forecast_needs_two_weeks(spark, last_day, rows):
 
 def measures_sql(held_out_days):
     return f"""
-        WITH lines AS (SELECT *, max(order_date) OVER () - {held_out_days} AS cutoff {CUSTOMER_LINES})
+        WITH lines AS (
+            SELECT *, max(order_date) OVER () - {held_out_days} AS cutoff {CUSTOMER_LINES}
+        )
         SELECT customer_id, cutoff - max(order_date), count(DISTINCT order_id), sum(quantity),
                customer_id IN (SELECT customer_id FROM lines WHERE order_date > cutoff)
         FROM lines WHERE order_date <= cutoff GROUP BY customer_id, cutoff
@@ -133,7 +137,8 @@ def best_k_means_cost(points):
 
 def test_segments_are_about_as_tight_as_the_best_of_ten_runs(spark, data_dir):
     rows = queries.customer_segments(spark, data_dir).collect()
-    assert_same_rows((row[:4] for row in rows), (row[:4] for row in fetch(data_dir, measures_sql(0))))
+    measures = fetch(data_dir, measures_sql(0))
+    assert_same_rows((row[:4] for row in rows), (row[:4] for row in measures))
     if not rows:
         return
     points, segments = np.log1p([row[1:4] for row in rows]), np.array([row.segment for row in rows])

@@ -26,10 +26,12 @@ def store_aggregates(warehouse):
     models.build_mart(warehouse, models.REGION_MART, lines)
     models.store_daily_summary(warehouse.daily_summary, marts.daily_summary(lines))
     warehouse.first_purchase.replace(marts.first_purchases(lines))
+    warehouse.customer_months.overwrite(marts.customer_months(lines))
 
 
 def refresh_aggregates(warehouse, loaded):
     refresh.refresh_region_mart(warehouse, loaded)
+    refresh.refresh_cohort_mart(warehouse, loaded)
     changes = refresh.merge_daily_summary(warehouse, loaded).where("action != 'unchanged'")
     return changes.count(), refresh.merge_first_purchases(warehouse, loaded).count()
 
@@ -38,7 +40,8 @@ def test_tied_products_share_a_rank_and_null_revenue_comes_last(spark):
     revenues = {"a": 5.0, "b": 5.0, "c": -1.0, "d": None, "e": None}
     rows = (sale(product_name=name, revenue_clean=amount) for name, amount in revenues.items())
     ranks = marts.product_performance(staged(spark, *rows))
-    assert_same_rows(ranks.select("product_name", "revenue_rank_in_category"), zip("abcde", [1, 1, 3, 4, 4]))
+    ranks = ranks.select("product_name", "revenue_rank_in_category")
+    assert_same_rows(ranks, zip("abcde", [1, 1, 3, 4, 4]))
 
 
 def test_cohorts_count_calendar_months_and_leave_unknown_buyers_out(spark):
@@ -61,7 +64,8 @@ def test_a_failing_mart_keeps_its_version_while_the_others_are_published(spark,
     models.build_models(warehouse)
     load_dates(warehouse.sales, sales_frame(spark, [sale(region=None, revenue_clean=1.0)]))
 
-    assert [verdict.published for verdict in models.publish_audited(warehouse)] == [False, True, True]
+    verdicts = models.publish_audited(warehouse, warehouse.staging_view())
+    assert [verdict.published for verdict in verdicts] == [False, True, True]
     shown = [
         spark.table(warehouse.name(f"analytics.{mart.name}")).first()[mart.revenue_column]
         for mart in models.MARTS
@@ -88,6 +92,7 @@ def test_refreshed_aggregates_equal_rebuilt_ones_and_then_rest(spark, warehouse,
     assert refresh_aggregates(warehouse, loaded) == (0, 0)
     lines = staged_lines(warehouse.sales.read())
     assert_same_rows(warehouse.mart(models.REGION_MART.name).read(), marts.sales_by_region(lines))
+    assert_same_rows(warehouse.mart(models.COHORT_MART.name).read(), marts.customer_cohorts(lines))
     assert_same_rows(warehouse.daily_summary.read(), marts.daily_summary(lines))
     assert_same_rows(warehouse.first_purchase.read(), marts.first_purchases(lines))
 
@@ -98,11 +103,12 @@ def test_a_load_can_move_a_cohort_in_every_direction(spark, warehouse):
     rows = [sale(day, customer_id=name) for day, names in before.items() for name in names.split()]
     warehouse.sales.append(sales_frame(spark, rows))
     store_aggregates(warehouse)
-    batch = sales_frame(spark, [sale("2024-02-05", customer_id=name) for name in ("earlier", "new")])
+    buyers = ("earlier", "new")
+    batch = sales_frame(spark, [sale("2024-02-05", customer_id=name) for name in buyers])
 
     moved = refresh.merge_first_purchases(warehouse, load_dates(warehouse.sales, batch).dates)
-    expected = [(name, name) for name in ("earlier", "later", "new", "gone")] + [("undated", "gone")]
-    assert_same_rows(moved.select("customer_id", "movement"), expected)
+    expected = [(name, name) for name in ("earlier", "later", "new", "gone")]
+    assert_same_rows(moved.select("customer_id", "movement"), [*expected, ("undated", "gone")])
     current = marts.first_purchases(staged_lines(warehouse.sales.read()))
     assert_same_rows(warehouse.first_purchase.read(), current)
 

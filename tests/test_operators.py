@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, plan_of
 from tillroll.errors import TillrollError
 from tillroll.operators import joins
-from tillroll.operators.sequencing import bucket_offsets, number_stored_rows, repeat_rows, with_position
-from tillroll.session import session_settings
-from tillroll.sources.scratch import Scratch, shared_root
+from tillroll.operators.sequencing import (
+    bucket_offsets,
+    number_stored_rows,
+    repeat_rows,
+    with_position,
+)
+from tillroll.runtime.scratch import Scratch, shared_root
+from tillroll.runtime.session import session_settings
 
 
 def test_a_lookup_is_broadcast_only_below_the_size_limit(spark, monkeypatch):

@@ -28,7 +28,8 @@ def test_column_profile(spark, data_dir):
         elif values:
             texts = [str(min(values)), str(max(values))]
             texts = [text.lower() for text in texts] if kind == "boolean" else texts
-        expected.append((field.name, kind, len(cells), cells.count(None), len(values), *numbers, *texts))
+        counts = len(cells), cells.count(None), len(values)
+        expected.append((field.name, kind, *counts, *numbers, *texts))
     assert_same_rows(queries.column_profile(spark, data_dir), expected)
 
 
@@ -57,7 +58,9 @@ def test_the_sample_does_not_depend_on_storage(spark, medium_data):
 
 
 def test_each_copy_of_a_hot_line_has_its_own_chance(spark):
-    lines = [raw_line(order_id=f"A-{n}", order_date=f"2024-0{2 + n // 10_000}-01") for n in range(20_000)]
+    lines = [
+        raw_line(order_id=f"A-{n}", order_date=f"2024-0{2 + n // 10_000}-01") for n in range(20_000)
+    ]
     sample = sample_by_outcome(raw_frame(spark, lines + [raw_line()] * 10_000), one_in=20)
     days = Counter(row.order_date for row in sample.collect())
     assert days["2024-01-08"] == 500
@@ -69,8 +72,8 @@ def clipped(prices: Counter) -> tuple:
     all_rows, passes = prices.total(), 0
     while True:
         mean = Fraction(sum(prices.elements()), prices.total())
-        variance = sum((price - mean) ** 2 * rows for price, rows in prices.items()) / prices.total()
-        kept = Counter({price: n for price, n in prices.items() if (price - mean) ** 2 <= 9 * variance})
+        limit = 9 * sum((price - mean) ** 2 * n for price, n in prices.items()) / prices.total()
+        kept = Counter({price: n for price, n in prices.items() if (price - mean) ** 2 <= limit})
         if kept == prices:
             rows = kept.total()
             mean_price = pytest.approx(float(mean / 100), rel=1e-12)
@@ -85,8 +88,8 @@ def assert_clipped(result, prices_by_product):
 
 def test_price_clipping(spark, data_dir):
     prices = defaultdict(list)
-    used = "FROM raw_sales SELECT product_name, unit_price WHERE unit_price > 0 AND product_name NOTNULL"
-    for name, price in fetch(data_dir, used):
+    used = "FROM raw_sales WHERE unit_price > 0 AND product_name NOTNULL"
+    for name, price in fetch(data_dir, f"SELECT product_name, unit_price {used}"):
         prices[name.strip(" ")].append(round(price * 100))
     assert_clipped(queries.price_outlier_clipping(spark, data_dir), prices)
 

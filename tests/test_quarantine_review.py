@@ -9,7 +9,7 @@ from tests.samples import PowerCut, data_files, frame, raw_frame, raw_line
 from tillroll import schemas
 from tillroll.plans.quarantine_review import export_csv, reprocess
 
-PIECES = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "é", "﻿", "\\N", "null", "a"]
+PIECES = [*'",\\\n\r \t#\0é﻿a', '""', "\r\n", "\\N", "null"]
 
 
 def test_any_text_survives_the_export(spark, tmp_path):

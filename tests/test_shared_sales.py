@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, bag
-from tests.samples import sale, sales_frame
-from tillroll.session import side_by_side
+from tests.samples import PowerCut, sale, sales_frame
+from tillroll.runtime.actions import side_by_side
 from tillroll.sources.shared_sales import SharedSales
 
 DAYS = ("2024-01-31", "2024-02-01")
@@ -64,3 +64,19 @@ def test_a_dashboard_never_sees_part_of_a_load(spark, shared):
         ((upload_id, rows),) = view
         assert rows == len(DAYS) * (upload_id or 1)
     assert_same_rows(uploads_shown(shared.read()), [(5, 10)])
+
+
+@pytest.mark.parametrize("moves", [0, 2])
+def test_consolidation_changes_no_row_wherever_it_stops(spark, shared, cut_power, moves):
+    for lines in (upload(spark, 2), upload(spark, 3), upload(spark, 4, file="b.csv")):
+        shared.load(lines)
+    rows = shared.read().drop("load").collect()
+    cut_power(moves)
+    with pytest.raises(PowerCut):
+        shared.consolidate()
+    assert_same_rows(shared.read().drop("load"), rows)
+
+    shared.consolidate()
+    assert shared.read().select("load").dropna().distinct().count() == 1
+    shared.load(upload(spark, 1))
+    assert_same_rows(shared.read().drop("load"), rows)

@@ -35,7 +35,8 @@ def test_quantiles_are_real_orders_near_their_rank(spark, data_dir):
         ) GROUP BY ALL
         """,
     )
-    result = {row.month: row for row in queries.approx_order_value_quantiles(spark, data_dir).collect()}
+    rows = queries.approx_order_value_quantiles(spark, data_dir).collect()
+    result = {row.month: row for row in rows}
     assert len(result) == len(months)
     for month, values in months:
         assert result[month].order_count == len(values)

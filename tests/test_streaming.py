@@ -101,7 +101,7 @@ def test_a_line_is_passed_on_once_however_late_its_copy_comes(spark, tmp_path, a
 def test_a_reupload_replaces_only_its_own_days(spark, tmp_path, arrive, read_uploads, run_twice):
     sales = ingest.UploadedSales(spark, str(tmp_path / "sales"))
     waves = [
-        [raw_line(upload_id=1), raw_line(upload_id=1, order_date="2024-01-09"), raw_line(upload_id=3)],
+        [raw_line(), raw_line(order_date="2024-01-09"), raw_line(upload_id=3)],
         [raw_line(upload_id=2), raw_line(upload_id=99)],
         [raw_line(upload_id=2), raw_line(upload_id=1)],
     ]
@@ -142,6 +142,16 @@ def test_each_row_counts_in_seven_weeks(arrive, table, read_uploads, run_twice):
     assert [week.bad_share for week in weeks] == [1.0] * 2 + [0.5] * 5 + [0.0] * 2
 
 
+def test_rows_count_once_their_upload_is_listed(arrive, table, read_uploads):
+    def without_the_first():
+        return read_uploads().where("upload_id != 1")
+
+    aggregates.monitor_bad_rows(arrive(raw_line()), without_the_first, table).awaitTermination()
+    assert table.read().count() == 0
+    aggregates.monitor_bad_rows(arrive(raw_line()), read_uploads, table).awaitTermination()
+    assert_same_rows(table.read().select("row_count"), [(2,)] * 7)
+
+
 def test_a_running_stream_follows_arrivals_and_leaves_the_session_as_it_was(spark, arrive, table):
     settings = spark.conf.getAll
     stream = aggregates.maintain_daily_summary(arrive(raw_line()), table, every="100 milliseconds")

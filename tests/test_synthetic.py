@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, fetch
 from tillroll.operators.cleaning import cleaned_lines
-from tillroll.plans import queries
+from tillroll.plans import lake_queries
 from tillroll.quality.audits import cleaned_totals, raw_defects
+from tillroll.runtime.session import session_settings
 from tillroll.schemas import RAW_LINE
-from tillroll.session import session_settings
 from tillroll.sources.synthetic import Shop, invent_sales, with_defects
 
 NEW_YEAR = date(2024, 1, 1)
@@ -36,13 +36,14 @@ def test_the_seed_decides_the_lines_and_the_partitions_do_not(spark):
 
 def test_defects_come_at_their_rates_and_cleaning_mends_the_text(spark):
     lines = with_defects(invent_sales(spark, 100_000, NEW_YEAR))
-    assert tuple(raw_defects(lines).first()) == pytest.approx((100_000, 3000, 1000, 1000, 3000), rel=0.12)
-    assert lines.where(F.col("region") == F.lower("region")).count() == pytest.approx(5000, rel=0.12)
+    lower_case = lines.where(F.col("region") == F.lower("region")).count()
+    counts = (*raw_defects(lines).first(), lower_case)
+    assert counts == pytest.approx((100_000, 3000, 1000, 1000, 3000, 5000), rel=0.12)
     assert_same_rows(cleaned_lines(lines).select("region").distinct(), zip(Shop().regions))
 
 
 def test_a_lookalike_has_the_real_volume_but_no_real_ids(spark, data_dir):
-    lines = queries.lookalike_sales(spark, data_dir)
+    lines = lake_queries.lookalike_sales(spark, data_dir)
     volume = """
         SELECT order_date::VARCHAR, product_name, category, count(*)
         FROM ($staged_warehouse) WHERE order_date NOTNULL GROUP BY ALL

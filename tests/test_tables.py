@@ -1,5 +1,6 @@
 """How tables take changes: whole, once, and recoverably."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, plan_of
 from tests.samples import PowerCut, data_files, sale, sales_frame
-from tillroll.errors import CheckFailed, WriteConflict
+from tillroll.errors import CheckFailed, TillrollError, UnfinishedChange, WriteConflict
 from tillroll.sources.lake import Zone
 from tillroll.sources.warehouse import SalesTable
 
@@ -120,3 +121,37 @@ def test_a_lost_catalog_name_is_restored_from_storage(spark, warehouse):
     spark.sql(f"DROP TABLE {table.catalog_name}")
     warehouse.mart("numbers").register()
     assert spark.table(table.catalog_name).count() == 3
+
+
+def test_a_half_swapped_table_refuses_readers(spark, warehouse, cut_power):
+    sales = warehouse.sales
+    sales.append(sales_frame(spark, [sale(order_id="old")]))
+    cut_power(2)
+    with pytest.raises(PowerCut):
+        sales.overwrite(sales_frame(spark, [sale(order_id="new")]))
+    for read in (sales.read, sales.leftovers, warehouse.staging_view):
+        with pytest.raises(UnfinishedChange):
+            read()
+    with pytest.raises(UnfinishedChange):
+        sales.read_dates([date(2024, 1, 8)])
+
+
+def test_a_change_whose_files_have_expired_removes_nothing(spark, lake, tmp_path):
+    lake.zone.append(sales_frame(spark, [sale(order_id="old")]))
+    change = lake.zone.prepare_all(sales_frame(spark, [sale(order_id="new")]))
+    shutil.rmtree(tmp_path / "lake/sales" / change.folder)
+    with pytest.raises(WriteConflict, match="expired"):
+        lake.zone.commit(change)
+    assert order_ids(lake.zone) == ["old"]
+
+
+def test_a_version_can_be_withdrawn(spark, warehouse):
+    table = warehouse.mart("numbers")
+    for rows in (1, 2):
+        table.replace(spark.range(rows))
+    table.roll_back()
+    assert table.read().count() == spark.table(table.catalog_name).count() == 1
+    with pytest.raises(TillrollError, match="no earlier version"):
+        table.roll_back()
+    table.replace(spark.range(3))
+    assert table.read().count() == 3

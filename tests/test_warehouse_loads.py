@@ -11,11 +11,11 @@ from tests.compare import assert_same_rows, fetch
 from tests.samples import PowerCut, data_files, frame, sale, sales_frame
 from tillroll import schemas
 from tillroll.operators.staging import staged_lines
-from tillroll.plans import queries
+from tillroll.plans import warehouse_queries
 from tillroll.plans.facts import FactLoadReport, load_facts
 from tillroll.plans.loads import LoadReport, load_dates, remove_copies, upsert_lines
 from tillroll.plans.setup import set_up
-from tillroll.sources.scratch import Scratch
+from tillroll.runtime.scratch import Scratch
 from tillroll.sources.warehouse import FACT_TABLE, SALES_TABLE
 
 FACT_COLUMNS = ", ".join(schemas.FACT.names[1:])
@@ -27,7 +27,8 @@ def test_a_load_takes_its_dates_from_the_rows_and_reports_undated_ones(spark, wa
     batch = sales_frame(spark, [sale("2019-05-01"), sale("2019-05-01"), sale(None)])
     for _ in range(2):
         assert load_dates(sales, batch) == LoadReport([date(2019, 5, 1)], 2, 1)
-    assert_same_rows(sales.read().select("day", "order_id"), [(1, "A-1"), (1, "A-1"), (None, "old")])
+    expected = [(1, "A-1"), (1, "A-1"), (None, "old")]
+    assert_same_rows(sales.read().select("day", "order_id"), expected)
 
 
 def test_dates_can_be_loaded_one_by_one_in_any_order(spark, warehouse):
@@ -83,9 +84,10 @@ def test_setting_up_again_loses_and_doubles_nothing(spark, warehouse):
 
 
 def test_setup_describes_each_stored_column(spark, data_dir):
+    fact_required = ("sale_key", "order_id", "order_date")
     tables = {
         "staging.sales_raw": (schemas.SALES, "warehouse_sales", ()),
-        "analytics.fact_sales": (schemas.FACT, "fact_history", ("sale_key", "order_id", "order_date")),
+        "analytics.fact_sales": (schemas.FACT, "fact_history", fact_required),
         "analytics.daily_sales_summary": (schemas.DAILY_SUMMARY, None, ()),
     }
     expected = [
@@ -100,11 +102,11 @@ def test_setup_describes_each_stored_column(spark, data_dir):
         for table, (schema, source, required) in tables.items()
         for position, field in enumerate(schema.fields, start=1)
     ]
-    assert_same_rows(queries.warehouse_setup(spark, data_dir), expected)
+    assert_same_rows(warehouse_queries.warehouse_setup(spark, data_dir), expected)
 
 
 def test_a_new_fact_table_has_every_dated_line_under_dense_keys(spark, data_dir):
-    fact = queries.fact_sales_build(spark, data_dir)
+    fact = warehouse_queries.fact_sales_build(spark, data_dir)
     lines = f"SELECT {FACT_COLUMNS} FROM ($staged_warehouse) WHERE order_date IS NOT NULL"
     assert fact.schema == schemas.FACT
     assert_same_rows(fact.drop("sale_key"), fetch(data_dir, lines))
@@ -114,7 +116,7 @@ def test_a_new_fact_table_has_every_dated_line_under_dense_keys(spark, data_dir)
 
 
 def test_an_incremental_load_keeps_old_keys_and_goes_on_from_the_greatest(spark, data_dir):
-    fact = queries.fact_incremental_load(spark, data_dir)
+    fact = warehouse_queries.fact_incremental_load(spark, data_dir)
     batch = f"SELECT {FACT_COLUMNS} FROM ($staged_warehouse) WHERE order_date IS NOT NULL"
     kept = f"FROM fact_history ANTI JOIN ({batch}) USING (order_date)"
     assert_same_rows(fact.where("is_new").drop("sale_key", "is_new"), fetch(data_dir, batch))
@@ -135,7 +137,16 @@ def test_keys_of_replaced_facts_are_never_used_again(spark, warehouse, cut_power
     with pytest.raises(PowerCut):
         load("2024-01-02")
     load("2024-01-02")
-    assert_same_rows(warehouse.fact.read().select(F.day("order_date"), "sale_key"), [(1, 1), (2, 5)])
+    keys = warehouse.fact.read().select(F.day("order_date"), "sale_key")
+    assert_same_rows(keys, [(1, 1), (2, 5)])
+
+
+def test_keys_of_a_withdrawn_day_are_never_used_again(spark, warehouse):
+    lines = staged_lines(sales_frame(spark, [sale()] * 2))
+    load_facts(warehouse.fact, lines)
+    load_facts(warehouse.fact, lines.where("quantity > 9"), also_replace=[date(2024, 1, 8)])
+    assert warehouse.fact.read().count() == 0
+    assert load_facts(warehouse.fact, lines).first_key == 3
 
 
 def test_each_fact_file_holds_one_region_in_date_order(spark, warehouse):

@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows, fetch
 from tests.samples import PowerCut, arrow_table, data_files, sale, sales_frame
 from tillroll import schemas
 from tillroll.errors import CheckFailed
-from tillroll.plans import queries, zone_upkeep
+from tillroll.plans import lake_queries, zone_upkeep
 from tillroll.plans.compaction import compact
 from tillroll.plans.timestamp_repair import repair_timestamps
 from tillroll.sources.lake import Zone
@@ -67,7 +67,8 @@ def test_the_named_zone_picks_up_months_and_owns_no_files(spark, lake, warehouse
 def test_compaction_merges_spellings_and_drops_only_doubled_days(spark, lake, folder):
     store(folder, "year=2024/month=1/a.parquet", [sale("2024-01-01")] * 2)
     store(folder, "year=2024/month=1/b.parquet", [sale("2024-01-02")])
-    store(folder, "year=2024/month=01/c.parquet", [sale("2024-01-02"), sale("2024-01-03"), sale(None)])
+    padded = [sale("2024-01-02"), sale("2024-01-03"), sale(None)]
+    store(folder, "year=2024/month=01/c.parquet", padded)
 
     assert_same_rows(compact(lake.zone), [(2024, 1, 3, 6, 1, 5, 1)])
     (file,) = data_files(folder)
@@ -85,7 +86,9 @@ def test_compaction_splits_a_huge_day_of_identical_rows(spark, lake, folder):
 def test_compaction_that_loses_rows_does_not_go_live(spark, lake, folder, monkeypatch):
     store(folder, "year=2024/month=01/a.parquet", [sale()] * 2)
     prepare = Zone.prepare
-    monkeypatch.setattr(Zone, "prepare", lambda zone, rows, **how: prepare(zone, rows.limit(1), **how))
+    monkeypatch.setattr(
+        Zone, "prepare", lambda zone, rows, **how: prepare(zone, rows.limit(1), **how)
+    )
     with pytest.raises(CheckFailed):
         compact(lake.zone)
     assert data_files(folder) == ["year=2024/month=01/a.parquet"]
@@ -104,7 +107,7 @@ def test_compaction_of_the_sales_table_leaves_tidy_months_alone(spark, warehouse
 
 
 def test_compaction_report(spark, data_dir):
-    report = queries.zone_compaction(spark, data_dir)
+    report = lake_queries.zone_compaction(spark, data_dir)
     expected = """
         SELECT year, month, count(DISTINCT file_key), count(*), count(*) FILTER (doubled),
                count(*) FILTER (doubled IS NOT TRUE)
@@ -117,7 +120,8 @@ def test_compaction_report(spark, data_dir):
         GROUP BY ALL
     """
     assert_same_rows(report.drop("file_count"), fetch(data_dir, expected))
-    assert all(min(1, row.row_count) <= row.file_count <= row.source_files for row in report.collect())
+    for month in report.collect():
+        assert min(1, month.row_count) <= month.file_count <= month.source_files
 
 
 def test_stock_counts_data_files_and_their_bytes(spark, lake, folder):
@@ -134,7 +138,7 @@ def test_stock_counts_data_files_and_their_bytes(spark, lake, folder):
 
 
 def test_stock_report(spark, data_dir):
-    stock = queries.zone_verify(spark, data_dir)
+    stock = lake_queries.zone_verify(spark, data_dir)
     expected = """
         SELECT 'sales', year, month, count(*), min(order_date), max(order_date)
         FROM zone_sales GROUP BY year, month
@@ -149,9 +153,8 @@ def test_stock_report(spark, data_dir):
 def test_repair_floors_nanoseconds_and_spares_sound_files(spark, lake, folder):
     store(folder, "year=2024/month=1/nanos.parquet", [sale()] * 3, nanos=[NANOS, -1, None])
     store(folder, "year=2024/month=1/micros.parquet", [sale()])
-    store(
-        folder, "year=2024/month=2/old.parquet", [sale()], [NANOS], use_deprecated_int96_timestamps=True
-    )
+    as_int96 = {"use_deprecated_int96_timestamps": True}
+    store(folder, "year=2024/month=2/old.parquet", [sale()], [NANOS], **as_int96)
     report = repair_timestamps(lake.zone)
     assert report == {"year=2024/month=1/nanos.parquet": 3, "year=2024/month=2/old.parquet": 1}
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import as_lookup, join_lookup
-from tillroll.sources.scratch import pin
+from tillroll.runtime.scratch import pin
 
 # A set is frequent if it is in one basket out of this many, and in no fewer than MIN_BASKETS.
 ONE_BASKET_IN = 2_000

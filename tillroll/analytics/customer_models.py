@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.analytics.customers import customer_lines, customer_measures, last_order_date
-from tillroll.session import side_by_side
-from tillroll.sources.scratch import pin_with
+from tillroll.runtime.actions import side_by_side
+from tillroll.runtime.scratch import pin_with
 
 MEASURES = ("recency_days", "order_count", "units")
 

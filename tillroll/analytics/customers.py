@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_number
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.functions.text import is_known_customer
+from tillroll.operators.days import dated
 from tillroll.operators.frames import as_rows, sum_or_zero, union_all
 from tillroll.operators.marts import COHORT_KEY, cohort_totals, customer_months
 from tillroll.operators.sequencing import bucket_offsets, with_position
-from tillroll.operators.staging import dated
-from tillroll.sources.scratch import pin_with
+from tillroll.runtime.scratch import pin_with
 
 TOP_SCORE = 5
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.analytics import customer_models, customers, regression, reports, sketches
 from tillroll.analytics.baskets import frequent_sets
@@ -12,63 +11,87 @@ from tillroll.analytics.recommendations import recommend
 from tillroll.analytics.rolling import rolling_sales
 from tillroll.sources.snapshot import Snapshot
 
-# Recommendations are learned without the last days, so that those can show how good they are.
 HELD_OUT_DAYS = 90
 
 
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total revenue per region over the whole processed zone."""
+    """Total revenue per region over the whole zone, which has it before the warehouse does."""
     return reports.zone_revenue_by_region(Snapshot(spark, data_dir).table("zone_sales"))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines and revenue per month over the whole processed zone."""
+    """Revenue per month over the whole zone. ``orders`` counts order lines, not distinct orders."""
     return reports.zone_monthly_trend(Snapshot(spark, data_dir).table("zone_sales"))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole orders with their true value, and whether their lines disagree."""
+    """One row per order with its true value, whereas the marts average over lines.
+
+    An order is ``conflicting`` if its lines name several buyers or dates: its id was used twice.
+    """
     return reports.whole_orders(Snapshot(spark, data_dir).staged())
 
 
 def weekday_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How customers pay on each day of the week."""
+    """How customers pay on each day of the week: each mode's orders, revenue and share of lines."""
     return reports.payment_mix(Snapshot(spark, data_dir).staged())
 
 
 def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best sellers of each region and month, and where they stood a month earlier."""
+    """The three best sellers of each region and month by revenue, ties included.
+
+    ``previous_rank`` is the product's place a month earlier, which tells risers from regulars.
+    """
     return reports.top_products(Snapshot(spark, data_dir).staged())
 
 
 def region_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's monthly revenue against the month and the year before."""
+    """Each region's monthly revenue against the month and the year before, and its year to date.
+
+    Months are compared by the calendar, so a month without sales gives no ratio, not a wrong one.
+    """
     return reports.growth_by_region(Snapshot(spark, data_dir).staged())
 
 
 def rolling_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing revenue and active customers per region and calendar day."""
+    """Per region and calendar day: revenue of the last 7 and 28 days, and customers of the last 28.
+
+    The series has no gaps and evens out the weekdays, so dashboards can plot it as it is.
+    """
     return rolling_sales(Snapshot(spark, data_dir).staged())
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of all subtotals by month, region and category."""
+    """The stored table of all subtotals by month, region and category.
+
+    Orders and customers span several rows of the regional mart, so adding those up overcounts them.
+    """
     snapshot = Snapshot(spark, data_dir)
     return snapshot.empty_warehouse().mart("sales_cube").replace(subtotals(snapshot.staged()))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retention triangle, with the revenue per acquired customer."""
+    """The retention triangle: the share of each cohort that buys in each later month.
+
+    ``cumulative_per_customer`` is what winning one customer of the cohort has brought in so far.
+    """
     return customers.retention(Snapshot(spark, data_dir).staged())
 
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each known customer's scores for recency, frequency and spend."""
+    """Each known customer's scores from 1 to 5 for recency, frequency and spend, to aim campaigns.
+
+    A score is the customer's exact fifth among all customers, and tied customers share it.
+    """
     return customers.value_scores(Snapshot(spark, data_dir).staged())
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct customers by month and region, answered from stored daily sketches."""
+    """Estimated distinct customers by month and region, by each, and overall.
+
+    A sketch per day and region is stored once. Unlike counts, sketches can be merged, so any such
+    question is answered from them without reading order lines again.
+    """
     snapshot = Snapshot(spark, data_dir)
     table = snapshot.empty_warehouse().mart("daily_customer_sketches")
     stored = table.replace(sketches.daily_customer_sketches(snapshot.staged()))
@@ -76,43 +99,52 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of order value per month."""
+    """The median, 90th and 99th percentile of order value per month.
+
+    A few bulk orders pull the mean far from the typical order; these figures show both.
+    """
     return sketches.order_value_quantiles(Snapshot(spark, data_dir).staged())
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few accounts that hold enough raw lines to distort customer figures."""
+    """The few accounts, such as resellers, with enough raw lines to distort customer figures."""
     return sketches.heavy_customers(Snapshot(spark, data_dir).table("raw_sales"))
 
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of products that are ordered together often enough to be bundled."""
+    """The sets of products that are ordered together often enough to be bundled.
+
+    A ``lift`` above 1 means more often than the popularity of the single products explains.
+    """
     return frequent_sets(Snapshot(spark, data_dir).staged())
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's expected daily revenue in the next four weeks."""
+    """Each category's expected daily revenue in the next four weeks, from trend and weekday."""
     return regression.forecast_revenue(Snapshot(spark, data_dir).staged())
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many more units a line sells per point of discount, by category."""
+    """How many more units a line sells per point of discount, to see in which category it pays."""
     return regression.units_by_discount(Snapshot(spark, data_dir).staged())
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's chance of buying again within 90 days, beside what really happened."""
+    """Each customer's chance of buying again within 90 days, beside what really happened.
+
+    The chance rests only on what was known 90 days before the last order.
+    """
     return customer_models.repeat_probabilities(Snapshot(spark, data_dir).staged())
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each known customer's segment, out of five."""
+    """Each known customer's segment, out of five of similar recency, frequency and volume."""
     return customer_models.segment_customers(Snapshot(spark, data_dir).staged())
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new products for each known customer, learned from all but the last 90 days."""
-    staged = Snapshot(spark, data_dir).staged()
-    lines = customers.customer_lines(staged).dropna(subset="product_name")
-    cutoff = F.date_sub(customers.last_order_date(lines), HELD_OUT_DAYS)
-    return recommend(lines.where(F.col("order_date") <= cutoff))
+    """Ten products that each known customer has not bought yet, best first.
+
+    They are learned without the last 90 days, so that those can show how good the lists are.
+    """
+    return recommend(Snapshot(spark, data_dir).staged(), held_out_days=HELD_OUT_DAYS)

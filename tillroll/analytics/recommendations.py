@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.analytics.customers import customer_lines, last_order_date
 from tillroll.operators.joins import Lookup, as_lookup, join_lookup
 from tillroll.operators.sequencing import bucket_offsets, with_position
-from tillroll.sources.scratch import pin
+from tillroll.runtime.scratch import pin
 
 TASTE_GROUPS = 24
 _PASSES = 8
@@ -43,7 +44,8 @@ def _number_products(purchases: DataFrame) -> Lookup:
     )
     offsets = bucket_offsets(products, ["rarity", "shard"])
     numbered = with_position(products, offsets, order_by=["product_name"])
-    return as_lookup(numbered.selectExpr("position AS product", "product_name", "buyers", "all_rows"))
+    numbered = numbered.withColumnRenamed("position", "product")
+    return as_lookup(numbered.select("product", "product_name", "buyers", "all_rows"))
 
 
 def _history_reader(counts: np.ndarray) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
@@ -132,8 +134,17 @@ def _best_unbought(
     return histories.mapInArrow(choose, "customer_id string, products array<bigint>")
 
 
-def recommend(lines: DataFrame, wanted: int = 10, seed: int = 0) -> DataFrame:
-    """For each customer of ``lines``, the ``wanted`` best products that they have not bought."""
+def recommend(
+    staged: DataFrame, wanted: int = 10, held_out_days: int = 0, seed: int = 0
+) -> DataFrame:
+    """For each known customer, the ``wanted`` best products that they have not bought.
+
+    Lines of the last ``held_out_days`` are treated as if they had not happened yet.
+    """
+    lines = customer_lines(staged).dropna(subset="product_name")
+    if held_out_days:
+        cutoff = F.date_sub(last_order_date(lines), held_out_days)
+        lines = lines.where(F.col("order_date") <= cutoff)
     purchases = pin(lines.select("customer_id", "product_name").distinct())
     products = _number_products(purchases)
     best_sellers = products.rows.where(F.col("product") < MODELLED_PRODUCTS)

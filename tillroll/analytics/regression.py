@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import from_cents, to_cents
+from tillroll.operators.days import dated
 from tillroll.operators.frames import sum_or_zero, union_all
-from tillroll.operators.staging import dated
-from tillroll.sources.scratch import pin_with
+from tillroll.runtime.scratch import pin_with
 
 MIN_LINES_FOR_FIT = 30
 

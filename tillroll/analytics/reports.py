@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_number, month_start
 from tillroll.functions.money import from_cents, to_cents, total
+from tillroll.operators.days import dated
 from tillroll.operators.frames import sum_or_zero
-from tillroll.operators.staging import dated
 
 
 def zone_revenue_by_region(zone: DataFrame) -> DataFrame:

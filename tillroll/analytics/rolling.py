@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.functions.text import is_known_customer
+from tillroll.operators.days import dated
 from tillroll.operators.frames import sum_or_zero
 from tillroll.operators.sequencing import fill_days
-from tillroll.operators.staging import dated
 
 ACTIVE_DAYS = 28
 
@@ -21,18 +21,20 @@ def rolling_sales(staged: DataFrame) -> DataFrame:
     with a visit that follows a gap of more than 28 days, and closes 28 days after the visit before
     such a gap. The active customers are then the spells opened so far less those closed.
     """
-    visits = dated(staged).groupBy("region", "customer_id", F.col("order_date").alias("report_date"))
-    visits = visits.agg(F.sum(to_cents("revenue")).alias("cents"))
-
+    visits = (
+        dated(staged)
+        .groupBy("region", "customer_id", F.col("order_date").alias("report_date"))
+        .agg(F.sum(to_cents("revenue")).alias("cents"))
+    )
     own_visits = Window.partitionBy("region", "customer_id").orderBy("report_date")
 
     def is_far_from(other_visit: Column) -> Column:
         gap = F.abs(F.datediff("report_date", other_visit.over(own_visits)))
         return is_known_customer() & F.coalesce(gap > ACTIVE_DAYS, F.lit(True))
 
-    spells = {"opens": is_far_from(F.lag("report_date")), "ends": is_far_from(F.lead("report_date"))}
+    opens, ends = is_far_from(F.lag("report_date")), is_far_from(F.lead("report_date"))
     daily = (
-        visits.withColumns(spells)
+        visits.withColumns({"opens": opens, "ends": ends})
         .groupBy("region", "report_date")
         .agg(
             sum_or_zero("cents").alias("cents"),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
 from tillroll.functions.money import total
+from tillroll.operators.days import dated
 from tillroll.operators.frames import sum_or_zero
-from tillroll.operators.staging import dated
-from tillroll.sources.scratch import pin_with
+from tillroll.runtime.scratch import pin_with
 
 # 2**14 HyperLogLog registers: at most 16 KB a sketch and a standard error of 0.8%.
 _REGISTER_BITS = 14

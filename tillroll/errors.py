@@ -10,4 +10,8 @@ class CheckFailed(TillrollError):
 
 
 class WriteConflict(TillrollError):
-    """Another writer changed a table after this change to it was prepared."""
+    """A prepared change no longer fits its table, and has to be prepared again."""
+
+
+class UnfinishedChange(TillrollError):
+    """A table is halfway through a change, so a reader would miss some of its rows."""

@@ -49,6 +49,15 @@ def is_one_of(column: str, days: Iterable[date]) -> Column:
     return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
 
+def is_in_months(column: str, days: Iterable[date]) -> Column:
+    """Whether a date lies in a month of these days. The outer bounds reach the file scan."""
+    months = sorted({day.replace(day=1) for day in days})
+    if not months:
+        return F.lit(False)
+    in_bounds = F.col(column).between(F.lit(months[0]), F.last_day(F.lit(months[-1])))
+    return in_bounds & is_one_of(f"trunc({column}, 'month')", months)
+
+
 def from_nanos(column: str) -> Column:
     """Floor nanoseconds since 1970 to a microsecond timestamp, in integers throughout."""
     nanos = F.col(column)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from tillroll.sources.scratch import pin_with
+from tillroll.runtime.scratch import pin_with
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 

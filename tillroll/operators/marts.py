@@ -118,6 +118,11 @@ def cohort_amounts(totals: DataFrame) -> DataFrame:
     )
 
 
+def cohorts_of_months(months: DataFrame) -> DataFrame:
+    """The cohort mart, from ``customer_months``."""
+    return cohort_amounts(cohort_totals(months)).drop("cents", "priced_lines")
+
+
 def customer_cohorts(staged: DataFrame) -> DataFrame:
     """Active customers and revenue by month of first purchase and months since then."""
-    return cohort_amounts(cohort_totals(customer_months(staged))).drop("cents", "priced_lines")
+    return cohorts_of_months(customer_months(staged))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.frames import sum_or_zero, union_all
 from tillroll.operators.joins import as_lookup, join_lookup
-from tillroll.sources.scratch import pin
+from tillroll.runtime.scratch import pin
 
 # The most copies that one input row is expanded to within a task.
 _REPEAT_CHUNK = 10_000

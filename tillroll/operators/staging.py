@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,26 +21,16 @@ _PROJECTION = tuple(
 )
 
 
+def is_sellable() -> Column:
+    """Whether a row of the sales table counts as a sale."""
+    return F.expr(_SELLABLE)
+
+
 def staged_lines(sales: DataFrame) -> DataFrame:
     """The sellable rows of the sales table, with tidy text and one ``revenue`` column."""
-    return sales.where(_SELLABLE).selectExpr(*_PROJECTION)
+    return sales.where(is_sellable()).selectExpr(*_PROJECTION)
 
 
 def staging_sql(sales_table: str) -> str:
     """``staged_lines`` as the text of a view over a named table."""
     return f"SELECT {', '.join(_PROJECTION)} FROM {sales_table} WHERE {_SELLABLE}"
-
-
-def dated(lines: DataFrame) -> DataFrame:
-    """The lines that have an order date."""
-    return lines.where("order_date IS NOT NULL")
-
-
-def distinct_days() -> Column:
-    """Aggregate: the order dates, sorted. The calendar bounds the list, not the number of rows."""
-    return F.sort_array(F.collect_set("order_date"))
-
-
-def undated_count() -> Column:
-    """Aggregate: the number of lines without an order date."""
-    return F.expr("count_if(order_date IS NULL)")

@@ -15,16 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import CheckFailed
 from tillroll.operators.cleaning import cleaned_lines, rejected_lines
-from tillroll.operators.frames import observed
+from tillroll.operators.days import distinct_days
 from tillroll.operators.joins import as_lookup
-from tillroll.operators.staging import distinct_days
 from tillroll.operators.uploads import latest_upload, with_upload
-from tillroll.session import side_by_side
+from tillroll.runtime.actions import observed, side_by_side
+from tillroll.runtime.scratch import Scratch
 from tillroll.sources.file_table import FileTable
 from tillroll.sources.lake import Lake, Quarantine
 from tillroll.sources.landing import LandingArea
 from tillroll.sources.sales_csv import Delivery, read_delivery
-from tillroll.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 

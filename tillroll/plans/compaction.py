@@ -11,9 +11,9 @@ from tillroll.errors import CheckFailed
 from tillroll.functions.dates import is_one_of
 from tillroll.operators.joins import as_lookup, join_lookup, join_on
 from tillroll.operators.sequencing import bucket_offsets
+from tillroll.runtime.scratch import pin_with
 from tillroll.sources.file_table import MonthlyTable
 from tillroll.sources.lake import PADDED_MONTH
-from tillroll.sources.scratch import pin_with
 
 # Around 100 MB of Parquet.
 ROWS_PER_FILE = 5_000_000

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.errors import WriteConflict
 from tillroll.functions.dates import utc_now
 from tillroll.plans.cleaning import clean_lines, clean_uploads
-from tillroll.plans.models import build_models, check_models
+from tillroll.plans.models import build_models, model_tests, report_tests
+from tillroll.plans.refresh import refresh_warehouse
+from tillroll.runtime.storage import Folder, unique_name
 from tillroll.sources.file_table import Change
 from tillroll.sources.lake import Lake
 from tillroll.sources.landing import LandingArea
-from tillroll.sources.storage import Folder, unique_name
 from tillroll.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,6 +57,11 @@ class RunReport:
     def failed(self) -> bool:
         return any(step.status == FAILED for step in self.steps.values())
 
+    @property
+    def failed_tests(self) -> list[dict[str, Any]]:
+        """The not-null tests that did not pass; none if the run did not get as far."""
+        return (self.steps["test_models"].details or {}).get("failed_tests", [])
+
     def raise_errors(self) -> RunReport:
         """Raise the error that broke a step. Failed tests are a finding, not an error."""
         for step in self.steps.values():
@@ -70,6 +76,10 @@ class DailyRun:
     ``source`` is a landing folder, of which ``keys`` may pick files, or a DataFrame of typed lines
     with their ``upload_id``. Each finished step leaves a record under ``runs/<run_id>``. A run that
     is started again under its id goes on from there, and every step can safely be repeated.
+
+    The marts are rebuilt from the whole sales table. An ``incremental`` run recomputes only what
+    its dates affect, and also keeps the fact table and the summaries current. It relies on every
+    earlier load having done the same.
     """
 
     def __init__(
@@ -80,10 +90,12 @@ class DailyRun:
         run_id: str | None = None,
         keys: Sequence[str] = (),
         catalog_prefix: str = "",
+        incremental: bool = False,
     ):
         self.spark = spark
         self.source = source
         self.keys = keys
+        self.incremental = incremental
         self.run_id = run_id or unique_name()
         self.lake = Lake(spark, f"{target}/{LAKE_FOLDER}")
         self.warehouse = Warehouse(spark, f"{target}/{WAREHOUSE_FOLDER}", catalog_prefix)
@@ -129,30 +141,35 @@ class DailyRun:
             report = clean_lines(lines, landing, self.lake, self.processed_at)
         return {**asdict(report), "dates": [day.isoformat() for day in report.dates]}
 
+    def _dates(self) -> list[date]:
+        return [date.fromisoformat(day) for day in self.journal.read_json("clean.json")["dates"]]
+
     def _prepare_load(self) -> dict[str, Any]:
         """Write the new warehouse files.
 
         Each date of the batch is loaded with all that the zone holds for it, so that a few late
         lines do not wipe out what other files brought for their day.
         """
-        days = [date.fromisoformat(day) for day in self.journal.read_json("clean.json")["dates"]]
         self.lake.zone.finish_interrupted()
-        change, _ = self.warehouse.sales.prepare_dates(self.lake.zone.read_dates(days))
+        change, _ = self.warehouse.sales.prepare_dates(self.lake.zone.read_dates(self._dates()))
         return asdict(change)
 
     def _commit_load(self) -> dict[str, Any]:
         sales, name = self.warehouse.sales, f"run-{self.run_id}"
         try:
             loaded_rows = sales.commit(Change(**self.journal.read_json("prepare_load.json")), name)
-        except WriteConflict:
-            log.warning("the warehouse changed while this run was stopped; preparing again")
+        except WriteConflict as conflict:
+            log.warning("preparing the load again: %s", conflict)
             loaded_rows = sales.commit(Change(**self._prepare_load()), name)
         return {"loaded_rows": loaded_rows}
 
     def _build(self) -> dict[str, Any]:
-        build_models(self.warehouse)
+        if self.incremental:
+            refresh_warehouse(self.warehouse, self._dates())
+        else:
+            build_models(self.warehouse)
         return {}
 
     def _test(self) -> dict[str, Any]:
-        results = check_models(self.warehouse)
-        return {"failed_tests": [result.asDict() for result in results if not result.passed]}
+        failed = report_tests(model_tests(self.warehouse))
+        return {"failed_tests": [test.asDict() for test in failed]}

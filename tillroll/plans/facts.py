@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.errors import CheckFailed
 from tillroll.functions.dates import is_one_of
-from tillroll.operators.frames import observed
+from tillroll.operators.days import dated, distinct_days, undated_count
 from tillroll.operators.sequencing import number_stored_rows
-from tillroll.operators.staging import dated, distinct_days, undated_count
 from tillroll.quality.constraints import distinct_numbers
-from tillroll.session import side_by_side
-from tillroll.sources.scratch import Scratch
+from tillroll.runtime.actions import observed, side_by_side
+from tillroll.runtime.scratch import Scratch
 from tillroll.sources.warehouse import FactTable
 
 log = logging.getLogger(__name__)
@@ -30,22 +30,23 @@ class FactLoadReport:
     undated_rows: int
 
 
-def load_facts(fact: FactTable, staged: DataFrame) -> FactLoadReport:
+def load_facts(
+    fact: FactTable, staged: DataFrame, also_replace: Collection[date] = ()
+) -> FactLoadReport:
     """Let staged lines replace the facts of their dates, under keys that were never used.
 
-    Keys go on from the greatest one before anything is removed. A load that removes rows also adds
-    greater keys, so that maximum never falls. Loading an empty table builds it. The rows go live
-    only if the required columns are filled and the new keys are unique.
+    Keys go on from the greatest one that the table has ever held. Loading an empty table builds it.
+    The rows go live only if the required columns are filled and the new keys are unique.
+
+    The days in ``also_replace`` lose their facts even if ``staged`` has no lines for them.
     """
     fact.finish_interrupted()
     staged, figures = observed(staged, distinct_days(), undated_count())
     with Scratch(fact.spark) as scratch:
         batch, greatest_key = side_by_side(
-            fact.spark,
-            lambda: scratch.keep(dated(staged)),
-            lambda: fact.read().agg(F.max("sale_key")).first()[0],
+            fact.spark, lambda: scratch.keep(dated(staged)), fact.greatest_key
         )
-        first_key = (greatest_key or 0) + 1
+        first_key = greatest_key + 1
         change = fact.prepare(number_stored_rows(batch, "sale_key", first_key))
 
     days, undated_rows = figures()
@@ -53,5 +54,7 @@ def load_facts(fact: FactTable, staged: DataFrame) -> FactLoadReport:
         log.warning("left out %d staged rows without an order date", undated_rows)
     if repeats := change.new_rows - distinct_numbers(fact.preview(change), "sale_key"):
         raise CheckFailed(f"{repeats} new facts repeat the sale key of another")
-    change = fact.remove_where(change, is_one_of("order_date", days))
+    change = fact.remove_where(change, is_one_of("order_date", [*days, *also_replace]))
+    if change.superseded and not change.new_rows:
+        fact.retire_keys(up_to=greatest_key)
     return FactLoadReport(first_key, fact.commit(change), undated_rows)

@@ -9,13 +9,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import observed
+from tillroll.operators.days import dated, undated_count
 from tillroll.operators.joins import Lookup, as_lookup, join_lookup
-from tillroll.operators.staging import dated, undated_count
 from tillroll.operators.uploads import latest_upload
+from tillroll.runtime.actions import observed, side_by_side
+from tillroll.runtime.scratch import Workspace, pin
 from tillroll.schemas import ORDER_COLUMNS, SALES
-from tillroll.session import side_by_side
-from tillroll.sources.scratch import Workspace, pin
 from tillroll.sources.warehouse import SalesTable
 
 log = logging.getLogger(__name__)

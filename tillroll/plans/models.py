@@ -13,8 +13,8 @@ from tillroll.errors import CheckFailed
 from tillroll.operators import marts
 from tillroll.operators.frames import union_all
 from tillroll.quality.constraints import key_defects, not_null_tests
+from tillroll.runtime.actions import side_by_side
 from tillroll.schemas import DAILY_SUMMARY_KEY
-from tillroll.session import side_by_side
 from tillroll.sources.versioned_table import VersionedTable
 from tillroll.sources.warehouse import Warehouse
 
@@ -69,21 +69,25 @@ def build_models(warehouse: Warehouse) -> None:
     side_by_side(warehouse.spark, *(partial(build_mart, warehouse, mart, staged) for mart in MARTS))
 
 
-def check_models(warehouse: Warehouse) -> list[Row]:
-    """Run every not-null test on the sales table and the stored marts, and log the outcome."""
-    tested = [not_null_tests(warehouse.sales.read(), SOURCE, SOURCE_NOT_NULL)]
+def model_tests(warehouse: Warehouse) -> DataFrame:
+    """One row per not-null test on the sales table and the stored marts."""
+    tests = [not_null_tests(warehouse.sales.read(), SOURCE, SOURCE_NOT_NULL)]
     for mart in MARTS:
-        tested.append(not_null_tests(warehouse.mart(mart.name).read(), mart.name, mart.not_null))
-    results = union_all(tested).collect()
+        tests.append(not_null_tests(warehouse.mart(mart.name).read(), mart.name, mart.not_null))
+    return union_all(tests)
 
-    failed = [result for result in results if not result.passed]
-    for result in failed:
-        log.error("%s.%s is null in %d rows", result.table_name, result.column_name, result.failures)
+
+def report_tests(tests: DataFrame) -> list[Row]:
+    """Run ``model_tests``, log whether the models failed, and return the tests that did."""
+    results = tests.collect()
+    failed = [test for test in results if not test.passed]
+    for test in failed:
+        log.error("%s.%s is null in %d rows", test.table_name, test.column_name, test.failures)
     if failed:
         log.error("model run failed: %d of %d tests did not pass", len(failed), len(results))
     else:
         log.info("model run passed all %d tests", len(results))
-    return results
+    return failed
 
 
 def _publish_if_sound(warehouse: Warehouse, mart: Mart, staged: DataFrame) -> Publication:
@@ -98,9 +102,8 @@ def _publish_if_sound(warehouse: Warehouse, mart: Mart, staged: DataFrame) -> Pu
     return verdict
 
 
-def publish_audited(warehouse: Warehouse) -> list[Publication]:
+def publish_audited(warehouse: Warehouse, staged: DataFrame) -> list[Publication]:
     """Rebuild each mart out of sight, and let it go live only if it passes its own tests."""
-    staged = warehouse.staging_view()
     rebuilds = (partial(_publish_if_sound, warehouse, mart, staged) for mart in MARTS)
     return side_by_side(warehouse.spark, *rebuilds)
 

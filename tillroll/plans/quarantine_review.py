@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.cleaning import cleaned_lines, quarantine_reason
 from tillroll.operators.joins import as_lookup, join_lookup
 from tillroll.plans.loads import LINE_KEY, line_key_columns, stored_line_keys
+from tillroll.runtime.actions import side_by_side
 from tillroll.schemas import ORIGIN, RAW_COLUMNS
-from tillroll.session import side_by_side
 from tillroll.sources.lake import CsvExport, Quarantine
 from tillroll.sources.warehouse import SalesTable
 

@@ -1,6 +1,7 @@
 """Bringing stored aggregates up to date after a load, without reading the whole history again.
 
-Each job takes the dates that the load replaced and opens only the month folders they can affect.
+Each job takes the dates that the load replaced, and can be repeated. It reads the warehouse's sales
+table, of which it lists only the month folders that matter, unless it is given other ``sales``.
 """
 
 from __future__ import annotations
@@ -11,18 +12,32 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import is_one_of
+from tillroll.functions.dates import is_in_months, is_one_of
 from tillroll.operators import marts
+from tillroll.operators.days import replace_days
 from tillroll.operators.frames import union_all
 from tillroll.operators.staging import staged_lines
-from tillroll.plans.models import REGION_MART, store_daily_summary
+from tillroll.plans.facts import load_facts
+from tillroll.plans.models import (
+    COHORT_MART,
+    PRODUCT_MART,
+    REGION_MART,
+    build_mart,
+    build_models,
+    store_daily_summary,
+)
+from tillroll.runtime.actions import side_by_side
+from tillroll.runtime.scratch import pin
 from tillroll.schemas import DAILY_SUMMARY, DAILY_SUMMARY_KEY
-from tillroll.sources.scratch import pin
 from tillroll.sources.warehouse import Warehouse
 
 
-def _outside(rows: DataFrame, column: str, days: Collection[date]) -> DataFrame:
-    return rows.where(F.col(column).isNull() | ~is_one_of(column, days))
+def _lines_of_months(
+    warehouse: Warehouse, days: Collection[date], sales: DataFrame | None
+) -> DataFrame:
+    if sales is None:
+        sales = warehouse.sales.read(warehouse.sales.folders_of(days))
+    return staged_lines(sales).where(is_in_months("order_date", days))
 
 
 def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -41,34 +56,60 @@ def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.select("key.*", "new.*", action.alias("action"))
 
 
-def merge_daily_summary(warehouse: Warehouse, loaded: Collection[date]) -> DataFrame:
+def merge_daily_summary(
+    warehouse: Warehouse, loaded: Collection[date], sales: DataFrame | None = None
+) -> DataFrame:
     """Recompute the stored daily summary for the loaded days, and return ``summary_changes``."""
-    sales, old = warehouse.sales, warehouse.daily_summary.read()
-    fresh = marts.daily_summary(staged_lines(sales.read_dates(loaded)))
-    merged = _outside(old, "summary_date", loaded).unionByName(fresh)
+    old = warehouse.daily_summary.read()
+    lines = _lines_of_months(warehouse, loaded, sales).where(is_one_of("order_date", loaded))
+    merged = replace_days(old, marts.daily_summary(lines), loaded, "summary_date")
     return summary_changes(old, store_daily_summary(warehouse.daily_summary, merged))
 
 
-def refresh_region_mart(warehouse: Warehouse, loaded: Collection[date]) -> DataFrame:
+def refresh_region_mart(
+    warehouse: Warehouse, loaded: Collection[date], sales: DataFrame | None = None
+) -> DataFrame:
     """Recompute the regional mart for the months of the loaded days, and return it as stored.
 
     Whole months are needed, because distinct counts cannot be patched. The running totals of later
     months are carried forward from the mart's own rows.
     """
-    sales, mart = warehouse.sales, warehouse.mart(REGION_MART.name)
-    fresh = marts.monthly_region_sales(staged_lines(sales.read(sales.folders_of(loaded))))
-    kept = _outside(mart.read(), "month", {day.replace(day=1) for day in loaded})
-    return mart.replace(marts.with_cumulative_revenue(kept.select(*fresh.columns).union(fresh)))
+    mart = warehouse.mart(REGION_MART.name)
+    fresh = marts.monthly_region_sales(_lines_of_months(warehouse, loaded, sales))
+    months = {day.replace(day=1) for day in loaded}
+    merged = replace_days(mart.read().select(*fresh.columns), fresh, months, "month")
+    return mart.replace(marts.with_cumulative_revenue(merged))
 
 
-def merge_first_purchases(warehouse: Warehouse, loaded: Collection[date]) -> DataFrame:
+def refresh_cohort_mart(
+    warehouse: Warehouse, loaded: Collection[date], sales: DataFrame | None = None
+) -> DataFrame:
+    """Bring the cohort mart up to date, and return it as stored.
+
+    One late order can move all of a customer's months to another cohort, so the mart cannot be
+    patched. It is summed up again from the stored customer months, and only the loaded months of
+    those are recomputed from order lines.
+    """
+    fresh = marts.customer_months(_lines_of_months(warehouse, loaded, sales))
+    warehouse.customer_months.replace_months(fresh, loaded)
+    cohorts = marts.cohorts_of_months(warehouse.customer_months.read())
+    return warehouse.mart(COHORT_MART.name).replace(cohorts)
+
+
+def merge_first_purchases(
+    warehouse: Warehouse, loaded: Collection[date], sales: DataFrame | None = None
+) -> DataFrame:
     """Correct the stored first purchases, and return the customers whose cohort moved.
 
     A cohort from before the first loaded month is settled. Everyone else's follows from the lines
-    since that month.
+    since that month and the undated ones.
     """
-    sales = warehouse.sales
     first_month = min(loaded, default=date.max).replace(day=1)
+    if sales is None:
+        sales = warehouse.sales.read(warehouse.sales.folders_since(first_month))
+    recent = sales.where(F.col("order_date").isNull() | (F.col("order_date") >= first_month))
+    fresh = marts.first_purchases(staged_lines(recent)).withColumn("has_lines", F.lit(True))
+
     settled = F.col("cohort_month") < first_month
     stored = warehouse.first_purchase.read().select(
         "customer_id",
@@ -76,8 +117,6 @@ def merge_first_purchases(warehouse: Warehouse, loaded: Collection[date]) -> Dat
         F.when(settled, F.col("cohort_month")).alias("cohort_month"),
         settled.alias("has_lines"),
     )
-    recent = staged_lines(sales.read(sales.folders_since(first_month)))
-    fresh = marts.first_purchases(recent).withColumn("has_lines", F.lit(True))
     customers = pin(
         union_all([stored, fresh])
         .groupBy("customer_id")
@@ -99,3 +138,37 @@ def merge_first_purchases(warehouse: Warehouse, loaded: Collection[date]) -> Dat
     )
     moved = customers.where(~old.eqNullSafe(new))
     return moved.select("customer_id", old, new, movement.alias("movement"))
+
+
+def rebuild_warehouse(warehouse: Warehouse) -> None:
+    """Build everything that derives from the sales table, from its whole history."""
+    staged = warehouse.staging_view()
+    side_by_side(
+        warehouse.spark,
+        lambda: build_models(warehouse),
+        lambda: load_facts(warehouse.fact, staged),
+        lambda: store_daily_summary(warehouse.daily_summary, marts.daily_summary(staged)),
+        lambda: warehouse.customer_months.overwrite(marts.customer_months(staged)),
+    )
+    # This table comes last: once it is there, ``refresh_warehouse`` can rely on all the others.
+    warehouse.first_purchase.replace(marts.first_purchases(staged))
+
+
+def refresh_warehouse(warehouse: Warehouse, loaded: Collection[date]) -> None:
+    """Bring facts, summaries and marts up to date after a load. The first time, build them.
+
+    The product mart counts each product's buyers over all time, so it alone is always rebuilt.
+    """
+    if warehouse.first_purchase.latest() is None:
+        rebuild_warehouse(warehouse)
+        return
+    loaded_lines = staged_lines(warehouse.sales.read_dates(loaded))
+    side_by_side(
+        warehouse.spark,
+        lambda: load_facts(warehouse.fact, loaded_lines, also_replace=loaded),
+        lambda: merge_daily_summary(warehouse, loaded),
+        lambda: merge_first_purchases(warehouse, loaded),
+        lambda: refresh_region_mart(warehouse, loaded),
+        lambda: refresh_cohort_mart(warehouse, loaded),
+        lambda: build_mart(warehouse, PRODUCT_MART, warehouse.staging_view()),
+    )

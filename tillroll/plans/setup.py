@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import as_rows, union_all
-from tillroll.session import side_by_side
+from tillroll.runtime.actions import side_by_side
 from tillroll.sources.catalog import REQUIRED
 from tillroll.sources.file_table import FileTable
 from tillroll.sources.warehouse import DAILY_SUMMARY_TABLE, FACT_TABLE, SALES_TABLE, Warehouse

@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 import re
 from collections import defaultdict
+from collections.abc import Iterator
+from typing import Any
 
-import pyarrow as pa
+import pandas as pd
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -17,21 +19,12 @@ from tillroll.errors import CheckFailed
 from tillroll.functions.dates import from_nanos
 from tillroll.operators.frames import union_all
 from tillroll.plans.zone_upkeep import list_files
-from tillroll.session import session_settings
+from tillroll.runtime.session import session_settings
 from tillroll.sources.file_table import FileTable
 
 log = logging.getLogger(__name__)
 
-_FOOTER = pa.schema(
-    {
-        "file": pa.string(),
-        "row_count": pa.int64(),
-        "all_columns": pa.list_(pa.string()),
-        "nano_columns": pa.list_(pa.string()),
-        "has_int96": pa.bool_(),
-    }
-)
-_FOOTER_DDL = (
+_FOOTER = (
     "file string, row_count bigint, all_columns array<string>, nano_columns array<string>,"
     " has_int96 boolean"
 )
@@ -42,34 +35,24 @@ def read_footers(table: FileTable) -> DataFrame:
 
     ``nano_columns`` count nanoseconds; INT96 is an older layout of the same precision.
     """
-    footer_schema = _FOOTER
-
-    def describe(batches):
-        for batch in batches:
-            footers = []
-            for uri in batch.column("file").to_pylist():
-                files, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-                metadata = pq.read_metadata(path, filesystem=files)
-                fields = metadata.schema.to_arrow_schema()
-                int96 = {column.name for column in metadata.schema if column.physical_type == "INT96"}
-                nanos = {
-                    column.name
-                    for column in metadata.schema
-                    if column.logical_type.type == "TIMESTAMP"
-                    and "nanoseconds" in column.logical_type.to_json()
-                }
-                footers.append(
-                    {
-                        "file": uri,
-                        "row_count": metadata.num_rows,
-                        "all_columns": fields.names,
-                        "nano_columns": sorted(nanos),
-                        "has_int96": bool(int96),
-                    }
-                )
-            yield pa.RecordBatch.from_pylist(footers, footer_schema)
-
-    return list_files(table).mapInArrow(describe, _FOOTER_DDL)
+
+    def describe(uri: str) -> dict[str, Any]:
+        files, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        footer = pq.read_metadata(path, filesystem=files)
+        times = (column for column in footer.schema if column.logical_type.type == "TIMESTAMP")
+        return {
+            "file": uri,
+            "row_count": footer.num_rows,
+            "all_columns": footer.schema.to_arrow_schema().names,
+            "nano_columns": [it.name for it in times if "nanoseconds" in it.logical_type.to_json()],
+            "has_int96": any(column.physical_type == "INT96" for column in footer.schema),
+        }
+
+    def describe_all(listings: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for listing in listings:
+            yield pd.DataFrame(map(describe, listing["file"]))
+
+    return list_files(table).mapInPandas(describe_all, _FOOTER)
 
 
 def _in_micros(table: FileTable, files: list[str], nano_columns: tuple[str, ...]) -> DataFrame:
@@ -107,8 +90,8 @@ def repair_timestamps(table: FileTable) -> dict[str, int]:
         return {}
 
     with session_settings(table.spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
-        rows = union_all(_in_micros(table, files, nanos) for nanos, files in files_by_layout.items())
-        change = table.prepare(rows, superseded=sorted(rows_per_file))
+        parts = (_in_micros(table, files, nanos) for nanos, files in files_by_layout.items())
+        change = table.prepare(union_all(parts), superseded=sorted(rows_per_file))
     if change.new_rows != sum(rows_per_file.values()):
         raise CheckFailed(f"the repair changed the row count of {table.folder.path}")
     table.commit(change)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_start
-from tillroll.functions.money import from_cents, to_cents
+from tillroll.functions.dates import month_start, time_literal
+from tillroll.functions.money import from_cents, to_cents, total
 from tillroll.functions.rules import RULES, first_broken_rule
 from tillroll.functions.text import ANONYMOUS, tidy
 from tillroll.operators.frames import sum_or_zero
@@ -38,14 +41,32 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
     return counts.orderBy(F.desc("row_count"))
 
 
+def month_folders(cleaned: DataFrame) -> DataFrame:
+    """The rows, days and uploads that cleaned lines bring to each month folder of the zone."""
+    upload_days = cleaned.groupBy("year", "month", "order_date", "upload_id").count()
+    return upload_days.groupBy("year", "month").agg(
+        F.sum("count").alias("row_count"),
+        F.count_distinct("order_date").alias("date_count"),
+        F.count_distinct("upload_id").alias("upload_count"),
+    )
+
+
+def day_totals(stored: DataFrame, run_time: datetime, per: Sequence[str] = ()) -> DataFrame:
+    """Rows and revenue of each day of a table. ``new_rows`` came with the run at ``run_time``."""
+    return stored.groupBy(*per, "order_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("processed_at") == time_literal(run_time)).alias("new_rows"),
+        total("revenue_clean").alias("revenue"),
+    )
+
+
 def gate_outcomes(raw: DataFrame, uploads: DataFrame) -> DataFrame:
     """Account for each row of each upload, including uploads that are empty or unlisted.
 
     ``zero_price_rows`` pass the gate but not staging; this is where they stay visible.
     """
-    tallies = raw.groupBy(
-        "upload_id", first_broken_rule().alias("reason"), (F.col("unit_price") == 0).alias("is_free")
-    ).count()
+    is_free = (F.col("unit_price") == 0).alias("is_free")
+    tallies = raw.groupBy("upload_id", first_broken_rule().alias("reason"), is_free).count()
 
     def rows_where(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("count")))

@@ -11,7 +11,7 @@ from tillroll.functions.money import from_cents, to_cents
 from tillroll.functions.text import tidy
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import Lookup, join_lookup, total_bytes
-from tillroll.sources.scratch import pin, pin_with
+from tillroll.runtime.scratch import pin, pin_with
 
 DEVIATIONS = 3
 

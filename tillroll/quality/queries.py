@@ -8,8 +8,9 @@ from tillroll.operators.cleaning import cleaned_lines
 from tillroll.quality import arrivals, audits, constraints, csv_checks, profile, reconciliation
 from tillroll.quality.price_outliers import clip_prices
 from tillroll.quality.sampling import sample_by_outcome
+from tillroll.quality.spellings import spelling_variants
+from tillroll.runtime.scratch import pin
 from tillroll.schemas import ORDER_COLUMNS, TEXT_WIDTHS
-from tillroll.sources.scratch import pin
 from tillroll.sources.snapshot import Snapshot
 
 PREVIEW_ROWS = 8
@@ -25,107 +26,181 @@ def _raw_and_uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def raw_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raw lines have each of the known defects."""
+    """How many raw lines have each of the known defects, before anything is cleaned.
+
+    One row, as a first look at a delivery: no customer, a negative price, no units, a padded name.
+    """
     return audits.raw_defects(Snapshot(spark, data_dir).table("raw_sales"))
 
 
 def clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines survive cleaning, lack a buyer or came with a wrong total."""
+    """How many lines survive cleaning, lack a buyer, or came with a total over a cent off."""
     return audits.cleaned_totals(_cleaned(spark, data_dir))
 
 
 def region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned lines per region, which shows the spellings that cleaning could not unify."""
+    """Cleaned lines per region, most first. The tail shows spellings that were not unified."""
     return audits.value_counts(_cleaned(spark, data_dir), "region")
 
 
+def processed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month folders of the zone that cleaning the raw lines writes to, without writing.
+
+    A month with few rows from many uploads is made of late lines, or of mistyped dates.
+    """
+    return audits.month_folders(_cleaned(spark, data_dir))
+
+
 def gate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the rows of each upload went at the gate."""
+    """Where the rows of each upload went at the gate: accepted, or quarantined for which reason.
+
+    The counts add up to the upload's rows, which shows that none is dropped in silence.
+    """
     return audits.gate_outcomes(*_raw_and_uploads(spark, data_dir))
 
 
 def revenue_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how much the source overstated and understated revenue, per month and category."""
+    """By how much the source overstated and understated revenue, per month and category.
+
+    The marts use recomputed revenue, so this explains their gap to the shops' own figures.
+    """
     return audits.revenue_mismatches(_cleaned(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line in a hundred of the clean lines and of each kind of bad line."""
+    """One line in a hundred of the clean lines and of each kind of bad line, to check by hand.
+
+    Even a rare fault has a line in it, and the same input always gives the same sample.
+    """
     return sample_by_outcome(Snapshot(spark, data_dir).table("raw_sales"))
 
 
 def price_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's normal price range, and how many raw prices lie outside it."""
+    """Each product's normal price range, and how many raw prices lie outside it.
+
+    A price with a slipped decimal point passes the gate; here it shows as an outlier.
+    """
     return clip_prices(Snapshot(spark, data_dir).table("raw_sales"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type, nulls, distinct values and range of each column of the zone."""
+    """Type, nulls, exact distinct values and range of each column of the zone."""
     return profile.profile_columns(Snapshot(spark, data_dir).table("zone_sales"))
 
 
 def zone_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first rows of the zone, in an order that does not depend on storage."""
+    """The first rows of the zone for a quick look, in an order that does not depend on storage."""
     details = ("region", "product_name", "revenue_clean", "year", "month", "processed_at_ns")
     shown = Snapshot(spark, data_dir).table("zone_sales").select("order_id", "order_date", *details)
     return profile.first_rows(shown, ("order_date", "order_id", *details), PREVIEW_ROWS)
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each landed file's header differs from the declared one."""
+    """How each landed file's header differs from the declared one.
+
+    The cleaning job refuses every file that is not ``ok``; this says what to tell its sender.
+    """
     return csv_checks.check_headers(Snapshot(spark, data_dir).table("csv_lines"))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each column of each landed file really has."""
+    """The type that each column of each landed file really has, judged from all of its values.
+
+    It catches an export that keeps its header but starts writing ``2.0`` or ``10%`` for a number.
+    """
     return csv_checks.infer_types(Snapshot(spark, data_dir).table("csv_lines"))
 
 
 def landing_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order months that each month folder of the landing area holds."""
+    """The order months that each month folder of the landing area holds.
+
+    Folders go by the time of upload, so a job that reads one for its month misses back-dated rows.
+    """
     return arrivals.landing_folders(*_raw_and_uploads(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days after the order rows arrive."""
+    """How many days after the order rows arrive.
+
+    ``arrived_share`` tells how long a day's figures have to be treated as provisional.
+    """
     return arrivals.arrival_lags(*_raw_and_uploads(spark, data_dir))
 
 
 def reupload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that each re-upload kept, added and removed."""
+    """The lines that each re-upload of a file kept, added and removed.
+
+    A re-upload replaces what came before, so one that only removes lines may have been cut short.
+    """
     return arrivals.reupload_changes(*_raw_and_uploads(spark, data_dir))
 
 
 def zone_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether zone and warehouse hold the same lines, day by day."""
+    """Whether zone and warehouse hold the same lines, day by day.
+
+    It finds the days that were never loaded, loaded twice or changed afterwards.
+    """
     snapshot = Snapshot(spark, data_dir)
-    return reconciliation.reconcile(snapshot.table("zone_sales"), snapshot.table("warehouse_sales"))
+    zone, sales = snapshot.table("zone_sales"), snapshot.table("warehouse_sales")
+    return reconciliation.zone_against_warehouse(zone, sales)
+
+
+def fact_staging_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the fact table holds the staged lines, day by day.
+
+    Loading a day again gives its facts new keys, so it pays to load only the days that differ.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    return reconciliation.facts_against_staging(snapshot.table("fact_history"), snapshot.staged())
 
 
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day of the warehouse, rated as missing, low, normal or high."""
+    """Each calendar day of the warehouse, rated as missing, low, normal or high.
+
+    A day is compared with its weekday in earlier weeks, so that a busy Saturday raises no alarm.
+    """
     return reconciliation.volume_anomalies(Snapshot(spark, data_dir).table("warehouse_sales"))
 
 
 def dq_fact_required(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse rows without an order id or date. The check fails if there are any."""
+    """The warehouse rows that cannot become facts, for lack of an order id or a date.
+
+    The check is logged as failed if there are any.
+    """
     rows = constraints.rows_lacking_required(Snapshot(spark, data_dir).table("warehouse_sales"))
     constraints.report_check("required fact columns", rows)
     return rows.select("violation", *ORDER_COLUMNS, "job_version")
 
 
 def dq_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sale keys that several facts share. The check fails if there are any."""
+    """The sale keys that several facts share, which would multiply rows in any join on the key.
+
+    The check is logged as failed if there are any.
+    """
     keys = pin(constraints.repeated_sale_keys(Snapshot(spark, data_dir).table("fact_history")))
     constraints.report_check("unique sale keys", keys)
     return keys
 
 
 def dq_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the cleaned text fits the widths of the warehouse's columns."""
+    """How the cleaned text fits the warehouse's column widths.
+
+    Parquet takes text of any length, but one overlong value stops a load into an SQL database.
+    """
     return constraints.text_lengths(_cleaned(spark, data_dir), TEXT_WIDTHS)
 
 
 def dq_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows with wrong calendar facts or revenue that each job version left behind."""
+    """The rows with wrong calendar facts or revenue that each job version left behind.
+
+    It tells whose output has to be processed again.
+    """
     return constraints.wrong_derived_columns(Snapshot(spark, data_dir).table("warehouse_sales"))
+
+
+def dq_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products, categories, regions and payment modes that are a variant of a usual spelling.
+
+    The marts count each variant apart, so this is the list of what to correct at the source.
+    """
+    return spelling_variants(Snapshot(spark, data_dir).staged())

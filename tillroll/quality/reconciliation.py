@@ -1,4 +1,4 @@
-"""Checks on the loads: whether the warehouse agrees with the zone, and whether days look whole."""
+"""Checks on the loads: whether each table agrees with its source, and whether days look whole."""
 
 from __future__ import annotations
 
@@ -7,65 +7,76 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import is_one_of
 from tillroll.functions.money import from_cents, to_cents
+from tillroll.operators.days import dated
 from tillroll.operators.frames import sum_or_zero
+from tillroll.operators.joins import join_on
 from tillroll.operators.sequencing import fill_days
-from tillroll.operators.staging import dated
+from tillroll.runtime.scratch import pin_with
 from tillroll.schemas import ORDER_COLUMNS
-from tillroll.sources.scratch import pin_with
-
-_COMPARED = (*ORDER_COLUMNS, "revenue_clean")
 
 # A day is unusual outside these multiples of its baseline.
 LOW_VOLUME = 0.5
 HIGH_VOLUME = 1.5
 
 
-def reconcile(zone: DataFrame, sales: DataFrame) -> DataFrame:
-    """Compare zone and warehouse day by day; each row matches at most one row of the other side.
+def _compare_days(revenue_column: str, **tables: DataFrame) -> DataFrame:
+    """Compare two tables day by day, under their names; a row matches at most one of the other.
 
     Totals come first, from two columns. Whole rows are then shuffled only for the days that both
-    sides hold, which spares the long history of the warehouse.
+    tables hold, which spares a long history on one side.
     """
-    both = zone.select(*_COMPARED, F.lit(True).alias("in_zone")).union(
-        sales.select(*_COMPARED, F.lit(False))
+    (one, one_rows), (other, other_rows) = tables.items()
+    compared = (*ORDER_COLUMNS, revenue_column)
+    both = one_rows.select(*compared, F.lit(one).alias("side")).union(
+        other_rows.select(*compared, F.lit(other))
     )
-    in_zone = F.col("in_zone")
-
-    def revenue(side: Column) -> Column:
-        return from_cents(sum_or_zero(F.when(side, to_cents("revenue_clean"))))
-
-    days, shared = pin_with(
-        both.groupBy("order_date").agg(
-            F.count_if(in_zone).alias("zone_rows"),
-            F.count_if(~in_zone).alias("warehouse_rows"),
-            revenue(in_zone).alias("zone_revenue"),
-            revenue(~in_zone).alias("warehouse_revenue"),
-        ),
-        F.expr("collect_set(if(least(zone_rows, warehouse_rows) > 0, order_date, NULL))"),
+
+    def rows_in(side: str) -> Column:
+        return F.count_if(F.col("side") == side)
+
+    def revenue_in(side: str) -> Column:
+        return from_cents(sum_or_zero(F.when(F.col("side") == side, to_cents(revenue_column))))
+
+    days = both.groupBy("order_date").agg(
+        *(rows_in(side).alias(f"{side}_rows") for side in tables),
+        *(revenue_in(side).alias(f"{side}_revenue") for side in tables),
     )
+    one_count, other_count = F.col(f"{one}_rows"), F.col(f"{other}_rows")
+    is_shared = (one_count > 0) & (other_count > 0)
+    days, shared = pin_with(days, F.collect_set(F.when(is_shared, F.col("order_date"))))
     matches = (
         both.where(is_one_of("order_date", shared) | F.col("order_date").isNull())
-        .groupBy(*_COMPARED)
-        .agg(F.least(F.count_if(in_zone), F.count_if(~in_zone)).alias("pairs"))
-        .groupBy(F.col("order_date").alias("day"))
+        .groupBy(*compared)
+        .agg(F.least(rows_in(one), rows_in(other)).alias("pairs"))
+        .groupBy("order_date")
         .agg(F.sum("pairs").alias("matched"))
     )
 
     matched = F.coalesce("matched", F.lit(0))
     status = (
-        F.when(F.col("warehouse_rows") == 0, "zone_only")
-        .when(F.col("zone_rows") == 0, "warehouse_only")
-        .when(F.greatest("zone_rows", "warehouse_rows") == matched, "equal")
+        F.when(other_count == 0, f"{one}_only")
+        .when(one_count == 0, f"{other}_only")
+        .when(F.greatest(one_count, other_count) == matched, "equal")
         .otherwise("different")
     )
-    return days.join(matches, F.col("order_date").eqNullSafe(F.col("day")), "left").select(
+    return join_on(days, matches, ["order_date"], "left").select(
         *days.columns,
-        (F.col("zone_rows") - matched).alias("unmatched_zone"),
-        (F.col("warehouse_rows") - matched).alias("unmatched_warehouse"),
+        (one_count - matched).alias(f"unmatched_{one}"),
+        (other_count - matched).alias(f"unmatched_{other}"),
         status.alias("status"),
     )
 
 
+def zone_against_warehouse(zone: DataFrame, sales: DataFrame) -> DataFrame:
+    """Rows, revenue and unmatched rows of the zone and of the sales table, per day."""
+    return _compare_days("revenue_clean", zone=zone, warehouse=sales)
+
+
+def facts_against_staging(fact: DataFrame, staged: DataFrame) -> DataFrame:
+    """Rows, revenue and unmatched rows of the fact table and of the dated staged lines, per day."""
+    return _compare_days("revenue", fact=fact, staging=dated(staged))
+
+
 def volume_anomalies(sales: DataFrame) -> DataFrame:
     """Rate each calendar day's rows against the median of its weekday in the four weeks before."""
     counted = dated(sales).groupBy("order_date").agg(F.count("*").alias("row_count"))

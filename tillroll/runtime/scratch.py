@@ -8,8 +8,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.errors import TillrollError
-from tillroll.operators.frames import observed
-from tillroll.sources.storage import Folder, unique_name
+from tillroll.runtime.actions import observed
+from tillroll.runtime.storage import Folder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -25,6 +26,11 @@ def percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _visible(file_statuses: Iterable[Any]) -> list[str]:
+    names = (status.getPath().getName() for status in file_statuses)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 class Folder:
     """A folder on shared storage. Methods take paths relative to it."""
 
@@ -43,9 +49,6 @@ class Folder:
         """The full path of an entry for Spark's readers, which take ``[1]`` or ``*`` for a glob."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.locate(name))
 
-    def child(self, name: str) -> Folder:
-        return Folder(self.spark, self.locate(name))
-
     def relative(self, uri: str) -> str:
         """The name within this folder of a file that Spark reports by its URI."""
         return re.sub(self._leading_part(), "", unquote(uri))
@@ -66,10 +69,15 @@ class Folder:
 
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, without the hidden ones that Spark skips too."""
-        if not self.exists(name):
-            return []
-        found = (entry.getPath().getName() for entry in self._files.listStatus(self._entry(name)))
-        return sorted(entry for entry in found if not entry.startswith(("_", ".")))
+        return _visible(self._files.listStatus(self._entry(name))) if self.exists(name) else []
+
+    def names_starting(self, prefix: str) -> list[str]:
+        """Like ``names``, for the entries whose path starts so. The others are never fetched."""
+        return _visible(self._files.globStatus(self._path_class(self.pattern(prefix) + "*")))
+
+    def size(self, name: str = "") -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
 
     def create(self, name: str = "") -> None:
         self._files.mkdirs(self._entry(name))
@@ -83,11 +91,10 @@ class Folder:
         if not self._files.rename(self._entry(source), destination):
             raise OSError(f"could not move {self.locate(source)} to {self.locate(target)}")
 
-    def copy_in(self, local_file: str, name: str) -> int:
-        """Copy a file of this machine into the folder and return its stored size in bytes."""
-        target = self._entry(name)
-        self._files.copyFromLocalFile(False, False, self._path_class(str(local_file)), target)
-        return self._files.getFileStatus(target).getLen()
+    def copy_in(self, local_file: str, name: str) -> None:
+        """Copy a file of this machine into the folder."""
+        source = self._path_class(str(local_file))
+        self._files.copyFromLocalFile(False, False, source, self._entry(name))
 
     def write_json(self, name: str, content: Any) -> None:
         """Create a control file. It appears under its name whole or not at all."""

@@ -46,6 +46,9 @@ RAW_LINE = struct(
 )
 RAW_COLUMNS = tuple(RAW_LINE.names)
 
+# A line that arrives typed already, with the upload that brought it.
+UPLOADED_LINE = struct(RAW_LINE, upload_id=BIGINT)
+
 # A checked line has a real date, and the source's own total is no longer trusted.
 ORDER_LINE = struct(
     **{
@@ -100,6 +103,8 @@ DAILY_SUMMARY = struct(
 )
 DAILY_SUMMARY_KEY = ("summary_date", "region", "category")
 
+CUSTOMER_MONTHS = struct(customer_id=TEXT, month=DATE, cents=BIGINT, priced_lines=BIGINT)
+
 UPLOADS = struct(upload_id=BIGINT, object_key=TEXT, uploaded_at=TIME)
 
 # The widths of the text columns in the SQL warehouses that the sales table is exported to.

@@ -58,9 +58,3 @@ def point_table(spark: SparkSession, name: str, path: str, schema: StructType) -
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
     else:
         create_table(spark, name, path, schema)
-
-
-def refresh(spark: SparkSession, name: str | None) -> None:
-    """Make the session forget the file listing that it cached for a name."""
-    if name and spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)

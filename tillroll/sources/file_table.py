@@ -1,15 +1,19 @@
 """A plain folder of data files whose rows can be replaced without ever being lost.
 
 Spark's overwrite modes delete before they add, and take whole partitions, so a failure can cost
-the rows that were meant to stay. Here Spark first writes the new files beside the table. Only then
-are they moved in, and the files they supersede moved out, following a stored list that a later run
-can finish. Superseded files stay under ``_changes``; nothing is deleted.
+the rows that were meant to stay. Here a change has two steps:
 
-A table has one writer at a time. ``shared_sales`` is for writers that overlap.
+* ``prepare``: Spark writes the new files beside the table, where they can still be checked.
+* ``commit``: the superseded files are moved out and the new ones in. The list of moves is stored
+  first, so that the next writer can finish them after a failure.
+
+Superseded files stay under ``_changes``; nothing is deleted. A table has one writer at a time.
+``shared_sales`` is for writers that overlap.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
@@ -18,15 +22,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.errors import CheckFailed, WriteConflict
+from tillroll.errors import CheckFailed, UnfinishedChange, WriteConflict
 from tillroll.functions.dates import is_one_of
-from tillroll.operators.frames import conform, empty_frame, observed
+from tillroll.operators.days import distinct_days
+from tillroll.operators.frames import conform, empty_frame
 from tillroll.operators.joins import Lookup, join_lookup
-from tillroll.operators.staging import distinct_days
-from tillroll.sources.storage import Folder, unique_name
+from tillroll.runtime.actions import observed
+from tillroll.runtime.storage import Folder, unique_name
 
 _PENDING = "_pending.json"
 _APPLIED = "_applied"
+_CHANGES = "_changes"
 
 # Methods that take ``entries`` work on those files and folders of a table. This is all of them.
 WHOLE_TABLE = ("",)
@@ -89,8 +95,21 @@ class FileTable:
         return self.folder.names()
 
     def is_empty(self) -> bool:
+        self.require_settled()
         return not self.entries()
 
+    def require_settled(self) -> None:
+        """Refuse to go on with a table whose files are being swapped, or were left half swapped."""
+        if self.folder.exists(_PENDING):
+            raise UnfinishedChange(
+                f"{self.folder.path} is being changed; if its writer has stopped, run it again"
+            )
+
+    def leftovers(self) -> list[str]:
+        """The folders with superseded files, or with a change that was never committed."""
+        self.require_settled()
+        return [f"{_CHANGES}/{name}" for name in self.folder.names(_CHANGES)]
+
     def scan(
         self, entries: Sequence[str] = WHOLE_TABLE, schema: StructType | None = None
     ) -> DataFrame:
@@ -99,13 +118,13 @@ class FileTable:
 
     def read(self, entries: Sequence[str] = WHOLE_TABLE) -> DataFrame:
         """The current rows; none if the table was never written."""
-        if not entries or self.is_empty():
+        if self.is_empty() or not entries:
             return empty_frame(self.spark, self.schema)
         return self.scan(entries).selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def located(self, entries: Sequence[str] = WHOLE_TABLE) -> DataFrame:
         """The current rows, each with the ``_file`` that holds it."""
-        if not entries or self.is_empty():
+        if self.is_empty() or not entries:
             return empty_frame(self.spark, self.schema).withColumn("_file", F.lit(""))
         return self.scan(entries).withColumn("_file", F.col("_metadata.file_path"))
 
@@ -125,7 +144,7 @@ class FileTable:
     def prepare(self, rows: DataFrame, superseded: Sequence[str] = ()) -> Change:
         """Write ``rows`` beside the table, to take the place of the ``superseded`` entries."""
         self.finish_interrupted()
-        earlier_changes, folder = self.folder.count(_APPLIED), f"_changes/{unique_name()}"
+        earlier_changes, folder = self.folder.count(_APPLIED), f"{_CHANGES}/{unique_name()}"
         return Change(folder, earlier_changes, self._write(rows, folder), 0, list(superseded))
 
     def rewrite(
@@ -167,6 +186,8 @@ class FileTable:
             return change.new_rows
         if self.folder.count(_APPLIED) != change.earlier_changes:
             raise WriteConflict(f"{self.folder.path} changed after {change.folder} was prepared")
+        if not self.folder.exists(f"{change.folder}/new"):
+            raise WriteConflict(f"the files of {self.folder.locate(change.folder)} have expired")
         self.folder.write_json(_PENDING, {"name": name, "change": asdict(change)})
         self._swap_files(change, name)
         return change.new_rows
@@ -226,7 +247,7 @@ class FileTable:
         return reader.load([self.folder.pattern(entry) for entry in entries], **self.read_options)
 
 
-class MonthlyTable(FileTable):
+class MonthlyTable(FileTable, ABC):
     """Order lines in a folder per month. Work on some days lists only their months' folders.
 
     Files are sorted by date, so a search for a day skips most of them by their statistics.
@@ -234,9 +255,9 @@ class MonthlyTable(FileTable):
 
     sort_by = ("order_date",)
 
+    @abstractmethod
     def month_folders(self, year: int, month: int) -> list[str]:
         """The folders that hold a month; none if it has no rows."""
-        raise NotImplementedError
 
     def folders_of(self, days: Collection[date]) -> list[str]:
         """The folders of these days' months."""

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.functions.dates import from_nanos
+from tillroll.runtime.storage import unique_name
 from tillroll.sources.file_table import FileTable, MonthlyTable
 from tillroll.sources.landing import CSV_DIALECT
-from tillroll.sources.storage import unique_name
 
 MONTH_FOLDER = ("year", "month")
 
@@ -75,6 +75,9 @@ class Lake:
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
         self.files = CleanedFiles(spark, f"{root}/files")
 
+    def tables(self) -> list[FileTable]:
+        return [self.files, self.zone, self.quarantine]
+
 
 class CsvExport(FileTable):
     """CSV files with a header from which every value can be read back as it was.

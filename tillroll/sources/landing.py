@@ -15,8 +15,8 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.scratch import Workspace
-from tillroll.sources.storage import Folder, percent_decoded, unique_name
+from tillroll.runtime.scratch import Workspace
+from tillroll.runtime.storage import Folder, percent_decoded, unique_name
 
 # A quote within a quoted field is doubled, and no other character has a special meaning there.
 CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -30,6 +30,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A stream looks into subfolders, and no file is too old to be picked up.
+WATCH_ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 _PART_OF_FILE = r"^file_key=([^/]+)/(.+)$"
 
 
@@ -58,8 +61,8 @@ class LandingArea(Folder):
         return _with_location(self.spark.read.text(paths, recursiveFileLookup=True))
 
     def watch_lines(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The lines of each new file, as a stream. No file is too old to be picked up."""
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+        """The lines of each new file, as a stream."""
+        reader = self.spark.readStream.options(**WATCH_ALL_FILES)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return _with_location(reader.text(self.pattern()))
@@ -87,9 +90,9 @@ class LandingArea(Folder):
     def upload(self, local_file: str, day: date) -> tuple[str, int]:
         """Land a file of this machine, and return its key and its size in bytes."""
         key, incoming = landing_key(Path(local_file).name, day), f"_incoming/{unique_name()}"
-        size = self.copy_in(local_file, incoming)
+        self.copy_in(local_file, incoming)
         self._reveal(incoming, key)
-        return key, size
+        return key, self.size(key)
 
     def deliver(self, lines: DataFrame, key: str) -> str:
         """Land raw lines as the parts of one CSV file, and return the entry that holds them."""

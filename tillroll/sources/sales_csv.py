@@ -2,34 +2,37 @@
 
 Spark's CSV source either ignores a changed header or fails the whole read on it, takes ``1d`` or
 ``NaN`` for a price, and gives up on a line with too many commas. So the files are read as text, in
-one pass, and only lines of the right shape go on to ``from_csv``: each header is judged on its own,
-numbers must be spelled plainly, and no line can stop the job.
+one pass, and split by ``from_csv``: each header is judged on its own, numbers must be spelled
+plainly, and no line can stop the job.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll import schemas
 from tillroll.operators.joins import Lookup, join_lookup, total_bytes
-from tillroll.schemas import DOUBLE, INT, RAW_COLUMNS, RAW_LINE, TEXT
+from tillroll.runtime.scratch import Workspace, pin_with
+from tillroll.schemas import DOUBLE, INT, RAW_COLUMNS, RAW_LINE
 from tillroll.sources.landing import CSV_QUOTING, LandingArea
-from tillroll.sources.scratch import Workspace, pin_with
 
 EXPECTED_HEADER = ",".join(RAW_COLUMNS)
 
-# How a field of each type may be spelled. A double of more digits than these would be infinite.
-_INTEGER = r"(?:[+-]?[0-9]++)?"
-_DECIMAL = r"(?:[+-]?(?:[0-9]{1,308}+(?:\.[0-9]*+)?|\.[0-9]++))?"
-_FIELD_SHAPES = {
-    TEXT: r'(?:"(?:[^"\x{FFFF}]++|"")*+"|(?!")[^,\x{FFFF}]*+)',
-    INT: f'(?:{_INTEGER}|"{_INTEGER}")',
-    DOUBLE: f'(?:{_DECIMAL}|"{_DECIMAL}")',
+# How a number of each type must be spelled. A double of more digits than these would be infinite.
+_NUMBER_SPELLINGS = {
+    INT: r"\A[+-]?[0-9]+\z",
+    DOUBLE: r"\A[+-]?(?:[0-9]{1,308}(?:\.[0-9]*)?|\.[0-9]+)\z",
 }
-_LINE_SHAPE = r"\A" + ",".join(_FIELD_SHAPES[field.dataType] for field in RAW_LINE.fields) + r"\z"
+
+# A line with as many fields as the schema, each either properly quoted or free of commas.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_LINE_SHAPE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RAW_COLUMNS) - 1}}}\z"
+
+# ``from_csv`` raises an error beyond this many fields, and takes this character for a line's end.
+_PARSER_MAX_FIELDS = 20_480
+_PARSER_LINE_END = "\uffff"
 
 
 @dataclass(frozen=True)
@@ -50,19 +53,38 @@ class Delivery:
         return self.files.rows.where("NOT accepted")
 
 
-def typed_fields(lines: DataFrame) -> DataFrame:
-    """Swap ``line_text`` for its typed fields; a malformed line keeps it as ``corrupt_record``.
+def _text_fields(line: Column) -> Column:
+    """A struct of a line's fields as text. It is null, or has a ``_misfit``, if they do not fit.
 
-    U+FFFF makes a line malformed, because ``from_csv`` takes it for the end of the line.
+    The slow test of the line's shape is needed only if it has quotes or is very long.
     """
-    options = {**CSV_QUOTING, "columnNameOfCorruptRecord": "_overflow"}
-    fields = F.from_csv("line_text", schemas.struct(RAW_LINE, _overflow=TEXT).toDDL(), options)
-    parsed = lines.withColumn("_fields", F.when(F.col("line_text").rlike(_LINE_SHAPE), fields))
-    well_formed = "_fields IS NOT NULL AND _fields._overflow IS NULL"
-    return parsed.selectExpr(
-        *(name for name in lines.columns if name != "line_text"),
-        *(f"if({well_formed}, _fields.{name}, NULL) AS {name}" for name in RAW_COLUMNS),
-        f"if({well_formed}, NULL, line_text) AS corrupt_record",
+    is_simple = ~line.contains('"') & (F.octet_length(line) < _PARSER_MAX_FIELDS)
+    can_split = ~line.contains(_PARSER_LINE_END) & (is_simple | line.rlike(_LINE_SHAPE))
+    as_text = ", ".join(f"{name} string" for name in (*RAW_COLUMNS, "_misfit"))
+    options = {**CSV_QUOTING, "columnNameOfCorruptRecord": "_misfit"}
+    return F.when(can_split, F.from_csv(line, as_text, options))
+
+
+def typed_fields(lines: DataFrame) -> DataFrame:
+    """Swap ``line_text`` for its typed fields; a malformed line keeps it as ``corrupt_record``."""
+    values, checks = [], ["_text IS NOT NULL", "_text._misfit IS NULL"]
+    for field in RAW_LINE.fields:
+        value = text = f"_text.{field.name}"
+        if spelling := _NUMBER_SPELLINGS.get(field.dataType):
+            number = f"try_cast({text} AS {field.dataType.simpleString()})"
+            value = f"if({text} RLIKE r'{spelling}', {number}, NULL)"
+            checks.append(f"({text} IS NULL OR {field.name} IS NOT NULL)")
+        values.append(f"{value} AS {field.name}")
+
+    return (
+        lines.withColumn("_text", _text_fields(F.col("line_text")))
+        .selectExpr("*", *values)
+        .withColumn("_well_formed", F.expr(" AND ".join(checks)))
+        .selectExpr(
+            *(name for name in lines.columns if name != "line_text"),
+            *(f"if(_well_formed, {name}, NULL) AS {name}" for name in RAW_COLUMNS),
+            "if(_well_formed, NULL, line_text) AS corrupt_record",
+        )
     )
 
 

@@ -13,22 +13,23 @@ That is the same whichever load finishes first, and a reader sees all of a load
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
-from tillroll.functions.dates import is_one_of
+from tillroll.operators.days import distinct_days, replace_days
 from tillroll.operators.frames import conform
 from tillroll.operators.joins import Lookup, join_lookup, total_bytes
-from tillroll.operators.staging import distinct_days
 from tillroll.operators.uploads import ARRIVAL_ORDER
-from tillroll.sources.scratch import pin_with
-from tillroll.sources.storage import Folder, unique_name
+from tillroll.runtime.scratch import pin_with
+from tillroll.runtime.storage import Folder, unique_name
 from tillroll.sources.warehouse import SalesTable
 
 _COMMITTED = "_committed"
+_MERGED = "_merged"
 _SLOT = ("order_date", "source_file")
 _LINEAGE = schemas.struct(
     source_file=schemas.TEXT, upload_id=schemas.BIGINT, uploaded_at=schemas.TIME, load=schemas.TEXT
@@ -68,17 +69,29 @@ class SharedSales:
         """The table as of now, with each loaded row's origin. Later loads do not change it."""
         base = conform(self.base.read(), _ROWS)
         loads = self.folder.names(_COMMITTED)
-        if not loads:
-            return base
+        return replace_days(base, *self._winning_rows(loads)) if loads else base
+
+    def consolidate(self) -> None:
+        """Merge the loads so far into one, so that reading does not get slower with each.
+
+        The merged load offers the uploads that won. So it changes nothing for readers while the old
+        markers are still there, and other loads may go on meanwhile.
+        """
+        loads = self.folder.names(_COMMITTED)
+        if len(loads) > 1:
+            rows, _ = self._winning_rows(loads)
+            self.load(rows)
+            for load in loads:
+                self.folder.move(f"{_COMMITTED}/{load}", f"{_MERGED}/{load}")
+
+    def _winning_rows(self, loads: list[str]) -> tuple[DataFrame, list[date]]:
+        """The rows of each date's and file's latest upload, and the dates that they cover."""
         claims = self._part(loads, "claims", _CLAIMS).groupBy(*_SLOT)
         winners = claims.agg(F.max(F.struct(*ARRIVAL_ORDER, "load")).alias("best"))
         winners = winners.select(*_SLOT, "best.upload_id", "best.load")
         winners, size_bytes, days = pin_with(winners, total_bytes(winners), distinct_days())
-
-        loaded = self._part(loads, "rows", _ROWS)
-        loaded = join_lookup(loaded, Lookup(winners, size_bytes), how="left_semi")
-        replaced = is_one_of("order_date", days).eqNullSafe(True)
-        return base.where(~replaced).unionByName(loaded)
+        offered = self._part(loads, "rows", _ROWS)
+        return join_lookup(offered, Lookup(winners, size_bytes), how="left_semi"), days
 
     def _part(self, loads: Iterable[str], part: str, schema: StructType) -> DataFrame:
         paths = (self.folder.pattern(f"{load}/{part}") for load in loads)

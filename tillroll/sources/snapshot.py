@@ -8,23 +8,26 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cached_property
+from datetime import date
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators.frames import empty_frame
+from tillroll.operators.days import after_load
 from tillroll.operators.staging import staged_lines
-from tillroll.sources.lake import PADDED_MONTH, Lake, LegacyZone
+from tillroll.runtime.actions import side_by_side
+from tillroll.runtime.scratch import Workspace
+from tillroll.runtime.storage import unique_name
+from tillroll.sources.inbox import watch_inbox
+from tillroll.sources.lake import PADDED_MONTH, Lake, LegacyZone, Quarantine, from_legacy_zone
 from tillroll.sources.landing import LandingArea
-from tillroll.sources.scratch import Workspace
-from tillroll.sources.storage import unique_name
 from tillroll.sources.warehouse import Warehouse
 
 TABLES = {
-    "raw_sales": schemas.struct(schemas.RAW_LINE, upload_id=schemas.BIGINT),
+    "raw_sales": schemas.UPLOADED_LINE,
     "uploads": schemas.UPLOADS,
     "csv_lines": schemas.struct(
         file_key=schemas.TEXT, line_no=schemas.BIGINT, line_text=schemas.TEXT
@@ -86,6 +89,10 @@ class Snapshot:
         """The staged lines of ``warehouse_sales``."""
         return staged_lines(self.table("warehouse_sales"))
 
+    def sales_after_load(self) -> tuple[DataFrame, list[date]]:
+        """``warehouse_sales`` once ``zone_sales`` has replaced its dates, and those dates."""
+        return after_load(self.table("warehouse_sales"), from_legacy_zone(self.table("zone_sales")))
+
     @cached_property
     def lake(self) -> Lake:
         """An empty zone and quarantine."""
@@ -102,7 +109,10 @@ class Snapshot:
 
     def readable_warehouse(self) -> Warehouse:
         """A warehouse over ``warehouse_sales`` in place, for jobs that only read that table."""
-        return self._warehouse(sales_path=self._path("warehouse_sales"))
+        warehouse = self._warehouse(sales_path=self._path("warehouse_sales"))
+        if not warehouse.sales.folder.exists():
+            raise FileNotFoundError(warehouse.sales.folder.path)
+        return warehouse
 
     def restored_warehouse(self) -> Warehouse:
         """A warehouse with its own copy of ``warehouse_sales``, for jobs that load it."""
@@ -120,6 +130,11 @@ class Snapshot:
         writer(self.spark, path).append(self.table("zone_sales"))
         return LegacyZone(self.spark, path)
 
+    def restored_quarantine(self) -> Quarantine:
+        """The lake's quarantine, filled with ``quarantine_backlog``."""
+        self.lake.quarantine.append(self.table("quarantine_backlog"))
+        return self.lake.quarantine
+
     def landed_files(self) -> LandingArea:
         """The landing area with every file of ``csv_lines``."""
         return next(self.file_arrivals(waves=1))
@@ -146,18 +161,16 @@ class Snapshot:
         The sign of a row's hash picks its wave, so uploads are torn apart and old orders come late.
         """
         rows = self.table("raw_sales")
-        wave = F.when(F.xxhash64(*rows.columns) < 0, "early").otherwise("late")
-        rows.withColumn("wave", wave).write.parquet(
-            self.workspace.locate("outbox"), partitionBy="wave"
-        )
-        self.workspace.create("inbox")
-        reader = self.spark.readStream.schema(rows.schema)
-        for name in ("early", "late"):
-            if self.workspace.exists(f"outbox/wave={name}"):
-                self.workspace.move(f"outbox/wave={name}", f"inbox/{name}")
-            else:
-                empty_frame(self.spark, rows.schema).write.parquet(self.workspace.locate(f"inbox/{name}"))
-            yield reader.parquet(self.workspace.pattern("inbox"), recursiveFileLookup=True)
+        is_early = F.xxhash64("order_id", "unit_price", "upload_id") < 0
+        waves = {"early": rows.where(is_early), "late": rows.where(~is_early)}
+
+        def pack(name: str) -> None:
+            waves[name].write.parquet(self.workspace.locate(f"outbox/{name}"))
+
+        side_by_side(self.spark, *(partial(pack, name) for name in waves))
+        for name in waves:
+            self.workspace.move(f"outbox/{name}", f"inbox/{name}")
+            yield watch_inbox(self.spark, self.workspace.locate("inbox"))
 
     def _land(self, entry: str) -> None:
         key = unquote(entry.removeprefix("file_key="))

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import from_cents, line_revenue, to_cents
+from tillroll.operators.days import dated
 from tillroll.operators.sequencing import repeat_rows
-from tillroll.operators.staging import dated
 from tillroll.schemas import RAW_COLUMNS
 
 
@@ -66,10 +66,16 @@ def _fill_in(outlines: DataFrame, shop: Shop, seed: int) -> DataFrame:
 
 
 def invent_sales(
-    spark: SparkSession, rows: int, first_day: date, days: int = 1, seed: int = 0, shop: Shop = Shop()
+    spark: SparkSession,
+    rows: int,
+    first_day: date,
+    days: int = 1,
+    seed: int = 0,
+    shop: Shop = Shop(),
 ) -> DataFrame:
     """So many sound raw lines, spread over ``days`` days from ``first_day``."""
-    product_facts = zip(("product_name", "category", "low_price", "high_price"), zip(*shop.products))
+    product_columns = ("product_name", "category", "low_price", "high_price")
+    product_facts = zip(product_columns, zip(*shop.products))
     outlines = spark.range(rows).select(
         F.format_string(f"T-{first_day:%y%m%d}-%d", "id").alias("order_id")
     )
@@ -112,7 +118,7 @@ def with_defects(lines: DataFrame, seed: int = 0) -> DataFrame:
     }
     return lines.withColumns(
         {
-            column: F.when(_draw(seed, f"bad {column}", 100) < percent, bad).otherwise(F.col(column))
-            for column, (percent, bad) in defects.items()
+            name: F.when(_draw(seed, f"bad {name}", 100) < percent, bad).otherwise(F.col(name))
+            for name, (percent, bad) in defects.items()
         }
     )

@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.errors import TillrollError
+from tillroll.runtime.storage import Folder, unique_name
 from tillroll.sources import catalog
-from tillroll.sources.storage import Folder, unique_name
 
 _PUBLISHED = "_published"
+_WITHDRAWN = "_withdrawn"
 
 
 @dataclass(frozen=True)
@@ -21,6 +23,10 @@ class Version:
     rows: DataFrame
 
 
+def _prefix(number: int) -> str:
+    return f"{number:012d}-"
+
+
 def _number(version_name: str) -> int:
     return int(version_name.partition("-")[0])
 
@@ -41,7 +47,7 @@ class VersionedTable:
         """Store a candidate that readers do not see. By default it follows the live version."""
         if number is None:
             number = max(map(_number, self.folder.names(_PUBLISHED)), default=0) + 1
-        name = f"{number:012d}-{unique_name()}"
+        name = _prefix(number) + unique_name()
         rows.write.parquet(self.folder.locate(name))
         return Version(name, self._load(name, rows.schema))
 
@@ -57,13 +63,13 @@ class VersionedTable:
         self.publish(version)
         return version.rows
 
-    def latest(self, before: int | None = None) -> Version | None:
-        """The live version, or the last one numbered below ``before``; None if there is none."""
-        for name in reversed(self.folder.names(_PUBLISHED)):
-            if before is None or _number(name) < before:
-                schema = StructType.fromJson(self.folder.read_json(f"{_PUBLISHED}/{name}"))
-                return Version(name, self._load(name, schema))
-        return None
+    def latest(self) -> Version | None:
+        """The live version; None if there is none."""
+        return self._last_of(self.folder.names(_PUBLISHED))
+
+    def numbered(self, number: int) -> Version | None:
+        """The version that was published under a number; None if there is none."""
+        return self._last_of(self.folder.names_starting(f"{_PUBLISHED}/{_prefix(number)}"))
 
     def read(self) -> DataFrame:
         """The rows of the live version."""
@@ -72,11 +78,30 @@ class VersionedTable:
             raise FileNotFoundError(f"{self.folder.path} has no published version")
         return live.rows
 
+    def roll_back(self) -> None:
+        """Withdraw the live version, so that the one before it is live again."""
+        published = self.folder.names(_PUBLISHED)
+        if len(published) < 2 or not self.folder.exists(published[-2]):
+            raise TillrollError(f"{self.folder.path} has no earlier version to go back to")
+        self.folder.move(f"{_PUBLISHED}/{published[-1]}", f"{_WITHDRAWN}/{published[-1]}")
+        self.register()
+
+    def leftovers(self) -> list[str]:
+        """The folders of all versions but the live one and the one before it."""
+        needed = self.folder.names(_PUBLISHED)[-2:]
+        return [name for name in self.folder.names() if name[0].isdigit() and name not in needed]
+
     def register(self) -> None:
         """Give the live version its catalog name, for a catalog that does not know it yet."""
         if live := self.latest():
             self._point_catalog(live.name, live.rows.schema)
 
+    def _last_of(self, names: list[str]) -> Version | None:
+        if not names:
+            return None
+        schema = StructType.fromJson(self.folder.read_json(f"{_PUBLISHED}/{names[-1]}"))
+        return Version(names[-1], self._load(names[-1], schema))
+
     def _point_catalog(self, name: str, schema: StructType) -> None:
         if self.catalog_name:
             catalog.point_table(self.spark, self.catalog_name, self.folder.locate(name), schema)

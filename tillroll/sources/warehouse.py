@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import cached_property
 
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators.frames import empty_frame
 from tillroll.operators.staging import staging_sql
+from tillroll.runtime.storage import Folder
 from tillroll.sources import catalog
 from tillroll.sources.file_table import FileTable, MonthlyTable
-from tillroll.sources.storage import Folder
 from tillroll.sources.versioned_table import VersionedTable
 
 ZONE_TABLE = "staging.zone_sales"
@@ -22,23 +23,39 @@ STAGING_VIEW = "staging.stg_sales"
 FACT_TABLE = "analytics.fact_sales"
 DAILY_SUMMARY_TABLE = "analytics.daily_sales_summary"
 FIRST_PURCHASE_TABLE = "analytics.first_purchase"
+CUSTOMER_MONTHS_TABLE = "staging.customer_months"
+
+_RETIRED_KEYS = "_retired_keys"
+
+
+def _year_and_month(day: str) -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
+def _month_folder(year: int, month: int) -> str:
+    return f"order_month={year * 100 + month}"
 
 
 class WarehouseTable(FileTable):
-    """A table of order lines that SQL users reach by a catalog name."""
+    """A large table that SQL users reach by a catalog name."""
 
     def __init__(self, spark: SparkSession, path: str, catalog_name: str | None = None):
         super().__init__(spark, path)
         self.catalog_name = catalog_name
 
     def register(self) -> None:
-        """Define the catalog name where absent."""
+        """Create the folder and define the catalog name, where they are absent."""
+        if not self.folder.exists():
+            self.folder.create()
         catalog.create_table(
             self.spark, self.catalog_name, self.folder.path, self.schema, required=self.required
         )
 
     def after_change(self) -> None:
-        catalog.refresh(self.spark, self.catalog_name)
+        """Let SQL see the change: the session caches the file listing of a name."""
+        if self.catalog_name:
+            self.register()
+            self.spark.catalog.refreshTable(self.catalog_name)
 
 
 class SalesTable(WarehouseTable, MonthlyTable):
@@ -48,10 +65,10 @@ class SalesTable(WarehouseTable, MonthlyTable):
     partition_by = ("order_month",)
 
     def derived_partitions(self) -> dict[str, Column]:
-        return {"order_month": F.expr("year(order_date) * 100 + month(order_date)")}
+        return {"order_month": _year_and_month("order_date")}
 
     def month_folders(self, year: int, month: int) -> list[str]:
-        folder = f"order_month={year * 100 + month}"
+        folder = _month_folder(year, month)
         return [folder] if self.folder.exists(folder) else []
 
     def folders_since(self, day: date) -> list[str]:
@@ -80,6 +97,36 @@ class FactTable(WarehouseTable):
     def distribute(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(*self.partition_by, *self.sort_by)
 
+    def greatest_key(self) -> int:
+        """The greatest ``sale_key`` that the table has ever held, or 0."""
+        stored = self.read().agg(F.max("sale_key")).first()[0]
+        retired = [int(key) for key in self.folder.names(_RETIRED_KEYS)]
+        return max(retired if stored is None else [stored, *retired], default=0)
+
+    def retire_keys(self, up_to: int) -> None:
+        """Remember the greatest key before facts are removed and no greater keys are added."""
+        if not self.folder.exists(f"{_RETIRED_KEYS}/{up_to}"):
+            self.folder.write_json(f"{_RETIRED_KEYS}/{up_to}", {})
+
+
+class CustomerMonths(WarehouseTable):
+    """Each known customer's revenue per month: all that the cohort mart needs of the lines."""
+
+    schema = schemas.CUSTOMER_MONTHS
+    partition_by = ("order_month",)
+
+    def derived_partitions(self) -> dict[str, Column]:
+        return {"order_month": _year_and_month("month")}
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        return self.regroup(rows)
+
+    def replace_months(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Let ``rows`` replace all that is stored for the months of these days."""
+        self.finish_interrupted()
+        folders = {_month_folder(day.year, day.month) for day in days}
+        self.commit(self.prepare(rows, superseded=sorted(folders.intersection(self.entries()))))
+
 
 class Warehouse:
     """A ``staging`` and an ``analytics`` schema under one root folder, created where absent.
@@ -111,6 +158,11 @@ class Warehouse:
     def fact(self) -> FactTable:
         return FactTable(self.spark, self._path(FACT_TABLE), self.name(FACT_TABLE))
 
+    @cached_property
+    def customer_months(self) -> CustomerMonths:
+        path, name = self._path(CUSTOMER_MONTHS_TABLE), self.name(CUSTOMER_MONTHS_TABLE)
+        return CustomerMonths(self.spark, path, name)
+
     @cached_property
     def daily_summary(self) -> VersionedTable:
         return self._versioned(DAILY_SUMMARY_TABLE)
@@ -123,12 +175,19 @@ class Warehouse:
         """A pre-computed table in the analytics schema."""
         return self._versioned(f"analytics.{name}")
 
+    def file_tables(self) -> list[WarehouseTable]:
+        """The tables that are changed file by file."""
+        return [self.sales, self.fact, self.customer_months]
+
+    def versioned_tables(self) -> list[VersionedTable]:
+        """The marts and summaries that have been stored so far."""
+        names = (f"analytics.{name}" for name in self.folder.names("analytics"))
+        return [self._versioned(name) for name in names if name != FACT_TABLE]
+
     def create_tables(self) -> None:
         """Define the sales table, the fact table and the daily summary where absent."""
-        for table in (self.sales, self.fact):
-            if not table.folder.exists():
-                table.folder.create()
-            table.register()
+        self.sales.register()
+        self.fact.register()
         if self.daily_summary.latest() is None:
             self.daily_summary.replace(empty_frame(self.spark, schemas.DAILY_SUMMARY))
         else:
@@ -136,6 +195,7 @@ class Warehouse:
 
     def staging_view(self) -> DataFrame:
         """Define the staging view over the named sales table, and read through it."""
+        self.sales.require_settled()
         self.sales.register()
         view = self.name(STAGING_VIEW)
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {staging_sql(self.name(SALES_TABLE))}")

@@ -1,7 +1,7 @@
 """What the named queries return, stated a second time in DuckDB's SQL so that tests can compare.
 
-A query's statement is ``sql/<its name>.sql`` in its package. ``$name`` in a statement stands for the
-shared piece ``operators/sql/<name>.sql``. The jobs themselves never use any of this.
+A query's statement is ``sql/<its name>.sql`` in its package. ``$name`` in a statement stands for
+the shared piece ``operators/sql/<name>.sql``. The jobs themselves never use any of this.
 """
 
 from __future__ import annotations

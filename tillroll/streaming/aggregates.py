@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schemas
+from tillroll.errors import TillrollError
 from tillroll.functions.money import from_cents, mean_amount, to_cents
 from tillroll.functions.rules import passes_gate
 from tillroll.operators.cleaning import cleaned_lines
@@ -21,20 +22,18 @@ from tillroll.operators.joins import as_lookup, join_lookup
 from tillroll.operators.marts import COHORT_KEY, cohort_amounts, cohort_totals, customer_months
 from tillroll.operators.staging import staged_lines
 from tillroll.operators.uploads import with_upload
+from tillroll.runtime.scratch import pin
 from tillroll.sources.file_table import FileTable
-from tillroll.sources.scratch import pin
 from tillroll.sources.versioned_table import VersionedTable
-from tillroll.streaming.runner import batch_name, start_stream, track_groups
+from tillroll.streaming.runner import CHECKPOINT, batch_name, start_stream, track_groups
 
-MONITORED_DAYS = 7
+MONITORED_SPAN = "7 days"
 
 
 class _CustomerActivity(FileTable):
     """What each batch added to each customer's months."""
 
-    schema = schemas.struct(
-        customer_id=schemas.TEXT, month=schemas.DATE, cents=schemas.BIGINT, priced_lines=schemas.BIGINT
-    )
+    schema = schemas.CUSTOMER_MONTHS
     sort_by = ("customer_id",)
 
 
@@ -46,8 +45,12 @@ def _added_up(parts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
 
 def _previous(table: VersionedTable, batch_id: int) -> list[DataFrame]:
     """The state before a batch; nothing before the first."""
-    version = table.latest(before=batch_id)
-    return [version.rows] if version else []
+    if batch_id == 0:
+        return []
+    version = table.numbered(batch_id - 1)
+    if version is None:
+        raise TillrollError(f"{table.folder.path} has lost the version before batch {batch_id}")
+    return [version.rows]
 
 
 def _summary_updates(raw: DataFrame) -> DataFrame:
@@ -98,7 +101,7 @@ def maintain_daily_summary(
         )
         table.replace(summary, batch_id)
 
-    checkpoint = table.folder.locate("_checkpoint")
+    checkpoint = table.folder.locate(CHECKPOINT)
     return start_stream(_summary_updates(raw), merge, checkpoint, every, "update")
 
 
@@ -127,7 +130,7 @@ def maintain_cohorts(
         activity.append(gained.rows, batch_name(batch_id))
 
     staged = staged_lines(cleaned_lines(raw)).select("customer_id", "order_date", "revenue")
-    return start_stream(staged, merge, table.folder.locate("_checkpoint"), every)
+    return start_stream(staged, merge, table.folder.locate(CHECKPOINT), every)
 
 
 def monitor_bad_rows(
@@ -138,20 +141,25 @@ def monitor_bad_rows(
 ) -> StreamingQuery:
     """Keep the share of rows that fail the gate, for the week that starts on each day.
 
-    Rows are counted per day of upload, and only those counts are copied into a day's seven weeks.
-    The list of uploads is read anew for each batch; rows of uploads that it lacks are left out.
+    The state is two counts per upload, and only those are copied into an upload's seven weeks. The
+    list of uploads is read anew for each batch, so rows count once their upload is listed.
     """
 
-    def merge(rows: DataFrame, batch_id: int) -> None:
-        per_upload = rows.groupBy("upload_id").agg(
-            F.count("*").alias("row_count"), F.count_if("is_bad").alias("bad_rows")
+    def publish(per_upload: DataFrame, batch_id: int) -> None:
+        weeks = (
+            with_upload(pin(per_upload), read_uploads())
+            .groupBy(F.window("uploaded_at", MONITORED_SPAN, slideDuration="1 day"))
+            .agg(F.sum("row_count").alias("row_count"), F.sum("bad_rows").alias("bad_rows"))
+        )
+        shares = weeks.select(
+            F.col("window.start").cast("date").alias("window_start"),
+            "row_count",
+            "bad_rows",
+            (F.col("bad_rows") / F.col("row_count")).alias("bad_share"),
         )
-        day = F.col("uploaded_at").cast("date")
-        weeks = F.explode(F.sequence(F.date_sub(day, MONITORED_DAYS - 1), day))
-        gained = with_upload(per_upload, read_uploads())
-        gained = gained.select(weeks.alias("window_start"), "row_count", "bad_rows")
-        totals = _added_up([gained, *_previous(table, batch_id)], ["window_start"])
-        table.replace(totals.withColumn("bad_share", F.col("bad_rows") / F.col("row_count")), batch_id)
-
-    judged = raw.select("upload_id", (~passes_gate()).alias("is_bad"))
-    return start_stream(judged, merge, table.folder.locate("_checkpoint"), every)
+        table.replace(shares, batch_id)
+
+    counts = raw.groupBy("upload_id").agg(
+        F.count("*").alias("row_count"), F.count_if(~passes_gate()).alias("bad_rows")
+    )
+    return start_stream(counts, publish, table.folder.locate(CHECKPOINT), every, "complete")

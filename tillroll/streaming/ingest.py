@@ -10,17 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schemas
 from tillroll.operators.cleaning import cleaned_lines
+from tillroll.operators.days import distinct_days
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import as_lookup, join_lookup
-from tillroll.operators.staging import distinct_days
 from tillroll.operators.uploads import ARRIVAL_ORDER, latest_upload, with_upload
 from tillroll.plans.cleaning import clean_lines
+from tillroll.runtime.scratch import pin, pin_with
 from tillroll.sources.file_table import FileTable
 from tillroll.sources.lake import Lake
 from tillroll.sources.landing import LandingArea
-from tillroll.sources.scratch import pin, pin_with
 from tillroll.sources.warehouse import SalesTable
-from tillroll.streaming.runner import batch_name, start_stream, track_groups
+from tillroll.streaming.runner import CHECKPOINT, batch_name, start_stream, track_groups
 
 _FILE_DAY = ("source_file", "order_date")
 
@@ -55,7 +55,7 @@ def ingest_files(
         clean_lines(lines, landing, lake, replace_by=("source_file", "source_part"))
 
     lines = landing.watch_lines(max_files_per_batch)
-    return start_stream(lines, clean, f"{lake.root}/_checkpoint", every)
+    return start_stream(lines, clean, f"{lake.root}/{CHECKPOINT}", every)
 
 
 def pass_on_once(raw: DataFrame, output: DistinctLines, every: str | None = None) -> StreamingQuery:
@@ -65,7 +65,7 @@ def pass_on_once(raw: DataFrame, output: DistinctLines, every: str | None = None
         output.append(lines.where("is_new"), batch_name(batch_id))
 
     lines = track_groups(raw, schemas.RAW_COLUMNS)
-    return start_stream(lines, append, output.folder.locate("_checkpoint"), every, "update")
+    return start_stream(lines, append, output.folder.locate(CHECKPOINT), every, "update")
 
 
 def merge_uploads(table: UploadedSales, lines: DataFrame, name: str) -> None:
@@ -99,4 +99,4 @@ def load_uploads(
         lines = cleaned_lines(with_upload(batch, read_uploads()))
         merge_uploads(table, lines, batch_name(batch_id))
 
-    return start_stream(raw, load, table.folder.locate("_checkpoint"), every)
+    return start_stream(raw, load, table.folder.locate(CHECKPOINT), every)

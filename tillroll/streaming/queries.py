@@ -1,7 +1,7 @@
 """The streaming jobs as named queries.
 
-Each lets a snapshot's rows arrive in two waves, starts the job anew for each wave, and returns what
-is stored at the end.
+Each lets a snapshot's rows arrive in two waves, starts the job anew from its checkpoint for each
+wave, and returns what is stored at the end.
 """
 
 from __future__ import annotations
@@ -21,7 +21,11 @@ from tillroll.streaming import aggregates, ingest
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of the lines of each CSV file that was cleaned on arrival."""
+    """What became of the lines of each CSV file that was cleaned on arrival.
+
+    Every data line is counted once: as clean, under its quarantine reason, or as part of a file
+    that was refused for its header.
+    """
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.lake
     for landing in snapshot.file_arrivals(waves=2):
@@ -45,7 +49,10 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct raw line, passed on once although it arrived many times."""
+    """Each distinct raw line, passed on once although exports overlap and files are sent again.
+
+    A copy is dropped however late it comes. An edited line is another line, and is passed on too.
+    """
     snapshot = Snapshot(spark, data_dir)
     output = ingest.DistinctLines(spark, snapshot.workspace.locate("distinct_lines"))
     for raw in snapshot.row_arrivals():
@@ -54,11 +61,16 @@ def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The upload that holds each file's day after continuous loading, with rows and revenue."""
+    """The upload that holds each file's day after continuous loading, with rows and revenue.
+
+    A stream cannot replace whole dates, as a date's rows come in several files and batches. So a
+    re-upload replaces only what its own file brought for that date.
+    """
     snapshot = Snapshot(spark, data_dir)
+    read_uploads = partial(snapshot.table, "uploads")
     table = ingest.UploadedSales(spark, snapshot.workspace.locate("sales"))
     for raw in snapshot.row_arrivals():
-        ingest.load_uploads(raw, partial(snapshot.table, "uploads"), table).awaitTermination()
+        ingest.load_uploads(raw, read_uploads, table).awaitTermination()
     return (
         table.read()
         .groupBy(F.col("source_file").alias("object_key"), "order_date", "upload_id")
@@ -67,7 +79,10 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily summary, kept current while the raw lines arrived."""
+    """The daily summary, kept current while the raw lines arrived.
+
+    No line is too late to count, so it ends exactly as a batch run over all lines would.
+    """
     snapshot = Snapshot(spark, data_dir)
     table = VersionedTable(spark, snapshot.workspace.locate("daily_summary"))
     for raw in snapshot.row_arrivals():
@@ -76,7 +91,10 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort matrix, kept current while the raw lines arrived out of order."""
+    """The cohort matrix, kept current while the raw lines arrived out of order.
+
+    When an earlier order of a customer shows up late, all their months move to its cohort.
+    """
     snapshot = Snapshot(spark, data_dir)
     table = VersionedTable(spark, snapshot.workspace.locate("cohorts"))
     for raw in snapshot.row_arrivals():
@@ -85,9 +103,13 @@ def stream_customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quarantine_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of bad rows in each sliding week of upload time."""
+    """The share of rows that fail the gate, in each sliding week of upload time.
+
+    A rise shows that an export has broken, without the noise of single small files.
+    """
     snapshot = Snapshot(spark, data_dir)
+    read_uploads = partial(snapshot.table, "uploads")
     table = VersionedTable(spark, snapshot.workspace.locate("bad_row_shares"))
     for raw in snapshot.row_arrivals():
-        aggregates.monitor_bad_rows(raw, partial(snapshot.table, "uploads"), table).awaitTermination()
+        aggregates.monitor_bad_rows(raw, read_uploads, table).awaitTermination()
     return table.read()

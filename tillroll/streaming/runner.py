@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.session import session_settings
+from tillroll.runtime.session import left_open, session_settings
+
+# A stream keeps its progress in this folder beside its output, so that the two cannot part.
+CHECKPOINT = "_checkpoint"
 
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 
@@ -36,10 +39,9 @@ def start_stream(
     spark = rows.sparkSession
     cores = str(spark.sparkContext.defaultParallelism)
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": cores}
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    with session_settings(spark, unset):
+    with session_settings(spark, left_open(spark, defaults)):
         return writer.start(checkpointLocation=checkpoint)
 
 
