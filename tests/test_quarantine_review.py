@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.samples import PowerCut, data_files, frame, raw_frame, raw_line
 from tillroll import schemas
-from tillroll.plans.quarantine_review import export_csv, reprocess
+from tillroll.plans.quarantine_review import export_csv, import_csv, reprocess
 
 PIECES = [*'",\\\n\r \t#\0é﻿a', '""', "\r\n", "\\N", "null"]
 
@@ -71,3 +71,30 @@ def test_a_stop_around_the_two_writes_loses_and_doubles_nothing(
         reprocess(backlog, warehouse.sales)
     reprocess(backlog, warehouse.sales)
     assert_settled(backlog, warehouse.sales)
+
+
+def edit_export(folder, old, new):
+    for name in data_files(folder):
+        (folder / name).write_text((folder / name).read_text().replace(old, new))
+
+
+def test_lines_mended_in_an_export_reach_the_zone(spark, backlog, lake, tmp_path):
+    export_csv(backlog.read(), tmp_path / "export")
+    backlog.append(raw_frame(spark, [raw_line(order_id=None, upload_id=2)]))
+    edit_export(tmp_path / "export", ",North,0,", ",North,12,")
+
+    assert import_csv(backlog, tmp_path / "export") == 6
+    reprocess(backlog, lake.zone)
+    assert_same_rows(lake.zone.read().select("order_id", "quantity"), [("A-1", 2), ("A-2", 12)])
+    still_bad = backlog.read().select("corrupt_record", "upload_id")
+    assert_same_rows(still_bad, [("x", None), ("y", None), (None, 2)])
+
+
+@pytest.mark.parametrize("old, new", [(",North,0,", ",North,two,"), ("quantity,", "units,")])
+def test_an_export_that_was_edited_out_of_shape_is_not_taken_back(backlog, tmp_path, old, new):
+    rows = backlog.read().collect()
+    export_csv(backlog.read(), tmp_path / "export")
+    edit_export(tmp_path / "export", old, new)
+    with pytest.raises(Exception, match="MALFORMED_RECORD|header does not conform"):
+        import_csv(backlog, tmp_path / "export")
+    assert_same_rows(backlog.read(), rows)

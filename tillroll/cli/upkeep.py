@@ -38,10 +38,18 @@ def export_quarantine(call: Call) -> None:
     quarantine_review.export_csv(call.lake.quarantine.read(), call.args.export)
 
 
-@commands.declare("reprocess", TARGET)
+@commands.declare(
+    "reprocess",
+    TARGET,
+    Argument("--mended", help="first take back the CSV files in this export folder"),
+    Argument("--into-zone", action="store_true", help="release into the zone, for the next load"),
+)
 def reprocess(call: Call) -> None:
     """Release the quarantined lines that have been mended into the warehouse."""
-    quarantine_review.reprocess(call.lake.quarantine, call.warehouse.sales)
+    if call.args.mended:
+        quarantine_review.import_csv(call.lake.quarantine, call.args.mended)
+    sales = call.lake.zone if call.args.into_zone else call.warehouse.sales
+    quarantine_review.reprocess(call.lake.quarantine, sales)
 
 
 @commands.declare("roll-back", TARGET, Argument("mart", choices=[mart.name for mart in MARTS]))

@@ -12,12 +12,9 @@ from tillroll.functions.dates import is_one_of
 from tillroll.operators.joins import as_lookup, join_lookup, join_on
 from tillroll.operators.sequencing import bucket_offsets
 from tillroll.runtime.scratch import pin_with
-from tillroll.sources.file_table import MonthlyTable
+from tillroll.sources.file_table import ROWS_PER_FILE, MonthlyTable
 from tillroll.sources.lake import PADDED_MONTH
 
-# Around 100 MB of Parquet.
-ROWS_PER_FILE = 5_000_000
-
 _FIGURES = ("source_files", "source_rows", "dropped_rows", "row_count", "file_count")
 
 

@@ -15,6 +15,7 @@ from tillroll.operators.uploads import latest_upload
 from tillroll.runtime.actions import observed, side_by_side
 from tillroll.runtime.scratch import Workspace, pin
 from tillroll.schemas import ORDER_COLUMNS, SALES
+from tillroll.sources.file_table import FileTable
 from tillroll.sources.warehouse import SalesTable
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,7 @@ def line_key_columns() -> dict[str, Column]:
     return {"product_key": F.trim("product_name")}
 
 
-def stored_line_keys(sales: SalesTable, lines: Lookup) -> DataFrame:
+def stored_line_keys(sales: FileTable, lines: Lookup) -> DataFrame:
     """The key and the ``_file`` of each stored row that has the key of one of ``lines``."""
     stored = sales.located().withColumns(line_key_columns()).select(*LINE_KEY, "_file")
     return join_lookup(stored, lines, LINE_KEY, "left_semi")

@@ -13,8 +13,8 @@ from tillroll.operators.joins import as_lookup, join_lookup
 from tillroll.plans.loads import LINE_KEY, line_key_columns, stored_line_keys
 from tillroll.runtime.actions import side_by_side
 from tillroll.schemas import ORIGIN, RAW_COLUMNS
+from tillroll.sources.file_table import MonthlyTable
 from tillroll.sources.lake import CsvExport, Quarantine
-from tillroll.sources.warehouse import SalesTable
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,17 @@ def export_csv(rows: DataFrame, path: str) -> CsvExport:
     return export
 
 
-def _verdicts(quarantine: Quarantine, sales: SalesTable) -> DataFrame:
+def import_csv(quarantine: Quarantine, path: str) -> int:
+    """Take back an export of the quarantine that was mended by hand, and return its rows' number.
+
+    Its rows replace those of the same files and uploads. Lines that others have added since stay.
+    """
+    mended = CsvExport(quarantine.spark, path, quarantine.schema).read()
+    origins = as_lookup(mended.select(*ORIGIN.names).distinct())
+    return quarantine.commit(quarantine.remove_keys(quarantine.prepare(mended), origins))
+
+
+def _verdicts(quarantine: Quarantine, sales: MonthlyTable) -> DataFrame:
     """Judge each distinct line afresh. The result no longer reads either table."""
     distinct = (
         quarantine.read()
@@ -47,12 +57,13 @@ def _verdicts(quarantine: Quarantine, sales: SalesTable) -> DataFrame:
 
 
 def reprocess(
-    quarantine: Quarantine, sales: SalesTable, processed_at: datetime | None = None
+    quarantine: Quarantine, sales: MonthlyTable, processed_at: datetime | None = None
 ) -> DataFrame:
     """Release the quarantined lines that pass the gate now; return each line's ``outcome``.
 
-    The warehouse is written first. If the job stops before the quarantine follows, the next run
-    finds the released lines already loaded, so none is lost and none is doubled.
+    ``sales`` is the warehouse's table or the zone, and is written first. If the job stops before
+    the quarantine follows, the next run finds the released lines already loaded, so none is lost
+    and none is doubled.
     """
     quarantine.finish_interrupted()
     sales.finish_interrupted()

@@ -34,6 +34,9 @@ _PENDING = "_pending.json"
 _APPLIED = "_applied"
 _CHANGES = "_changes"
 
+# What jobs that lay out files aim for: around 100 MB of Parquet.
+ROWS_PER_FILE = 5_000_000
+
 # Methods that take ``entries`` work on those files and folders of a table. This is all of them.
 WHOLE_TABLE = ("",)
 

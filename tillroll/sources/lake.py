@@ -19,6 +19,12 @@ MONTH_FOLDER = ("year", "month")
 # What marks the path of a file from a writer that spelled January as ``month=01``.
 PADDED_MONTH = "/month=0"
 
+# On a local disk Hadoop keeps a checksum beside each file, which an editor does not update.
+_IGNORE_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Zone(MonthlyTable):
     """Cleaned lines in ``year=2024/month=1`` folders."""
@@ -83,7 +89,8 @@ class CsvExport(FileTable):
     """CSV files with a header from which every value can be read back as it was.
 
     Null is an empty field and empty text is ``""``. Spark reads both as null unless its null marker
-    is some other text, so the reader gets a marker that no value equals.
+    is some other text, so the reader gets a marker that no value equals. Files that were edited out
+    of shape fail the read.
     """
 
     file_format = "csv"
@@ -95,6 +102,9 @@ class CsvExport(FileTable):
         self.schema = schema
         self.read_options = {
             **CSV_DIALECT,
+            **_IGNORE_LOCAL_CHECKSUMS,
+            "mode": "FAILFAST",
+            "enforceSchema": "false",
             "multiLine": "true",
             "nullValue": unique_name(),
             "pathGlobFilter": self._OWN_FILES,

@@ -14,7 +14,7 @@ from tillroll.operators.frames import empty_frame
 from tillroll.operators.staging import staging_sql
 from tillroll.runtime.storage import Folder
 from tillroll.sources import catalog
-from tillroll.sources.file_table import FileTable, MonthlyTable
+from tillroll.sources.file_table import ROWS_PER_FILE, FileTable, MonthlyTable
 from tillroll.sources.versioned_table import VersionedTable
 
 ZONE_TABLE = "staging.zone_sales"
@@ -26,6 +26,7 @@ FIRST_PURCHASE_TABLE = "analytics.first_purchase"
 CUSTOMER_MONTHS_TABLE = "staging.customer_months"
 
 _RETIRED_KEYS = "_retired_keys"
+_MIN_ROWS_PER_TASK = 20_000
 
 
 def _year_and_month(day: str) -> Column:
@@ -95,7 +96,16 @@ class FactTable(WarehouseTable):
         return {"region_bucket": F.pmod(F.hash("region"), F.lit(self.region_buckets))}
 
     def distribute(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange(*self.partition_by, *self.sort_by)
+        """Cut the rows into ranges of even length, whatever the session's shuffle settings.
+
+        Their number is fixed, since adaptive execution goes by compressed bytes and would merge the
+        ranges of a much-repeated line. Rows with equal keys are told apart by their task.
+        """
+        row_count, cores = rows.count(), self.spark.sparkContext.defaultParallelism
+        ranges = max(row_count // ROWS_PER_FILE, min(row_count // _MIN_ROWS_PER_TASK, cores), 1)
+        order = (*self.partition_by, *self.sort_by, "_task")
+        tagged = rows.withColumn("_task", F.spark_partition_id())
+        return tagged.repartitionByRange(ranges, *order).drop("_task")
 
     def greatest_key(self) -> int:
         """The greatest ``sale_key`` that the table has ever held, or 0."""

@@ -21,7 +21,6 @@ from tillroll.operators.frames import as_rows, union_all
 from tillroll.operators.joins import as_lookup, join_lookup
 from tillroll.operators.marts import COHORT_KEY, cohort_amounts, cohort_totals, customer_months
 from tillroll.operators.staging import staged_lines
-from tillroll.operators.uploads import with_upload
 from tillroll.runtime.scratch import pin
 from tillroll.sources.file_table import FileTable
 from tillroll.sources.versioned_table import VersionedTable
@@ -146,8 +145,10 @@ def monitor_bad_rows(
     """
 
     def publish(per_upload: DataFrame, batch_id: int) -> None:
+        # Pinning makes Spark update all of the state, even if the join has no use for it.
         weeks = (
-            with_upload(pin(per_upload), read_uploads())
+            pin(per_upload)
+            .join(read_uploads(), "upload_id")
             .groupBy(F.window("uploaded_at", MONITORED_SPAN, slideDuration="1 day"))
             .agg(F.sum("row_count").alias("row_count"), F.sum("bad_rows").alias("bad_rows"))
         )
