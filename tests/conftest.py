@@ -10,6 +10,8 @@ from tillroll.runtime.storage import Folder, unique_name
 from tillroll.sources.lake import Lake
 from tillroll.sources.warehouse import Warehouse
 
+FOR_SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": FOR_SHORT_JOBS,
             "spark.ui.showConsoleProgress": "false",
         },
     )

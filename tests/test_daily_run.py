@@ -117,3 +117,13 @@ def test_incremental_runs_end_like_a_rebuild_and_keep_other_days_keys(start, war
     assert_same_rows(warehouse.first_purchase.read(), marts.first_purchases(staged))
     assert_same_rows(warehouse.fact.read().drop("sale_key"), staged.select(FACT.names[1:]))
     assert_same_rows(warehouse.fact.read().where("order_id = 'old'"), older_facts)
+
+
+def test_mistyped_centuries_load_like_any_other_day(start, warehouse, tmp_path):
+    days = ["0001-01-01", "0224-03-01", "1582-10-10", "9999-12-31"]
+    land(tmp_path / "landing", "b.csv", *(csv_line(order_date=day) for day in days))
+    for _ in range(2):
+        assert not start(keys=["b.csv"], incremental=True).run().raise_errors().failed
+    expected = list(zip([*days, "2024-01-07", "2024-01-08"]))
+    assert_same_rows(warehouse.fact.read().selectExpr("string(order_date)"), expected)
+    assert_same_rows(warehouse.daily_summary.read().selectExpr("string(summary_date)"), expected)

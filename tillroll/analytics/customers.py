@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_number
+from tillroll.functions.dates import date_literal, month_number
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.functions.text import is_known_customer
 from tillroll.operators.days import dated
@@ -29,7 +29,7 @@ def customer_lines(staged: DataFrame) -> DataFrame:
 
 def last_order_date(lines: DataFrame) -> Column:
     """The greatest order date as a literal, null if there are no lines."""
-    return F.lit(lines.agg(F.max("order_date")).first()[0]).cast("date")
+    return date_literal(lines.agg(F.max("order_date")).first()[0])
 
 
 def customer_measures(lines: DataFrame, as_of: Column | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def customer_measures(lines: DataFrame, as_of: Column | None = None) -> DataFram
         F.bool_or(~is_past).alias("bought_again"),
     )
     customers, last_day = pin_with(customers.where("order_count > 0"), F.max("latest"))
-    recency = F.datediff(F.lit(last_day).cast("date") if as_of is None else as_of, "latest")
+    recency = F.datediff(date_literal(last_day) if as_of is None else as_of, "latest")
     return customers.withColumn("latest", recency).withColumnRenamed("latest", "recency_days")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
@@ -12,6 +12,9 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# Java's old calendar lacks these days, so a test for one finds nothing if it reaches the file scan.
+_SKIPPED_IN_1582 = frozenset(date(1582, 10, day) for day in range(5, 15))
+
 
 def strict_date_sql(column: str) -> str:
     """``strict_date`` as SQL text."""
@@ -43,8 +46,10 @@ def calendar_columns(column: str) -> dict[str, Column]:
     }
 
 
-def is_one_of(column: str, days: Iterable[date]) -> Column:
+def is_one_of(column: str, days: Collection[date]) -> Column:
     """A membership test with literal dates, which Spark pushes into the file scan."""
+    if not _SKIPPED_IN_1582.isdisjoint(days):
+        column = f"date_from_unix_date(unix_date({column}))"
     literals = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(set(days)))
     return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
@@ -54,7 +59,7 @@ def is_in_months(column: str, days: Iterable[date]) -> Column:
     months = sorted({day.replace(day=1) for day in days})
     if not months:
         return F.lit(False)
-    in_bounds = F.col(column).between(F.lit(months[0]), F.last_day(F.lit(months[-1])))
+    in_bounds = F.col(column).between(date_literal(months[0]), F.last_day(date_literal(months[-1])))
     return in_bounds & is_one_of(f"trunc({column}, 'month')", months)
 
 
@@ -65,6 +70,11 @@ def from_nanos(column: str) -> Column:
     return F.timestamp_add("MICROSECOND", micros, time_literal(datetime(1970, 1, 1)))
 
 
+def date_literal(day: date | None) -> Column:
+    """A date column that shows ``day``, in whichever century it lies."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def time_literal(moment: datetime) -> Column:
     """A zoneless timestamp column that shows ``moment`` to the microsecond."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

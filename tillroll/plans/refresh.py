@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import is_in_months, is_one_of
+from tillroll.functions.dates import date_literal, is_in_months, is_one_of
 from tillroll.operators import marts
 from tillroll.operators.days import replace_days
 from tillroll.operators.frames import union_all
@@ -104,9 +104,10 @@ def merge_first_purchases(
     A cohort from before the first loaded month is settled. Everyone else's follows from the lines
     since that month and the undated ones.
     """
-    first_month = min(loaded, default=date.max).replace(day=1)
+    first_day = min(loaded, default=date.max)
+    first_month = date_literal(first_day.replace(day=1))
     if sales is None:
-        sales = warehouse.sales.read(warehouse.sales.folders_since(first_month))
+        sales = warehouse.sales.read(warehouse.sales.folders_since(first_day))
     recent = sales.where(F.col("order_date").isNull() | (F.col("order_date") >= first_month))
     fresh = marts.first_purchases(staged_lines(recent)).withColumn("has_lines", F.lit(True))
 

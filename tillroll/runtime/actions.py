@@ -4,11 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# An observation passes dates through Java's old calendar, which would move some days.
+_AS_TEXT = {"date": "string", "array<date>": "array<string>"}
+
+
+def _restored(value: Any, kind: str) -> Any:
+    if value is None or kind not in _AS_TEXT:
+        return value
+    return date.fromisoformat(value) if kind == "date" else list(map(date.fromisoformat, value))
+
 
 def observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Callable[[], list[Any]]]:
     """Let the next action on ``rows`` compute aggregates too, instead of a pass of their own.
@@ -17,9 +27,12 @@ def observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Callable[
     and sums belong after the action's last shuffle: an earlier stage is counted again if it has to
     be repeated for a lost executor.
     """
-    seen = Observation()
-    named = (aggregate.alias(f"figure_{place}") for place, aggregate in enumerate(aggregates))
-    return rows.observe(seen, *named), lambda: list(seen.get.values())
+    seen, kinds = Observation(), [kind for _, kind in rows.agg(*aggregates).dtypes]
+    figures = (
+        aggregate.cast(_AS_TEXT.get(kind, kind)).alias(f"figure_{place}")
+        for place, (aggregate, kind) in enumerate(zip(aggregates, kinds))
+    )
+    return rows.observe(seen, *figures), lambda: list(map(_restored, seen.get.values(), kinds))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
