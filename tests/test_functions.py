@@ -11,7 +11,8 @@ from tests.compare import assert_same_rows
 from tests.samples import frame, raw_frame, raw_line
 from tillroll import schemas
 from tillroll.functions.dates import from_nanos
-from tillroll.functions.money import line_revenue, rounded_quotient, total
+from tillroll.functions.integers import rounded_quotient
+from tillroll.functions.money import line_revenue, total
 from tillroll.operators.cleaning import cleaned_lines, quarantine_reason, rejected_lines
 
 

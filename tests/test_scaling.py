@@ -76,3 +76,13 @@ def test_a_large_join_spreads_a_hot_key_over_its_tasks(spark, nothing_is_small,
 def test_results_are_the_same_without_any_broadcast(spark, odd_data, nothing_is_small, name):
     query = QUERIES[name]
     assert_matches_sql(query(spark, odd_data), sql_for(query), odd_data)
+
+
+def test_copies_of_one_fact_are_spread_over_the_files(spark, warehouse):
+    copies = spark.range(120_000, numPartitions=12).selectExpr(
+        "7 AS sale_key", "'A-1' AS order_id", "DATE'2024-01-08' AS order_date"
+    )
+    warehouse.fact.append(copies)
+    sizes = [file["count"] for file in warehouse.fact.located().groupBy("_file").count().collect()]
+    assert sum(sizes) == 120_000
+    assert max(sizes) <= 120_000 / min(spark.sparkContext.defaultParallelism, 6) + 10_000

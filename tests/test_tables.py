@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, plan_of
 from tests.samples import PowerCut, data_files, sale, sales_frame
 from tillroll.errors import CheckFailed, TillrollError, UnfinishedChange, WriteConflict
 from tillroll.sources.lake import Zone
-from tillroll.sources.warehouse import SalesTable
+from tillroll.sources.warehouse import SalesTable, Warehouse
 
 
 def order_ids(table):
@@ -155,3 +155,11 @@ def test_a_version_can_be_withdrawn(spark, warehouse):
         table.roll_back()
     table.replace(spark.range(3))
     assert table.read().count() == 3
+
+
+def test_two_warehouses_cannot_share_their_names(spark, warehouse, tmp_path):
+    prefix, root = f"{warehouse.prefix}second_", str(tmp_path / "my shop 5%+é")
+    for _ in range(2):
+        Warehouse(spark, root, prefix)
+    with pytest.raises(TillrollError, match="another catalog prefix"):
+        Warehouse(spark, root, warehouse.prefix)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_literal, month_number
+from tillroll.functions.integers import quotient
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.functions.text import is_known_customer
 from tillroll.operators.days import dated
@@ -95,10 +96,8 @@ def _fifth_scores(rows: DataFrame, measures: Mapping[str, Column]) -> dict[str,
     ).withColumn("bucket", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKET_FINENESS))
 
     def fifths_ending_in(start: str, length: str) -> Column:
-        def fifths_within(count: Column) -> Column:
-            return F.call_function("div", count * TOP_SCORE, F.col("all_rows"))
-
-        return fifths_within(F.col(start) + F.col(length)) - fifths_within(F.col(start))
+        end, all_rows = F.col(start) + F.col(length), F.col("all_rows")
+        return quotient(end * TOP_SCORE, all_rows) - quotient(F.col(start) * TOP_SCORE, all_rows)
 
     buckets = bucket_offsets(cells, ["bucket"], within=["measure"])
     values = with_position(cells, buckets.where(fifths_ending_in("offset", "count") > 0), ["value"])

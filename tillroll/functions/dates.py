@@ -8,6 +8,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.integers import quotient
+
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -66,7 +68,7 @@ def is_in_months(column: str, days: Iterable[date]) -> Column:
 def from_nanos(column: str) -> Column:
     """Floor nanoseconds since 1970 to a microsecond timestamp, in integers throughout."""
     nanos = F.col(column)
-    micros = F.call_function("div", nanos, F.lit(1000)) - (nanos % 1000 < 0).cast("bigint")
+    micros = quotient(nanos, 1000) - (nanos % 1000 < 0).cast("bigint")
     return F.timestamp_add("MICROSECOND", micros, time_literal(datetime(1970, 1, 1)))
 
 

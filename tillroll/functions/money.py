@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.integers import rounded_quotient
+
 # Doubles multiply and divide whole numbers below this size without losing a digit.
 _EXACT_IN_DOUBLE = 10**15
 
@@ -32,17 +34,9 @@ def total(amount: Column | str) -> Column:
     return from_cents(F.sum(to_cents(amount)))
 
 
-def rounded_quotient(dividend: Column | str, count: Column | str) -> Column:
-    """Divide an integer by a count, rounding halves away from zero; null for a count of 0."""
-    dividend, count = _column(dividend), _column(count)
-    half_up = F.abs(dividend) + F.shiftright(count, 1)
-    size = F.call_function("div", half_up, F.when(count > 0, count))
-    return F.when(dividend < 0, -size).otherwise(size)
-
-
 def mean_amount(cents: Column | str, count: Column | str) -> Column:
     """The mean of ``count`` amounts that add up to ``cents``, rounded to the cent."""
-    return from_cents(rounded_quotient(cents, count))
+    return from_cents(rounded_quotient(_column(cents), _column(count)))
 
 
 def line_revenue() -> Column:

@@ -1 +1 @@
-"""Transformations from DataFrame to DataFrame that know nothing about storage."""
+"""Transformations from DataFrame to DataFrame that do not depend on where a table lies."""

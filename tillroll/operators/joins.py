@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ class Lookup:
         return replace(self, rows=narrow(self.rows))
 
 
-def total_bytes(rows: DataFrame) -> Column:
+def _total_bytes(rows: DataFrame) -> Column:
     """Aggregate: the uncompressed size of ``rows``. Arrays are taken to hold numbers."""
     parts = [str(_WORD_BYTES * (len(rows.columns) + 1))]
     for field in rows.schema.fields:
@@ -50,7 +51,14 @@ def total_bytes(rows: DataFrame) -> Column:
 
 def as_lookup(rows: DataFrame) -> Lookup:
     """Compute ``rows`` once, and measure them in the same pass."""
-    return Lookup(*pin_with(rows, total_bytes(rows)))
+    (lookup,) = lookup_with(rows)
+    return lookup
+
+
+def lookup_with(rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
+    """``as_lookup``, followed by the values of further aggregates from that pass."""
+    pinned, size_bytes, *figures = pin_with(rows, _total_bytes(rows), *aggregates)
+    return Lookup(pinned, size_bytes), *figures
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_number, month_start
-from tillroll.functions.money import from_cents, mean_amount, rounded_quotient, to_cents, total
+from tillroll.functions.integers import rounded_quotient
+from tillroll.functions.money import from_cents, mean_amount, to_cents, total
 from tillroll.functions.text import is_known_customer
 
 COHORT_KEY = ("cohort_month", "months_since_first")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillroll.functions.text import csv_fields, unquote
 from tillroll.operators.joins import as_lookup, join_lookup
@@ -56,7 +57,7 @@ def _narrowest_type(value: Column) -> Column:
 
 
 def _declared_type(column_name: Column) -> Column:
-    def declared_as(kind) -> Column:
+    def declared_as(kind: DataType) -> Column:
         names = [field.name for field in RAW_LINE.fields if field.dataType == kind]
         return F.lower(column_name).isin(names)
 

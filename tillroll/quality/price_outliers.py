@@ -7,11 +7,12 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.integers import ceiling_quotient, quotient
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.functions.text import tidy
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import Lookup, join_lookup, total_bytes
-from tillroll.runtime.scratch import pin, pin_with
+from tillroll.operators.joins import join_lookup, lookup_with
+from tillroll.runtime.scratch import pin
 
 DEVIATIONS = 3
 
@@ -43,10 +44,9 @@ def _is_outlier(cents: str) -> Column:
     Dividing by n, upwards, keeps every term within 38 digits.
     """
     n, limit = _exact("kept_rows"), DEVIATIONS**2
-    m, r = _exact(F.call_function("div", F.col("total"), n)), F.col("total") % n
+    m, r = _exact(quotient(F.col("total"), n)), F.col("total") % n
     d, q = F.col(cents) - m, F.col("squares") - m * (F.col("total") + r)
-    slack = F.call_function("div", (limit + 1) * r * r + n - 1, n)
-    return slack > limit * q - n * d * d + 2 * d * r
+    return ceiling_quotient((limit + 1) * r * r, n) > limit * q - n * d * d + 2 * d * r
 
 
 def clip_prices(raw: DataFrame) -> DataFrame:
@@ -65,12 +65,12 @@ def clip_prices(raw: DataFrame) -> DataFrame:
     stays = F.expr("cents BETWEEN low AND high") & ~_is_outlier("cents")
     history, remaining = [], prices
     for passes in count():
-        moments = _moments(remaining).withColumn("is_open", is_open)
-        moments, size_bytes, any_open = pin_with(moments, total_bytes(moments), F.max("is_open"))
-        history.append(moments.withColumn("rounds", F.lit(passes)))
+        judged = _moments(remaining).withColumn("is_open", is_open)
+        moments, any_open = lookup_with(judged, F.bool_or("is_open"))
+        history.append(moments.rows.withColumn("rounds", F.lit(passes)))
         if not any_open:
             break
-        still_open = Lookup(moments.where("is_open"), size_bytes)
+        still_open = moments.narrowed(lambda products: products.where("is_open"))
         remaining = join_lookup(prices, still_open, ["product_name"]).where(stays)
 
     # The range only ever narrows, so a product's last pass has its fewest rows.

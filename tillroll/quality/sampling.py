@@ -1,10 +1,16 @@
-"""A repeatable sample of raw lines for review by hand."""
+"""A repeatable sample of raw lines for review by hand.
+
+The lines of an outcome are lined up by a hash of their content, and short runs of them are drawn at
+even distances. So the sample does not depend on how the input is stored, and the copies of a
+much-repeated line, which all stand together, get their fair share.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.integers import ceiling_quotient, quotient
 from tillroll.functions.rules import CLEAN, first_broken_rule
 from tillroll.operators.sequencing import bucket_offsets, repeat_rows, with_position
 
@@ -14,32 +20,32 @@ RUNS = 4_096
 _BUCKETS = 65_536
 
 
-def sample_by_outcome(raw: DataFrame, one_in: int = 100) -> DataFrame:
-    """Draw exactly ``ceil(n / one_in)`` of the ``n`` lines of each outcome at the gate.
+def _drawn_among(start: str, length: str, one_in: int) -> Column:
+    """How many of the ``length`` places from ``start`` are drawn, in a line-up of ``all_rows``."""
+    wanted = ceiling_quotient(F.col("all_rows"), one_in)
+    run_length = ceiling_quotient(wanted, RUNS)
+    distance = run_length * one_in
 
-    Lines are lined up by a hash of their content, and short runs are drawn at even distances, so
-    the sample does not depend on how the input is stored. Copies of a line travel as one row that
-    spans as many places, so a much-repeated line gets its fair share.
-    """
+    def drawn_before(place: Column) -> Column:
+        in_earlier_runs = quotient(place, distance) * run_length
+        return F.least(wanted, in_earlier_runs + F.least(place % distance, run_length))
 
-    def drawn_before(place: str) -> str:
-        wanted = f"((all_rows + {one_in - 1}) div {one_in})"
-        run = f"(({wanted} + {RUNS - 1}) div {RUNS})"
-        step = f"({run} * {one_in})"
-        return f"least({wanted}, ({place}) div {step} * {run} + least(({place}) % {step}, {run}))"
+    return drawn_before(F.col(start) + F.col(length)) - drawn_before(F.col(start))
 
-    def drawn_among(start: str, length: str) -> Column:
-        return F.expr(f"{drawn_before(f'{start} + {length}')} - {drawn_before(start)}")
 
+def sample_by_outcome(raw: DataFrame, one_in: int = 100) -> DataFrame:
+    """Draw exactly ``ceil(n / one_in)`` of the ``n`` lines of each outcome at the gate."""
+    ticket = F.xxhash64(*raw.columns)
     lines = raw.withColumns(
         {
             "outcome": F.coalesce(first_broken_rule(), F.lit(CLEAN)),
-            "ticket": F.xxhash64(*raw.columns),
+            "ticket": ticket,
+            "bucket": F.pmod(ticket, F.lit(_BUCKETS)),
         }
-    ).withColumn("bucket", F.pmod("ticket", F.lit(_BUCKETS)))
+    )
     buckets = bucket_offsets(lines, ["bucket"], within=["outcome"])
-    met = buckets.where(drawn_among("offset", "count") > 0)
+    met = buckets.where(_drawn_among("offset", "count", one_in) > 0)
     placed = with_position(lines, met, order_by=["ticket", *raw.columns])
-    return repeat_rows(placed, drawn_among("position", "copies")).select(
+    return repeat_rows(placed, _drawn_among("position", "copies", one_in)).select(
         "outcome", F.col("all_rows").alias("outcome_rows"), *raw.columns
     )

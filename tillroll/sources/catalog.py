@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.errors import TillrollError
+
 # Spark's file tables take no NOT NULL, so this column comment records the constraint.
 REQUIRED = "required"
 
@@ -16,7 +19,11 @@ def _quoted(text: str) -> str:
 
 
 def create_schema(spark: SparkSession, name: str, path: str) -> None:
+    """Create a schema where absent. One that lies elsewhere is refused: it has others' tables."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted(path)}")
+    location = spark.catalog.getDatabase(name).locationUri
+    if path not in (location, unquote(location)):
+        raise TillrollError(f"the schema {name} lies at {location}; choose another catalog prefix")
 
 
 def create_table(

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import Lookup, join_lookup, total_bytes
-from tillroll.runtime.scratch import Workspace, pin_with
+from tillroll.operators.frames import sum_or_zero
+from tillroll.operators.joins import Lookup, join_lookup, lookup_with
+from tillroll.runtime.scratch import Workspace
 from tillroll.schemas import DOUBLE, INT, RAW_COLUMNS, RAW_LINE
 from tillroll.sources.landing import CSV_QUOTING, LandingArea
 
@@ -116,14 +117,11 @@ def read_delivery(lines: DataFrame, landing: LandingArea, scratch: Workspace) ->
     """Parse lines of ``landing`` once, into ``scratch``, and check the header of each file."""
     numbered = lines.where("line_text != ''").withColumn("line_id", F.monotonically_increasing_id())
     parsed = scratch.keep(typed_fields(numbered))
-    described = _describe_files(parsed, landing)
-    described, size_bytes, data_lines = pin_with(
-        described, total_bytes(described), F.expr("sum(if(accepted, data_lines, 0))")
-    )
-    files = Lookup(described, size_bytes)
+    accepted_lines = sum_or_zero(F.when(F.col("accepted"), F.col("data_lines")))
+    files, data_lines = lookup_with(_describe_files(parsed, landing), accepted_lines)
 
     origin = ("source_file", "source_part")
     readable = files.narrowed(lambda it: it.where("accepted").select("uri", "header_id", *origin))
     records = join_lookup(parsed, readable, ["uri"]).where("line_id != header_id")
     records = records.selectExpr(*origin, *RAW_COLUMNS, "corrupt_record")
-    return Delivery(files, records, data_lines or 0)
+    return Delivery(files, records, data_lines)

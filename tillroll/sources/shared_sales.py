@@ -22,9 +22,8 @@ from pyspark.sql.types import StructType
 from tillroll import schemas
 from tillroll.operators.days import distinct_days, replace_days
 from tillroll.operators.frames import conform
-from tillroll.operators.joins import Lookup, join_lookup, total_bytes
+from tillroll.operators.joins import join_lookup, lookup_with
 from tillroll.operators.uploads import ARRIVAL_ORDER
-from tillroll.runtime.scratch import pin_with
 from tillroll.runtime.storage import Folder, unique_name
 from tillroll.sources.warehouse import SalesTable
 
@@ -89,9 +88,9 @@ class SharedSales:
         claims = self._part(loads, "claims", _CLAIMS).groupBy(*_SLOT)
         winners = claims.agg(F.max(F.struct(*ARRIVAL_ORDER, "load")).alias("best"))
         winners = winners.select(*_SLOT, "best.upload_id", "best.load")
-        winners, size_bytes, days = pin_with(winners, total_bytes(winners), distinct_days())
+        winners, days = lookup_with(winners, distinct_days())
         offered = self._part(loads, "rows", _ROWS)
-        return join_lookup(offered, Lookup(winners, size_bytes), how="left_semi"), days
+        return join_lookup(offered, winners, how="left_semi"), days
 
     def _part(self, loads: Iterable[str], part: str, schema: StructType) -> DataFrame:
         paths = (self.folder.pattern(f"{load}/{part}") for load in loads)
