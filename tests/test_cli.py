@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.samples import PowerCut, arrow_table, csv_line, data_files, land, raw_line
 from tillroll import schemas
-from tillroll.cli import main
+from tillroll.cli import build_parser, main
 from tillroll.runtime.storage import unique_name
 
 
@@ -138,3 +138,8 @@ def test_tables_follow_an_inbox(spark, tillroll, prefix, typed_lines, shop):
 def test_a_named_query_prints_its_rows(tillroll, small_data, capsys):
     assert tillroll("query", "raw_audit", small_data) == 0
     assert "total_rows" in capsys.readouterr().out
+
+
+def test_spark_settings_are_split_at_their_first_equals_sign():
+    args = build_parser().parse_args(["--conf", "a=1", "--conf", "b=-Dc=2", "verify", "shop"])
+    assert dict(args.conf) == {"a": "1", "b": "-Dc=2"}

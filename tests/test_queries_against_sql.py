@@ -1,16 +1,23 @@
 """Every named query that has an SQL statement returns exactly what that statement does."""
 
+from functools import partial
+
 import pytest
 
 from tests.compare import assert_matches_sql
 from tillroll.named_queries import QUERIES
+from tillroll.runtime.actions import side_by_side
 from tillroll.statements import has_sql, sql_for
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if has_sql(query)])
-def test_query_matches_its_statement(spark, data_dir, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), sql_for(query), data_dir)
+def test_query_matches_its_statement(spark, medium_data, odd_data, empty_data, name):
+    """The three snapshots are queried at the same time, so runs must also keep apart."""
+
+    def compare(data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), sql_for(QUERIES[name]), data_dir)
+
+    side_by_side(spark, *(partial(compare, data) for data in (medium_data, odd_data, empty_data)))
 
 
 @pytest.mark.parametrize(

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_same_rows
 from tests.samples import PowerCut, arrow_table, csv_line, frame, land, raw_line
 from tillroll import schemas
+from tillroll.runtime.session import session_settings
 from tillroll.sources.landing import LandingArea
 from tillroll.sources.snapshot import TABLES
 from tillroll.sources.versioned_table import VersionedTable
@@ -163,3 +164,10 @@ def test_a_running_stream_follows_arrivals_and_leaves_the_session_as_it_was(spar
         stream.stop()
     assert table.read().first().total_orders == 2
     assert spark.conf.getAll == settings
+
+
+def test_one_machine_gets_no_more_state_partitions_than_cores(spark, arrive, table):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        aggregates.maintain_daily_summary(arrive(raw_line()), table).awaitTermination()
+    partitions = table.folder.names(f"{runner.CHECKPOINT}/state/0")
+    assert len(partitions) == spark.sparkContext.defaultParallelism

@@ -16,9 +16,17 @@ from tillroll.runtime.session import build_session
 log = logging.getLogger("tillroll")
 
 
+def setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", maxsplit=1)
+    return key, value
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillroll", description="Sales analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=setting, metavar="KEY=VALUE", help="for Spark"
+    )
     parser.add_argument("--catalog-prefix", default="", help="put before the schema names")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for module in (jobs, upkeep, reports):
@@ -32,7 +40,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        succeeded = args.function(Call(spark or build_session(args.master), args))
+        succeeded = args.function(Call(spark or build_session(args.master, dict(args.conf)), args))
     except TillrollError as error:
         log.error("%s", error)
         return 1

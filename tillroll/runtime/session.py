@@ -36,6 +36,11 @@ def build_session(
     return spark
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session's tasks are threads of its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def left_open(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of the ``defaults`` for which the session has no value of its own."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.runtime.session import left_open, session_settings
+from tillroll.runtime.session import left_open, runs_on_one_machine, session_settings
 
 # A stream keeps its progress in this folder beside its output, so that the two cannot part.
 CHECKPOINT = "_checkpoint"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 
 # No row is ever too late, so state is never evicted. RocksDB keeps it off the heap.
@@ -22,6 +24,18 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings when it starts, and all threads share those.
+_one_start_at_a_time = threading.Lock()
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """Each state partition is a database of its own, and their number is fixed at the first start.
+
+    So a cluster, which can grow, gets at least one for each core, and one machine at most that.
+    """
+    configured, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
+    return min(configured, cores) if runs_on_one_machine(spark) else max(configured, cores)
+
 
 def start_stream(
     rows: DataFrame,
@@ -34,15 +48,15 @@ def start_stream(
 
     With ``every`` (such as ``"1 minute"``) it keeps running; without, it works off what has arrived
     and stops. Spark may hand ``write_batch`` the same batch again after a failure. State settings
-    that the session leaves open get defaults, with one state partition per core.
+    that the session leaves open get defaults.
     """
     spark = rows.sparkSession
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": cores}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    with session_settings(spark, left_open(spark, defaults)):
-        return writer.start(checkpointLocation=checkpoint)
+    with _one_start_at_a_time:
+        settings = {**left_open(spark, _STATE_DEFAULTS), _PARTITIONS: str(_state_partitions(spark))}
+        with session_settings(spark, settings):
+            return writer.start(checkpointLocation=checkpoint)
 
 
 def track_groups(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
