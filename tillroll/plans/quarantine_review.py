@@ -40,7 +40,7 @@ def import_csv(quarantine: Quarantine, path: str) -> int:
 
 
 def _verdicts(quarantine: Quarantine, sales: MonthlyTable) -> DataFrame:
-    """Judge each distinct line afresh. The result no longer reads either table."""
+    """Check each distinct line afresh. The result no longer reads either table."""
     distinct = (
         quarantine.read()
         .groupBy(*RAW_COLUMNS, "corrupt_record")
