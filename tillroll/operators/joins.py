@@ -8,9 +8,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from tillroll.runtime.scratch import pin_with
+from tillroll.runtime.session import shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
@@ -39,13 +40,15 @@ class Lookup:
 
 
 def _total_bytes(rows: DataFrame) -> Column:
-    """Aggregate: the uncompressed size of ``rows``. Arrays are taken to hold numbers."""
+    """Aggregate: the uncompressed size of ``rows``. Arrays hold numbers or structs of them."""
     parts = [str(_WORD_BYTES * (len(rows.columns) + 1))]
     for field in rows.schema.fields:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, (StringType, BinaryType)):
             parts.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, ArrayType):
-            parts.append(f"coalesce(array_size(`{field.name}`), 0) * {_WORD_BYTES}")
+            element = field.dataType.elementType
+            words = len(element) + 2 if isinstance(element, StructType) else 1
+            parts.append(f"coalesce(array_size(`{field.name}`), 0) * {words * _WORD_BYTES}")
     return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")
 
 
@@ -75,8 +78,7 @@ def _salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str
     are counted per bucket of key hashes instead. A bucket gets a piece for each fair share that it
     holds, and ``side`` is copied to each piece, which at most doubles it.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, _MIN_KEY_BUCKETS)
+    buckets = max(shuffle_partitions(rows.sparkSession), _MIN_KEY_BUCKETS)
     typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
     bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(buckets)).cast("int")
 

@@ -49,12 +49,20 @@ class Workspace(Folder):
 
     def __init__(self, spark: SparkSession, name: str):
         super().__init__(spark, f"{shared_root(spark)}/tillroll-{name}")
+        self._kept: dict[DataFrame, str] = {}
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write large intermediate rows as Parquet, so that later passes can prune columns."""
         name = f"kept-{unique_name()}"
         rows.write.parquet(self.locate(name))
-        return self.spark.read.schema(rows.schema).parquet(self.pattern(name))
+        stored = self.spark.read.schema(rows.schema).parquet(self.pattern(name))
+        self._kept[stored] = name
+        return stored
+
+    def release(self, rows: DataFrame) -> None:
+        """Free the storage of a frame that ``keep`` returned. Any other frame is left alone."""
+        if rows in self._kept:
+            self._files.delete(self._entry(self._kept.pop(rows)), True)
 
 
 class Scratch(Workspace):

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +43,20 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def offer_library_to_tasks(spark: SparkSession) -> None:
+    """Let Python tasks import this library from where the session did, even if it is not installed.
+
+    Executors that do not see that place need ``--py-files`` or an installed copy.
+    """
+    environment = spark.sparkContext.environment
+    places = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, places)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def left_open(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of the ``defaults`` for which the session has no value of its own."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
