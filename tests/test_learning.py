@@ -188,11 +188,15 @@ def test_everyone_is_offered_ten_products_that_are_new_to_them(spark, data_dir):
     checked_lists(queries.product_recommendations(spark, data_dir), purchases(data_dir)[0])
 
 
-@pytest.mark.parametrize("snapshot", ["odd_data", "small_data"])
-def test_products_beyond_the_model_fill_the_lists(spark, request, monkeypatch, snapshot):
-    data_dir = request.getfixturevalue(snapshot)
-    monkeypatch.setattr(recommendations, "MODELLED_PRODUCTS", 3)
-    checked_lists(queries.product_recommendations(spark, data_dir), purchases(data_dir)[0])
+def test_a_niche_behind_sixty_thousand_better_sellers_is_learned(spark):
+    resellers = "concat('reseller-', id % 12) AS customer_id", "string(id div 12) AS product_name"
+    niche = spark.range(1, 10 * 8).selectExpr(
+        "concat('fan-', id % 10)", "concat('niche-', id div 10)"
+    )
+    lines = spark.range(12 * 60_000).selectExpr(*resellers).union(niche)
+    lines = lines.selectExpr("*", "'A-1' AS order_id", "DATE'2024-01-08' AS order_date")
+    best = recommendations.recommend(lines).where("customer_id = 'fan-0' AND position = 1")
+    assert [row.product_name for row in best.collect()] == ["niche-0"]
 
 
 def test_recommendations_beat_the_best_sellers_on_held_out_days(spark, large_data):

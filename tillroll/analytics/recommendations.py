@@ -1,137 +1,108 @@
 """Recommend products from what customers of similar taste buy.
 
 The model is a mixture of taste groups (Breese, Heckerman and Kadie, 1998), fitted by expectation
-maximization. Rows stay partitioned by customer and only group totals are shuffled, so neither a
-best seller nor a huge account makes a hot key, and no pairs of products or customers are formed.
+maximization on all purchases. It is a DataFrame with a row per product; only the groups' sizes come
+back from a pass. Every step is a join and a sum that is merged on the map side, so neither a best
+seller nor a huge account is a hot spot, and no pairs of products or customers are formed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics.customers import customer_lines, last_order_date
-from tillroll.operators.joins import Lookup, as_lookup, join_lookup
-from tillroll.operators.sequencing import bucket_offsets, with_position
-from tillroll.runtime.scratch import pin
+from tillroll.operators.joins import Lookup, as_lookup, join_lookup, lookup_with
+from tillroll.operators.sequencing import bucket_offsets, repeat_rows, with_position
+from tillroll.runtime.scratch import pin, pin_with
 
 TASTE_GROUPS = 24
-_PASSES = 8
 
-# Tastes are learned for this many best sellers, which bounds the model at 10 MB. Any further
-# products follow them in each list, by popularity.
-MODELLED_PRODUCTS = 50_000
+# Fitting ends when a pass improves the log-likelihood by less than this share.
+TOLERANCE = 2e-3
 
 # Each group starts with this many purchases, spread by popularity, which steadies small groups.
 _PRIOR_PURCHASES = 100
-# A longer history counts as this many purchases, so that resellers do not shape the groups.
-_TYPICAL_HISTORY = 15
-# Customers are scored in chunks whose customer-by-product matrix has at most this many cells.
-_CHUNK_CELLS = 2_000_000
+# The weight of a whole history levels off towards this, so that resellers do not shape the groups.
+_HISTORY_SCALE = 15
+# A customer's candidates come from the rankings of this many of their likeliest groups.
+_NEAREST_GROUPS = 3
 
-Batches = Iterator[pa.RecordBatch]
 
+def _each_group(template: str) -> list[str]:
+    return [template.format(g=group) for group in range(TASTE_GROUPS)]
 
-def _number_products(purchases: DataFrame) -> Lookup:
-    """Number the products from 0, those with the most buyers first."""
-    products = pin(purchases.groupBy("product_name").agg(F.count("*").alias("buyers")))
-    products = products.withColumns(
-        {"rarity": -F.col("buyers"), "shard": F.pmod(F.hash("product_name"), F.lit(64))}
-    )
-    offsets = bucket_offsets(products, ["rarity", "shard"])
-    numbered = with_position(products, offsets, order_by=["product_name"])
-    numbered = numbered.withColumnRenamed("position", "product")
-    return as_lookup(numbered.select("product", "product_name", "buyers", "all_rows"))
+
+def _aggregates(template: str) -> list[Column]:
+    return list(map(F.expr, _each_group(template)))
 
 
-def _history_reader(counts: np.ndarray) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
-    """A function that weighs a batch of histories under the model ``counts``.
+def _as_model(products: DataFrame) -> tuple[Lookup, list[float]]:
+    """From the purchases ``credit``-ed to each group: its ``taste`` for each product, and its size.
 
-    The model is the purchases of each product that are credited to each group. The function returns
-    the customer, product and weight of each purchase, and each customer's share in each group.
+    Both are logarithms of shares.
     """
-    log_tastes = np.log(counts / counts.sum(axis=1, keepdims=True))
-    log_sizes = np.log(counts.sum(axis=1, keepdims=True))
-
-    def weigh(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        lengths = batch["bought"].value_lengths().to_numpy()
-        products = batch["bought"].flatten().to_numpy()
-        modelled = products < log_tastes.shape[1]
-        buyers, products = np.repeat(np.arange(len(batch)), lengths)[modelled], products[modelled]
-        weights = np.minimum(1, _TYPICAL_HISTORY / lengths[buyers])
-
-        fits = [np.bincount(buyers, taste[products] * weights, len(batch)) for taste in log_tastes]
-        fits = np.array(fits) + log_sizes
-        shares = np.exp(fits - fits.max(axis=0))
-        return buyers, products, weights, shares / shares.sum(axis=0)
-
-    return weigh
-
-
-def _credit_groups(histories: DataFrame, counts: np.ndarray) -> np.ndarray:
-    """One pass over all histories: credit each purchase to its buyer's groups."""
-    weigh, shape = _history_reader(counts), counts.shape
-    groups = [f"group_{number}" for number in range(TASTE_GROUPS)]
-
-    def credit(batches: Batches) -> Batches:
-        totals = np.zeros(shape)
-        for batch in batches:
-            buyers, products, weights, shares = weigh(batch)
-            totals += [np.bincount(products, it[buyers] * weights, shape[1]) for it in shares]
-        seen = np.flatnonzero(totals.any(axis=0))
-        yield pa.record_batch([seen, *totals[:, seen]], names=["product", *groups])
-
-    schema = ", ".join(["product bigint", *(f"{group} double" for group in groups)])
-    credited = histories.select("bought").mapInArrow(credit, schema)
-    totals = np.array(credited.groupBy("product").sum(*groups).collect())
-    credits = np.zeros(shape)
-    credits[:, totals[:, 0].astype(int)] = totals[:, 1:].T
-    return credits
-
-
-def _fit_groups(histories: DataFrame, buyers: np.ndarray, seed: int) -> np.ndarray:
-    """Start from popularity with random tilts, and improve the groups pass by pass."""
-    prior = _PRIOR_PURCHASES * buyers / buyers.sum()
-    counts = prior * np.random.default_rng(seed).lognormal(size=(TASTE_GROUPS, len(buyers)))
-    for _ in range(_PASSES):
-        counts = prior + _credit_groups(histories, counts)
-    return counts
-
-
-def _best_unbought(
-    histories: DataFrame, counts: np.ndarray, catalogue_size: int, wanted: int
-) -> DataFrame:
-    """Each customer's list of ``products``, best first."""
-    weigh, width = _history_reader(counts), counts.shape[1]
-    tastes = counts / counts.sum(axis=1, keepdims=True)
-
-    def best_lists(chunk: pa.RecordBatch) -> list[list[int]]:
-        buyers, products, _, shares = weigh(chunk)
-        costs = -(shares.T @ tastes)
-        costs[buyers, products] = np.inf
-        best = np.argpartition(costs, min(wanted, width) - 1, axis=1)[:, :wanted]
-        lists = np.take_along_axis(best, np.take_along_axis(costs, best, 1).argsort(), 1).tolist()
-
-        unbought = width - np.bincount(buyers, minlength=len(chunk))
-        for row in np.flatnonzero(unbought < wanted):
-            owned = chunk["bought"][row].values.to_numpy()
-            tail = np.arange(width, min(catalogue_size, width + len(owned) + wanted))
-            lists[row] = [*lists[row][: unbought[row]], *np.setdiff1d(tail, owned)][:wanted]
-        return lists
-
-    def choose(batches: Batches) -> Batches:
-        chunk_rows = _CHUNK_CELLS // width
-        for batch in batches:
-            for start in range(0, len(batch), chunk_rows):
-                chunk = batch.slice(start, chunk_rows)
-                lists = pa.array(best_lists(chunk), pa.list_(pa.int64()))
-                yield pa.record_batch({"customer_id": chunk["customer_id"], "products": lists})
-
-    return histories.mapInArrow(choose, "customer_id string, products array<bigint>")
+    credits, *totals = lookup_with(products, *_aggregates("sum(credit_{g})"))
+    tastes = [f"ln(credit_{g} / {total}D) AS taste_{g}" for g, total in enumerate(totals)]
+    model = credits.narrowed(lambda rows: rows.selectExpr("product_name", *tastes))
+    return model, [math.log(total / sum(totals)) for total in totals]
+
+
+def _memberships(purchases: DataFrame, tastes: Lookup, sizes: list[float]) -> tuple[Lookup, float]:
+    """Each customer's ``share`` in each group, and the log-likelihood of all histories."""
+    fits = (F.expr(f"sum(weight * taste_{g}) + {size}D AS fit_{g}") for g, size in enumerate(sizes))
+    customers = (
+        join_lookup(purchases, tastes, ["product_name"])
+        .groupBy("customer_id", "owned")
+        .agg(*fits)
+        .selectExpr("*", f"greatest({', '.join(_each_group('fit_{g}'))}) AS best")
+        .selectExpr("*", f"best + ln({' + '.join(_each_group('exp(fit_{g} - best)'))}) AS fit")
+        .selectExpr("customer_id", "owned", "fit", *_each_group("exp(fit_{g} - fit) AS share_{g}"))
+    )
+    return lookup_with(customers, F.sum("fit"))
+
+
+def _fit(purchases: DataFrame, count: int, seed: int) -> tuple[Lookup, Lookup]:
+    """Tastes and memberships, starting from popularity with random tilts."""
+    prior = f"count(*) * {_PRIOR_PURCHASES / count}D"
+    tilt = f"exp(pmod(xxhash64({seed}, {{g}}, product_name), 3500) / 1000)"
+    credits = purchases.groupBy("product_name").agg(
+        *_aggregates(f"{prior} * {tilt} AS credit_{{g}}")
+    )
+    before = -math.inf
+    while True:
+        tastes, sizes = _as_model(credits)
+        members, likelihood = _memberships(purchases, tastes, sizes)
+        if likelihood - before <= TOLERANCE * max(abs(likelihood), 1):
+            return tastes, members
+        before = likelihood
+        credits = join_lookup(purchases.drop("owned"), members, ["customer_id"])
+        credits = credits.groupBy("product_name").agg(
+            *_aggregates(f"{prior} + sum(weight * share_{{g}}) AS credit_{{g}}")
+        )
+
+
+def _candidates(tastes: DataFrame, members: DataFrame, wanted: int) -> DataFrame:
+    """The tops of each customer's nearest groups, deep enough to leave ``wanted`` unbought."""
+    scores = f"posexplode(array({', '.join(_each_group('taste_{g}'))})) AS (taste_group, taste)"
+    products = tastes.selectExpr("product_name", scores).selectExpr(
+        "taste_group",
+        "product_name",
+        "floor(taste * -32) AS step",
+        "hash(product_name) & 15 AS lot",
+    )
+    offsets = bucket_offsets(products, ["step", "lot"], within=["taste_group"])
+    ranked = with_position(products, offsets, order_by=["product_name"])
+    ranked = as_lookup(ranked.select("taste_group", "position", "product_name"))
+
+    groups = ", ".join(_each_group("struct(-share_{g} AS distance, {g} AS taste_group)"))
+    nearest = f"inline(slice(sort_array(array({groups})), 1, {_NEAREST_GROUPS}))"
+    lists = members.selectExpr("customer_id", "owned", nearest).drop("distance")
+    places = repeat_rows(lists, F.col("owned") + wanted).withColumnRenamed("copy_no", "position")
+    offered = join_lookup(places, ranked, ["taste_group", "position"])
+    return offered.select("customer_id", "product_name").distinct()
 
 
 def recommend(
@@ -145,19 +116,21 @@ def recommend(
     if held_out_days:
         cutoff = F.date_sub(last_order_date(lines), held_out_days)
         lines = lines.where(F.col("order_date") <= cutoff)
-    purchases = pin(lines.select("customer_id", "product_name").distinct())
-    products = _number_products(purchases)
-    best_sellers = products.rows.where(F.col("product") < MODELLED_PRODUCTS)
-    best_sellers = sorted(best_sellers.select("product", "buyers", "all_rows").collect())
-    if not best_sellers:
-        return purchases.select("customer_id", F.lit(1).alias("position"), "product_name")
-
-    # A history lists each product once, so the catalogue bounds it, not the number of orders.
-    histories = join_lookup(purchases, products, ["product_name"]).groupBy("customer_id")
-    histories = pin(histories.agg(F.collect_list("product").alias("bought")))
-    counts = _fit_groups(histories, np.array([row.buyers for row in best_sellers]), seed)
-
-    lists = _best_unbought(histories, counts, best_sellers[0].all_rows, wanted)
-    chosen = lists.select("customer_id", F.posexplode("products").alias("place", "product"))
-    named = join_lookup(chosen, products, ["product"])
-    return named.selectExpr("customer_id", "place + 1 AS position", "product_name")
+    bought, count = pin_with(lines.select("customer_id", "product_name").distinct(), F.count("*"))
+    if not count:
+        return bought.select("customer_id", F.lit(1).alias("position"), "product_name")
+
+    histories = as_lookup(bought.groupBy("customer_id").agg(F.count("*").alias("owned")))
+    weight = _HISTORY_SCALE / F.hypot("owned", float(_HISTORY_SCALE))
+    purchases = pin(join_lookup(bought, histories, ["customer_id"]).withColumn("weight", weight))
+    tastes, members = _fit(purchases, count, seed)
+
+    new = _candidates(tastes.rows, members.rows, wanted).join(bought, bought.columns, "left_anti")
+    scored = join_lookup(join_lookup(new, tastes, ["product_name"]), members, ["customer_id"])
+    score = " + ".join(_each_group("share_{g} * exp(taste_{g})"))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_name")
+    return (
+        scored.selectExpr("customer_id", "product_name", f"{score} AS score")
+        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_name")
+        .where(F.col("position") <= wanted)
+    )
