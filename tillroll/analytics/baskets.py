@@ -71,7 +71,8 @@ def frequent_sets(staged: DataFrame) -> DataFrame:
         .groupBy("rest")
         .agg(F.count("*").alias("baskets"), F.array().cast("array<int>").alias("items"))
     )
-    sets = _grow(_advance(_extensions(baskets)), min_baskets)
+    # A giant basket's suffixes go to different tasks before each is expanded into pairs.
+    sets = _grow(_advance(_extensions(baskets)).repartition("items", "rest"), min_baskets)
 
     support = F.col("basket_count") / all_baskets
     return (
