@@ -16,6 +16,7 @@ from tillroll.operators.frames import as_rows, sum_or_zero, union_all
 from tillroll.operators.marts import COHORT_KEY, cohort_totals, customer_months
 from tillroll.operators.sequencing import bucket_offsets, with_position
 from tillroll.runtime.scratch import pin_with
+from tillroll.schemas import CENTS
 
 TOP_SCORE = 5
 
@@ -92,7 +93,7 @@ def _fifth_scores(rows: DataFrame, measures: Mapping[str, Column]) -> dict[str,
     """
     value = F.col("value")
     cells = rows.select(
-        as_rows({"measure": name, "value": it.cast("bigint")} for name, it in measures.items())
+        as_rows({"measure": name, "value": it.cast(CENTS)} for name, it in measures.items())
     ).withColumn("bucket", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKET_FINENESS))
 
     def fifths_ending_in(start: str, length: str) -> Column:

@@ -81,12 +81,13 @@ def growth_by_region(staged: DataFrame) -> DataFrame:
         .groupBy("region", month_start("order_date").alias("month"))
         .agg(sum_or_zero(to_cents("revenue")).alias("cents"))
     )
+    cents = F.col("cents").cast("double")
     this_year = Window.partitionBy("region", F.year("month")).orderBy("month")
     return monthly.select(
         "region",
         "month",
         from_cents("cents").alias("revenue"),
         from_cents(F.sum("cents").over(this_year)).alias("year_to_date"),
-        F.try_divide("cents", _months_earlier("cents", 1, ["region"])).alias("ratio_to_last_month"),
-        F.try_divide("cents", _months_earlier("cents", 12, ["region"])).alias("ratio_to_last_year"),
+        F.try_divide(cents, _months_earlier("cents", 1, ["region"])).alias("ratio_to_last_month"),
+        F.try_divide(cents, _months_earlier("cents", 12, ["region"])).alias("ratio_to_last_year"),
     )

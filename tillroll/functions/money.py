@@ -1,7 +1,8 @@
 """Exact money arithmetic.
 
-Amounts are stored as doubles that stand for whole cents. They are added up as integer cents, so a
-total is exact, does not depend on the order of the rows, and needs no slow decimal buffers.
+Amounts are stored as doubles that stand for whole cents. They are added up as whole numbers of up
+to 38 digits, so a total is exact, does not depend on the order of the rows, and is not overflowed
+even by a barcode that was typed as a price.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.integers import rounded_quotient
+from tillroll.schemas import CENTS
 
 # Doubles multiply and divide whole numbers below this size without losing a digit.
 _EXACT_IN_DOUBLE = 10**15
@@ -21,12 +22,15 @@ def _column(value: Column | str) -> Column:
 
 def to_cents(amount: Column | str) -> Column:
     """The whole number of cents that a double amount stands for."""
-    return F.rint(_column(amount) * 100).cast("bigint")
+    cents = F.rint(_column(amount) * 100)
+    # A double becomes a decimal by way of its text, which ordinary amounts can avoid.
+    is_ordinary = F.abs(cents) < _EXACT_IN_DOUBLE
+    return F.when(is_ordinary, cents.cast("bigint").cast(CENTS)).otherwise(cents.cast(CENTS))
 
 
 def from_cents(cents: Column | str) -> Column:
     """The double nearest to a whole number of cents."""
-    return _column(cents) / 100
+    return _column(cents).cast("double") / 100
 
 
 def total(amount: Column | str) -> Column:
@@ -36,14 +40,17 @@ def total(amount: Column | str) -> Column:
 
 def mean_amount(cents: Column | str, count: Column | str) -> Column:
     """The mean of ``count`` amounts that add up to ``cents``, rounded to the cent."""
-    return from_cents(rounded_quotient(_column(cents), _column(count)))
+    cents, count = _column(cents), F.when(_column(count) > 0, _column(count))
+    away_from_zero = cents + F.signum(cents).cast("int") * F.shiftright(count, 1)
+    return from_cents((away_from_zero - away_from_zero % count) / count)
 
 
 def line_revenue() -> Column:
     """A line's ``quantity`` times ``unit_price`` less ``discount_pct``, rounded to the cent.
 
     Halves go away from zero. Ordinary lines are computed in whole hundredths of a cent; only
-    prices with fractions of a cent and enormous totals take the slower way through decimals.
+    prices with fractions of a cent and enormous totals take the slower way through decimals. Beyond
+    their range a double has no digits left for cents, and the plain product is taken.
     """
     price_cents = "rint(unit_price * 100)"
     paid_units = "(quantity * (100 - bigint(discount_pct)))"
@@ -53,7 +60,8 @@ def line_revenue() -> Column:
 
     exact_price = "try_cast(unit_price AS decimal(24, 6))"
     unusual_cents = f"round(try_multiply({exact_price}, cast({paid_units} AS decimal(19, 0))))"
-    return F.expr(f"if({is_ordinary}, double({ordinary_cents}), double({unusual_cents})) / 100")
+    unusual_cents = f"coalesce(double({unusual_cents}), unit_price * {paid_units})"
+    return F.expr(f"if({is_ordinary}, double({ordinary_cents}), {unusual_cents}) / 100")
 
 
 def off_by_over_a_cent(stated: str, computed: str) -> Column:

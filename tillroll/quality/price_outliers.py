@@ -58,7 +58,7 @@ def clip_prices(raw: DataFrame) -> DataFrame:
     """
     priced = raw.withColumns(tidy("product_name")).dropna(subset="product_name")
     priced = priced.where(F.col("unit_price") > 0)
-    prices = priced.groupBy("product_name", to_cents("unit_price").alias("cents"))
+    prices = priced.groupBy("product_name", to_cents("unit_price").cast("bigint").alias("cents"))
     prices = pin(prices.agg(F.count("*").alias("rows")))
 
     is_open = _is_outlier("low") | _is_outlier("high")

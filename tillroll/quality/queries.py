@@ -98,7 +98,8 @@ def zone_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each landed file's header differs from the declared one.
 
-    The cleaning job refuses every file that is not ``ok``; this says what to tell its sender.
+    The cleaning job refuses every file that is not ``ok``, unless a byte order mark is its only
+    fault. This says what to tell the sender.
     """
     return csv_checks.check_headers(Snapshot(spark, data_dir).table("csv_lines"))
 

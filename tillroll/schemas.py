@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -19,6 +20,7 @@ TEXT = StringType()
 INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()
+CENTS = DecimalType(38, 0)
 DATE = DateType()
 FLAG = BooleanType()
 TIME = TimestampNTZType()
@@ -103,7 +105,7 @@ DAILY_SUMMARY = struct(
 )
 DAILY_SUMMARY_KEY = ("summary_date", "region", "category")
 
-CUSTOMER_MONTHS = struct(customer_id=TEXT, month=DATE, cents=BIGINT, priced_lines=BIGINT)
+CUSTOMER_MONTHS = struct(customer_id=TEXT, month=DATE, cents=CENTS, priced_lines=BIGINT)
 
 UPLOADS = struct(upload_id=BIGINT, object_key=TEXT, uploaded_at=TIME)
 
