@@ -1,5 +1,6 @@
 """Invented order lines."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -11,7 +12,8 @@ from tillroll.plans import lake_queries
 from tillroll.quality.audits import cleaned_totals, raw_defects
 from tillroll.runtime.session import session_settings
 from tillroll.schemas import RAW_LINE
-from tillroll.sources.synthetic import Shop, invent_sales, with_defects
+from tillroll.sources.snapshot import Snapshot
+from tillroll.sources.synthetic import Shop, imitate_sales, invent_sales, with_defects
 
 NEW_YEAR = date(2024, 1, 1)
 
@@ -52,7 +54,18 @@ def test_a_lookalike_has_the_real_volume_but_no_real_ids(spark, data_dir):
     assert_same_rows(invented, fetch(data_dir, volume))
 
     rows = lines.collect()
-    assert len({row.order_id for row in rows}) == len(rows)
     for column in ("order_id", "customer_id"):
         real = fetch(data_dir, f"SELECT {column} FROM warehouse_sales WHERE {column} NOTNULL")
         assert set(real).isdisjoint((row[column],) for row in rows)
+
+
+@pytest.mark.parametrize("snapshot", ["small_data", "medium_data"])
+def test_a_lookalike_has_the_real_orders_and_customers_in_number_and_size(spark, request, snapshot):
+    real = Snapshot(spark, request.getfixturevalue(snapshot)).staged().dropna(subset="order_date")
+
+    def sizes(lines):
+        customers = (row.customer_id for row in lines if row.customer_id not in (None, "ANONYMOUS"))
+        counts = Counter(customers), Counter(row.order_id for row in lines)
+        return [sorted(each.values()) for each in counts]
+
+    assert sizes(imitate_sales(real).collect()) == sizes(real.collect())

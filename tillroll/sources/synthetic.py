@@ -14,10 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import from_cents, line_revenue, to_cents
+from tillroll.functions.text import is_known_customer
 from tillroll.operators.days import dated
-from tillroll.operators.sequencing import repeat_rows
+from tillroll.operators.sequencing import bucket_offsets, repeat_rows, with_position
+from tillroll.runtime.scratch import pin
 from tillroll.schemas import RAW_COLUMNS
 
+# A day is shuffled in this many parts, so that no task has to sort all of it.
+_DAY_PARTS = 256
+
 
 @dataclass(frozen=True)
 class Shop:
@@ -40,25 +45,24 @@ class Shop:
     customers: int = 200
 
 
-def _draw(seed: int, purpose: str, choices: Column | int) -> Column:
-    """A whole number from 0 to below ``choices``, independent for each purpose and line."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), "order_id"), F.lit(choices))
+def _draw(seed: int, purpose: str, choices: Column | int, per: str = "order_id") -> Column:
+    """A whole number from 0 to below ``choices``, independent for each purpose and ``per``."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), per), F.lit(choices))
 
 
-def _pick(seed: int, purpose: str, values: Sequence) -> Column:
-    return F.get(F.lit(list(values)), _draw(seed, purpose, len(values)).cast("int"))
+def _pick(seed: int, purpose: str, values: Sequence, per: str = "order_id") -> Column:
+    return F.get(F.lit(list(values)), _draw(seed, purpose, len(values), per).cast("int"))
 
 
-def _fill_in(outlines: DataFrame, shop: Shop, seed: int) -> DataFrame:
-    """Make raw lines of rows with an id, a date, a product, a region and a price range."""
+def _fill_in(outlines: DataFrame, shop: Shop, seed: int, line: str = "order_id") -> DataFrame:
+    """Make raw lines of rows with ids, a date, a product, a region and a price range."""
     low, high = to_cents("low_price"), to_cents("high_price")
     lines = outlines.withColumns(
         {
             "order_date": F.col("order_date").cast("string"),
-            "customer_id": F.format_string("C-%09d", _draw(seed, "buyer", shop.customers) + 1),
-            "quantity": (_draw(seed, "units", shop.most_units) + 1).cast("int"),
-            "unit_price": from_cents(low + _draw(seed, "price", high - low + 1)),
-            "discount_pct": _pick(seed, "discount", shop.discounts),
+            "quantity": (_draw(seed, "units", shop.most_units, line) + 1).cast("int"),
+            "unit_price": from_cents(low + _draw(seed, "price", high - low + 1, line)),
+            "discount_pct": _pick(seed, "discount", shop.discounts, line),
             "payment_mode": _pick(seed, "payment", shop.payment_modes),
         }
     )
@@ -82,6 +86,7 @@ def invent_sales(
     outlines = outlines.withColumns(
         {
             "order_date": F.date_add(F.lit(first_day), _draw(seed, "day", days).cast("int")),
+            "customer_id": F.format_string("C-%09d", _draw(seed, "buyer", shop.customers) + 1),
             "region": _pick(seed, "region", shop.regions),
             **{column: _pick(seed, "product", values) for column, values in product_facts},
         }
@@ -89,21 +94,40 @@ def invent_sales(
     return _fill_in(outlines, shop, seed)
 
 
+def _shuffled_within_days(groups: DataFrame, seed: int) -> DataFrame:
+    """A row for each of a group's ``lines``, numbered by day and at random within the day."""
+    rows = repeat_rows(groups, F.col("lines"))
+    lot = F.xxhash64(F.lit(seed), *rows.columns)
+    rows = pin(rows.withColumns({"lot": lot, "part": F.pmod(lot, F.lit(_DAY_PARTS))}))
+    offsets = bucket_offsets(rows, ["order_date", "part"])
+    return with_position(rows, offsets, ["lot"]).select("position", *groups.drop("lines").columns)
+
+
 def imitate_sales(staged: DataFrame, seed: int = 0, shop: Shop = Shop()) -> DataFrame:
-    """As many invented lines per day, region and product as ``staged`` has, in its price ranges.
+    """Invented lines with the orders, customers and products that ``staged`` has, in number and
+    size.
 
-    They keep the real volume and skew, but no real order, customer or basket.
+    Orders keep their day, region and length, and customers their number of lines, under ids that
+    are hashed with the ``seed``; keep it secret if the lines are shared. Each day's products are
+    dealt to its orders at random, with invented prices and quantities, so no real basket or amount
+    is left.
     """
-    outline = ("order_date", "region", "product_name", "category")
-    groups = dated(staged).groupBy(*outline)
-    groups = groups.agg(
-        F.count("*").alias("lines"),
-        F.min("unit_price").alias("low_price"),
-        F.max("unit_price").alias("high_price"),
+
+    def invented(prefix: str, column: str) -> Column:
+        return F.concat(F.lit(prefix), F.sha2(F.concat(F.lit(f"{seed}/"), column), 256)[1:18])
+
+    lines, count = dated(staged), F.count("*").alias("lines")
+    orders = lines.groupBy(
+        "order_date",
+        "region",
+        invented("T-", "order_id").alias("order_id"),
+        F.when(is_known_customer(), invented("C-", "customer_id")).alias("customer_id"),
+    ).agg(count)
+    goods = lines.groupBy("order_date", "product_name", "category").agg(
+        count, F.min("unit_price").alias("low_price"), F.max("unit_price").alias("high_price")
     )
-    order_id = F.concat(F.lit("T-"), F.hex(F.xxhash64(*outline, "copy_no")))
-    outlines = repeat_rows(groups, F.col("lines")).withColumn("order_id", order_id)
-    return _fill_in(outlines, shop, seed)
+    orders, goods = (_shuffled_within_days(groups, seed) for groups in (orders, goods))
+    return _fill_in(orders.join(goods.drop("order_date"), "position"), shop, seed, line="position")
 
 
 def with_defects(lines: DataFrame, seed: int = 0) -> DataFrame:
