@@ -42,10 +42,11 @@ def landing_key(file_name: str, day: date) -> str:
 
 
 def _with_location(text: DataFrame) -> DataFrame:
+    """Only a line feed ends a line. A carriage return before it is dropped, and others are text."""
     return text.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line_text"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
     )
 
 
@@ -58,14 +59,14 @@ class LandingArea(Folder):
     def read_lines(self, keys: Sequence[str] = ()) -> DataFrame:
         """The lines of the files or folders with these keys; by default, of all files."""
         paths = [self.pattern(key) for key in keys or [""]]
-        return _with_location(self.spark.read.text(paths, recursiveFileLookup=True))
+        return _with_location(self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True))
 
     def watch_lines(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The lines of each new file, as a stream."""
         reader = self.spark.readStream.options(**WATCH_ALL_FILES)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return _with_location(reader.text(self.pattern()))
+        return _with_location(reader.text(self.pattern(), lineSep="\n"))
 
     def origin_columns(self) -> dict[str, Column]:
         """``source_file`` (the key) and ``source_part`` (null for a plain file) of a ``uri``."""

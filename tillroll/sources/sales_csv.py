@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import csv_fields, unquote
 from tillroll.operators.frames import sum_or_zero
-from tillroll.operators.joins import Lookup, join_lookup, lookup_with
+from tillroll.operators.joins import Lookup, as_lookup, join_lookup, lookup_with
 from tillroll.runtime.scratch import Workspace
 from tillroll.schemas import DOUBLE, INT, RAW_COLUMNS, RAW_LINE
 from tillroll.sources.landing import CSV_QUOTING, LandingArea
@@ -54,19 +55,50 @@ class Delivery:
         return self.files.rows.where("NOT accepted")
 
 
-def _text_fields(line: Column) -> Column:
+def fields_at(line: Column, places: Column, width: Column) -> Column:
+    """A struct of the declared fields as text, taken from ``places`` (from 1; 0 if absent).
+
+    It has a ``_misfit`` unless the line has ``width`` fields.
+    """
+
+    def pick(fields: Column) -> Column:
+        values = F.transform(places, lambda place: unquote(F.get(fields, place - 1)))
+        return F.when(F.size(fields) == width, values)
+
+    def name(values: Column) -> Column:
+        texts = (
+            F.when(values[at] != "", values[at]).alias(it) for at, it in enumerate(RAW_COLUMNS)
+        )
+        return F.struct(*texts, F.when(values.isNull(), line).alias("_misfit"))
+
+    return F.transform(F.transform(F.array(csv_fields(line)), pick), name)[0]
+
+
+def _text_fields() -> Column:
     """A struct of a line's fields as text. It is null, or has a ``_misfit``, if they do not fit.
 
     The slow test of the line's shape is needed only if it has quotes or is very long.
     """
+    line = F.col("line_text")
     is_simple = ~line.contains('"') & (F.octet_length(line) < _PARSER_MAX_FIELDS)
-    can_split = ~line.contains(_PARSER_LINE_END) & (is_simple | line.rlike(_LINE_SHAPE))
     as_text = ", ".join(f"{name} string" for name in (*RAW_COLUMNS, "_misfit"))
     options = {**CSV_QUOTING, "columnNameOfCorruptRecord": "_misfit"}
-    return F.when(can_split, F.from_csv(line, as_text, options))
+    fields = F.when(line.contains(_PARSER_LINE_END), _fields_by_pattern())
+    fields = fields.otherwise(F.from_csv(line, as_text, options))
+    return F.when(is_simple | line.rlike(_LINE_SHAPE), fields)
 
 
-def typed_fields(lines: DataFrame) -> DataFrame:
+def _fields_by_pattern() -> Column:
+    """The slow way to split the rare line that the parser would cut short."""
+    fields = csv_fields(F.col("line_text"))
+    values = (
+        F.nullif(unquote(fields[at]), F.lit("")).alias(it) for at, it in enumerate(RAW_COLUMNS)
+    )
+    whole = F.struct(*values, F.lit(None).cast("string").alias("_misfit"))
+    return F.when(F.size(fields) == len(RAW_COLUMNS), whole)
+
+
+def typed_fields(lines: DataFrame, text_fields: Column | None = None) -> DataFrame:
     """Swap ``line_text`` for its typed fields; a malformed line keeps it as ``corrupt_record``."""
     values, checks = [], ["_text IS NOT NULL", "_text._misfit IS NULL"]
     for field in RAW_LINE.fields:
@@ -78,7 +110,7 @@ def typed_fields(lines: DataFrame) -> DataFrame:
         values.append(f"{value} AS {field.name}")
 
     return (
-        lines.withColumn("_text", _text_fields(F.col("line_text")))
+        lines.withColumn("_text", _text_fields() if text_fields is None else text_fields)
         .selectExpr("*", *values)
         .withColumn("_well_formed", F.expr(" AND ".join(checks)))
         .selectExpr(
@@ -89,6 +121,21 @@ def typed_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def numbered(lines: DataFrame) -> DataFrame:
+    """The non-empty lines, with a ``line_id`` that rises within each split."""
+    return lines.where("line_text != ''").withColumn("line_id", F.monotonically_increasing_id())
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's ``header``, its ``header_id`` and its ``data_lines``, from numbered lines."""
+    first = F.min(F.struct("block", "line_id", "line_text"))
+    return lines.groupBy("uri").agg(
+        first["line_text"].alias("header"),
+        first["line_id"].alias("header_id"),
+        (F.count("*") - 1).alias("data_lines"),
+    )
+
+
 def _describe_files(parsed: DataFrame, landing: LandingArea) -> DataFrame:
     """Find each file's first line. Ids rise within a split, and splits by their offset.
 
@@ -115,10 +162,17 @@ def _describe_files(parsed: DataFrame, landing: LandingArea) -> DataFrame:
 
 def read_delivery(lines: DataFrame, landing: LandingArea, scratch: Workspace) -> Delivery:
     """Parse lines of ``landing`` once, into ``scratch``, and check the header of each file."""
-    numbered = lines.where("line_text != ''").withColumn("line_id", F.monotonically_increasing_id())
-    parsed = scratch.keep(typed_fields(numbered))
+    parsed = scratch.keep(typed_fields(numbered(lines)))
     accepted_lines = sum_or_zero(F.when(F.col("accepted"), F.col("data_lines")))
-    files, data_lines = lookup_with(_describe_files(parsed, landing), accepted_lines)
+    files, data_lines, headless = lookup_with(
+        _describe_files(parsed, landing), accepted_lines, F.count_if(F.isnull("header"))
+    )
+    if headless:
+        # The text of well-formed lines is not stored, so these files are read a second time.
+        unknown = files.narrowed(lambda it: it.where("header IS NULL").select("uri"))
+        firsts = first_lines(join_lookup(numbered(lines), unknown, how="left_semi"))
+        described = files.rows.join(firsts.selectExpr("uri", "header AS first_line"), "uri", "left")
+        files = as_lookup(described.withColumn("header", F.coalesce("header", "first_line")))
 
     origin = ("source_file", "source_part")
     readable = files.narrowed(lambda it: it.where("accepted").select("uri", "header_id", *origin))
