@@ -9,6 +9,8 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.samples import csv_line, data_files, land, raw_frame, raw_line
 from tillroll.plans.cleaning import CleaningReport, clean_files, clean_uploads
+from tillroll.plans.recovery import recover_files
+from tillroll.runtime.scratch import Scratch
 from tillroll.runtime.session import session_settings
 from tillroll.sources.landing import LandingArea
 from tillroll.sources.sales_csv import EXPECTED_HEADER
@@ -40,13 +42,49 @@ def test_every_line_ends_in_the_zone_or_the_quarantine(spark, landing, lake, cap
 def test_lines_that_could_upset_a_parser_are_quarantined(spark, landing, lake):
     prices = ("NaN", "Infinity", "1e3", " 1", "0x1p3", "9" * 400)
     lines = ["   ", '"never closed,' + csv_line(), "," * 30_000, '"a"b' + csv_line()]
-    lines += [csv_line(payment_mode="Ca\uffffrd"), csv_line(quantity=2**31)]
+    lines += [csv_line(quantity=2**31), "too,\uffff,short"]
     lines += [csv_line(unit_price=price) for price in prices]
     land(landing, "a.csv", *lines, csv_line())
     assert clean_files(spark, landing, lake.root).written_rows == 1
     assert_same_rows(lake.quarantine.read().select("corrupt_record"), [(line,) for line in lines])
 
 
+def test_any_character_may_stand_in_a_field(spark, landing, lake):
+    names = ["Ke\uffffttle", 'a,"\uffff', "two,\rlines"]
+    land(landing, "a.csv", *(csv_line(product_name=name, category=None) for name in names))
+    clean_files(spark, landing, lake.root)
+    stored = lake.zone.read().select("product_name", "category")
+    assert_same_rows(stored, [(name, None) for name in names])
+
+
+def test_a_file_without_a_header_is_reported_with_its_first_line(spark, landing, lake, caplog):
+    land(landing, "a.csv", csv_line(), header=csv_line(order_id="Z-9"))
+    assert clean_files(spark, landing, lake.root) == CleaningReport(0, 0, 0, refused_files=1)
+    assert f"whose header is: {csv_line(order_id='Z-9')}" in caplog.text
+
+
+def test_a_new_upload_opens_no_stored_file(spark, lake, tmp_path):
+    clean_uploads(raw_frame(spark, [raw_line()]), lake)
+    (file,) = data_files(lake.zone.folder.path)
+    (tmp_path / "lake/sales" / file).write_text("made-up junk in place of the stored file")
+    assert clean_uploads(raw_frame(spark, [raw_line(upload_id=2)]), lake).written_rows == 1
+
+
+def test_a_refused_file_is_recovered_once(spark, landing, lake, caplog):
+    land(landing, "a.csv", csv_line())
+    lines = ["x,3,B-1,2024-01-09,2.5", "x,0,B-2,2024-01-09,2.5", "x,3,B-3"]
+    land(landing, "b.csv", *lines, header="note,QTY,order_id,order_date,unit_price")
+    clean_files(spark, landing, lake.root)
+    for _ in range(2):
+        with Scratch(spark) as scratch:
+            recover_files(LandingArea(spark, landing), lake, {"qty": "quantity"}, scratch)
+    stored = lake.zone.read().select("source_file", "order_id", "quantity")
+    assert_same_rows(stored, [("a.csv", "A-1", 2), ("b.csv", "B-1", 3)])
+    reasons = lake.quarantine.read().select("quarantine_reason")
+    assert_same_rows(reasons, [("zero_or_negative_quantity",), ("malformed_record",)])
+    assert "b.csv: renamed [qty], absent [customer_id," in caplog.text and "[note]" in caplog.text
+
+
 def test_windows_line_endings_and_a_byte_order_mark_are_understood(spark, landing, lake):
     landing.mkdir()
     (landing / "a.csv").write_bytes(f"\ufeff{EXPECTED_HEADER}\r\n{csv_line()}\r\n".encode())

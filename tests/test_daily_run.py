@@ -1,8 +1,10 @@
 """The daily run from landed files to tested marts, with stops along the way."""
 
+from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows
 from tests.samples import PowerCut, csv_line, land, sale, sales_frame
@@ -11,6 +13,8 @@ from tillroll.plans.daily_run import DONE_EARLIER, FAILED, NOT_RUN, SUCCEEDED, D
 from tillroll.plans.loads import load_dates
 from tillroll.plans.models import MARTS
 from tillroll.schemas import FACT
+from tillroll.sources.landing import LandingArea
+from tillroll.streaming.ingest import carry_arrivals
 
 
 @pytest.fixture
@@ -89,6 +93,45 @@ def test_a_late_line_does_not_wipe_out_its_day(start, lake, warehouse, tmp_path)
     assert_loaded_once(lake, warehouse, (8, "late"))
 
 
+def test_a_corrected_date_leaves_no_trace_even_if_its_run_was_abandoned(start, warehouse, tmp_path):
+    start().run().raise_errors()
+    untouched = warehouse.fact.read().where("order_id = 'old'").collect()
+    land(tmp_path / "landing", "a.csv", csv_line(order_date="2024-01-09"))
+    start().run("clean").raise_errors()
+    start().run().raise_errors()
+
+    expected = [(date(2024, 1, 7),), (date(2024, 1, 9),)]
+    for table in (warehouse.sales, warehouse.fact):
+        assert_same_rows(table.read().select("order_date"), expected)
+    assert_same_rows(warehouse.daily_summary.read().select("summary_date"), expected)
+    assert_same_rows(warehouse.mart(MARTS[0].name).read().select("total_revenue"), [(36.0,)])
+    assert_same_rows(warehouse.fact.read().where("order_id = 'old'"), untouched)
+
+
+def test_a_barcode_typed_as_a_price_does_not_stop_the_marts(start, warehouse, tmp_path):
+    barcode = csv_line(unit_price=4006381333931, quantity=30_000, discount_pct=0, region="Far")
+    land(tmp_path / "landing", "b.csv", barcode, csv_line(unit_price=10**19, region="Farther"))
+    assert not start().run().raise_errors().failed
+    revenues = dict(
+        warehouse.mart(MARTS[0].name).read().select("region", "avg_order_value").collect()
+    )
+    assert revenues == pytest.approx({"North": 18, "Far": 1.2019144e17, "Farther": 1.8e19})
+
+
+def test_an_arrival_that_stops_between_two_outputs_is_resumed(
+    spark, start, lake, warehouse, cut_power, tmp_path
+):
+    landing = LandingArea(spark, tmp_path / "landing")
+    watch = partial(carry_arrivals, landing, str(tmp_path), warehouse.prefix)
+    cut_power(0, within="daily_sales_summary")
+    with pytest.raises(StreamingQueryException, match="PowerCut"):
+        watch().awaitTermination()
+    watch().awaitTermination()
+    assert_loaded_once(lake, warehouse)
+    assert_same_rows(warehouse.fact.read().select("sale_key"), [(1,), (2,), (3,)])
+    assert warehouse.daily_summary.read().count() == 3
+
+
 def test_a_failed_step_stops_the_later_ones(start, warehouse):
     report = start(keys=["missing.csv"]).run()
     assert statuses(report) == [FAILED] + [NOT_RUN] * 4 and report.failed

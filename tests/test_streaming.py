@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows
-from tests.samples import PowerCut, arrow_table, csv_line, frame, land, raw_line
+from tests.samples import PowerCut, arrow_table, csv_line, data_files, frame, land, raw_line
 from tillroll import schemas
 from tillroll.runtime.session import session_settings
 from tillroll.sources.landing import LandingArea
@@ -58,6 +58,11 @@ def table(spark, tmp_path):
     return VersionedTable(spark, str(tmp_path / "table"))
 
 
+@pytest.fixture
+def summary(spark, tmp_path):
+    return aggregates.LiveSummary(spark, str(tmp_path / "summary"))
+
+
 @pytest.fixture
 def read_uploads(spark):
     arrivals = [(1, "a.csv", 1), (2, "a.csv", 3), (3, "b.csv", 3)]
@@ -112,13 +117,13 @@ def test_a_reupload_replaces_only_its_own_days(spark, tmp_path, arrive, read_upl
     assert_same_rows(sales.read().select("source_file", "day", "upload_id"), expected)
 
 
-def test_the_summary_counts_an_order_once_across_batches(arrive, table, run_twice):
+def test_the_summary_counts_an_order_once_across_batches(arrive, summary, run_twice):
     measures = schemas.DAILY_SUMMARY.names[3:]
-    run_twice(aggregates.maintain_daily_summary, arrive(raw_line(discount_pct=None)), table)
-    assert_same_rows(table.read().select(measures), [(1, None, None, 1)])
+    run_twice(aggregates.maintain_daily_summary, arrive(raw_line(discount_pct=None)), summary)
+    assert_same_rows(summary.read().select(measures), [(1, None, None, 1)])
     more = arrive(raw_line(), raw_line(order_id="A-2", customer_id=None, quantity=1))
-    run_twice(aggregates.maintain_daily_summary, more, table)
-    assert_same_rows(table.read().select(measures), [(2, 27.0, 13.5, 2)])
+    run_twice(aggregates.maintain_daily_summary, more, summary)
+    assert_same_rows(summary.read().select(measures), [(2, 27.0, 13.5, 2)])
 
 
 def test_a_late_order_moves_its_customer_to_an_earlier_cohort(arrive, table, run_twice):
@@ -135,6 +140,20 @@ def test_a_late_order_moves_its_customer_to_an_earlier_cohort(arrive, table, run
     assert_same_rows(matrix(), [(march, 0, None), *((january, age, 18.0) for age in (0, 2, 3))])
 
 
+def test_a_small_batch_opens_no_other_month_or_customer(arrive, summary, table, tmp_path):
+    def follow(line):
+        raw = arrive(line)
+        aggregates.maintain_daily_summary(raw, summary).awaitTermination()
+        aggregates.maintain_cohorts(raw, table).awaitTermination()
+
+    follow(raw_line())
+    for folder in (tmp_path / "summary", tmp_path / "table/activity"):
+        (folder / data_files(folder)[0]).write_text("made-up junk in place of the first batch")
+    follow(raw_line(order_date="2024-02-01", customer_id="C-2"))
+    assert summary.read(summary.folders_of([date(2024, 2, 1)])).first().total_revenue == 18.0
+    assert table.read().count() == 2
+
+
 def test_each_row_counts_in_seven_weeks(arrive, table, read_uploads, run_twice):
     run_twice(aggregates.monitor_bad_rows, arrive(raw_line(upload_id=2)), read_uploads, table)
     run_twice(aggregates.monitor_bad_rows, arrive(raw_line(quantity=0)), read_uploads, table)
@@ -153,21 +172,23 @@ def test_rows_count_once_their_upload_is_listed(arrive, table, read_uploads):
     assert_same_rows(table.read().select("row_count"), [(2,)] * 7)
 
 
-def test_a_running_stream_follows_arrivals_and_leaves_the_session_as_it_was(spark, arrive, table):
+def test_a_running_stream_follows_arrivals_and_leaves_the_session_as_it_was(spark, arrive, summary):
     settings = spark.conf.getAll
-    stream = aggregates.maintain_daily_summary(arrive(raw_line()), table, every="100 milliseconds")
+    stream = aggregates.maintain_daily_summary(
+        arrive(raw_line()), summary, every="100 milliseconds"
+    )
     try:
         stream.processAllAvailable()
         arrive(raw_line(order_id="A-2"))
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert table.read().first().total_orders == 2
+    assert summary.read().first().total_orders == 2
     assert spark.conf.getAll == settings
 
 
-def test_one_machine_gets_no_more_state_partitions_than_cores(spark, arrive, table):
+def test_one_machine_gets_no_more_state_partitions_than_cores(spark, arrive, summary):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
-        aggregates.maintain_daily_summary(arrive(raw_line()), table).awaitTermination()
-    partitions = table.folder.names(f"{runner.CHECKPOINT}/state/0")
+        aggregates.maintain_daily_summary(arrive(raw_line()), summary).awaitTermination()
+    partitions = summary.folder.names(f"{runner.CHECKPOINT}/state/0")
     assert len(partitions) == spark.sparkContext.defaultParallelism

@@ -1,6 +1,9 @@
 """Setting the warehouse up and loading its sales and fact tables."""
 
+from contextlib import suppress
 from datetime import date, datetime
+from functools import partial
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,8 +18,9 @@ from tillroll.plans import warehouse_queries
 from tillroll.plans.facts import FactLoadReport, load_facts
 from tillroll.plans.loads import LoadReport, load_dates, remove_copies, upsert_lines
 from tillroll.plans.setup import set_up
+from tillroll.plans.upgrade import UpgradeReport, upgrade_sales
 from tillroll.runtime.scratch import Scratch
-from tillroll.sources.warehouse import FACT_TABLE, SALES_TABLE
+from tillroll.sources.warehouse import FACT_TABLE, SALES_TABLE, STAGING_VIEW
 
 FACT_COLUMNS = ", ".join(schemas.FACT.names[1:])
 
@@ -127,18 +131,19 @@ def test_an_incremental_load_keeps_old_keys_and_goes_on_from_the_greatest(spark,
     assert keys == list(range(1, len(keys) + 1))
 
 
-def test_keys_of_replaced_facts_are_never_used_again(spark, warehouse, cut_power):
+@pytest.mark.parametrize("moves", [0, 2, 4, 5])
+def test_replaced_facts_get_the_next_keys_wherever_a_load_stops(spark, warehouse, cut_power, moves):
     def load(*days):
         return load_facts(warehouse.fact, staged_lines(sales_frame(spark, list(map(sale, days)))))
 
-    assert load("2024-01-01", None) == FactLoadReport(first_key=1, loaded_rows=1, undated_rows=1)
-    load("2024-01-02", "2024-01-02")
-    cut_power(2)
+    assert load("2024-01-01", "2024-01-02", "2024-01-02", None) == FactLoadReport(1, 3, 1)
+    cut_power(moves)
     with pytest.raises(PowerCut):
         load("2024-01-02")
-    load("2024-01-02")
-    keys = warehouse.fact.read().select(F.day("order_date"), "sale_key")
-    assert_same_rows(keys, [(1, 1), (2, 5)])
+    assert load("2024-01-02") == FactLoadReport(first_key=4, loaded_rows=1, undated_rows=0)
+    keys = dict(warehouse.fact.read().select(F.day("order_date"), "sale_key").collect())
+    assert warehouse.fact.read().count() == 2 and keys[1] <= 3 and keys[2] == 4
+    assert warehouse.fact.greatest_key() == 4
 
 
 def test_keys_of_a_withdrawn_day_are_never_used_again(spark, warehouse):
@@ -149,11 +154,58 @@ def test_keys_of_a_withdrawn_day_are_never_used_again(spark, warehouse):
     assert load_facts(warehouse.fact, lines).first_key == 3
 
 
-def test_each_fact_file_holds_one_region_in_date_order(spark, warehouse):
-    regions = ["North", "", None, "a/b" * 200]
-    rows = [sale(f"2024-0{month}-01", region=region) for month in (3, 1, 2) for region in regions]
+def test_each_month_of_facts_is_grouped_by_region_in_date_order(spark, warehouse):
+    regions, days = ["North", "", None, "a/b" * 200], ["01-09", "02-01", "01-02", "01-05"]
+    rows = [sale(f"2024-{day}", region=region) for day in days for region in regions]
     load_facts(warehouse.fact, staged_lines(sales_frame(spark, rows)))
     folder = Path(warehouse.fact.folder.path.removeprefix("file:"))
-    files = [pq.ParquetFile(folder / file).read().to_pydict() for file in data_files(folder)]
-    assert [len(set(file["region"])) for file in files] == [1] * len(regions)
-    assert all(file["order_date"] == sorted(file["order_date"]) for file in files)
+    january, _ = (pq.ParquetFile(folder / file).read().to_pylist() for file in data_files(folder))
+    by_region = groupby(january, lambda row: row["region"])
+    assert [[row["order_date"].day for row in own] for _, own in by_region] == [[2, 5, 9]] * 4
+
+
+def test_loads_and_sql_by_date_open_no_file_of_another_month(spark, warehouse):
+    rows = sales_frame(spark, [sale("2024-01-08"), sale("2024-02-08"), sale(None)])
+    warehouse.sales.append(rows)
+    load_facts(warehouse.fact, warehouse.staging_view())
+    for table in (warehouse.sales, warehouse.fact):
+        folder = Path(table.folder.path.removeprefix("file:"))
+        for file in data_files(folder):
+            if not file.startswith("order_month=202402"):
+                (folder / file).write_text("made-up junk in place of another month's file")
+
+    again = staged_lines(sales_frame(spark, [sale("2024-02-08")]))
+    assert load_facts(warehouse.fact, again).first_key == 3
+    for name in (SALES_TABLE, STAGING_VIEW, FACT_TABLE):
+        for days in ("BETWEEN '2024-02-01' AND '2024-03-10'", "IN (DATE'2024-02-08')"):
+            found = spark.sql(f"SELECT * FROM {warehouse.name(name)} WHERE order_date {days}")
+            assert [row.order_date for row in found.collect()] == [date(2024, 2, 8)]
+
+
+def test_sql_sees_the_old_or_the_new_rows_wherever_a_load_stops(spark, warehouse, cut_power):
+    def lines(name, *months):
+        return sales_frame(spark, [sale(f"2024-0{month}-08", order_id=name) for month in months])
+
+    sales, seen = warehouse.sales, []
+    sales.append(lines("old", 1, 2))
+    step = partial(sales.commit, sales.prepare_all(lines("new", 2, 3)))
+    while sales.folder.count("_applied") < 2:
+        cut_power(1)
+        with suppress(PowerCut):
+            step()
+        spark.catalog.refreshTable(f"{sales.catalog_name}_by_month")
+        seen.append([row.order_id for row in spark.table(sales.catalog_name).collect()])
+        step = sales.finish_interrupted
+    assert [state for state, _ in groupby(seen)] == [["old", "old"], ["new", "new"]]
+
+
+def test_an_upgrade_that_stops_between_its_writes_doubles_nothing(spark, warehouse, cut_power):
+    old = [sale(job_version=None, region=" south"), sale(job_version="v0.9", quantity=0)]
+    warehouse.sales.append(sales_frame(spark, [sale(region="as is", quantity=0), *old]))
+    cut_power(0, within="sales_raw")
+    with pytest.raises(PowerCut):
+        upgrade_sales(warehouse)
+    assert upgrade_sales(warehouse) == UpgradeReport(1, 1, 1)
+    assert upgrade_sales(warehouse) == UpgradeReport(2, 0, 0)
+    assert_same_rows(warehouse.sales.read().select("region"), [("as is",), ("South",)])
+    assert_same_rows(warehouse.rejected_sales.read().select("job_version"), [("v0.9",)])

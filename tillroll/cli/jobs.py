@@ -81,10 +81,21 @@ def clean(call: Call) -> None:
     cleaning.clean_files(call.spark, call.landing.path, call.lake.root, call.args.key)
 
 
-@commands.declare("watch", LANDING, TARGET, _EVERY)
+@commands.declare(
+    "watch",
+    LANDING,
+    TARGET,
+    _EVERY,
+    Argument("--zone-only", action="store_true", help="clean the files, but do not load them"),
+)
 def watch(call: Call) -> None:
-    """Clean the files that have landed since the last watch."""
-    ingest.ingest_files(call.landing, call.lake, call.args.every).awaitTermination()
+    """Carry the files that have landed since the last watch through to the marts."""
+    args = call.args
+    if args.zone_only:
+        stream = ingest.ingest_files(call.landing, call.lake, args.every)
+    else:
+        stream = ingest.carry_arrivals(call.landing, args.target, args.catalog_prefix, args.every)
+    stream.awaitTermination()
 
 
 @commands.declare("backfill", _INBOX, _UPLOADS, TARGET)
@@ -135,7 +146,7 @@ def build_models(call: Call) -> bool:
 @commands.declare("facts", TARGET)
 def facts(call: Call) -> None:
     """Load the fact table and rebuild the daily summary from the whole staging view."""
-    staged = call.warehouse.staging_view()
+    staged = call.warehouse.staged()
     print(load_facts(call.warehouse.fact, staged))
     models.store_daily_summary(call.warehouse.daily_summary, daily_summary(staged))
 
@@ -157,7 +168,9 @@ def follow(call: Call) -> None:
     mart, folder = call.warehouse.mart, f"{args.target}/streams/{args.table}"
     match args.table:
         case "summary":
-            start = partial(aggregates.maintain_daily_summary, raw, mart("live_daily_summary"))
+            name = call.warehouse.name("analytics.live_daily_summary")
+            summary = aggregates.LiveSummary(spark, folder, name)
+            start = partial(aggregates.maintain_daily_summary, raw, summary)
         case "cohorts":
             start = partial(aggregates.maintain_cohorts, raw, mart("live_cohorts"))
         case "bad-rows":

@@ -126,7 +126,8 @@ def sql(call: Call) -> None:
     """Run SQL over the zone, the warehouse's tables and the marts."""
     warehouse = call.warehouse
     warehouse.staging_view()
-    for table in warehouse.versioned_tables():
+    warehouse.fact.require_settled()
+    for table in (warehouse.fact, warehouse.rejected_sales, *warehouse.versioned_tables()):
         table.register()
     if not call.lake.zone.is_empty():
         zone_upkeep.register_zone(call.lake.zone, warehouse.name(ZONE_TABLE))

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from tillroll.cli.commands import SHOW, TARGET, Argument, Call, Commands
-from tillroll.plans import compaction, housekeeping, loads, quarantine_review, timestamp_repair
+from tillroll.cli.commands import LANDING, SHOW, TARGET, Argument, Call, Commands
+from tillroll.plans import (
+    compaction,
+    housekeeping,
+    loads,
+    quarantine_review,
+    recovery,
+    timestamp_repair,
+)
 from tillroll.plans.models import MARTS
+from tillroll.plans.upgrade import upgrade_sales
 from tillroll.runtime.scratch import Scratch
 
 commands = Commands()
@@ -52,6 +60,26 @@ def reprocess(call: Call) -> None:
     quarantine_review.reprocess(call.lake.quarantine, sales)
 
 
+@commands.declare(
+    "recover-files",
+    LANDING,
+    TARGET,
+    Argument("--key", action="append", default=[], help="take only this file or folder"),
+    Argument("--rename", nargs=2, action="append", default=[], metavar=("FOUND", "DECLARED")),
+)
+def recover_files(call: Call) -> None:
+    """Clean the files that were refused for their header, matching their columns by name."""
+    with Scratch(call.spark) as scratch:
+        renames = dict(call.args.rename)
+        recovery.recover_files(call.landing, call.lake, renames, scratch, call.args.key)
+
+
+@commands.declare("upgrade", TARGET)
+def upgrade(call: Call) -> None:
+    """Clean the warehouse rows of older job versions again, by the current rules."""
+    print(upgrade_sales(call.warehouse))
+
+
 @commands.declare("roll-back", TARGET, Argument("mart", choices=[mart.name for mart in MARTS]))
 def roll_back(call: Call) -> None:
     """Let dashboards see the previous version of a mart again."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ RULES = {
     "invalid_order_date": f"{strict_date_sql('order_date')} IS NOT NULL",
 }
 
+# The same for rows whose date has been parsed already.
+DATED_RULES = {**RULES, "invalid_order_date": "order_date IS NOT NULL"}
+
 # Outcomes of a line that are decided outside the rules.
 CLEAN = "clean"
 MALFORMED = "malformed_record"
@@ -28,7 +33,7 @@ def passes_gate() -> Column:
     return F.expr(" AND ".join(f"({holds})" for holds in RULES.values()))
 
 
-def first_broken_rule() -> Column:
+def first_broken_rule(rules: Mapping[str, str] = RULES) -> Column:
     """The reason of the first rule that a raw line breaks; null if it passes the gate."""
-    cases = " ".join(f"WHEN NOT ({holds}) THEN '{reason}'" for reason, holds in RULES.items())
+    cases = " ".join(f"WHEN NOT ({holds}) THEN '{reason}'" for reason, holds in rules.items())
     return F.expr(f"CASE {cases} END")

@@ -34,20 +34,24 @@ def cleaned_lines(raw: DataFrame, processed_at: datetime | None = None) -> DataF
     Further columns of ``raw``, such as a line's origin, are carried along. Together with
     ``rejected_lines`` this accounts for every input row exactly once.
     """
-    typed = raw.where(passes_gate()).withColumns(
+    typed = raw.where(passes_gate()).withColumn("order_date", strict_date("order_date"))
+    return standardized(typed, processed_at).withColumns(
         {
-            "order_date": strict_date("order_date"),
-            "revenue_clean": line_revenue(),
-            **tidy("customer_id", "product_name", "region"),
+            "revenue_mismatch": off_by_over_a_cent("revenue", "revenue_clean"),
+            "year": F.year("order_date"),
+            "month": F.month("order_date"),
         }
     )
-    return typed.withColumns(
+
+
+def standardized(lines: DataFrame, processed_at: datetime | None = None) -> DataFrame:
+    """Give dated lines tidy text, calendar columns, a recomputed revenue and this run's stamp."""
+    return lines.withColumns(
         {
+            "revenue_clean": line_revenue(),
+            **tidy("customer_id", "product_name", "region"),
             **calendar_columns("order_date"),
-            "revenue_mismatch": off_by_over_a_cent("revenue", "revenue_clean"),
             "processed_at": time_literal(processed_at or utc_now()),
             "job_version": F.lit(JOB_VERSION),
-            "year": F.year("order_date"),
-            "month": F.month("order_date"),
         }
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.errors import CheckFailed
 from tillroll.operators.cleaning import cleaned_lines, rejected_lines
 from tillroll.operators.days import distinct_days
-from tillroll.operators.joins import as_lookup
+from tillroll.operators.joins import Lookup, as_lookup, join_lookup
 from tillroll.operators.uploads import latest_upload, with_upload
 from tillroll.runtime.actions import observed, side_by_side
 from tillroll.runtime.scratch import Scratch
-from tillroll.sources.file_table import FileTable
 from tillroll.sources.lake import Lake, Quarantine
 from tillroll.sources.landing import LandingArea
 from tillroll.sources.sales_csv import Delivery, read_delivery
@@ -30,7 +29,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CleaningReport:
-    """Where the lines of one run went. Lines of refused files are not among ``raw_rows``."""
+    """Where the lines of one run went. Lines of refused files are not among ``raw_rows``.
+
+    ``dates`` are those of the new rows and of the rows that they replaced.
+    """
 
     raw_rows: int
     quarantined_rows: int
@@ -39,33 +41,73 @@ class CleaningReport:
     dates: Sequence[date] = field(default=(), compare=False, repr=False)
 
 
-def _replace_uploads(table: FileTable, rows: DataFrame, raw: DataFrame) -> int:
-    change = table.prepare(rows)
-    if not table.is_empty():
-        change = table.remove_keys(change, as_lookup(raw.select("upload_id").distinct()))
-    return table.commit(change)
+def store_batch(
+    records: DataFrame,
+    sources: Lookup,
+    replace_by: Sequence[str],
+    lake: Lake,
+    processed_at: datetime | None = None,
+    expected_rows: int | None = None,
+) -> CleaningReport:
+    """Put raw lines through the gate, in place of the rows that their ``sources`` brought before.
+
+    A source is listed in ``lake.files`` before its rows go in, so the zone has to be searched for
+    rows that agree with it in ``replace_by`` only if it is on that list already.
+    """
+    origins = sources.narrowed(lambda rows: rows.select(*replace_by))
+    cleaned, figures = observed(cleaned_lines(records, processed_at), distinct_days())
+    good, bad, listed = side_by_side(
+        lake.spark,
+        lambda: lake.zone.prepare(cleaned),
+        lambda: lake.quarantine.prepare(rejected_lines(records)),
+        lambda: lake.files.remove_keys(lake.files.prepare(sources.rows), origins),
+    )
+    (days,), raw_rows = figures(), good.new_rows + bad.new_rows
+    if expected_rows not in (None, raw_rows):
+        raise CheckFailed(f"lines are unaccounted for: {raw_rows} stored of {expected_rows}")
+    if listed.superseded:
+        good, bad = lake.zone.remove_keys(good, origins), lake.quarantine.remove_keys(bad, origins)
+        replaced = join_lookup(lake.zone.read(good.superseded), origins, how="left_semi")
+        days = sorted({*days, *replaced.agg(distinct_days()).first()[0]})
+
+    lake.changed_dates.note(days)
+    for table, change in ((lake.files, listed), (lake.zone, good), (lake.quarantine, bad)):
+        table.commit(change)
+    report = CleaningReport(raw_rows, bad.new_rows, good.new_rows, dates=days)
+    log.info("%s", report)
+    return report
 
 
 def quarantine_uploads(raw: DataFrame, quarantine: Quarantine) -> int:
     """Store the bad lines of the uploads in ``raw`` and return their number."""
-    count = _replace_uploads(quarantine, rejected_lines(raw), raw)
-    log.info("quarantined %d rows in %s", count, quarantine.folder.path)
-    return count
+    change = quarantine.prepare(rejected_lines(raw))
+    if not quarantine.is_empty():
+        change = quarantine.remove_keys(change, as_lookup(raw.select("upload_id").distinct()))
+    log.info("quarantined %d rows in %s", quarantine.commit(change), quarantine.folder.path)
+    return change.new_rows
 
 
 def clean_uploads(
     raw: DataFrame, lake: Lake, processed_at: datetime | None = None
 ) -> CleaningReport:
     """Clean typed lines that carry the ``upload_id`` they came with."""
-    cleaned, figures = observed(cleaned_lines(raw, processed_at), distinct_days())
-    written, quarantined = side_by_side(
-        lake.spark,
-        lambda: _replace_uploads(lake.zone, cleaned, raw),
-        lambda: quarantine_uploads(raw, lake.quarantine),
-    )
-    report = CleaningReport(written + quarantined, quarantined, written, dates=figures()[0])
-    log.info("%s", report)
-    return report
+    uploads = as_lookup(raw.select("upload_id").distinct())
+    return store_batch(raw, uploads, ["upload_id"], lake, processed_at)
+
+
+def clean_file_uploads(
+    raw: DataFrame, uploads: DataFrame, lake: Lake, processed_at: datetime | None = None
+) -> CleaningReport:
+    """Clean the lines of these ``uploads``. A file's latest one so far replaces all its rows.
+
+    That holds for an empty upload too. One that is older than the stored one is left out.
+    """
+    offered = uploads.withColumnRenamed("object_key", "source_file")
+    stored = lake.files.read().select(*offered.columns)
+    latest = latest_upload(offered.union(stored), per=["source_file"])
+    current = as_lookup(latest.join(offered, "upload_id", "left_semi"))
+    lines = join_lookup(raw, current, ["upload_id"])
+    return store_batch(lines, current, ["source_file"], lake, processed_at)
 
 
 def rebuild_lake(raw: DataFrame, uploads: DataFrame, lake: Lake) -> CleaningReport:
@@ -104,30 +146,14 @@ def clean_lines(
     """Clean the text lines of whole files of ``landing``.
 
     Stored rows that agree with one of these files in ``replace_by`` are replaced, also when the
-    file is refused now. A file is listed in ``lake.files`` before its rows go in, so the zone has
-    to be searched for such rows only if a file is on that list already.
+    file is refused now.
     """
     with Scratch(lake.spark) as scratch:
         delivery = read_delivery(lines, landing, scratch)
-        origins = delivery.files.narrowed(lambda files: files.select(*replace_by))
-        cleaned, figures = observed(cleaned_lines(delivery.records, processed_at), distinct_days())
-        good, bad, listed, refused_files = side_by_side(
-            lake.spark,
-            lambda: lake.zone.prepare(cleaned),
-            lambda: lake.quarantine.prepare(rejected_lines(delivery.records)),
-            lambda: lake.files.remove_keys(lake.files.prepare(delivery.files.rows), origins),
-            lambda: report_refused(delivery),
+        report = store_batch(
+            delivery.records, delivery.files, replace_by, lake, processed_at, delivery.data_lines
         )
-    (days,) = figures()
-    report = CleaningReport(delivery.data_lines, bad.new_rows, good.new_rows, refused_files, days)
-    if report.raw_rows != report.quarantined_rows + report.written_rows:
-        raise CheckFailed(f"lines are unaccounted for: {report}")
-
-    lake.files.commit(listed)
-    for table, change in ((lake.zone, good), (lake.quarantine, bad)):
-        table.commit(table.remove_keys(change, origins) if listed.superseded else change)
-    log.info("%s", report)
-    return report
+        return replace(report, refused_files=report_refused(delivery))
 
 
 def clean_files(

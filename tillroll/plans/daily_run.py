@@ -11,10 +11,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import WriteConflict
-from tillroll.functions.dates import utc_now
-from tillroll.plans.cleaning import clean_lines, clean_uploads
-from tillroll.plans.models import build_models, model_tests, report_tests
-from tillroll.plans.refresh import refresh_warehouse
+from tillroll.functions.dates import is_one_of, utc_now
+from tillroll.plans.cleaning import CleaningReport, clean_lines, clean_uploads
+from tillroll.plans.models import model_tests, report_tests
+from tillroll.plans.refresh import rebuild_warehouse, refresh_warehouse
 from tillroll.runtime.storage import Folder, unique_name
 from tillroll.sources.file_table import Change
 from tillroll.sources.lake import Lake
@@ -73,19 +73,20 @@ class RunReport:
 class DailyRun:
     """One batch on its way from ``source`` to the marts under ``target``.
 
-    ``source`` is a landing folder, of which ``keys`` may pick files, or a DataFrame of typed lines
-    with their ``upload_id``. Each finished step leaves a record under ``runs/<run_id>``. A run that
-    is started again under its id goes on from there, and every step can safely be repeated.
+    ``source`` is a landing folder, of which ``keys`` may pick files; a DataFrame of typed lines
+    with their ``upload_id``; or a function that cleans a batch into a lake. Each finished step
+    leaves a record under ``runs/<run_id>``. A run that is started again under its id goes on from
+    there, and every step can safely be repeated.
 
-    The marts are rebuilt from the whole sales table. An ``incremental`` run recomputes only what
-    its dates affect, and also keeps the fact table and the summaries current. It relies on every
-    earlier load having done the same.
+    A run loads every date that has changed in the zone, also through a run that never finished, and
+    replaces the facts of those dates. Summaries and marts are rebuilt from the whole sales table.
+    An ``incremental`` run recomputes only what its dates affect.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        source: str | DataFrame,
+        source: str | DataFrame | Callable[[Lake, datetime], CleaningReport],
         target: str,
         run_id: str | None = None,
         keys: Sequence[str] = (),
@@ -135,11 +136,14 @@ class DailyRun:
     def _clean(self) -> dict[str, Any]:
         if isinstance(self.source, DataFrame):
             report = clean_uploads(self.source, self.lake, self.processed_at)
+        elif callable(self.source):
+            report = self.source(self.lake, self.processed_at)
         else:
             landing = LandingArea(self.spark, self.source)
             lines = landing.read_lines(self.keys)
             report = clean_lines(lines, landing, self.lake, self.processed_at)
-        return {**asdict(report), "dates": [day.isoformat() for day in report.dates]}
+        notes = self.lake.changed_dates.open_notes()
+        return {**asdict(report), "dates": sorted(set().union(*notes.values())), "notes": [*notes]}
 
     def _dates(self) -> list[date]:
         return [date.fromisoformat(day) for day in self.journal.read_json("clean.json")["dates"]]
@@ -148,11 +152,14 @@ class DailyRun:
         """Write the new warehouse files.
 
         Each date of the batch is loaded with all that the zone holds for it, so that a few late
-        lines do not wipe out what other files brought for their day.
+        lines do not wipe out what other files brought for their day. A date that the zone no longer
+        holds is emptied.
         """
         self.lake.zone.finish_interrupted()
-        change, _ = self.warehouse.sales.prepare_dates(self.lake.zone.read_dates(self._dates()))
-        return asdict(change)
+        sales, days = self.warehouse.sales, self._dates()
+        change = sales.prepare(self.lake.zone.read_dates(days))
+        stale = is_one_of("order_date", days)
+        return asdict(sales.remove_where(change, stale, sales.folders_of(days)))
 
     def _commit_load(self) -> dict[str, Any]:
         sales, name = self.warehouse.sales, f"run-{self.run_id}"
@@ -164,10 +171,9 @@ class DailyRun:
         return {"loaded_rows": loaded_rows}
 
     def _build(self) -> dict[str, Any]:
-        if self.incremental:
-            refresh_warehouse(self.warehouse, self._dates())
-        else:
-            build_models(self.warehouse)
+        update = refresh_warehouse if self.incremental else rebuild_warehouse
+        update(self.warehouse, self._dates(), f"run-{self.run_id}")
+        self.lake.changed_dates.close(self.journal.read_json("clean.json")["notes"])
         return {}
 
     def _test(self) -> dict[str, Any]:

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.errors import CheckFailed
 from tillroll.functions.dates import is_one_of
 from tillroll.operators.days import dated, distinct_days, undated_count
 from tillroll.operators.sequencing import number_stored_rows
 from tillroll.quality.constraints import distinct_numbers
-from tillroll.runtime.actions import observed, side_by_side
+from tillroll.runtime.actions import observed
 from tillroll.runtime.scratch import Scratch
 from tillroll.sources.warehouse import FactTable
 
@@ -31,30 +32,41 @@ class FactLoadReport:
 
 
 def load_facts(
-    fact: FactTable, staged: DataFrame, also_replace: Collection[date] = ()
+    fact: FactTable, staged: DataFrame, also_replace: Collection[date] = (), name: str | None = None
 ) -> FactLoadReport:
     """Let staged lines replace the facts of their dates, under keys that were never used.
 
     Keys go on from the greatest one that the table has ever held. Loading an empty table builds it.
-    The rows go live only if the required columns are filled and the new keys are unique.
+    The rows go live only if the required columns are filled and the new keys are unique. Only the
+    months of the loaded dates are opened.
 
-    The days in ``also_replace`` lose their facts even if ``staged`` has no lines for them.
+    The days in ``also_replace`` lose their facts even if ``staged`` has no lines for them. A load
+    that stopped halfway is only completed by its rerun, and one with a ``name`` happens just once,
+    so the keys do not depend on a crash.
     """
-    fact.finish_interrupted()
-    staged, figures = observed(staged, distinct_days(), undated_count())
+    finished = fact.finish_interrupted()
+    if name and (earlier := fact.applied(name)):
+        return FactLoadReport(*earlier.notes["report"])
+
+    checksum = F.sum(F.xxhash64(*staged.columns).cast("decimal(38, 0)"))
+    staged, figures = observed(staged, distinct_days(), undated_count(), checksum.cast("string"))
     with Scratch(fact.spark) as scratch:
-        batch, greatest_key = side_by_side(
-            fact.spark, lambda: scratch.keep(dated(staged)), fact.greatest_key
-        )
-        first_key = greatest_key + 1
-        change = fact.prepare(number_stored_rows(batch, "sale_key", first_key))
+        batch = scratch.keep(dated(staged))
+        days, undated_rows, checksum = figures()
+        days = sorted({*days, *also_replace})
+        identity = [checksum, *map(date.isoformat, days)]
+        if finished and finished.notes.get("batch") == identity:
+            return FactLoadReport(*finished.notes["report"])
+        greatest_key = fact.greatest_key()
+        change = fact.prepare(number_stored_rows(batch, "sale_key", greatest_key + 1))
 
-    days, undated_rows = figures()
     if undated_rows:
         log.warning("left out %d staged rows without an order date", undated_rows)
     if repeats := change.new_rows - distinct_numbers(fact.preview(change), "sale_key"):
         raise CheckFailed(f"{repeats} new facts repeat the sale key of another")
-    change = fact.remove_where(change, is_one_of("order_date", [*days, *also_replace]))
-    if change.superseded and not change.new_rows:
-        fact.retire_keys(up_to=greatest_key)
-    return FactLoadReport(first_key, fact.commit(change), undated_rows)
+    report = FactLoadReport(greatest_key + 1, change.new_rows, undated_rows)
+    change = fact.remove_where(change, is_one_of("order_date", days), fact.folders_of(days)).noting(
+        batch=identity, report=astuple(report), greatest_key=greatest_key + report.loaded_rows
+    )
+    fact.commit(change, name)
+    return report

@@ -1,7 +1,13 @@
-"""Chores for whoever operates the tables: recovering from a crash, and finding unused storage."""
+"""Chores for whoever operates the tables: recovering from a crash, and taking stock."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.functions.money import total
+from tillroll.operators.frames import union_all
+from tillroll.plans.models import COHORT_MART, PRODUCT_MART, REGION_MART
 from tillroll.sources.lake import Lake
 from tillroll.sources.warehouse import Warehouse
 
@@ -24,3 +30,41 @@ def unused_folders(lake: Lake, warehouse: Warehouse) -> dict[str, int]:
         for table in tables
         for name in table.leftovers()
     }
+
+
+def dataset_periods(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Rows, revenue and customers of each stored dataset per day or month, to see that they
+    agree."""
+    # Each dataset's rows, and its columns for the period, the revenue and the customers.
+    datasets = {
+        "zone": (lake.zone, "order_date", "revenue_clean", "NULL"),
+        "quarantine": (lake.quarantine, "NULL", "NULL", "NULL"),
+        "warehouse": (warehouse.sales, "order_date", "revenue_clean", "NULL"),
+        "fact_sales": (warehouse.fact, "order_date", "revenue", "NULL"),
+        "daily_sales_summary": (
+            warehouse.daily_summary,
+            "summary_date",
+            "total_revenue",
+            "unique_customers",
+        ),
+    }
+    for mart, period, customers in (
+        (REGION_MART, "month", "unique_customers"),
+        (PRODUCT_MART, "NULL", "unique_buyers"),
+        (COHORT_MART, "cohort_month", "active_customers"),
+    ):
+        datasets[mart.name] = (warehouse.mart(mart.name), period, mart.revenue_column, customers)
+    rows = union_all(
+        table.read().selectExpr(
+            f"'{name}' AS dataset",
+            f"date({period}) AS period",
+            f"double({revenue}) AS revenue",
+            f"bigint({customers}) AS customers",
+        )
+        for name, (table, period, revenue, customers) in datasets.items()
+    )
+    return rows.groupBy("dataset", "period").agg(
+        F.count("*").alias("row_count"),
+        total("revenue").alias("revenue"),
+        F.sum("customers").alias("customers"),
+    )

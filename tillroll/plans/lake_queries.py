@@ -5,14 +5,19 @@ Each runs its job for real, in a workspace of its own, and returns what the job
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.dates import utc_now
-from tillroll.operators.cleaning import cleaned_lines
+from tillroll.functions.money import line_revenue
+from tillroll.functions.rules import CLEAN
+from tillroll.operators.cleaning import cleaned_lines, quarantine_reason
 from tillroll.plans import cleaning, quarantine_review, zone_upkeep
 from tillroll.plans.compaction import compact
+from tillroll.plans.recovery import recover_files
 from tillroll.quality.audits import day_totals
 from tillroll.runtime.actions import side_by_side
 from tillroll.sources.lake import LegacyZone, from_legacy_zone
@@ -21,6 +26,9 @@ from tillroll.sources.snapshot import Snapshot
 from tillroll.sources.synthetic import imitate_sales, with_defects
 from tillroll.sources.warehouse import ZONE_TABLE
 
+# Other names that exports have used for the declared columns.
+KNOWN_RENAMES = {"qty": "quantity", "area": "region"}
+
 # A zone row without the run time and the origin, which differ from run to run.
 _CLEANED = (*(name for name in schemas.SALES.names if name != "processed_at"), "year", "month")
 
@@ -71,6 +79,26 @@ def clean_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.lake.zone.read().select("source_file", *_CLEANED)
 
 
+def refused_files_recovery(
+    spark: SparkSession, data_dir: str, renames: Mapping[str, str] = KNOWN_RENAMES
+) -> DataFrame:
+    """Each line of the files that were refused for their header, and its ``outcome`` on recovery.
+
+    A changed export need not cost its sales: its columns are matched by name, and the lines go
+    through the gate into the zone or the quarantine like any others.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    records = recover_files(snapshot.landed_files(), snapshot.lake, renames, snapshot.workspace)
+    reason = quarantine_reason(records)
+    return records.select(
+        F.col("source_file").alias("file_key"),
+        *schemas.RAW_COLUMNS,
+        "corrupt_record",
+        F.coalesce(reason, F.lit(CLEAN)).alias("outcome"),
+        F.when(reason.isNull(), line_revenue()).alias("revenue_clean"),
+    )
+
+
 def uploads_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone rebuilt from the current version of every uploaded file.
 

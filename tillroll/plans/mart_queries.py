@@ -1,11 +1,12 @@
 """Building, testing and refreshing the marts, as named queries on a snapshot.
 
-The queries that follow a load start from aggregates of ``warehouse_sales``. They then see that
-table as it is once ``zone_sales`` has replaced its dates.
+The queries that follow a load start from aggregates of ``warehouse_sales``. They then load
+``zone_sales`` into a stored copy of that table, and work on the copy.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,18 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import total
 from tillroll.operators import marts
 from tillroll.operators.frames import union_all
-from tillroll.operators.staging import staged_lines
 from tillroll.plans import models, refresh
+from tillroll.plans.loads import load_dates
 from tillroll.quality.tie_out import tie_out_revenue
 from tillroll.runtime.actions import side_by_side
 from tillroll.runtime.scratch import pin
+from tillroll.sources.lake import from_legacy_zone
 from tillroll.sources.snapshot import Snapshot
+from tillroll.sources.warehouse import Warehouse
+
+
+def _load_zone(snapshot: Snapshot, warehouse: Warehouse) -> list[date]:
+    return load_dates(warehouse.sales, from_legacy_zone(snapshot.table("zone_sales"))).dates
 
 
 def _stored_mart(snapshot: Snapshot, mart: models.Mart) -> DataFrame:
@@ -95,9 +102,9 @@ def marts_audited_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     A mart is tested before it is published. If it fails, dashboards keep its earlier version.
     """
     snapshot = Snapshot(spark, data_dir)
-    warehouse, before = snapshot.empty_warehouse(), snapshot.staged()
+    warehouse, before = snapshot.restored_warehouse(), snapshot.staged()
     builds = (partial(models.build_mart, warehouse, mart, before) for mart in models.MARTS)
-    (sales, _), *_ = side_by_side(spark, snapshot.sales_after_load, *builds)
+    side_by_side(spark, partial(_load_zone, snapshot, warehouse), *builds)
     return union_all(
         warehouse.mart(verdict.mart.name)
         .read()
@@ -109,7 +116,7 @@ def marts_audited_publish(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("live_rows"),
             total(verdict.mart.revenue_column).alias("live_revenue"),
         )
-        for verdict in models.publish_audited(warehouse, staged_lines(sales))
+        for verdict in models.publish_audited(warehouse, warehouse.staged())
     )
 
 
@@ -119,10 +126,9 @@ def daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the loaded days are recomputed. Every key is returned with its ``action``.
     """
     snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.empty_warehouse()
+    warehouse = snapshot.restored_warehouse()
     warehouse.daily_summary.replace(marts.daily_summary(snapshot.staged()))
-    sales, loaded = snapshot.sales_after_load()
-    return refresh.merge_daily_summary(warehouse, loaded, sales)
+    return refresh.merge_daily_summary(warehouse, _load_zone(snapshot, warehouse))
 
 
 def region_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,10 +137,9 @@ def region_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     It equals a rebuilt mart, running totals included, at the cost of a few months.
     """
     snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.empty_warehouse()
+    warehouse = snapshot.restored_warehouse()
     models.build_mart(warehouse, models.REGION_MART, snapshot.staged())
-    sales, loaded = snapshot.sales_after_load()
-    return refresh.refresh_region_mart(warehouse, loaded, sales)
+    return refresh.refresh_region_mart(warehouse, _load_zone(snapshot, warehouse))
 
 
 def cohort_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,10 +148,9 @@ def cohort_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     It equals a rebuilt mart, also where the load moved customers to another cohort.
     """
     snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.empty_warehouse()
+    warehouse = snapshot.restored_warehouse()
     warehouse.customer_months.overwrite(marts.customer_months(snapshot.staged()))
-    sales, loaded = snapshot.sales_after_load()
-    return refresh.refresh_cohort_mart(warehouse, loaded, sales)
+    return refresh.refresh_cohort_mart(warehouse, _load_zone(snapshot, warehouse))
 
 
 def cohort_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,10 +160,9 @@ def cohort_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     the customer is ``new``, ``gone``, or now counts ``earlier`` or ``later``.
     """
     snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.empty_warehouse()
+    warehouse = snapshot.restored_warehouse()
     warehouse.first_purchase.replace(marts.first_purchases(snapshot.staged()))
-    sales, loaded = snapshot.sales_after_load()
-    return refresh.merge_first_purchases(warehouse, loaded, sales)
+    return refresh.merge_first_purchases(warehouse, _load_zone(snapshot, warehouse))
 
 
 def mart_revenue_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,11 +172,11 @@ def mart_revenue_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     load, so the months that do not tie out are those that need a refresh.
     """
     snapshot = Snapshot(spark, data_dir)
-    warehouse, before = snapshot.empty_warehouse(), snapshot.staged()
-    (sales, _), *stored = side_by_side(
+    warehouse, before = snapshot.restored_warehouse(), snapshot.staged()
+    _, *stored = side_by_side(
         spark,
-        snapshot.sales_after_load,
+        lambda: _load_zone(snapshot, warehouse),
         lambda: models.build_mart(warehouse, models.REGION_MART, before),
         lambda: models.build_mart(warehouse, models.COHORT_MART, before),
     )
-    return tie_out_revenue(sales, *stored)
+    return tie_out_revenue(warehouse.sales.read(), *stored)

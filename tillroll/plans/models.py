@@ -65,7 +65,8 @@ def build_mart(warehouse: Warehouse, mart: Mart, staged: DataFrame) -> DataFrame
 
 def build_models(warehouse: Warehouse) -> None:
     """Define the staging view, then build the marts, which depend on nothing else."""
-    staged = warehouse.staging_view()
+    warehouse.staging_view()
+    staged = warehouse.staged()
     side_by_side(warehouse.spark, *(partial(build_mart, warehouse, mart, staged) for mart in MARTS))
 
 

@@ -1,13 +1,14 @@
 """Bringing stored aggregates up to date after a load, without reading the whole history again.
 
 Each job takes the dates that the load replaced, and can be repeated. It reads the warehouse's sales
-table, of which it lists only the month folders that matter, unless it is given other ``sales``.
+table, of which it lists only the month folders that matter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +33,8 @@ from tillroll.schemas import DAILY_SUMMARY, DAILY_SUMMARY_KEY
 from tillroll.sources.warehouse import Warehouse
 
 
-def _lines_of_months(
-    warehouse: Warehouse, days: Collection[date], sales: DataFrame | None
-) -> DataFrame:
-    if sales is None:
-        sales = warehouse.sales.read(warehouse.sales.folders_of(days))
+def _lines_of_months(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
+    sales = warehouse.sales.read(warehouse.sales.folders_of(days))
     return staged_lines(sales).where(is_in_months("order_date", days))
 
 
@@ -56,49 +54,41 @@ def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.select("key.*", "new.*", action.alias("action"))
 
 
-def merge_daily_summary(
-    warehouse: Warehouse, loaded: Collection[date], sales: DataFrame | None = None
-) -> DataFrame:
+def merge_daily_summary(warehouse: Warehouse, loaded: Collection[date]) -> DataFrame:
     """Recompute the stored daily summary for the loaded days, and return ``summary_changes``."""
     old = warehouse.daily_summary.read()
-    lines = _lines_of_months(warehouse, loaded, sales).where(is_one_of("order_date", loaded))
+    lines = _lines_of_months(warehouse, loaded).where(is_one_of("order_date", loaded))
     merged = replace_days(old, marts.daily_summary(lines), loaded, "summary_date")
     return summary_changes(old, store_daily_summary(warehouse.daily_summary, merged))
 
 
-def refresh_region_mart(
-    warehouse: Warehouse, loaded: Collection[date], sales: DataFrame | None = None
-) -> DataFrame:
+def refresh_region_mart(warehouse: Warehouse, loaded: Collection[date]) -> DataFrame:
     """Recompute the regional mart for the months of the loaded days, and return it as stored.
 
     Whole months are needed, because distinct counts cannot be patched. The running totals of later
     months are carried forward from the mart's own rows.
     """
     mart = warehouse.mart(REGION_MART.name)
-    fresh = marts.monthly_region_sales(_lines_of_months(warehouse, loaded, sales))
+    fresh = marts.monthly_region_sales(_lines_of_months(warehouse, loaded))
     months = {day.replace(day=1) for day in loaded}
     merged = replace_days(mart.read().select(*fresh.columns), fresh, months, "month")
     return mart.replace(marts.with_cumulative_revenue(merged))
 
 
-def refresh_cohort_mart(
-    warehouse: Warehouse, loaded: Collection[date], sales: DataFrame | None = None
-) -> DataFrame:
+def refresh_cohort_mart(warehouse: Warehouse, loaded: Collection[date]) -> DataFrame:
     """Bring the cohort mart up to date, and return it as stored.
 
     One late order can move all of a customer's months to another cohort, so the mart cannot be
     patched. It is summed up again from the stored customer months, and only the loaded months of
     those are recomputed from order lines.
     """
-    fresh = marts.customer_months(_lines_of_months(warehouse, loaded, sales))
+    fresh = marts.customer_months(_lines_of_months(warehouse, loaded))
     warehouse.customer_months.replace_months(fresh, loaded)
     cohorts = marts.cohorts_of_months(warehouse.customer_months.read())
     return warehouse.mart(COHORT_MART.name).replace(cohorts)
 
 
-def merge_first_purchases(
-    warehouse: Warehouse, loaded: Collection[date], sales: DataFrame | None = None
-) -> DataFrame:
+def merge_first_purchases(warehouse: Warehouse, loaded: Collection[date]) -> DataFrame:
     """Correct the stored first purchases, and return the customers whose cohort moved.
 
     A cohort from before the first loaded month is settled. Everyone else's follows from the lines
@@ -106,8 +96,7 @@ def merge_first_purchases(
     """
     first_day = min(loaded, default=date.max)
     first_month = date_literal(first_day.replace(day=1))
-    if sales is None:
-        sales = warehouse.sales.read(warehouse.sales.folders_since(first_day))
+    sales = warehouse.sales.read(warehouse.sales.folders_since(first_day))
     recent = sales.where(F.col("order_date").isNull() | (F.col("order_date") >= first_month))
     fresh = marts.first_purchases(staged_lines(recent)).withColumn("has_lines", F.lit(True))
 
@@ -141,35 +130,57 @@ def merge_first_purchases(
     return moved.select("customer_id", old, new, movement.alias("movement"))
 
 
-def rebuild_warehouse(warehouse: Warehouse) -> None:
-    """Build everything that derives from the sales table, from its whole history."""
-    staged = warehouse.staging_view()
-    side_by_side(
+def is_built(warehouse: Warehouse) -> bool:
+    """Whether facts, summaries and marts exist. The first purchases are published last of all."""
+    return warehouse.first_purchase.latest() is not None
+
+
+def _refresh_facts(warehouse: Warehouse, loaded: Collection[date], name: str | None) -> None:
+    lines = staged_lines(warehouse.sales.read_dates(loaded))
+    load_facts(warehouse.fact, lines, also_replace=loaded, name=name)
+
+
+def rebuild_warehouse(
+    warehouse: Warehouse, loaded: Collection[date] = (), name: str | None = None
+) -> None:
+    """Build the summaries and marts from the whole history.
+
+    Facts must keep their keys, so once they exist, only those of the ``loaded`` days are replaced.
+    See ``load_facts`` for ``name``.
+    """
+    staged = warehouse.staged()
+    if is_built(warehouse):
+        facts = partial(_refresh_facts, warehouse, loaded, name)
+    else:
+        facts = partial(load_facts, warehouse.fact, staged, loaded, name)
+    first_purchases, *_ = side_by_side(
         warehouse.spark,
+        lambda: warehouse.first_purchase.stage(marts.first_purchases(staged)),
         lambda: build_models(warehouse),
-        lambda: load_facts(warehouse.fact, staged),
+        facts,
         lambda: store_daily_summary(warehouse.daily_summary, marts.daily_summary(staged)),
         lambda: warehouse.customer_months.overwrite(marts.customer_months(staged)),
     )
-    # This table comes last: once it is there, ``refresh_warehouse`` can rely on all the others.
-    warehouse.first_purchase.replace(marts.first_purchases(staged))
+    warehouse.first_purchase.publish(first_purchases)
 
 
-def refresh_warehouse(warehouse: Warehouse, loaded: Collection[date]) -> None:
+def refresh_warehouse(
+    warehouse: Warehouse, loaded: Collection[date], name: str | None = None
+) -> None:
     """Bring facts, summaries and marts up to date after a load. The first time, build them.
 
     The product mart counts each product's buyers over all time, so it alone is always rebuilt.
     """
-    if warehouse.first_purchase.latest() is None:
-        rebuild_warehouse(warehouse)
+    if not is_built(warehouse):
+        rebuild_warehouse(warehouse, loaded, name)
         return
-    loaded_lines = staged_lines(warehouse.sales.read_dates(loaded))
     side_by_side(
         warehouse.spark,
-        lambda: load_facts(warehouse.fact, loaded_lines, also_replace=loaded),
+        warehouse.staging_view,
+        lambda: _refresh_facts(warehouse, loaded, name),
         lambda: merge_daily_summary(warehouse, loaded),
         lambda: merge_first_purchases(warehouse, loaded),
         lambda: refresh_region_mart(warehouse, loaded),
         lambda: refresh_cohort_mart(warehouse, loaded),
-        lambda: build_mart(warehouse, PRODUCT_MART, warehouse.staging_view()),
+        lambda: build_mart(warehouse, PRODUCT_MART, warehouse.staged()),
     )

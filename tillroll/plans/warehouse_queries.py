@@ -6,9 +6,10 @@ Each runs its job for real, on a copy in a workspace of its own, and returns wha
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -17,23 +18,28 @@ from tillroll.functions.money import line_revenue, total
 from tillroll.operators.cleaning import cleaned_lines
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import join_lookup
-from tillroll.operators.uploads import with_upload
+from tillroll.operators.uploads import ARRIVAL_ORDER, with_upload
 from tillroll.plans import loads, models, quarantine_review, setup
+from tillroll.plans.cleaning import clean_file_uploads
 from tillroll.plans.daily_run import DailyRun
 from tillroll.plans.facts import load_facts
+from tillroll.plans.housekeeping import dataset_periods
+from tillroll.plans.upgrade import upgrade_sales
 from tillroll.quality.audits import day_totals
 from tillroll.runtime.actions import side_by_side
+from tillroll.runtime.scratch import pin
 from tillroll.sources.lake import from_legacy_zone
 from tillroll.sources.shared_sales import SharedSales
 from tillroll.sources.snapshot import Snapshot
-from tillroll.sources.warehouse import STAGING_VIEW
+from tillroll.sources.warehouse import FACT_TABLE, SALES_TABLE, STAGING_VIEW
 
 
 def daily_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, revenue and failed tests of each dataset after a whole run over the landed files.
 
-    The run cleans the files, replaces their dates in the warehouse, builds the marts and tests
-    them. Failed tests mark the run as failed, but the figures are returned all the same.
+    The run cleans the files, replaces their dates in the warehouse, builds facts, summaries and
+    marts, and tests them. Failed tests mark the run as failed, but the figures are returned all the
+    same.
     """
     snapshot = Snapshot(spark, data_dir)
     landing, warehouse = side_by_side(spark, snapshot.landed_files, snapshot.restored_warehouse)
@@ -78,6 +84,63 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_totals(warehouse.sales.read(), report.processed_at)
 
 
+def resent_files_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every dataset holds per period after a first run, and after the files were sent again.
+
+    A corrected file takes back all its earlier rows, also on dates that it no longer mentions, so
+    no sale is counted twice anywhere from the zone to the marts.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    raw, warehouse = snapshot.table("raw_sales"), snapshot.empty_warehouse()
+    place = F.row_number().over(Window.partitionBy("object_key").orderBy(*ARRIVAL_ORDER))
+    uploads, states = snapshot.table("uploads").withColumn("run_no", F.least(place, F.lit(2))), []
+    for run_no in (1, 2):
+        clean = partial(clean_file_uploads, raw, uploads.where(f"run_no = {run_no}").drop("run_no"))
+        run = DailyRun(spark, clean, snapshot.workspace.path, catalog_prefix=warehouse.prefix)
+        run.run().raise_errors()
+        state = dataset_periods(run.lake, warehouse).selectExpr(f"{run_no} AS run_no", "*")
+        states.append(pin(state))
+    return union_all(states)
+
+
+def warehouse_version_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the sales table after those of older job versions were cleaned again.
+
+    Reports then rest on one set of rules. An old row that breaks one has left the table, and is
+    returned with its ``quarantine_reason``.
+    """
+    warehouse = Snapshot(spark, data_dir).restored_warehouse()
+    upgrade_sales(warehouse)
+    return union_all([warehouse.sales.read(), warehouse.rejected_sales.read()]).drop("processed_at")
+
+
+def warehouse_date_range_sql(
+    spark: SparkSession,
+    data_dir: str,
+    first_date: date = date(2022, 9, 20),
+    last_date: date = date(2022, 11, 10),
+) -> DataFrame:
+    """The rows of a range of days, as SQL gets them from the sales table, its view and the facts.
+
+    Analysts filter by ``order_date`` and know nothing of folders, yet only those months are read.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.empty_warehouse()
+    setup.set_up(warehouse, snapshot.table("warehouse_sales"), snapshot.table("fact_history"))
+    warehouse.staging_view()
+    selects = (
+        f"SELECT '{source}' AS source, bigint({key}) AS sale_key,"
+        f" {', '.join(schemas.ORDER_COLUMNS)}, {revenue} AS revenue FROM {warehouse.name(name)}"
+        f" WHERE order_date BETWEEN DATE'{first_date}' AND DATE'{last_date}'"
+        for source, name, key, revenue in (
+            (SALES_TABLE, SALES_TABLE, "NULL", "revenue_clean"),
+            ("stg_sales", STAGING_VIEW, "NULL", "revenue"),
+            (FACT_TABLE, FACT_TABLE, "sale_key", "revenue"),
+        )
+    )
+    return spark.sql(" UNION ALL ".join(selects))
+
+
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of a newly created warehouse, after the existing rows moved in.
 
@@ -183,8 +246,8 @@ def concurrent_date_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_sales_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new fact table: every dated staged line under a key from 1 upwards.
 
-    The ``sale_key`` gives a line the identity that the source does not. Files are grouped by region
-    and sorted by date, which is how analysts filter them.
+    The ``sale_key`` gives a line the identity that the source does not. Each month's rows are
+    grouped by region and sorted by date, which is how analysts filter them.
     """
     snapshot = Snapshot(spark, data_dir)
     fact = snapshot.empty_warehouse().fact

@@ -75,6 +75,12 @@ class Folder:
         """Like ``names``, for the entries whose path starts so. The others are never fetched."""
         return _visible(self._files.globStatus(self._path_class(self.pattern(prefix) + "*")))
 
+    def files(self, name: str) -> list[str]:
+        """The entry itself if it is a file, or else all visible files below it."""
+        if not self.is_folder(name):
+            return [name]
+        return [file for entry in self.names(name) for file in self.files(f"{name}/{entry}")]
+
     def size(self, name: str = "") -> int:
         """The bytes in a file, or in all files below a subfolder."""
         return self._files.getContentSummary(self._entry(name)).getLength()

@@ -54,6 +54,44 @@ def create_table(
     )
 
 
+def create_dated_view(
+    spark: SparkSession,
+    name: str,
+    table: str,
+    columns: Sequence[str],
+    months: Sequence[int],
+    required: Sequence[str] = (),
+    hidden_files: Sequence[str] = (),
+) -> None:
+    """Let a name show these ``months`` and the undated rows of a table that is partitioned by
+    ``order_month``, in one catalog update.
+
+    Spark cannot tell a month from a filter on ``order_date``. So the view joins a calendar of the
+    months' days; the filter reaches that, and dynamic partition pruning skips the other months. The
+    calendar is broadcast: it has at most 31 rows for each month.
+    """
+    listed = ", ".join(f"{it} COMMENT '{REQUIRED}'" if it in required else it for it in columns)
+    files = ", ".join(map(_quoted, hidden_files))
+    shown = f"substring_index(_metadata.file_path, '/', -2) NOT IN ({files})" if files else "true"
+    undated = ", ".join("date(NULL)" if it == "order_date" else it for it in columns)
+    spark.sql(
+        f"""
+        CREATE OR REPLACE VIEW {name} ({listed}) AS
+        SELECT /*+ BROADCAST(calendar) */ {", ".join(columns)}
+        FROM (SELECT * FROM {table} WHERE {shown}) AS stored
+        JOIN (
+            SELECT order_month, explode(sequence(first_day, last_day(first_day))) AS order_date
+            FROM (
+                SELECT col AS order_month, make_date(int(col div 100), col % 100, 1) AS first_day
+                FROM explode(CAST(array({", ".join(map(str, months))}) AS array<int>))
+            )
+        ) AS calendar USING (order_month, order_date)
+        UNION ALL
+        SELECT {undated} FROM {table} WHERE order_month IS NULL AND {shown}
+        """
+    )
+
+
 def register_partitions(spark: SparkSession, name: str) -> None:
     """Bring a partitioned table's list of folders in line with what storage holds."""
     spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,13 +44,17 @@ WHOLE_TABLE = ("",)
 
 @dataclass(frozen=True)
 class Change:
-    """Files that are written but not yet part of their table."""
+    """Files that are written but not yet part of their table. The ``notes`` are stored with it."""
 
     folder: str
     earlier_changes: int
     new_rows: int
     kept_rows: int
     superseded: list[str]
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def noting(self, **notes: Any) -> Change:
+        return replace(self, notes={**self.notes, **notes})
 
 
 class FileTable:
@@ -90,8 +95,12 @@ class FileTable:
         joined = join_lookup(rows, lookup, keys, how)
         return joined if lookup.is_small else self.regroup(joined)
 
-    def after_change(self) -> None:
-        """Called once a change is visible."""
+    def before_change(self, change: Change) -> Change:
+        """The change as it is to be stored, just before its files are swapped."""
+        return change
+
+    def after_change(self, change: Change) -> None:
+        """Called once a change is visible, and again if it has to be finished later."""
 
     def entries(self) -> list[str]:
         """The files and partition folders at the top of the table."""
@@ -191,8 +200,9 @@ class FileTable:
             raise WriteConflict(f"{self.folder.path} changed after {change.folder} was prepared")
         if not self.folder.exists(f"{change.folder}/new"):
             raise WriteConflict(f"the files of {self.folder.locate(change.folder)} have expired")
+        change = self.before_change(change)
         self.folder.write_json(_PENDING, {"name": name, "change": asdict(change)})
-        self._swap_files(change, name)
+        self._apply(change, name)
         return change.new_rows
 
     def has_applied(self, name: str) -> bool:
@@ -200,11 +210,20 @@ class FileTable:
         self.finish_interrupted()
         return self.folder.exists(f"{_APPLIED}/{name}.json")
 
-    def finish_interrupted(self) -> None:
-        """Complete a commit that stopped halfway. Writers call this before they read the table."""
-        if self.folder.exists(_PENDING):
-            pending = self.folder.read_json(_PENDING)
-            self._swap_files(Change(**pending["change"]), pending["name"])
+    def applied(self, name: str) -> Change | None:
+        """The change that was committed under this name, if any."""
+        if not self.has_applied(name):
+            return None
+        return Change(**self.folder.read_json(f"{_APPLIED}/{name}.json")["change"])
+
+    def finish_interrupted(self) -> Change | None:
+        """Complete and return a commit that stopped halfway. Writers call this before they read."""
+        if not self.folder.exists(_PENDING):
+            return None
+        pending = self.folder.read_json(_PENDING)
+        change = Change(**pending["change"])
+        self._apply(change, pending["name"])
+        return change
 
     def _write(self, rows: DataFrame, folder: str) -> int:
         """The write itself counts the rows and checks the required columns."""
@@ -221,15 +240,21 @@ class FileTable:
             raise CheckFailed(f"{self.folder.path}: nulls in required columns: {missing}")
         return row_count
 
-    def _swap_files(self, change: Change, name: str) -> None:
+    def _apply(self, change: Change, name: str) -> None:
+        self._swap_files(change)
+        self.after_change(change)
+        self.folder.move(_PENDING, f"{_APPLIED}/{name}.json")
+
+    def _swap_files(self, change: Change) -> None:
+        self._move_out(change)
+        if change.new_rows or change.kept_rows:
+            self._move_in(f"{change.folder}/new/", "")
+
+    def _move_out(self, change: Change) -> None:
         for entry in change.superseded:
             set_aside = f"{change.folder}/old/{entry}"
             if not self.folder.exists(set_aside):
                 self.folder.move(entry, set_aside)
-        if change.new_rows or change.kept_rows:
-            self._move_in(f"{change.folder}/new/", "")
-        self.after_change()
-        self.folder.move(_PENDING, f"{_APPLIED}/{name}.json")
 
     def _move_in(self, source: str, target: str) -> None:
         """Merge a written folder into the table. Folders that are new take a single rename."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import fnmatch
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.functions.dates import from_nanos
-from tillroll.runtime.storage import unique_name
+from tillroll.runtime.storage import Folder, unique_name
 from tillroll.sources.file_table import FileTable, MonthlyTable
 from tillroll.sources.landing import CSV_DIALECT
 
@@ -61,16 +63,38 @@ class Quarantine(FileTable):
 
 
 class CleanedFiles(FileTable):
-    """One row per landed file that the job has seen, and whether its header was ``accepted``."""
+    """One row per file or upload that the job has seen, and whether its header was ``accepted``."""
 
     schema = schemas.struct(
-        schemas.ORIGIN, header=schemas.TEXT, data_lines=schemas.BIGINT, accepted=schemas.FLAG
+        schemas.ORIGIN,
+        uploaded_at=schemas.TIME,
+        header=schemas.TEXT,
+        data_lines=schemas.BIGINT,
+        accepted=schemas.FLAG,
     )
 
     def refused(self) -> DataFrame:
         return self.read().where("NOT accepted")
 
 
+class ChangedDates(Folder):
+    """Notes of the days whose rows in the zone have changed, until the warehouse has followed.
+
+    A note is written before the zone changes. So a day that a corrected file gave up is not
+    forgotten, even if the run stops and no row shows that day any more.
+    """
+
+    def note(self, days: Iterable[date]) -> None:
+        self.write_json(unique_name(), [day.isoformat() for day in days])
+
+    def open_notes(self) -> dict[str, list[str]]:
+        return {name: self.read_json(name) for name in self.names()}
+
+    def close(self, names: Iterable[str]) -> None:
+        for name in filter(self.exists, names):
+            self.move(name, f"_closed/{name}")
+
+
 class Lake:
     """The outputs of the cleaning job under one root folder."""
 
@@ -80,6 +104,7 @@ class Lake:
         self.zone = Zone(spark, f"{root}/sales")
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
         self.files = CleanedFiles(spark, f"{root}/files")
+        self.changed_dates = ChangedDates(spark, f"{root}/_changed_dates")
 
     def tables(self) -> list[FileTable]:
         return [self.files, self.zone, self.quarantine]

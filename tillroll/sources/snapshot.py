@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from datetime import date
 from functools import cached_property, partial
 from urllib.parse import unquote
 
@@ -16,13 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators.days import after_load
 from tillroll.operators.staging import staged_lines
 from tillroll.runtime.actions import side_by_side
 from tillroll.runtime.scratch import Workspace
 from tillroll.runtime.storage import unique_name
 from tillroll.sources.inbox import watch_inbox
-from tillroll.sources.lake import PADDED_MONTH, Lake, LegacyZone, Quarantine, from_legacy_zone
+from tillroll.sources.lake import PADDED_MONTH, Lake, LegacyZone, Quarantine
 from tillroll.sources.landing import LandingArea
 from tillroll.sources.warehouse import Warehouse
 
@@ -89,10 +87,6 @@ class Snapshot:
         """The staged lines of ``warehouse_sales``."""
         return staged_lines(self.table("warehouse_sales"))
 
-    def sales_after_load(self) -> tuple[DataFrame, list[date]]:
-        """``warehouse_sales`` once ``zone_sales`` has replaced its dates, and those dates."""
-        return after_load(self.table("warehouse_sales"), from_legacy_zone(self.table("zone_sales")))
-
     @cached_property
     def lake(self) -> Lake:
         """An empty zone and quarantine."""

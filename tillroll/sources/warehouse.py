@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.frames import empty_frame
-from tillroll.operators.staging import staging_sql
+from tillroll.operators.staging import staged_lines, staging_sql
 from tillroll.runtime.storage import Folder
 from tillroll.sources import catalog
-from tillroll.sources.file_table import ROWS_PER_FILE, FileTable, MonthlyTable
+from tillroll.sources.file_table import ROWS_PER_FILE, Change, FileTable, MonthlyTable
 from tillroll.sources.versioned_table import VersionedTable
 
 ZONE_TABLE = "staging.zone_sales"
@@ -24,8 +25,10 @@ FACT_TABLE = "analytics.fact_sales"
 DAILY_SUMMARY_TABLE = "analytics.daily_sales_summary"
 FIRST_PURCHASE_TABLE = "analytics.first_purchase"
 CUSTOMER_MONTHS_TABLE = "staging.customer_months"
+REJECTED_SALES_TABLE = "staging.rejected_sales"
 
-_RETIRED_KEYS = "_retired_keys"
+_MONTH = schemas.struct(order_month=schemas.INT)
+_USED_KEYS = "_used_keys"
 _MIN_ROWS_PER_TASK = 20_000
 
 
@@ -52,17 +55,22 @@ class WarehouseTable(FileTable):
             self.spark, self.catalog_name, self.folder.path, self.schema, required=self.required
         )
 
-    def after_change(self) -> None:
+    def after_change(self, change: Change) -> None:
         """Let SQL see the change: the session caches the file listing of a name."""
         if self.catalog_name:
             self.register()
             self.spark.catalog.refreshTable(self.catalog_name)
 
 
-class SalesTable(WarehouseTable, MonthlyTable):
-    """All loaded order lines, in folders like ``order_month=202401``."""
+class DatedTable(WarehouseTable, MonthlyTable):
+    """Order lines in folders like ``order_month=202401``.
+
+    The catalog name is a view with just the declared columns, over a partitioned table. A filter on
+    ``order_date`` opens only its months' files. The view also hides a change's new files until all
+    are in, and from then on its old ones, so SQL sees the old rows or the new ones wherever a
+    commit stops.
+    """
 
-    schema = schemas.SALES
     partition_by = ("order_month",)
 
     def derived_partitions(self) -> dict[str, Column]:
@@ -72,6 +80,60 @@ class SalesTable(WarehouseTable, MonthlyTable):
         folder = _month_folder(year, month)
         return [folder] if self.folder.exists(folder) else []
 
+    def register(self, hidden_files: Sequence[str] = ()) -> None:
+        """Define the catalog name, to show what is stored now."""
+        if not self.catalog_name:
+            return
+        self.folder.create()
+        table, stored = f"{self.catalog_name}_by_month", schemas.struct(self.schema, _MONTH)
+        catalog.create_table(self.spark, table, self.folder.path, stored, self.partition_by)
+        catalog.register_partitions(self.spark, table)
+        months = (folder.removeprefix("order_month=") for folder in self.entries())
+        catalog.create_dated_view(
+            self.spark,
+            self.catalog_name,
+            table,
+            self.schema.names,
+            [int(month) for month in months if month.isdigit()],
+            self.required,
+            hidden_files,
+        )
+
+    def before_change(self, change: Change) -> Change:
+        """List the files one by one, since old and new ones will share their folders for a
+        while."""
+        if not self.entries():
+            return change
+        written = f"{change.folder}/new"
+        added = [file.removeprefix(f"{written}/") for file in self.folder.files(written)]
+        superseded = [file for entry in change.superseded for file in self.folder.files(entry)]
+        return replace(change, superseded=superseded).noting(added=added)
+
+    def after_change(self, change: Change) -> None:
+        self.register()
+
+    def _swap_files(self, change: Change) -> None:
+        if "added" not in change.notes:
+            super()._swap_files(change)
+            return
+        added = change.notes["added"]
+        if waiting := [file for file in added if not self.folder.exists(file)]:
+            self.register(hidden_files=added)
+        for file in waiting:
+            self.folder.move(f"{change.folder}/new/{file}", file)
+        if change.superseded:
+            self.register(hidden_files=change.superseded)
+        self._move_out(change)
+        for month in {file.partition("/")[0] for file in change.superseded}:
+            if self.folder.exists(month) and not self.folder.names(month):
+                self.folder.move(month, f"{change.folder}/emptied/{month}")
+
+
+class SalesTable(DatedTable):
+    """All loaded order lines."""
+
+    schema = schemas.SALES
+
     def folders_since(self, day: date) -> list[str]:
         """The folders of a day's month, of all later ones and of the undated rows."""
         first = day.year * 100 + day.month
@@ -79,21 +141,27 @@ class SalesTable(WarehouseTable, MonthlyTable):
         return [folder for folder, it in months.items() if not it.isdigit() or int(it) >= first]
 
 
-class FactTable(WarehouseTable):
-    """Keyed sales, grouped by region and sorted by date.
+class ExportedSales(SalesTable):
+    """Order lines that lie elsewhere, in any layout, and are only read."""
 
-    Folders are named by a hash of the region, since free text makes a poor folder name. Ranges that
-    end in the key cut a large region, and even one huge day of it, into even files.
+    register = WarehouseTable.register
+
+
+class RejectedSales(WarehouseTable):
+    """Rows that were loaded once but break the current rules, unchanged and with their reason."""
+
+    schema = schemas.struct(schemas.SALES, quarantine_reason=schemas.TEXT)
+
+
+class FactTable(DatedTable):
+    """Keyed sales. Within a month they are grouped by region and sorted by date.
+
+    Ranges that end in the key cut a large region, and even one huge day of it, into even files.
     """
 
     schema = schemas.FACT
-    partition_by = ("region_bucket",)
     sort_by = ("region", "order_date", "sale_key")
     required = ("sale_key", "order_id", "order_date")
-    region_buckets = 1024
-
-    def derived_partitions(self) -> dict[str, Column]:
-        return {"region_bucket": F.pmod(F.hash("region"), F.lit(self.region_buckets))}
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Cut the rows into ranges of even length, whatever the session's shuffle settings.
@@ -107,35 +175,54 @@ class FactTable(WarehouseTable):
         tagged = rows.withColumn("_task", F.spark_partition_id())
         return tagged.repartitionByRange(ranges, *order).drop("_task")
 
-    def greatest_key(self) -> int:
-        """The greatest ``sale_key`` that the table has ever held, or 0."""
-        stored = self.read().agg(F.max("sale_key")).first()[0]
-        retired = [int(key) for key in self.folder.names(_RETIRED_KEYS)]
-        return max(retired if stored is None else [stored, *retired], default=0)
+    def before_change(self, change: Change) -> Change:
+        if "greatest_key" not in change.notes:
+            (greatest,) = self.preview(change).agg(F.max("sale_key")).first()
+            change = change.noting(greatest_key=greatest)
+        return super().before_change(change)
 
-    def retire_keys(self, up_to: int) -> None:
-        """Remember the greatest key before facts are removed and no greater keys are added."""
-        if not self.folder.exists(f"{_RETIRED_KEYS}/{up_to}"):
-            self.folder.write_json(f"{_RETIRED_KEYS}/{up_to}", {})
+    def after_change(self, change: Change) -> None:
+        greatest = change.notes["greatest_key"]
+        if greatest is not None and not self.folder.exists(f"{_USED_KEYS}/{greatest}"):
+            self.folder.write_json(f"{_USED_KEYS}/{greatest}", {})
+        super().after_change(change)
 
+    def greatest_key(self) -> int:
+        """The greatest ``sale_key`` that the table has ever held, or 0. Each change records its
+        own."""
+        return max(map(int, self.folder.names(_USED_KEYS)), default=0)
 
-class CustomerMonths(WarehouseTable):
-    """Each known customer's revenue per month: all that the cohort mart needs of the lines."""
 
-    schema = schemas.CUSTOMER_MONTHS
+class MonthlyTotals(WarehouseTable):
+    """Aggregates in a folder for each month of their ``date_column``, replaced month by month."""
+
+    date_column: str
     partition_by = ("order_month",)
 
     def derived_partitions(self) -> dict[str, Column]:
-        return {"order_month": _year_and_month("month")}
+        return {"order_month": _year_and_month(self.date_column)}
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         return self.regroup(rows)
 
-    def replace_months(self, rows: DataFrame, days: Collection[date]) -> None:
+    def folders_of(self, days: Collection[date]) -> list[str]:
+        """The folders of these days' months."""
+        folders = {_month_folder(day.year, day.month) for day in days}
+        return sorted(folders.intersection(self.entries()))
+
+    def replace_months(
+        self, rows: DataFrame, days: Collection[date], name: str | None = None
+    ) -> None:
         """Let ``rows`` replace all that is stored for the months of these days."""
         self.finish_interrupted()
-        folders = {_month_folder(day.year, day.month) for day in days}
-        self.commit(self.prepare(rows, superseded=sorted(folders.intersection(self.entries()))))
+        self.commit(self.prepare(rows, superseded=self.folders_of(days)), name)
+
+
+class CustomerMonths(MonthlyTotals):
+    """Each known customer's revenue per month: all that the cohort mart needs of the lines."""
+
+    schema = schemas.CUSTOMER_MONTHS
+    date_column = "month"
 
 
 class Warehouse:
@@ -152,7 +239,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.prefix = prefix
-        self._sales_path = sales_path or self._path(SALES_TABLE)
+        self._sales_path = sales_path
         for schema in ("staging", "analytics"):
             catalog.create_schema(spark, self.name(schema), self._path(schema))
 
@@ -162,7 +249,14 @@ class Warehouse:
 
     @cached_property
     def sales(self) -> SalesTable:
-        return SalesTable(self.spark, self._sales_path, self.name(SALES_TABLE))
+        if self._sales_path:
+            return ExportedSales(self.spark, self._sales_path, self.name(SALES_TABLE))
+        return SalesTable(self.spark, self._path(SALES_TABLE), self.name(SALES_TABLE))
+
+    @cached_property
+    def rejected_sales(self) -> RejectedSales:
+        path, name = self._path(REJECTED_SALES_TABLE), self.name(REJECTED_SALES_TABLE)
+        return RejectedSales(self.spark, path, name)
 
     @cached_property
     def fact(self) -> FactTable:
@@ -187,7 +281,7 @@ class Warehouse:
 
     def file_tables(self) -> list[WarehouseTable]:
         """The tables that are changed file by file."""
-        return [self.sales, self.fact, self.customer_months]
+        return [self.sales, self.fact, self.customer_months, self.rejected_sales]
 
     def versioned_tables(self) -> list[VersionedTable]:
         """The marts and summaries that have been stored so far."""
@@ -211,6 +305,10 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {staging_sql(self.name(SALES_TABLE))}")
         return self.spark.table(view)
 
+    def staged(self) -> DataFrame:
+        """The rows of the staging view, straight from the files. Jobs need no calendar to prune."""
+        return staged_lines(self.sales.read())
+
     def _versioned(self, table: str) -> VersionedTable:
         return VersionedTable(self.spark, self._path(table), self.name(table))
 

@@ -1,14 +1,14 @@
 """Streams that keep a stored aggregate current, however late rows arrive.
 
-Batch n publishes version n of its table, computed from the version before it. A batch that is
-replayed therefore arrives at the same version, and no row is counted twice.
+A batch's change to a table is named or numbered after the batch. A batch that is replayed therefore
+takes effect once, and no row is counted twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,22 +18,41 @@ from tillroll.functions.money import from_cents, mean_amount, to_cents
 from tillroll.functions.rules import passes_gate
 from tillroll.operators.cleaning import cleaned_lines
 from tillroll.operators.frames import as_rows, union_all
-from tillroll.operators.joins import as_lookup, join_lookup
+from tillroll.operators.joins import join_lookup, lookup_with
 from tillroll.operators.marts import COHORT_KEY, cohort_amounts, cohort_totals, customer_months
 from tillroll.operators.staging import staged_lines
-from tillroll.runtime.scratch import pin
+from tillroll.runtime.scratch import pin, pin_with
 from tillroll.sources.file_table import FileTable
 from tillroll.sources.versioned_table import VersionedTable
+from tillroll.sources.warehouse import MonthlyTotals
 from tillroll.streaming.runner import CHECKPOINT, batch_name, start_stream, track_groups
 
 MONITORED_SPAN = "7 days"
 
 
+class LiveSummary(MonthlyTotals):
+    """The daily summary, with the running sums from which its amounts follow."""
+
+    schema = schemas.struct(schemas.DAILY_SUMMARY, cents=schemas.CENTS, priced_lines=schemas.BIGINT)
+    date_column = "summary_date"
+
+
 class _CustomerActivity(FileTable):
-    """What each batch added to each customer's months."""
+    """What each batch added to each customer's months, in folders by a hash of the customer."""
 
     schema = schemas.CUSTOMER_MONTHS
+    partition_by = ("bucket",)
     sort_by = ("customer_id",)
+    buckets = 64
+
+    def derived_partitions(self) -> dict[str, Column]:
+        return {"bucket": F.pmod(F.hash("customer_id"), F.lit(self.buckets))}
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        return self.regroup(rows)
+
+    def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
+        return self.read(sorted({f"bucket={number}" for number in buckets} & set(self.entries())))
 
 
 def _added_up(parts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
@@ -72,22 +91,26 @@ def _summary_updates(raw: DataFrame) -> DataFrame:
 
 
 def maintain_daily_summary(
-    raw: DataFrame, table: VersionedTable, every: str | None = None
+    raw: DataFrame, table: LiveSummary, every: str | None = None
 ) -> StreamingQuery:
     """Keep the daily summary of the stream ``raw``, with exact distinct counts.
 
     Each order and customer of a key is a state entry of its own, so no entry grows. A batch raises
     the counts by the entries that are new, and brings the running revenue of the keys it touched.
+    Only the months of those keys are read and written.
     """
 
     def merge(updates: DataFrame, batch_id: int) -> None:
+        updates, days = pin_with(updates, F.collect_set("summary_date"))
+        if table.has_applied(batch_name(batch_id)):
+            return
         gains = {
             count: (F.col("is_new") & (F.col("kind") == kind)).cast("int")
             for count, kind in (("total_orders", "order"), ("unique_customers", "customer"))
         }
         cents, priced_lines = F.max_by("cents", "priced_lines"), F.max("priced_lines")
         summary = (
-            union_all([updates.withColumns(gains), *_previous(table, batch_id)])
+            union_all([updates.withColumns(gains), table.read(table.folders_of(days))])
             .groupBy(*schemas.DAILY_SUMMARY_KEY)
             .agg(
                 F.sum("total_orders").cast("int").alias("total_orders"),
@@ -98,7 +121,7 @@ def maintain_daily_summary(
                 priced_lines.alias("priced_lines"),
             )
         )
-        table.replace(summary, batch_id)
+        table.replace_months(summary, days, batch_name(batch_id))
 
     checkpoint = table.folder.locate(CHECKPOINT)
     return start_stream(_summary_updates(raw), merge, checkpoint, every, "update")
@@ -117,8 +140,10 @@ def maintain_cohorts(
     def merge(staged: DataFrame, batch_id: int) -> None:
         if activity.has_applied(batch_name(batch_id)):
             return
-        gained, month_key = as_lookup(customer_months(staged)), ("customer_id", "month")
-        earlier = join_lookup(activity.read(), gained, ["customer_id"], "left_semi")
+        touched = F.collect_set(activity.derived_partitions()["bucket"])
+        gained, buckets = lookup_with(customer_months(staged), touched)
+        month_key = ("customer_id", "month")
+        earlier = join_lookup(activity.read_buckets(buckets), gained, ["customer_id"], "left_semi")
         before = pin(_added_up([earlier], month_key))
 
         put_in = cohort_totals(_added_up([before, gained.rows], month_key))

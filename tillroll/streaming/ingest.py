@@ -15,6 +15,7 @@ from tillroll.operators.frames import union_all
 from tillroll.operators.joins import as_lookup, join_lookup
 from tillroll.operators.uploads import ARRIVAL_ORDER, latest_upload, with_upload
 from tillroll.plans.cleaning import clean_lines
+from tillroll.plans.daily_run import RUNS_FOLDER, DailyRun
 from tillroll.runtime.scratch import pin, pin_with
 from tillroll.sources.file_table import FileTable
 from tillroll.sources.lake import Lake
@@ -22,6 +23,7 @@ from tillroll.sources.landing import LandingArea
 from tillroll.sources.warehouse import SalesTable
 from tillroll.streaming.runner import CHECKPOINT, batch_name, start_stream, track_groups
 
+_FILE_PART = ("source_file", "source_part")
 _FILE_DAY = ("source_file", "order_date")
 
 
@@ -52,12 +54,34 @@ def ingest_files(
     """
 
     def clean(lines: DataFrame, _: int) -> None:
-        clean_lines(lines, landing, lake, replace_by=("source_file", "source_part"))
+        clean_lines(lines, landing, lake, replace_by=_FILE_PART)
 
     lines = landing.watch_lines(max_files_per_batch)
     return start_stream(lines, clean, f"{lake.root}/{CHECKPOINT}", every)
 
 
+def carry_arrivals(
+    landing: LandingArea,
+    target: str,
+    catalog_prefix: str = "",
+    every: str | None = None,
+    max_files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Take each CSV file, when it lands, through the zone and the warehouse to the tested marts.
+
+    Each batch is an incremental ``DailyRun`` under the batch's name, so a replayed batch resumes
+    its run. Refused files and failed tests are reported, and later files still go through.
+    """
+
+    def run(lines: DataFrame, batch_id: int) -> None:
+        clean = partial(clean_lines, lines, landing, replace_by=_FILE_PART)
+        options = {"catalog_prefix": catalog_prefix, "incremental": True}
+        DailyRun(landing.spark, clean, target, batch_name(batch_id), **options).run().raise_errors()
+
+    lines = landing.watch_lines(max_files_per_batch)
+    return start_stream(lines, run, f"{target}/{RUNS_FOLDER}/{CHECKPOINT}", every)
+
+
 def pass_on_once(raw: DataFrame, output: DistinctLines, every: str | None = None) -> StreamingQuery:
     """Append each distinct line of the stream ``raw`` when it first arrives, and never again."""
 

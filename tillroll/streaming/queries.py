@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import total
 from tillroll.functions.rules import CLEAN, REFUSED
 from tillroll.operators.frames import union_all
+from tillroll.plans import refresh
+from tillroll.plans.housekeeping import dataset_periods
 from tillroll.schemas import DAILY_SUMMARY
 from tillroll.sources.snapshot import Snapshot
 from tillroll.sources.versioned_table import VersionedTable
@@ -48,6 +50,21 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_arrival_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every dataset holds per period, after each CSV file was carried to the marts on arrival.
+
+    Dashboards then follow the shops within minutes instead of overnight. The outcome is that of one
+    batch run over all files, however they were grouped and wherever the stream was stopped.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.restored_warehouse()
+    for landing in snapshot.file_arrivals(waves=2):
+        ingest.carry_arrivals(landing, snapshot.workspace.path, warehouse.prefix).awaitTermination()
+    if not refresh.is_built(warehouse):
+        refresh.rebuild_warehouse(warehouse)
+    return dataset_periods(snapshot.lake, warehouse)
+
+
 def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw line, passed on once although exports overlap and files are sent again.
 
@@ -84,7 +101,7 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     No line is too late to count, so it ends exactly as a batch run over all lines would.
     """
     snapshot = Snapshot(spark, data_dir)
-    table = VersionedTable(spark, snapshot.workspace.locate("daily_summary"))
+    table = aggregates.LiveSummary(spark, snapshot.workspace.locate("daily_summary"))
     for raw in snapshot.row_arrivals():
         aggregates.maintain_daily_summary(raw, table).awaitTermination()
     return table.read().select(*DAILY_SUMMARY.names)
