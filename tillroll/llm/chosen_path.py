@@ -14,6 +14,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,9 @@ from tillroll.llm.batches import (
     unpack,
     whole_groups,
 )
-from tillroll.llm.components import connected_components, star_links
+from tillroll.llm.components import connected_components, in_few_tasks, star_links
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import as_lookup, join_lookup
+from tillroll.operators.joins import Lookup, as_lookup, join_lookup
 from tillroll.runtime.scratch import Workspace
 
 TOKENS = 128
@@ -83,10 +84,21 @@ def _split(members: DataFrame, threshold: float) -> DataFrame:
     place = F.pmod(F.xxhash64("bucket", "pick"), F.lit(TOKENS)).cast("int")
     token = F.substring("tokens", place * _TOKEN_BYTES + 1, _TOKEN_BYTES)
     return members.withColumn("pick", F.explode(picks)).select(
-        F.xxhash64("bucket", "pick", token).alias("bucket"), "set_id", "bits", "tokens"
+        "tokens", "bits", "set_id", F.xxhash64("bucket", "pick", token).alias("bucket")
     )
 
 
+def _marked(members: DataFrame, large: Lookup, sets: DataFrame) -> DataFrame:
+    """Give members of ``large`` buckets its first set as ``other``. Only they keep their tokens."""
+    if large.is_small:
+        marked = join_lookup(members, large, ["bucket"], "left")
+    else:
+        # This join shuffles, so the bulky tokens travel once per set instead of once per bucket.
+        marked = join_lookup(members.drop("tokens"), large, ["bucket"], "left")
+        marked = marked.join(sets.select("set_id", "bits", "tokens"), ["set_id", "bits"])
+    return marked.withColumn("tokens", F.when(F.isnotnull("other"), F.col("tokens")))
+
+
 def _brute_force(small_buckets: DataFrame, tolerated: int) -> DataFrame:
     """Links that connect all pairs within a bucket whose ``bits`` are close enough."""
 
@@ -121,27 +133,24 @@ def candidate_families(
     is highest at the centre of a family. Large buckets are only counted, never brought together.
     """
     miss = (1 - recall) / 2
-    runs = F.sequence(F.lit(1).cast("bigint"), F.lit(runs_needed(threshold, depth, miss)))
-    members, small = sets.withColumn("bucket", F.explode(runs)), []
+    runs = runs_needed(threshold, depth, miss)
+    thin = partial(in_few_tasks, row_count=sets.count() * runs)
+    roots = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(runs))).alias("bucket")
+    members, small = sets.select("tokens", "bits", "set_id", roots), []
     for _ in range(depth):
         members = _split(members, threshold)
         sizes = members.groupBy("bucket").agg(
             F.count("*").alias("n"), F.min("set_id").alias("other")
         )
-        large = as_lookup(sizes.where(F.col("n") > small_bucket).drop("n"))
-        small.append(join_lookup(members.drop("tokens"), large, ["bucket"], "left_anti"))
-        if large.is_small:
-            members = join_lookup(members, large, ["bucket"])
-        else:
-            # The join shuffles, so the bulky tokens rejoin only the few rows that go on.
-            members = join_lookup(members.drop("tokens"), large, ["bucket"])
-            members = members.join(sets.select("set_id", "tokens"), "set_id")
-        members = space.keep(members)
+        large = as_lookup(thin(sizes.where(F.col("n") > small_bucket).drop("n")))
+        level = space.keep(_marked(members, large, sets))
+        small.append(level.where("other IS NULL").select("bucket", "set_id", "bits"))
+        members = level.where("other IS NOT NULL")
         if large.is_empty:
             break
 
     close = _brute_force(union_all(small), _tolerated_differences(threshold, miss))
-    links = close.unionByName(members.select("set_id", "other")).distinct()
+    links = thin(close.unionByName(members.select("set_id", "other")).distinct())
     crowding = members.groupBy("set_id").agg(F.count("*").alias("crowding"))
     families = connected_components(links).toDF("set_id", "family")
     return families.join(crowding, "set_id", "left").fillna(0, "crowding")

@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import Lookup, as_lookup, join_lookup
 from tillroll.runtime.scratch import pin_with
 
+_THIN_ROWS_PER_TASK = 1_000_000
+
+
+def in_few_tasks(thin_rows: DataFrame, row_count: int) -> DataFrame:
+    """Use no more tasks than so many rows of ids need.
+
+    A session's partitions are meant for texts, and each would cost a task and a file per round.
+    """
+    cores = thin_rows.sparkSession.sparkContext.defaultParallelism
+    return thin_rows.coalesce(max(cores, row_count // _THIN_ROWS_PER_TASK))
+
 
 def star_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """As few links as connect the same ids: from each id to the smallest of its component."""
@@ -39,9 +50,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     never multiply and neighbours are never gathered, so a giant component is no hot spot.
     """
     high, low = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
-    links, moving = pin_with(links.select(high, low).where("high > low"), F.count("*"))
+    links, count = pin_with(links.select(high, low).where("high > low"), F.count("*"))
+    links, moving = in_few_tasks(links, count), count
     while moving:
-        parents = as_lookup(links.groupBy("high").agg(F.min("low")))
+        parents = as_lookup(in_few_tasks(links.groupBy("high").agg(F.min("low")), count))
         to_parent = F.col("low") == F.col("high_parent")
         upper = F.when(to_parent, F.col("high")).otherwise(F.col("high_parent"))
         moved = _with_parent(_with_parent(links, parents, "high"), parents, "low").select(

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from tillroll.llm import chosen_path
 from tillroll.llm.batches import Batches, map_batches, map_texts, runs, text_chunks, whole_groups
-from tillroll.llm.components import connected_components, star_links
+from tillroll.llm.components import connected_components, in_few_tasks, star_links
 from tillroll.llm.documents import ROW_KEY, doc_id, text_hash, whole_text, without
 from tillroll.llm.shingles import overlaps, shingle_sets
 from tillroll.operators.frames import empty_frame, sum_or_zero
@@ -99,7 +100,8 @@ class JaccardJoin:
         )
         copies = sets.groupBy("set_id").agg(F.sum("copies").alias("copies"))
         named = texts.select(F.col("doc_id").alias("set_id"), "text")
-        members = join_lookup(named, as_lookup(families.join(copies, "set_id")), ["set_id"])
+        thin = partial(in_few_tasks, row_count=sets.count())
+        members = join_lookup(named, as_lookup(thin(families.join(copies, "set_id"))), ["set_id"])
         links = space.keep(self._exact_links(members, space, count_links))
 
         counts = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
@@ -116,7 +118,8 @@ class JaccardJoin:
             )
             .where("n_links > 0")
         )
-        found = join_lookup(sketches.drop("tokens", "bits"), as_lookup(linked), ["set_key"], "left")
+        keys = sketches.drop("tokens", "bits")
+        found = join_lookup(keys, as_lookup(thin(linked)), ["set_key"], "left")
         class_id = F.when(F.isnotnull("doc_id"), F.coalesce("class_id", "doc_id"))
         n_links = F.coalesce(F.when(F.isnotnull("doc_id"), F.col("n_links")), F.lit(0))
         return found.select(*ROW_KEY, class_id.alias("class_id"), n_links.alias("n_links"))
