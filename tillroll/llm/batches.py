@@ -32,6 +32,8 @@ def map_batches(
         for columns in work(batches):
             typed = [pa.array(column, field.type) for column, field in zip(columns, fields)]
             yield pa.record_batch(typed, schema=fields)
+        # Workers outlive their tasks, and would keep the memory of the largest one.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -61,29 +61,31 @@ class _Mixer:
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold these points."""
         guesses, bonus = self._guesses, self._bonus
-        bonus_starts = self._starts.take(guesses) * self._base
+        bonus_starts = self._starts[guesses.astype(np.intp)] * self._base
         bonus_starts[0] += bonus[1] * (guesses[1] < guesses[0])
         bonus_starts[1] += bonus[0] * (guesses[0] <= guesses[1])
         passed = np.minimum(np.maximum(points - bonus_starts, 0), bonus)
-        return self._symbol_at.take((points - passed[0] - passed[1]) // self._base)
+        unsigned = (points - passed[0] - passed[1]).view(np.uint32)
+        return self._symbol_at[(unsigned // self._base.view(np.uint32)).astype(np.intp)]
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the intervals of the ``symbols``, which the model then learns."""
         hits = self._guesses == symbols
         before, own = self._bonus * (self._guesses < symbols), self._bonus * hits
         places = symbols.astype(np.intp)
-        start = self._starts.take(places) * self._base + before[0] + before[1]
-        width = self._widths.take(places) * self._base + own[0] + own[1]
+        start = self._starts[places] * self._base + before[0] + before[1]
+        width = self._widths[places] * self._base + own[0] + own[1]
         self._learn(symbols, places, hits.view(np.int8))
         self._predict()
         return start.astype(np.uint64), width.astype(np.uint64)
 
     def _predict(self) -> None:
-        remembered = self._memory.take(self._contexts)
+        remembered = self._memory[self._contexts]
         self._guesses, self._trust = remembered >> 2, remembered.astype(np.int8) & 3
         agree = (self._guesses[0] == self._guesses[1]).view(np.int8)
         self._states = agree * 16 + self._trust[0] * 4 + self._trust[1]
-        shares = self._shares.take(self._states, axis=1)
+        states = self._states.astype(np.intp)
+        shares = np.array([own[states] for own in self._shares])
         self._base = (1 << _WEIGHT_BITS) - shares[0] - shares[1]
         self._bonus = shares * self._scale
 
@@ -91,7 +93,7 @@ class _Mixer:
         # A wrong guess loses confidence, and is replaced once it has none. The last lane wins.
         guesses = symbols + (self._guesses - symbols) * (self._trust > 0)
         trust = self._trust + (hits & (self._trust < 3)) - ((self._trust > 0) > hits)
-        self._memory.put(self._contexts, guesses * 4 + trust)
+        self._memory[self._contexts] = guesses * 4 + trust
         self._contexts[1] = (self._contexts[0] * 40503 ^ places) & (_ORDER_2_SLOTS - 1)
         self._contexts[0] = places + _ORDER_2_SLOTS
 

@@ -26,6 +26,7 @@ ID_TYPE = np.dtype("<u4")
 
 MEMO_BYTES = 64 * 1024 * 1024
 _WORDS_PER_CALL = 4096
+_MOST_CHUNKS = 256
 
 # Steps of a tokenizer file that are known to act within the words of ``word_bounds``.
 _WORDWISE_NORMALIZERS = (
@@ -91,7 +92,7 @@ class WordMemo:
     ):
         self._compute, self._dtype = compute, dtype
         self._wordwise, self._limit_bytes = wordwise, limit_bytes
-        self._words = self._values = pa.array([], pa.binary())
+        self._words = self._values = pa.chunked_array([], pa.binary())
         self._last_use = np.zeros(0, np.int32)
         self._calls = 0
 
@@ -105,39 +106,46 @@ class WordMemo:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         # Hashing the few new words and probing with the many known ones needs the least memory.
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(wanted >= 0)
+        wanted = pc.index_in(self._words, words)
+        is_hit, hits = wanted.is_valid(), wanted.drop_null().to_numpy()
         places = np.full(len(words), -1)
-        places[wanted[hits]] = hits
+        places[hits] = np.arange(len(hits))
         missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._words) + np.arange(len(missing))
-        if len(missing):
-            self._learn(words.take(missing))
+        places[missing] = np.arange(len(hits), len(words))
 
         self._calls += 1
-        self._last_use[places] = self._calls
-        values = self._values.take(places)
+        self._last_use[is_hit.to_numpy()] = self._calls
+        values = self._values.filter(is_hit).chunks
+        values = pa.concat_arrays([*values, self._learn(words.take(missing))]).take(places)
         while self._words.nbytes + self._values.nbytes > self._limit_bytes:
             self._forget_oldest()
         return values
 
-    def _learn(self, words: pa.Array) -> None:
-        values = [self._values]
+    def _learn(self, words: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.binary())]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words.slice(start, _WORDS_PER_CALL).cast(pa.string())
             lists = self._compute(some.to_numpy(zero_copy_only=False).tolist())
             numbers = np.fromiter(chain.from_iterable(lists), self._dtype)
-            values.append(pack(numbers, bounds_of(list(map(len, lists)))).cast(pa.binary()))
-        self._words = pa.concat_arrays([self._words, words])
-        self._values = pa.concat_arrays(values)
-        self._last_use = np.pad(self._last_use, (0, len(words)))
+            parts.append(pack(numbers, bounds_of(list(map(len, lists)))).cast(pa.binary()))
+        values = pa.concat_arrays(parts)
+        self._words, self._values = _extended(self._words, words), _extended(self._values, values)
+        self._last_use = np.pad(self._last_use, (0, len(words)), constant_values=self._calls)
+        return values
 
     def _forget_oldest(self) -> None:
-        kept = np.argsort(self._last_use, kind="stable")[len(self._words) // 4 + 1 :]
-        self._words, self._values = self._words.take(kept), self._values.take(kept)
+        kept = np.ones(len(self._words), bool)
+        kept[np.argsort(self._last_use, kind="stable")[: len(kept) // 4 + 1]] = False
+        self._words, self._values = self._words.filter(kept), self._values.filter(kept)
         self._last_use = self._last_use[kept]
 
 
+def _extended(known: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """Append without copying what is there, except once in many times."""
+    known = known.combine_chunks() if known.num_chunks >= _MOST_CHUNKS else known
+    return pa.chunked_array([*known.chunks, more])
+
+
 def _acts_wordwise(tokenizer: Tokenizer) -> bool:
     def steps(part: Any, plural: str) -> list[dict]:
         settings = json.loads(part.__getstate__()) if part is not None else {plural: []}
