@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 
 from tillroll.runtime.session import offer_library_to_tasks
 
-CHUNK_BYTES = 4 * 1024 * 1024
+# Counting takes dozens of times a chunk's size. Looking words up takes less, and gains from size.
+CHUNK_BYTES = 1024 * 1024
+LOOKUP_CHUNK_BYTES = 4 * CHUNK_BYTES
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[Any]
@@ -39,23 +41,26 @@ def map_batches(
 
 
 def map_texts(
-    rows: DataFrame, measure: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    measure: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Replace the ``text`` column by the columns that ``measure`` returns for each chunk of
     rows."""
 
     def work(batches: Batches) -> Iterator[Columns]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, chunk_bytes):
             yield [*chunk.drop_columns("text").columns, *measure(chunk)]
 
     result = StructType([*rows.drop("text").schema, *StructType.fromDDL(schema)])
     return map_batches(rows, work, result)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Batches:
-    """The same rows in slices of at most ``CHUNK_BYTES`` of text, not counting a slice's first."""
+def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Batches:
+    """The same rows in slices of at most ``chunk_bytes`` of text, not counting a slice's first."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // CHUNK_BYTES
+        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // chunk_bytes
         for start, end in runs(filled):
             yield batch.slice(start, end - start)
 

@@ -15,7 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Batches, bounds_of, map_batches, pack, text_chunks
+from tillroll.llm.batches import (
+    LOOKUP_CHUNK_BYTES,
+    Batches,
+    bounds_of,
+    map_batches,
+    pack,
+    text_chunks,
+)
 from tillroll.llm.documents import doc_id, whole_text
 from tillroll.llm.tokens import encode_texts
 from tillroll.runtime.scratch import Workspace
@@ -37,7 +44,7 @@ def cut_pieces(
     """
 
     def cut(batches: Batches) -> Iterator[list]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, LOOKUP_CHUNK_BYTES):
             ids, bounds = encode_texts(chunk["text"], tokenizer_path, end_id)
             counts = -(-np.diff(bounds) // capacity)
             owners = np.repeat(np.arange(len(chunk)), counts)
@@ -103,6 +110,7 @@ def pack_pieces(
     places = (
         stored.where(F.col("length").between(1, capacity))
         .select("number", "length", F.pmod(F.xxhash64("number"), F.lit(shards)).alias("shard"))
+        .repartition(shards, "shard")
         .groupBy("shard")
         .applyInArrow(pack_shard, "number bigint, sequence_id bigint, offset bigint")
     )

@@ -163,7 +163,8 @@ CERTAIN = (
     ),
     Recognizer(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}"
+        r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
         _is_iban,
         0.8,
         for_it=("iban", "account", "bank", "konto", "compte", "cuenta"),
@@ -177,7 +178,8 @@ BY_CONTEXT = (
     ),
     Recognizer(
         "local_phone",
-        r"(?<![0-9+])(?<![0-9][ .(-])(?<![0-9] \()\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
+        r"(?<![0-9+])(?<![0-9][ .(-])(?<![0-9] \()"
+        r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
         lambda found: F.lit(True),
         0.3,
         _PHONE_WORDS,

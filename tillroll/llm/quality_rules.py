@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import text_stats
-from tillroll.llm.batches import Batches, map_batches, map_texts, text_chunks
+from tillroll.llm.batches import LOOKUP_CHUNK_BYTES, Batches, map_batches, map_texts, text_chunks
 from tillroll.llm.documents import doc_id, whole_text
 from tillroll.runtime.scratch import Scratch
 
@@ -62,7 +62,7 @@ def _plain(words: pa.Array) -> pa.Array:
 
 def _count_by_language(batches: Batches) -> Iterator[list]:
     """Partial counts of each word, of all words, and of texts by their share of each class."""
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, LOOKUP_CHUNK_BYTES):
         for lang in pc.unique(chunk["lang"]):
             texts = chunk["text"].filter(pc.equal(chunk["lang"], lang))
             words = text_stats.split_words(texts)

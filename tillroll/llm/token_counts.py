@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from tillroll.llm.batches import map_texts, pack, unpack
+from tillroll.llm.batches import LOOKUP_CHUNK_BYTES, map_texts, pack, unpack
 from tillroll.llm.documents import doc_id, whole_text
 from tillroll.llm.tokens import WordMemo, are_single_words
 
@@ -121,7 +121,8 @@ def prefix_counts(docs: DataFrame, model_path: str) -> DataFrame:
         return [pc.binary_length(chunk["text"]), n_tokens, pack(steps, bounds)]
 
     texts = docs.select(doc_id(), whole_text())
-    return map_texts(texts, measure, "n_bytes bigint, n_tokens bigint, steps binary")
+    schema = "n_bytes bigint, n_tokens bigint, steps binary"
+    return map_texts(texts, measure, schema, LOOKUP_CHUNK_BYTES)
 
 
 def _ask(question, steps: Column | str, number: Column | int) -> Column:

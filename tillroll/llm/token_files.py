@@ -18,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Batches, bounds_of, map_batches, pack, text_chunks, unpack
+from tillroll.llm.batches import (
+    LOOKUP_CHUNK_BYTES,
+    Batches,
+    bounds_of,
+    map_batches,
+    pack,
+    text_chunks,
+    unpack,
+)
 from tillroll.llm.documents import doc_id, whole_text
 from tillroll.llm.range_coder import CorruptBlock, decode_block, encode_block
 from tillroll.llm.tokens import ID_TYPE, encode_texts
@@ -64,7 +72,7 @@ def write_token_files(
         raise ValueError("a block must hold at least one id")
 
     def encoded(batches: Batches) -> Batches:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, LOOKUP_CHUNK_BYTES):
             ids = pack(*encode_texts(chunk["text"], tokenizer_path, end_id))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
 

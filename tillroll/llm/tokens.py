@@ -24,7 +24,7 @@ from tillroll.llm.batches import bounds_of, pack, unpack
 # Ids travel as binaries of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-MEMO_BYTES = 64 * 1024 * 1024
+MEMO_BYTES = 48 * 1024 * 1024
 _WORDS_PER_CALL = 4096
 _MOST_CHUNKS = 256
 
@@ -174,7 +174,8 @@ def _encoder(path: str) -> WordMemo:
     def encode(words: list[str]) -> list[list[int]]:
         return [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    return WordMemo(encode, ID_TYPE, _acts_wordwise(tokenizer))
+    narrowest = np.min_scalar_type(max(tokenizer.get_vocab().values()))
+    return WordMemo(encode, narrowest, _acts_wordwise(tokenizer))
 
 
 def encode_texts(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -184,4 +185,4 @@ def encode_texts(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, n
     texts go through it whole.
     """
     ids, bounds = _encoder(path)(texts)
-    return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+    return np.insert(ids.astype(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
