@@ -14,6 +14,7 @@ from tillroll.llm.jaccard_join import JaccardJoin
 from tillroll.llm.quality_ranker import QualityRanker
 from tillroll.llm.quality_rules import QualityRules, language_references
 from tillroll.llm.tokens import tokenizer_file
+from tillroll.operators.frames import as_rows
 from tillroll.runtime.scratch import Workspace
 from tillroll.runtime.storage import unique_name
 
@@ -76,10 +77,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
-    rules = spark.sql(
-        f"VALUES {', '.join(['(?, ?, ?)'] * len(URL_RULES))} AS rules(verdict, host, path)",
-        [field for rule in URL_RULES for field in rule],
-    )
+    records = (dict(zip(("verdict", "host", "path"), rule)) for rule in URL_RULES)
+    rules = spark.range(1, numPartitions=1).select(as_rows(records))
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
