@@ -143,3 +143,15 @@ def test_a_named_query_prints_its_rows(tillroll, small_data, capsys):
 def test_spark_settings_are_split_at_their_first_equals_sign():
     args = build_parser().parse_args(["--conf", "a=1", "--conf", "b=-Dc=2", "verify", "shop"])
     assert dict(args.conf) == {"a": "1", "b": "-Dc=2"}
+
+
+def test_an_erased_id_stays_only_in_the_folders_listed_for_expiry(tillroll, landing, shop, capsys):
+    land(landing, "a.csv", csv_line(), csv_line(customer_id="gone", order_date="2021-05-01"))
+    assert tillroll("run", landing, shop) == 0
+    assert tillroll("erase", shop, "2023-03-01") == 0
+    printed = capsys.readouterr().out.splitlines()
+    assert "fact_sales: 1 customers, 1 rows" in printed
+    listed = tuple(line.removeprefix("expire\tfile:") for line in printed if "expire\t" in line)
+    others = (file for file in shop.rglob("*.parquet") if not str(file).startswith(listed))
+    rows = [row for file in others for row in pq.ParquetFile(file).read().to_pylist()]
+    assert {row["customer_id"] for row in rows if "customer_id" in row} == {"ANONYMOUS", "C-1"}

@@ -66,6 +66,7 @@ def test_a_large_join_spreads_a_hot_key_over_its_tasks(spark, nothing_is_small,
         "concurrent_date_loads",
         "csv_schema_inference",
         "dq_unique_keys",
+        "inactive_customer_erasure",
         "quarantine_reprocess",
         "reupload_diff",
         "stream_warehouse_load",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from tillroll.cli.commands import LANDING, SHOW, TARGET, Argument, Call, Commands
 from tillroll.plans import (
     compaction,
@@ -11,9 +13,12 @@ from tillroll.plans import (
     recovery,
     timestamp_repair,
 )
+from tillroll.plans.erasure import erase_inactive
 from tillroll.plans.models import MARTS
+from tillroll.plans.refresh import rebuild_warehouse
 from tillroll.plans.upgrade import upgrade_sales
 from tillroll.runtime.scratch import Scratch
+from tillroll.runtime.storage import unique_name
 
 commands = Commands()
 
@@ -80,6 +85,28 @@ def upgrade(call: Call) -> None:
     print(upgrade_sales(call.warehouse))
 
 
+@commands.declare(
+    "erase",
+    TARGET,
+    Argument("cutoff", type=date.fromisoformat, help="customers seen from this day on are kept"),
+)
+def erase(call: Call) -> None:
+    """Make long-inactive customers anonymous, and list the folders to expire afterwards."""
+    lake, warehouse = call.lake, call.warehouse
+    tables = {
+        "zone": lake.zone,
+        "quarantine": lake.quarantine,
+        "warehouse": warehouse.sales,
+        "rejected_sales": warehouse.rejected_sales,
+        "fact_sales": warehouse.fact,
+    }
+    for name, report in erase_inactive(tables, call.args.cutoff).items():
+        print(f"{name}: {report.erased_customers} customers, {report.changed_rows} rows")
+    rebuild_warehouse(warehouse, [], unique_name())
+    for path in housekeeping.folders_with_old_customers(lake, warehouse):
+        print(f"expire\t{path}")
+
+
 @commands.declare("roll-back", TARGET, Argument("mart", choices=[mart.name for mart in MARTS]))
 def roll_back(call: Call) -> None:
     """Let dashboards see the previous version of a mart again."""

@@ -32,6 +32,16 @@ def unused_folders(lake: Lake, warehouse: Warehouse) -> dict[str, int]:
     }
 
 
+def folders_with_old_customers(lake: Lake, warehouse: Warehouse) -> list[str]:
+    """The folders that may still name an erased customer.
+
+    These are the unused ones, and the first purchases that would else be kept for a roll-back.
+    """
+    table = warehouse.first_purchase
+    earlier = map(table.folder.locate, table.leftovers(spare=1))
+    return sorted({*unused_folders(lake, warehouse), *earlier})
+
+
 def dataset_periods(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Rows, revenue and customers of each stored dataset per day or month, to see that they
     agree."""

@@ -22,6 +22,7 @@ from tillroll.operators.uploads import ARRIVAL_ORDER, with_upload
 from tillroll.plans import loads, models, quarantine_review, setup
 from tillroll.plans.cleaning import clean_file_uploads
 from tillroll.plans.daily_run import DailyRun
+from tillroll.plans.erasure import erase_inactive
 from tillroll.plans.facts import load_facts
 from tillroll.plans.housekeeping import dataset_periods
 from tillroll.plans.upgrade import upgrade_sales
@@ -114,6 +115,27 @@ def warehouse_version_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([warehouse.sales.read(), warehouse.rejected_sales.read()]).drop("processed_at")
 
 
+def inactive_customer_erasure(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 3, 1)
+) -> DataFrame:
+    """Rows and revenue per dataset and customer after long-inactive customers became anonymous.
+
+    A customer who has not been seen since ``cutoff`` in the zone, the quarantine, the sales table
+    or the facts loses their id in all four. No sale is lost, and no file of the copies keeps it.
+    """
+    with Snapshot(spark, data_dir).copies_without_history() as tables:
+        erase_inactive(tables, cutoff)
+    lines = union_all(
+        table.read()
+        .withColumnRenamed("revenue_clean", "revenue")
+        .select(F.lit(name).alias("dataset"), "customer_id", "revenue")
+        for name, table in tables.items()
+    )
+    return lines.groupBy("dataset", "customer_id").agg(
+        F.count("*").alias("row_count"), total("revenue").alias("revenue")
+    )
+
+
 def warehouse_date_range_sql(
     spark: SparkSession,
     data_dir: str,

@@ -62,7 +62,11 @@ class Workspace(Folder):
     def release(self, rows: DataFrame) -> None:
         """Free the storage of a frame that ``keep`` returned. Any other frame is left alone."""
         if rows in self._kept:
-            self._files.delete(self._entry(self._kept.pop(rows)), True)
+            self.discard(self._kept.pop(rows))
+
+    def discard(self, name: str = "") -> None:
+        """Remove what this run has stored in the workspace under a name, or else all of it."""
+        self._files.delete(self._entry(name), True)
 
 
 class Scratch(Workspace):
@@ -75,4 +79,4 @@ class Scratch(Workspace):
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._files.delete(self._entry(""), True)
+        self.discard()

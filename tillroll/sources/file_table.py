@@ -153,11 +153,15 @@ class FileTable:
         self.finish_interrupted()
         return self.prepare(rows, superseded=self.entries())
 
+    def begin(self) -> Change:
+        """A change without any files yet, for ``rewrite`` to extend."""
+        self.finish_interrupted()
+        return Change(f"{_CHANGES}/{unique_name()}", self.folder.count(_APPLIED), 0, 0, [])
+
     def prepare(self, rows: DataFrame, superseded: Sequence[str] = ()) -> Change:
         """Write ``rows`` beside the table, to take the place of the ``superseded`` entries."""
-        self.finish_interrupted()
-        earlier_changes, folder = self.folder.count(_APPLIED), f"{_CHANGES}/{unique_name()}"
-        return Change(folder, earlier_changes, self._write(rows, folder), 0, list(superseded))
+        change = self.begin()
+        return replace(change, new_rows=self._write(rows, change.folder), superseded=[*superseded])
 
     def rewrite(
         self, change: Change, located: DataFrame, keep: Callable[[DataFrame], DataFrame]

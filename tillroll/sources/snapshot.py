@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property, partial
 from urllib.parse import unquote
 
@@ -19,6 +20,7 @@ from tillroll.operators.staging import staged_lines
 from tillroll.runtime.actions import side_by_side
 from tillroll.runtime.scratch import Workspace
 from tillroll.runtime.storage import unique_name
+from tillroll.sources.file_table import FileTable
 from tillroll.sources.inbox import watch_inbox
 from tillroll.sources.lake import PADDED_MONTH, Lake, LegacyZone, Quarantine
 from tillroll.sources.landing import LandingArea
@@ -129,6 +131,28 @@ class Snapshot:
         self.lake.quarantine.append(self.table("quarantine_backlog"))
         return self.lake.quarantine
 
+    @contextmanager
+    def copies_without_history(self) -> Iterator[dict[str, FileTable]]:
+        """Copies of the zone, the quarantine, the sales table and the facts, by dataset name.
+
+        The files that a job supersedes in them are removed when the ``with`` block ends. They were
+        all written by this run, and the snapshot itself still holds their rows.
+        """
+        fact = self.empty_warehouse().fact
+        zone, quarantine, warehouse, _ = side_by_side(
+            self.spark,
+            self.restored_zone,
+            self.restored_quarantine,
+            self.restored_warehouse,
+            lambda: fact.append(self.table("fact_history")),
+        )
+        copies = (zone, quarantine, warehouse.sales, fact)
+        yield dict(zip(("zone", "quarantine", "warehouse", "fact_sales"), copies))
+        for copy in copies:
+            place = copy.folder.path.removeprefix(f"{self.workspace.path}/")
+            for name in copy.leftovers():
+                self.workspace.discard(f"{place}/{name}")
+
     def landed_files(self) -> LandingArea:
         """The landing area with every file of ``csv_lines``."""
         return next(self.file_arrivals(waves=1))

@@ -86,9 +86,9 @@ class VersionedTable:
         self.folder.move(f"{_PUBLISHED}/{published[-1]}", f"{_WITHDRAWN}/{published[-1]}")
         self.register()
 
-    def leftovers(self) -> list[str]:
-        """The folders of all versions but the live one and the one before it."""
-        needed = self.folder.names(_PUBLISHED)[-2:]
+    def leftovers(self, spare: int = 2) -> list[str]:
+        """The folders of all versions but the last ``spare`` published: the live one and before."""
+        needed = self.folder.names(_PUBLISHED)[-spare:]
         return [name for name in self.folder.names() if name[0].isdigit() and name not in needed]
 
     def register(self) -> None:
