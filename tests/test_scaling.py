@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of
+from tests.samples import raw_line
 from tillroll.named_queries import QUERIES
 from tillroll.operators import joins, marts
+from tillroll.plans.cleaning import clean_uploads
 from tillroll.runtime.session import session_settings
 from tillroll.sources.snapshot import Snapshot
 from tillroll.statements import sql_for
@@ -87,3 +89,15 @@ def test_copies_of_one_fact_are_spread_over_the_files(spark, warehouse):
     sizes = [file["count"] for file in warehouse.fact.located().groupBy("_file").count().collect()]
     assert sum(sizes) == 120_000
     assert max(sizes) <= 120_000 / min(spark.sparkContext.defaultParallelism, 6) + 10_000
+
+
+def test_unordered_lines_give_few_files_and_a_hot_month_several(spark, lake):
+    month = F.when(F.col("id") % 50 > 0, 1).otherwise(F.floor(F.col("id") / 50) % 12 + 1)
+    own = {"order_id": F.md5(F.hex("id")), "order_date": F.format_string("2024-%02d-08", month)}
+    line = {name: F.lit(value) for name, value in raw_line(**own).items()}
+    raw = spark.range(60_000, numPartitions=32).withColumns(line).drop("id")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        assert clean_uploads(raw, lake).written_rows == 60_000
+    files = dict(lake.zone.located().groupBy("month").agg(F.count_distinct("_file")).collect())
+    assert 1 < files.pop(1) < 32
+    assert files == dict.fromkeys(range(2, 13), 1)

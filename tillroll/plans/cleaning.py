@@ -55,7 +55,8 @@ def store_batch(
     rows that agree with it in ``replace_by`` only if it is on that list already.
     """
     origins = sources.narrowed(lambda rows: rows.select(*replace_by))
-    cleaned, figures = observed(cleaned_lines(records, processed_at), distinct_days())
+    cleaned = lake.zone.regroup(cleaned_lines(records, processed_at))
+    cleaned, figures = observed(cleaned, distinct_days())
     good, bad, listed = side_by_side(
         lake.spark,
         lambda: lake.zone.prepare(cleaned),
@@ -114,7 +115,7 @@ def rebuild_lake(raw: DataFrame, uploads: DataFrame, lake: Lake) -> CleaningRepo
     """Replace zone and quarantine by the lines of each file's last upload, even an empty one."""
     current = latest_upload(uploads, per=["object_key"])
     lines = with_upload(raw, current)
-    cleaned, figures = observed(cleaned_lines(lines), distinct_days())
+    cleaned, figures = observed(lake.zone.regroup(cleaned_lines(lines)), distinct_days())
     listed, good, bad = side_by_side(
         lake.spark,
         lambda: lake.files.prepare_all(current.withColumnRenamed("object_key", "source_file")),

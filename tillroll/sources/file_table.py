@@ -85,7 +85,10 @@ class FileTable:
         return rows
 
     def regroup(self, rows: DataFrame) -> DataFrame:
-        """Gather rows that a shuffle scattered, so that not every task writes to every folder."""
+        """Gather scattered rows, so that not every task writes to every folder.
+
+        Adaptive execution cuts the rows of a large folder into tasks of ordinary size.
+        """
         return rows.withColumns(self.derived_partitions()).hint("rebalance", *self.partition_by)
 
     def join(
