@@ -80,3 +80,28 @@ def test_consolidation_changes_no_row_wherever_it_stops(spark, shared, cut_power
     assert shared.read().select("load").dropna().distinct().count() == 1
     shared.load(upload(spark, 1))
     assert_same_rows(shared.read().drop("load"), rows)
+
+
+@pytest.mark.parametrize("moves", [0, 2, 5])
+def test_sql_by_name_sees_all_of_a_publication_or_none(spark, shared, cut_power, moves):
+    def dashboard():
+        days = spark.table(shared.base.catalog_name).where("order_date >= '2024-01-01'")
+        return [day["count"] for day in days.groupBy("order_date").count().collect()]
+
+    shared.load(upload(spark, 2))
+    cut_power(moves)
+    with pytest.raises(PowerCut):
+        shared.publish()
+    assert dashboard() in ([1, 1], [2, 2])
+    shared.publish()
+    assert dashboard() == [2, 2]
+
+
+def test_a_publication_covers_the_dates_of_new_loads_and_an_older_upload_loses(spark, shared):
+    shared.load(upload(spark, 2))
+    assert shared.publish() == [date(2024, 1, 31), date(2024, 2, 1)]
+    assert shared.publish() == []
+    shared.load(upload(spark, 1).union(upload(spark, 3, file="b.csv")).where("month = 2"))
+    assert shared.publish() == [date(2024, 2, 1)]
+    stored = shared.base.read().groupBy(F.col("order_date").cast("string")).count()
+    assert_same_rows(stored, [(None, 1), ("2023-01-01", 1), (DAYS[0], 2), (DAYS[1], 5)])

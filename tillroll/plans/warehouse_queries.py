@@ -32,7 +32,7 @@ from tillroll.runtime.scratch import pin
 from tillroll.sources.lake import from_legacy_zone
 from tillroll.sources.shared_sales import SharedSales
 from tillroll.sources.snapshot import Snapshot
-from tillroll.sources.warehouse import FACT_TABLE, SALES_TABLE, STAGING_VIEW
+from tillroll.sources.warehouse import FACT_TABLE, SALES_TABLE, STAGING_VIEW, UploadedSales
 
 
 def daily_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,19 +242,24 @@ def concurrent_date_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day as a dashboard sees it after four runs loaded all uploads at the same time.
 
     Each run takes the uploads of one quarter of the year. Late rows and files that were sent again
-    make their dates overlap, yet the table is the same whichever run ends first.
+    make their dates overlap, yet the table is the same whichever run ends first. The loads go live
+    by the commit of a daily run, and the dashboard reads the sales table under its catalog name.
     """
     snapshot = Snapshot(spark, data_dir)
     raw, uploads = snapshot.table("raw_sales"), snapshot.table("uploads")
-    shared = SharedSales(snapshot.readable_warehouse().sales, snapshot.workspace.locate("loads"))
+    name = snapshot.empty_warehouse().name(SALES_TABLE)
+    sales = UploadedSales(spark, snapshot.workspace.locate("sales"), name)
+    shared = SharedSales(sales, snapshot.workspace.locate("loads"))
 
     def load(quarter: int) -> None:
         its_uploads = uploads.where(F.quarter("uploaded_at") == quarter)
         shared.load(cleaned_lines(with_upload(raw, its_uploads)))
 
-    side_by_side(spark, *(partial(load, quarter) for quarter in (1, 2, 3, 4)))
+    restore = partial(sales.append, snapshot.table("warehouse_sales"))
+    side_by_side(spark, restore, *(partial(load, quarter) for quarter in (1, 2, 3, 4)))
+    shared.publish()
     return (
-        shared.read()
+        spark.table(name)
         .groupBy("order_date")
         .agg(
             F.count("*").alias("row_count"),

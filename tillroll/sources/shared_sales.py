@@ -8,6 +8,8 @@ from the markers present at that moment:
 * within a date, each source file shows the rows of its latest upload.
 
 That is the same whichever load finishes first, and a reader sees all of a load or none of it.
+``publish`` then carries the loads into the base table by an ordinary load of their dates, so that
+its catalog name, the views and the marts show them too.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
+from tillroll.functions.dates import is_one_of
 from tillroll.operators.days import distinct_days, replace_days
 from tillroll.operators.frames import conform
 from tillroll.operators.joins import join_lookup, lookup_with
@@ -29,6 +32,7 @@ from tillroll.sources.warehouse import SalesTable
 
 _COMMITTED = "_committed"
 _MERGED = "_merged"
+_PUBLISHED = "_published"
 _SLOT = ("order_date", "source_file")
 _LINEAGE = schemas.struct(
     source_file=schemas.TEXT, upload_id=schemas.BIGINT, uploaded_at=schemas.TIME, load=schemas.TEXT
@@ -38,7 +42,7 @@ _CLAIMS = schemas.struct(_LINEAGE, order_date=schemas.DATE)
 
 
 class SharedSales:
-    """Loads kept at ``path``, laid over a ``base`` table that they leave as it is."""
+    """Loads kept at ``path``, laid over a ``base`` table that only ``publish`` changes."""
 
     def __init__(self, base: SalesTable, path: str):
         self.base = base
@@ -70,6 +74,25 @@ class SharedSales:
         loads = self.folder.names(_COMMITTED)
         return replace_days(base, *self._winning_rows(loads)) if loads else base
 
+    def publish(self) -> list[date]:
+        """Replace the base table's rows of the dates that new loads cover; return those dates.
+
+        This is the commit of a daily run: SQL on the table's name sees all dates old or all new,
+        and a rerun completes it. It takes one publisher at a time, while loads may go on.
+        """
+        self.base.finish_interrupted()
+        loads = self.folder.names(_COMMITTED)
+        new_loads = sorted(set(loads).difference(self.folder.names(_PUBLISHED)))
+        if not new_loads:
+            return []
+        (days,) = self._part(new_loads, "claims", _CLAIMS).agg(distinct_days()).first()
+        rows, _ = self._winning_rows(loads, days)
+        change, _ = self.base.prepare_dates(self.base.regroup(rows))
+        self.base.commit(change)
+        for load in new_loads:
+            self.folder.write_json(f"{_PUBLISHED}/{load}", {})
+        return days
+
     def consolidate(self) -> None:
         """Merge the loads so far into one, so that reading does not get slower with each.
 
@@ -83,13 +106,16 @@ class SharedSales:
             for load in loads:
                 self.folder.move(f"{_COMMITTED}/{load}", f"{_MERGED}/{load}")
 
-    def _winning_rows(self, loads: list[str]) -> tuple[DataFrame, list[date]]:
+    def _winning_rows(
+        self, loads: list[str], only_days: list[date] | None = None
+    ) -> tuple[DataFrame, list[date]]:
         """The rows of each date's and file's latest upload, and the dates that they cover."""
-        claims = self._part(loads, "claims", _CLAIMS).groupBy(*_SLOT)
+        wanted = F.lit(True) if only_days is None else is_one_of("order_date", only_days)
+        claims = self._part(loads, "claims", _CLAIMS).where(wanted).groupBy(*_SLOT)
         winners = claims.agg(F.max(F.struct(*ARRIVAL_ORDER, "load")).alias("best"))
         winners = winners.select(*_SLOT, "best.upload_id", "best.load")
         winners, days = lookup_with(winners, distinct_days())
-        offered = self._part(loads, "rows", _ROWS)
+        offered = self._part(loads, "rows", _ROWS).where(wanted)
         return join_lookup(offered, winners, how="left_semi"), days
 
     def _part(self, loads: Iterable[str], part: str, schema: StructType) -> DataFrame:

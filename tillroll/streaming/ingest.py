@@ -20,7 +20,7 @@ from tillroll.runtime.scratch import pin, pin_with
 from tillroll.sources.file_table import FileTable
 from tillroll.sources.lake import Lake
 from tillroll.sources.landing import LandingArea
-from tillroll.sources.warehouse import SalesTable
+from tillroll.sources.warehouse import UploadedSales
 from tillroll.streaming.runner import CHECKPOINT, batch_name, start_stream, track_groups
 
 _FILE_PART = ("source_file", "source_part")
@@ -33,14 +33,6 @@ class DistinctLines(FileTable):
     schema = schemas.RAW_LINE
 
 
-class UploadedSales(SalesTable):
-    """A sales table whose rows remember the upload that brought them."""
-
-    schema = schemas.struct(
-        schemas.SALES, source_file=schemas.TEXT, upload_id=schemas.BIGINT, uploaded_at=schemas.TIME
-    )
-
-
 def ingest_files(
     landing: LandingArea,
     lake: Lake,
