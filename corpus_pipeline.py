@@ -14,17 +14,24 @@ from tillroll.llm.pii import redact
 from tillroll.llm.quality_ranker import QualityRanker
 from tillroll.llm.queries import packing_layout, read_table, training_labels
 from tillroll.runtime.scratch import Workspace
+from tillroll.runtime.session import session_settings
 from tillroll.runtime.storage import unique_name
 
+# A batch on its way to Python is held several times outside the heap, which the other stages have
+# filled by then. Small batches leave an executor room for both. No result depends on their size.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Without labels of both kinds, all rows stay."""
-    return QualityRanker().drop_rejected(docs, training_labels(spark, sf_dir))
+    with session_settings(spark, SMALL_BATCHES):
+        return QualityRanker().drop_rejected(docs, training_labels(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of copies. Null and empty texts are one such group."""
-    return JaccardJoin().drop_duplicates(docs)
+    with session_settings(spark, SMALL_BATCHES):
+        return JaccardJoin().drop_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +46,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 4096. A null or empty text is its end id alone."""
-    return packing_layout(docs)
+    with session_settings(spark, SMALL_BATCHES):
+        return packing_layout(docs)
 
 
 STAGES = [
