@@ -32,8 +32,9 @@ from tillroll.llm.batches import (
     whole_groups,
 )
 from tillroll.llm.components import connected_components, in_few_tasks, star_links
+from tillroll.llm.documents import join_by_number
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import Lookup, as_lookup, join_lookup
+from tillroll.operators.joins import Lookup, as_lookup
 from tillroll.runtime.scratch import Workspace
 
 TOKENS = 128
@@ -91,10 +92,10 @@ def _split(members: DataFrame, threshold: float) -> DataFrame:
 def _marked(members: DataFrame, large: Lookup, sets: DataFrame) -> DataFrame:
     """Give members of ``large`` buckets its first set as ``other``. Only they keep their tokens."""
     if large.is_small:
-        marked = join_lookup(members, large, ["bucket"], "left")
+        marked = join_by_number(members, large, "bucket", "left")
     else:
         # This join shuffles, so the bulky tokens travel once per set instead of once per bucket.
-        marked = join_lookup(members.drop("tokens"), large, ["bucket"], "left")
+        marked = join_by_number(members.drop("tokens"), large, "bucket", "left")
         marked = marked.join(sets.select("set_id", "bits", "tokens"), ["set_id", "bits"])
     return marked.withColumn("tokens", F.when(F.isnotnull("other"), F.col("tokens")))
 

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import Lookup, as_lookup, join_lookup
+from tillroll.llm.documents import join_by_number
+from tillroll.operators.joins import Lookup, as_lookup
 from tillroll.runtime.scratch import pin_with
 
 _THIN_ROWS_PER_TASK = 1_000_000
@@ -37,7 +38,7 @@ def star_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _with_parent(links: DataFrame, parents: Lookup, end: str) -> DataFrame:
     name = f"{end}_parent"
-    joined = join_lookup(links, parents.narrowed(lambda rows: rows.toDF(end, name)), [end], "left")
+    joined = join_by_number(links, parents.narrowed(lambda rows: rows.toDF(end, name)), end, "left")
     return joined.withColumn(name, F.coalesce(name, end))
 
 

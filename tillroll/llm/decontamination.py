@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import simhash
 from tillroll.llm.arrays import let, places
-from tillroll.llm.documents import ROW_KEY, doc_id, text_hash, whole_text, without
+from tillroll.llm.documents import ROW_KEY, doc_id, join_by_number, text_hash, whole_text, without
 from tillroll.operators.frames import sum_or_zero, union_all
 from tillroll.operators.joins import as_lookup, join_lookup
 from tillroll.runtime.scratch import pin, pin_with
@@ -206,12 +206,12 @@ class Decontaminator:
 
         spots = F.collect_set(F.struct("item", "start", "n_words")).alias("spots")
         suspects = as_lookup(candidates.groupBy("text_hash").agg(spots))
-        compared = join_lookup(texts, suspects, ["text_hash"])
+        compared = join_by_number(texts, suspects, "text_hash")
         compared = compared.select(*ROW_KEY, F.inline(let(F.expr(_WORDS), spans)))
         # Each shingle of the union stands in list 0, and those of the intersection in list 1 too.
         lists = F.array(F.array_union("found", "wanted"), F.array_intersect("found", "wanted"))
         shingles = (
-            join_lookup(compared, known, ["item"])
+            join_by_number(compared, known, "item")
             .select("*", F.posexplode(lists).alias("is_shared", "list"))
             .withColumn("shingle", F.explode("list"))
             .drop("found", "wanted", "list")
@@ -220,7 +220,7 @@ class Decontaminator:
         similarity = F.sum(weight * F.col("is_shared")) / F.sum(weight * (1 - F.col("is_shared")))
         best = F.min(F.struct(-F.col("similarity"), "start_word", "similarity")).alias("best")
         return (
-            join_lookup(shingles, as_lookup(spread.where("count > 1")), ["shingle"], "left")
+            join_by_number(shingles, as_lookup(spread.where("count > 1")), "shingle", "left")
             .groupBy(*ROW_KEY, "item", "item_id", "start", "start_word")
             .agg(similarity.alias("similarity"))
             .where(F.col("similarity") >= self.threshold)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import as_lookup, join_lookup
+from tillroll.operators.joins import Lookup, as_lookup, join_lookup
 
 # Together these tell rows apart even where an id is null or was given to two texts.
 ROW_KEY = ("doc_id", "text_hash")
@@ -24,6 +24,19 @@ def text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
+def join_by_number(rows: DataFrame, lookup: Lookup, key: str, how: str = "inner") -> DataFrame:
+    """``join_lookup`` on one whole-number ``key`` that is never null in the lookup.
+
+    Broadcast for a null-safe join, even a few rows take a whole memory page of up to 64 MB in each
+    executor. Under plain equality on one number, they take about their own size.
+    """
+    if not lookup.is_small:
+        return join_lookup(rows, lookup, [key], how)
+    theirs = f"_right_{key}"
+    side = F.broadcast(lookup.rows.withColumnRenamed(key, theirs))
+    return rows.join(side, F.col(key) == F.col(theirs), how).drop(theirs)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``ROW_KEY`` is not among the ``unwanted``."""
     keyed = docs.select(doc_id(), text_hash(), F.struct("*").alias("row"))

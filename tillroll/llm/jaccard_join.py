@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 from tillroll.llm import chosen_path
 from tillroll.llm.batches import Batches, map_batches, map_texts, runs, text_chunks, whole_groups
 from tillroll.llm.components import connected_components, in_few_tasks, star_links
-from tillroll.llm.documents import ROW_KEY, doc_id, text_hash, whole_text, without
+from tillroll.llm.documents import ROW_KEY, doc_id, join_by_number, text_hash, whole_text, without
 from tillroll.llm.shingles import overlaps, shingle_sets
 from tillroll.operators.frames import empty_frame, sum_or_zero
 from tillroll.operators.joins import as_lookup, join_lookup
@@ -101,7 +101,7 @@ class JaccardJoin:
         copies = sets.groupBy("set_id").agg(F.sum("copies").alias("copies"))
         named = texts.select(F.col("doc_id").alias("set_id"), "text")
         thin = partial(in_few_tasks, row_count=sets.count())
-        members = join_lookup(named, as_lookup(thin(families.join(copies, "set_id"))), ["set_id"])
+        members = join_by_number(named, as_lookup(thin(families.join(copies, "set_id"))), "set_id")
         links = space.keep(self._exact_links(members, space, count_links))
 
         counts = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
@@ -142,9 +142,10 @@ class JaccardJoin:
         # Where only classes matter, a link to the centre is enough to belong to the core.
         threshold = Fraction(str(self.threshold))
         closeness = (1 + threshold) / 2 if count_links else threshold
-        core = pin(self._near(members, join_lookup(members, centres, how="left_semi"), closeness))
+        leaders = join_by_number(members, centres, "set_id", "left_semi")
+        core = pin(self._near(members, leaders, closeness))
         sizes = as_lookup(core.groupBy("other").agg(F.sum("copies").alias("rows")))
-        within_core = join_lookup(core, sizes, ["other"]).select(
+        within_core = join_by_number(core, sizes, "other").select(
             "set_id", "other", (F.col("rows") - F.col("copies")).alias("n_links")
         )
         return self._compare_blocks(members, core).unionByName(within_core)
@@ -175,7 +176,7 @@ class JaccardJoin:
             is_centre, F.sequence(F.lit(0), F.col("blocks") - 1)
         ).otherwise(own_block)
         dealt = (
-            join_lookup(members, as_lookup(plan), ["family"])
+            join_by_number(members, as_lookup(plan), "family")
             .withColumn("block", F.explode(to_blocks))
             .repartition("family", "block")
             .sortWithinPartitions("family", "block", is_centre.desc())
@@ -185,7 +186,7 @@ class JaccardJoin:
     def _compare_blocks(self, members: DataFrame, core: DataFrame) -> DataFrame:
         """Compare each block of a family's rim with itself, the other rim blocks and its core."""
         marks = as_lookup(core.select("set_id", F.lit(True).alias("in_core")))
-        members = join_lookup(members, marks, ["set_id"], "left").fillna(False, "in_core")
+        members = join_by_number(members, marks, "set_id", "left").fillna(False, "in_core")
         in_core, rim_blocks = F.col("in_core"), F.col("rim_blocks")
         plan = members.groupBy("family").agg(
             self._blocks(~in_core).alias("rim_blocks"), self._blocks(in_core).alias("core_blocks")
@@ -197,7 +198,7 @@ class JaccardJoin:
         partners = F.when(in_core, rim_blocks).otherwise(rim_blocks + F.col("core_blocks"))
         tile = ["family", "low", "high"]
         tiles = (
-            join_lookup(members, as_lookup(plan.where(rim_blocks > 0)), ["family"])
+            join_by_number(members, as_lookup(plan.where(rim_blocks > 0)), "family")
             .withColumn("block", own)
             .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
             .withColumns(
