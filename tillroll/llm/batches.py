@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -36,10 +37,22 @@ def map_batches(
             yield pa.record_batch(typed, schema=fields)
         # Workers outlive their tasks, and would keep the memory of the largest one.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
 
+@contextmanager
+def shared_allocator() -> Iterator[None]:
+    """Let Arrow reuse the memory that NumPy and tokenizers free, instead of keeping its own."""
+    before = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(before)
+
+
 def map_texts(
     rows: DataFrame,
     measure: Callable[[pa.RecordBatch], Columns],

@@ -21,6 +21,7 @@ from tillroll.llm.batches import (
     bounds_of,
     map_batches,
     pack,
+    shared_allocator,
     text_chunks,
 )
 from tillroll.llm.documents import doc_id, whole_text
@@ -45,7 +46,8 @@ def cut_pieces(
 
     def cut(batches: Batches) -> Iterator[list]:
         for chunk in text_chunks(batches, LOOKUP_CHUNK_BYTES):
-            ids, bounds = encode_texts(chunk["text"], tokenizer_path, end_id)
+            with shared_allocator():
+                ids, bounds = encode_texts(chunk["text"], tokenizer_path, end_id)
             counts = -(-np.diff(bounds) // capacity)
             owners = np.repeat(np.arange(len(chunk)), counts)
             pieces = np.arange(len(owners)) - bounds_of(counts)[owners]
