@@ -18,8 +18,12 @@ from tillroll.runtime.session import session_settings
 from tillroll.runtime.storage import unique_name
 
 # A batch on its way to Python is held several times outside the heap, which the other stages have
-# filled by then. Small batches leave an executor room for both. No result depends on their size.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+# filled by then, and a scan holds a batch's texts in one array. Small batches leave an executor
+# room for both. No result depends on their size.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
-    return Decontaminator().drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    with session_settings(spark, SMALL_BATCHES):
+        return Decontaminator().drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
