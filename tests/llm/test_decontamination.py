@@ -1,16 +1,54 @@
 """Benchmark items are found wherever they stand, and nothing else is."""
 
+import math
 import random
+from collections import Counter
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, edited, frame, odd_rows, prose
 from tillroll.llm import simhash
 from tillroll.llm.decontamination import Decontaminator
+from tillroll.operators import joins
 
 ITEMS = {words: prose(1000 + words, words) for words in (8, 14, 15, 22, 30, 31, 59, 63, 200)}
 BENCHMARK = "item_id bigint, text string"
 
 
+def brute_force(texts, items, threshold=0.5):
+    """The best of all spans, for each text and item that match."""
+
+    def words_of(text):
+        return text.upper().replace(".", "").split()
+
+    def shingles(words):
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    def weight(some):
+        return sum(math.ceil(1000 * math.log1p(len(items) / (spread[it] or 1))) for it in some)
+
+    wanted = {item_id: shingles(words_of(item)) for item_id, item in items.items()}
+    spread, matches = Counter(it for own in wanted.values() for it in own), []
+    for doc_id, words in enumerate(map(words_of, texts)):
+        present = shingles(words)
+        for item_id, own in wanted.items():
+            if own.isdisjoint(present):
+                continue
+            size, spans = len(words_of(items[item_id])), []
+            for start in range(1 - size, len(words)):
+                found = shingles(words[max(start, 0) : start + size])
+                spans.append((max(start, 0), weight(found & own) / weight(found | own)))
+            matches.append((doc_id, item_id, *max(spans, key=lambda span: span[1])))
+    return [match for match in matches if match[-1] >= threshold]
+
+
+def assert_equals_brute_force(spark, texts, items, **settings):
+    search = Decontaminator(**settings)
+    docs, benchmark = documents(spark, enumerate(texts)), frame(spark, items.items(), BENCHMARK)
+    expected = brute_force(texts, items, search.threshold)
+    assert len(expected) > len(texts) / 3
+    assert_same_rows(search.matches(docs, benchmark).drop("text_hash"), expected)
+
+
 def test_fingerprints_are_the_majority_of_their_words_hashes(spark):
     coarse = simhash.doubled(simhash.chunk_tallies("words", 4))
     chunks = simhash.window_chunks("tallies", "1", "5")
@@ -82,3 +120,23 @@ def test_no_items_and_no_documents(spark):
     assert_same_rows(report, [(1, False, 0, None, None, None)])
     benchmark = frame(spark, ITEMS.items(), BENCHMARK)
     assert Decontaminator().report(documents(spark, []), benchmark).collect() == []
+
+
+def test_edited_copies_of_any_length_and_offset_equal_brute_force(spark):
+    # The items and their deliberately altered copies are made up for the test.
+    rng, items = random.Random(1), {n: prose(2000 + n, n) for n in (*range(8, 65), 127, 200)}
+    texts = [
+        f"{prose(n, n)} {edited(item, *rng.sample(range(words), edits))} {prose(n + 50, n % 7)}"
+        for words, item in items.items()
+        for edits in (1, 2, 3)
+        for n in range(16)
+    ]
+    assert_equals_brute_force(spark, texts, items)
+
+
+def test_repeated_and_shared_shingles_in_slices_and_shuffle_joins(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    rng = random.Random(2)
+    items = {words: " ".join(rng.choices("ab", k=words)) for words in range(8, 30, 2)}
+    texts = [" ".join(rng.choices("ab", k=words)) for words in range(0, 120, 3)]
+    assert_equals_brute_force(spark, texts, items, threshold=0.4, index_bytes=2000)

@@ -1,12 +1,12 @@
 """Finding benchmark items inside documents, with Spark's own functions only.
 
-Each item gets a window of its own size, less the slack that lets one window of a document fall
-wholly inside any copy of it. Documents are fingerprinted in windows of those sizes, a chunk of a
-few words apart; items are fingerprinted at every offset. A verbatim copy thus always yields two
-equal fingerprints, and an edited copy close ones. A join on blocks of bits finds all fingerprints
-within a Hamming radius. The item-sized span around each such window is then compared exactly.
+A span that matches an item shares at least the threshold's part of the item's weight. It thus holds
+one of the item's heaviest shingles, if so many are taken that the rest weigh too little (the prefix
+filter of Chaudhuri, Ganti and Kaushik, 2006). Every shingle of a document is looked up among those,
+and every item-sized span around a hit is compared exactly. The result is that of comparing all
+spans with all items, wherever a copy stands and however it was edited or cut off.
 
-The corpus is only scanned: its texts and fingerprints are never shuffled.
+The corpus is only scanned: no more than the shingles around hits are shuffled.
 """
 
 from __future__ import annotations
@@ -14,60 +14,55 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm import simhash
 from tillroll.llm.arrays import let, places
 from tillroll.llm.documents import ROW_KEY, doc_id, join_by_number, text_hash, whole_text, without
-from tillroll.operators.frames import sum_or_zero, union_all
-from tillroll.operators.joins import as_lookup, join_lookup
+from tillroll.operators.frames import union_all
+from tillroll.operators.joins import Lookup, as_lookup, join_lookup, lookup_with
 from tillroll.runtime.scratch import pin, pin_with
 
 _INDEX_ROW_BYTES = 48
-_CANDIDATES = "text_hash bigint, item bigint, start int, n_words int"
+_CANDIDATES = "text_hash bigint, item bigint, length int, first int, last int"
+_STRETCH_KEY = (*ROW_KEY, "item", "first")
 
 # Runs of letters and digits. Upper case folds more spellings than lower, such as ß and SS.
 _WORDS = r"regexp_extract_all(upper(text), r'[\p{L}\p{M}\p{N}]+', 0)"
 
 
-def _window_shape(n_words: Column) -> dict[str, Column]:
-    """The chunks of an item's window: as many as fit into the item however they are aligned."""
-    stride = F.lit(1)
-    for power in range(1, simhash.LONGEST_CHUNK.bit_length()):
-        stride = F.when(n_words + 1 >= 4 * 2**power, 2**power).otherwise(stride)
-    chunks = F.least(F.floor((n_words + 1) / stride) - 1, F.lit(simhash.MOST_CHUNKS))
-    return {"stride": stride, "chunks": chunks.cast("int")}
+def _weighted(shingles: DataFrame, common: Lookup, n_items: int) -> DataFrame:
+    """Give each ``shingle`` its ``weight``. ``common`` counts those that several items have."""
+    weight = F.ceil(1000 * F.log1p(n_items / F.coalesce("count", F.lit(1))))
+    counted = join_by_number(shingles, common, "shingle", "left")
+    return counted.withColumn("weight", weight).drop("count")
 
 
 @dataclass(frozen=True)
 class Decontaminator:
     """Finds the items of a benchmark (``item_id``, ``text``), ignoring case and punctuation.
 
-    A window whose fingerprint is within ``radius`` bits of an item's is a candidate; ``blocks``
-    only trades the index's size against its selectivity. It is a match if the weighted Jaccard
-    similarity of the item's and the span's ``shingle_words``-word shingles reaches ``threshold``. A
-    shingle weighs less the more items have it, so that a shared instruction alone makes no match.
+    A span has as many words as the item, or fewer at a document's ends. It is a match if the
+    weighted Jaccard similarity of the item's and the span's ``shingle_words``-word shingles reaches
+    ``threshold``, and no match is missed. A shingle weighs less the more items have it, so that a
+    shared instruction alone makes no match.
 
     Items with fewer than ``min_words`` words, null and empty ones too, would turn up by chance and
-    are ignored. Items with the same words are one, under the smallest id. One of over 126 words is
-    searched by all its 96-word windows and compared whole. The index is broadcast in slices of
-    about ``index_bytes``, with a scan of the corpus for each.
+    are ignored. Items with the same words are one, under the smallest id. The index is broadcast in
+    slices of about ``index_bytes``, with a scan of the corpus for each.
 
     A null or empty document matches nothing, and a long one is searched whole. Null and repeated
     ids are handed on.
     """
 
-    radius: int = 5
-    blocks: int = 3
     shingle_words: int = 5
     threshold: float = 0.5
     min_words: int = 8
     index_bytes: int = 128 * 1024 * 1024
 
     def __post_init__(self) -> None:
-        if self.blocks < 2 or not 0 < self.shingle_words <= self.min_words:
-            raise ValueError("it takes two blocks or more, and items of at least one shingle")
+        if not (0 < self.threshold <= 1 and 0 < self.shingle_words <= self.min_words):
+            raise ValueError("it takes a threshold in (0, 1], and items of at least one shingle")
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The best span for each distinct document and item that match, the first of equal ones:
@@ -76,18 +71,27 @@ class Decontaminator:
             benchmark.select("item_id", whole_text())
             .groupBy(F.expr(_WORDS).alias("words"))
             .agg(F.min("item_id").alias("item_id"))
-            .withColumns({"item": F.xxhash64("words"), "n_words": F.size("words")})
-            .where(F.col("n_words") >= self.min_words)
+            .where(F.size("words") >= self.min_words)
+            .select(
+                "item_id",
+                F.xxhash64("words").alias("item"),
+                (F.size("words") - self.shingle_words + 1).alias("length"),
+                F.array_distinct(self._shingles(F.col("words"))).alias("wanted"),
+            )
+        )
+        items, n_items = pin_with(items, F.count("*"))
+        shingles = items.select("item", "length", F.explode("wanted").alias("shingle"))
+        common = as_lookup(shingles.groupBy("shingle").count().where("count > 1"))
+        shingles, n_indexed = lookup_with(
+            self._ranked(_weighted(shingles, common, n_items)), F.count_if("indexed")
         )
-        items, shapes, n_items, n_windows = pin_with(
-            items.withColumns(_window_shape(F.col("n_words"))),
-            F.collect_set(F.array("stride", "chunks")),
-            F.count("*"),
-            sum_or_zero(F.expr("n_words - stride * chunks + 1")),
+        sums = shingles.rows.groupBy("item").agg(
+            F.sum("weight").alias("item_weight"), F.count_if("needed").alias("fewest")
         )
         texts = docs.select(doc_id(), text_hash(), whole_text())
-        candidates = self._candidates(texts, items, sorted(map(tuple, shapes)), n_windows)
-        return self._verified(texts, candidates, items, n_items)
+        candidates = self._candidates(texts, shingles.rows.where("indexed"), n_indexed)
+        found = self._stretches(texts, candidates, as_lookup(items.join(sums, "item")))
+        return self._best_spans(_weighted(found, common, n_items), shingles)
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``contaminated``, ``n_items``, and ``item_id``,
@@ -112,118 +116,95 @@ class Decontaminator:
         """The rows that match no item, unchanged."""
         return without(docs, self.matches(docs, benchmark))
 
-    def _candidates(
-        self, texts: DataFrame, items: DataFrame, shapes: list[tuple[int, int]], n_windows: int
-    ) -> DataFrame:
-        """Where an item would start in a text, for each pair of windows within the radius."""
-        if not shapes:
-            return texts.sparkSession.createDataFrame([], _CANDIDATES)
-        flips = simhash.block_flips(self.radius, self.blocks)
-        slices = math.ceil(
-            n_windows * self.blocks * len(flips) * _INDEX_ROW_BYTES / self.index_bytes
+    def _shingles(self, words: Column) -> Column:
+        """The hash of the shingle at each place."""
+
+        def of(bound: Column) -> Column:
+            return F.transform(
+                places(F.size(bound) - self.shingle_words + 1),
+                lambda at: F.xxhash64(*(bound[at + step] for step in range(self.shingle_words))),
+            )
+
+        return let(words, of)
+
+    def _ranked(self, shingles: DataFrame) -> DataFrame:
+        """Mark each item's heaviest shingles. A match holds one of those that are ``indexed``, and
+        shares at least as many as are ``needed``."""
+        item = Window.partitionBy("item")
+        heaviest_first = item.orderBy(F.desc("weight"), "shingle")
+        whole = F.sum("weight").over(item)
+        before = F.sum("weight").over(heaviest_first) - F.col("weight")
+        return shingles.select(
+            "*",
+            ((whole - before) / whole >= self.threshold).alias("indexed"),
+            (before / whole < self.threshold).alias("needed"),
         )
-        index, probes = self._index(items, flips), self._probes(texts, shapes)
-        distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
+
+    def _candidates(self, texts: DataFrame, index: DataFrame, n_indexed: int) -> DataFrame:
+        """Ranges from a ``first`` to a ``last`` start, which cover all spans with a shingle of the
+        ``index``. An item's spans have ``length`` shingles."""
+        if not n_indexed:
+            return texts.sparkSession.createDataFrame([], _CANDIDATES)
+        slices = math.ceil(n_indexed * _INDEX_ROW_BYTES / self.index_bytes)
+        shingles = F.posexplode(self._shingles(F.expr(_WORDS))).alias("place", "shingle")
+        probes = texts.select("text_hash", shingles)
+        first = (F.min("place") - F.col("length") + 1).alias("first")
 
         def search(number: int) -> DataFrame:
-            own = index.where(F.pmod(F.xxhash64("item", "offset"), F.lit(slices)) == number)
-            close = probes.join(F.broadcast(own), "key").where(distance <= self.radius)
-            start = (F.col("window_start") - F.col("offset")).alias("start")
-            return pin(close.select("text_hash", "item", start, "n_words").distinct())
+            own = index.where(F.pmod(F.xxhash64("item", "shingle"), F.lit(slices)) == number)
+            hits = probes.join(F.broadcast(own.select("shingle", "item", "length")), "shingle")
+            near = hits.groupBy("text_hash", "item", "length", F.expr("place div length AS part"))
+            return pin(near.agg(first, F.max("place").alias("last")).drop("part"))
 
         return union_all(map(search, range(slices)))
 
-    def _keys(self, print_bits: str) -> Column:
-        shape = f"stride * {simhash.MOST_CHUNKS + 1} + chunks"
-        return F.explode(F.expr(simhash.block_keys(print_bits, shape, self.blocks)))
+    def _stretches(self, texts: DataFrame, candidates: DataFrame, items: Lookup) -> DataFrame:
+        """Each ``shingle`` under a candidate's spans, with its ``place``. Stretches that as a whole
+        share too few with the item are left out."""
 
-    def _index(self, items: DataFrame, flips: list[int]) -> DataFrame:
-        size = F.col("stride") * F.col("chunks")
-        return (
-            items.withColumn("offset", F.explode(places(F.col("n_words") - size + 1)))
-            .withColumn("window", F.slice("words", F.col("offset") + 1, size))
-            .withColumn("item_print", F.explode(F.array(F.expr(simhash.fingerprint("window")))))
-            .withColumn("key", self._keys("item_print"))
-            .withColumn("flip", F.explode(F.expr(f"array({', '.join(map(str, flips))})")))
-            .withColumn("key", F.col("key").bitwiseXOR(F.col("flip")))
-            .select("key", "item_print", "item", "offset", "n_words")
-        )
+        def stretches(words: Column) -> Column:
+            def stretch(spot: Column) -> Column:
+                begin = F.greatest(spot["first"], F.lit(0))
+                end = spot["last"] + spot["length"] + self.shingle_words - 1
+                found = self._shingles(F.slice(words, begin + 1, end - begin)).alias("found")
+                return F.struct(*(spot[key].alias(key) for key in ("item", "first", "last")), found)
 
-    def _probes(self, texts: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
-        """A row for each block of each window's fingerprint, of all ``shapes``."""
-        stride, widest = shapes[0][0], shapes[-1][0]
-        finest = simhash.chunk_tallies(_WORDS, stride)
-        tallied = texts.selectExpr("text_hash", f"{finest} AS tallies_{stride}")
-        while stride < widest:
-            coarser = simhash.doubled(f"tallies_{stride}")
-            stride *= 2
-            tallied = tallied.selectExpr("*", f"{coarser} AS tallies_{stride}")
-        scales = (
-            f"struct({stride} AS stride, {chunks} AS chunks, tallies_{stride} AS tallies)"
-            for stride, chunks in shapes
-        )
-        chunks = simhash.window_chunks("tallies", "first", "chunks")
-        chunks = {f"chunk_{at}": F.expr(chunk) for at, chunk in enumerate(chunks)}
-        print_bits = simhash.window_fingerprint(list(chunks), "stride * chunks")
-        return (
-            tallied.selectExpr("text_hash", f"inline(array({', '.join(scales)}))")
-            .withColumn("first", F.explode(places(F.expr("size(tallies) - chunks + 1"))))
-            .withColumns(chunks)
-            .selectExpr("*", f"{print_bits} AS print", "first * stride AS window_start")
-            .select("text_hash", "window_start", "print", self._keys("print").alias("key"))
-        )
-
-    def _shingles(self, words: Column) -> Column:
-        def of(bound: Column) -> Column:
-            return F.transform(
-                places(F.size(bound) - self.shingle_words + 1),
-                lambda at: F.xxhash64(*(bound[at + step] for step in range(self.shingle_words))),
-            )
-
-        return F.array_distinct(let(words, of))
+            return F.transform("spots", stretch)
 
-    def _verified(
-        self, texts: DataFrame, candidates: DataFrame, items: DataFrame, n_items: int
-    ) -> DataFrame:
-        known = as_lookup(
-            items.select("item", "item_id", self._shingles(F.col("words")).alias("wanted"))
-        )
-        spread = known.rows.select(F.explode("wanted").alias("shingle")).groupBy("shingle").count()
-
-        def spans(words: Column) -> Column:
-            def span(spot: Column) -> Column:
-                own = F.transform(
-                    places(spot["n_words"]), lambda at: F.get(words, spot["start"] + at)
-                )
-                return F.struct(
-                    spot["item"].alias("item"),
-                    F.greatest(spot["start"], F.lit(0)).cast("bigint").alias("start_word"),
-                    spot["start"].alias("start"),
-                    self._shingles(F.array_compact(own)).alias("found"),
-                )
-
-            return F.transform("spots", span)
-
-        spots = F.collect_set(F.struct("item", "start", "n_words")).alias("spots")
+        spots = F.collect_set(F.struct(*candidates.drop("text_hash").columns)).alias("spots")
         suspects = as_lookup(candidates.groupBy("text_hash").agg(spots))
         compared = join_by_number(texts, suspects, "text_hash")
-        compared = compared.select(*ROW_KEY, F.inline(let(F.expr(_WORDS), spans)))
-        # Each shingle of the union stands in list 0, and those of the intersection in list 1 too.
-        lists = F.array(F.array_union("found", "wanted"), F.array_intersect("found", "wanted"))
-        shingles = (
-            join_by_number(compared, known, "item")
-            .select("*", F.posexplode(lists).alias("is_shared", "list"))
-            .withColumn("shingle", F.explode("list"))
-            .drop("found", "wanted", "list")
+        compared = compared.select(*ROW_KEY, F.inline(let(F.expr(_WORDS), stretches)))
+        enough = F.size(F.array_intersect("found", "wanted")) >= F.col("fewest")
+        return (
+            pin(join_by_number(compared, items, "item").where(enough).drop("wanted", "fewest"))
+            .dropDuplicates([*_STRETCH_KEY])
+            .select("*", F.posexplode("found").alias("place", "shingle"))
+            .withColumn("place", F.col("place") + F.greatest("first", F.lit(0)))
+            .drop("found")
         )
-        weight = F.ceil(1000 * F.log1p(n_items / F.coalesce("count", F.lit(1))))
-        similarity = F.sum(weight * F.col("is_shared")) / F.sum(weight * (1 - F.col("is_shared")))
+
+    def _best_spans(self, found: DataFrame, wanted: Lookup) -> DataFrame:
+        """Slide a span along each stretch, and add up the weights that enter and leave it."""
+        pair = F.xxhash64("item", "shingle").alias("pair")
+        pairs = wanted.narrowed(lambda rows: rows.select(pair, F.col("weight").alias("shared")))
+        found = join_by_number(found.select("*", pair), pairs, "pair", "left").fillna(0, "shared")
+
+        # A repeated shingle counts once, so it enters only when its previous occurrence has left.
+        repeats = Window.partitionBy(*_STRETCH_KEY, "shingle").orderBy("place")
+        enters = F.greatest("first", F.expr("place - length + 1"), F.lag("place").over(repeats) + 1)
+        moves = "stack(2, enters, 1, place + 1, -1) AS (start, sign)"
+        so_far = Window.partitionBy(*_STRETCH_KEY).orderBy("start")
+        shared = F.sum(F.expr("sign * shared")).over(so_far)
+        foreign = F.sum(F.expr("sign * (weight - shared)")).over(so_far)
         best = F.min(F.struct(-F.col("similarity"), "start_word", "similarity")).alias("best")
         return (
-            join_by_number(shingles, as_lookup(spread.where("count > 1")), "shingle", "left")
-            .groupBy(*ROW_KEY, "item", "item_id", "start", "start_word")
-            .agg(similarity.alias("similarity"))
+            found.withColumn("enters", enters)
+            .selectExpr("*", moves)
+            .where(F.col("start") <= F.col("last"))
+            .withColumn("similarity", shared / (F.col("item_weight") + foreign))
             .where(F.col("similarity") >= self.threshold)
+            .withColumn("start_word", F.greatest("start", F.lit(0)).cast("bigint"))
             .groupBy(*ROW_KEY, "item", "item_id")
             .agg(best)
             .select(*ROW_KEY, "item_id", "best.start_word", "best.similarity")
