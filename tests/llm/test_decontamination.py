@@ -21,21 +21,23 @@ def brute_force(texts, items, threshold=0.5):
         return text.upper().replace(".", "").split()
 
     def shingles(words):
-        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+        return [" ".join(words[at : at + 5]) for at in range(len(words) - 4)]
 
     def weight(some):
-        return sum(math.ceil(1000 * math.log1p(len(items) / (spread[it] or 1))) for it in some)
+        return len(some - common) * weights[1] + sum(weights[spread[it]] for it in some & common)
 
-    wanted = {item_id: shingles(words_of(item)) for item_id, item in items.items()}
+    wanted = {item_id: set(shingles(words_of(item))) for item_id, item in items.items()}
     spread, matches = Counter(it for own in wanted.values() for it in own), []
+    common = {it for it in spread if spread[it] > 1}
+    weights = {n: math.ceil(1000 * math.log1p(len(items) / n)) for n in (1, *spread.values())}
     for doc_id, words in enumerate(map(words_of, texts)):
         present = shingles(words)
         for item_id, own in wanted.items():
             if own.isdisjoint(present):
                 continue
-            size, spans = len(words_of(items[item_id])), []
-            for start in range(1 - size, len(words)):
-                found = shingles(words[max(start, 0) : start + size])
+            size, spans = len(words_of(items[item_id])) - 4, []
+            for start in range(1 - size, len(present)):
+                found = set(present[max(start, 0) : start + size])
                 spans.append((max(start, 0), weight(found & own) / weight(found | own)))
             matches.append((doc_id, item_id, *max(spans, key=lambda span: span[1])))
     return [match for match in matches if match[-1] >= threshold]
@@ -140,3 +142,16 @@ def test_repeated_and_shared_shingles_in_slices_and_shuffle_joins(spark, monkeyp
     items = {words: " ".join(rng.choices("ab", k=words)) for words in range(8, 30, 2)}
     texts = [" ".join(rng.choices("ab", k=words)) for words in range(0, 120, 3)]
     assert_equals_brute_force(spark, texts, items, threshold=0.4, index_bytes=2000)
+
+
+def test_cut_off_copies_at_every_offset_equal_brute_force(spark):
+    # The items and their deliberately shortened copies are made up for the test.
+    texts = [
+        f"{prose(n, n)} {' '.join(part)} {prose(n + 50, after)}"
+        for words, item in ITEMS.items()
+        for kept in (words * percent // 100 for percent in (60, 70, 75, 80, 90))
+        for part in (item.split()[:kept], item.split()[-kept:])
+        for n in range(16)
+        for after in (0, 20)
+    ]
+    assert_equals_brute_force(spark, texts, ITEMS)
