@@ -74,6 +74,14 @@ def test_pairs_exactly_at_the_threshold_and_odd_rows(spark):
     assert_same_rows(JaccardJoin().classes(documents(spark, [*odd_rows(), *pairs])), expected)
 
 
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    one, two, three = (prose(seed, 200) for seed in (1, 2, 3))
+    rows = [(1, one), (1, two), (2, edited(one, 9)), (3, edited(two, 9))]
+    rows += [(4, three), (4, edited(three, 9))]
+    expected = [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 4, 1), (4, 4, 1)]
+    assert_same_rows(JaccardJoin().classes(documents(spark, rows)), expected)
+
+
 def test_no_documents_give_no_classes(spark):
     assert JaccardJoin().classes(documents(spark, [])).collect() == []
 

@@ -90,33 +90,36 @@ class JaccardJoin:
         texts = docs.select(doc_id(), text_hash(), whole_text())
         schema = "set_key binary, tokens binary, bits binary"
         sketches = space.keep(map_texts(texts, self._sketch, schema))
+        # One id may stand on several texts, so sets get numbers of their own, fixed by storing.
         sets = space.keep(
             sketches.where(F.isnotnull("doc_id"))
             .groupBy("set_key", "tokens", "bits")
-            .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
+            .agg(F.min(F.struct(*ROW_KEY)).alias("first"), F.count("*").alias("copies"))
+            .withColumn("set_id", F.monotonically_increasing_id())
         )
         families = chosen_path.candidate_families(
             sets, space, self.threshold, self.recall, self.small_bucket, self.depth
         )
-        copies = sets.groupBy("set_id").agg(F.sum("copies").alias("copies"))
-        named = texts.select(F.col("doc_id").alias("set_id"), "text")
+        firsts = sets.selectExpr("set_id", "copies", "first.doc_id AS first_id", "first.text_hash")
         thin = partial(in_few_tasks, row_count=sets.count())
-        members = join_by_number(named, as_lookup(thin(families.join(copies, "set_id"))), "set_id")
+        wanted = as_lookup(thin(families.join(firsts, "set_id")))
+        members = join_by_number(texts, wanted, "text_hash")
+        # A range keeps the join on one number; equality would be merged into its keys.
+        members = members.where("doc_id <= first_id").drop(*ROW_KEY, "first_id")
         links = space.keep(self._exact_links(members, space, count_links))
 
+        roots = connected_components(_between_documents(links, wanted)).toDF("first_id", "root")
         counts = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
         linked = (
-            sets.select("set_key", "set_id", "copies")
+            sets.selectExpr("set_key", "set_id", "copies", "first.doc_id AS first_id")
             .join(counts, "set_id", "left")
-            .join(
-                connected_components(links.drop("n_links")).toDF("set_id", "root"), "set_id", "left"
-            )
+            .join(roots, "first_id", "left")
+            .where("copies > 1 OR n_links > 0 OR root IS NOT NULL")
             .select(
                 "set_key",
-                F.coalesce("root", "set_id").alias("class_id"),
+                F.coalesce("root", "first_id").alias("class_id"),
                 (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             )
-            .where("n_links > 0")
         )
         keys = sketches.drop("tokens", "bits")
         found = join_lookup(keys, as_lookup(thin(linked)), ["set_key"], "left")
@@ -234,6 +237,15 @@ class JaccardJoin:
         return [column[n_links > 0] for column in (ids, others, n_links)]
 
 
+def _between_documents(links: DataFrame, sets: Lookup) -> DataFrame:
+    """The two ends of each link, with the ``first_id`` of a set in place of its number."""
+    ids = sets.narrowed(lambda rows: rows.selectExpr("set_id AS number", "first_id"))
+    for end in ("set_id", "other"):
+        links = join_by_number(links.withColumnRenamed(end, "number"), ids, "number")
+        links = links.drop("number").withColumnRenamed("first_id", end)
+    return links.select("set_id", "other")
+
+
 def _reaches(shared: np.ndarray, size_sums: np.ndarray, similarity: Fraction) -> np.ndarray:
     """Whether Jaccard similarities reach a bound. Whole numbers decide, so ties count."""
     return shared * similarity.denominator >= (size_sums - shared) * similarity.numerator
