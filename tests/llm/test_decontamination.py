@@ -155,3 +155,17 @@ def test_cut_off_copies_at_every_offset_equal_brute_force(spark):
         for after in (0, 20)
     ]
     assert_equals_brute_force(spark, texts, ITEMS)
+
+
+def test_short_and_unspaced_items_are_found_and_the_rest_reported(spark, caplog):
+    # These questions and the texts around them are made up for the test.
+    spaced = [*(prose(3000 + n, n) for n in (5, 6, 7)), "Define photosynthesis briefly", "ACGT" * 9]
+    unspaced = ["小明有三个苹果又买了五个现在一共有几个", "แมวสามตัวกินปลาห้าตัวเหลือปลากี่ตัว"]
+    texts = [f"one two {item} three" for item in spaced] + [f"请问{item}谢谢" for item in unspaced]
+    clean = [(20, "twice over"), (21, "define photosynthesis fully"), (22, "小明有三个朋友都在北京")]
+    items = [*enumerate([*spaced, *unspaced]), (30, "twice over"), (31, None)]
+    search, benchmark = Decontaminator(), frame(spark, items, BENCHMARK)
+    report = search.report(documents(spark, [*enumerate(texts), *clean]), benchmark)
+    assert_same_rows(report.where("contaminated"), [(n, True, 1, n, 2, 1.0) for n in range(7)])
+    assert_same_rows(search.skipped_items(benchmark), [(30, "twice over"), (31, "")])
+    assert "2 benchmark items are too short" in caplog.text

@@ -11,6 +11,7 @@ The corpus is only scanned: no more than the shingles around hits are shuffled.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -23,12 +24,39 @@ from tillroll.operators.frames import union_all
 from tillroll.operators.joins import Lookup, as_lookup, join_lookup, lookup_with
 from tillroll.runtime.scratch import pin, pin_with
 
+log = logging.getLogger(__name__)
+
 _INDEX_ROW_BYTES = 48
-_CANDIDATES = "text_hash bigint, item bigint, length int, first int, last int"
+_CANDIDATES = "text_hash bigint, item bigint, width int, length int, first int, last int"
 _STRETCH_KEY = (*ROW_KEY, "item", "first")
 
-# Runs of letters and digits. Upper case folds more spellings than lower, such as ß and SS.
-_WORDS = r"regexp_extract_all(upper(text), r'[\p{L}\p{M}\p{N}]+', 0)"
+# Scripts without spaces: Thai, Lao, Burmese, Khmer, Tai, Balinese, Javanese, kana, Han and Yi.
+_UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{1950}-\x{1AAF}\x{1B00}-\x{1B7F}"
+    r"\x{A980}-\x{A9FF}\x{3005}-\x{312F}\x{31A0}-\x{A4CF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}"
+    r"\x{20000}-\x{3FFFF}"
+)
+# A run of letters and digits, or one letter of a script without spaces. Naming ASCII is faster.
+_WORD = r"[A-Z0-9[\p{L}\p{M}\p{N}&&[^" + _UNSPACED + r"]]]+|[\p{L}\p{N}]\p{M}*"
+# Upper case folds more spellings than lower, such as ß and SS.
+_WORDS = f"regexp_extract_all(upper(text), r'{_WORD}', 0)"
+
+
+def _shingles(words: Column, width: int) -> Column:
+    """The hash of the ``width`` words from each place."""
+
+    def of(bound: Column) -> Column:
+        return F.transform(
+            places(F.size(bound) - width + 1),
+            lambda at: F.xxhash64(*(bound[at + step] for step in range(width))),
+        )
+
+    return let(words, of)
+
+
+def _shingles_by(words: Column, width: Column, widths: list[int]) -> Column:
+    """``_shingles`` for a ``width`` that differs by row, and is one of ``widths``."""
+    return F.coalesce(*(F.when(width == each, _shingles(words, each)) for each in widths))
 
 
 def _weighted(shingles: DataFrame, common: Lookup, n_items: int) -> DataFrame:
@@ -47,9 +75,13 @@ class Decontaminator:
     ``threshold``, and no match is missed. A shingle weighs less the more items have it, so that a
     shared instruction alone makes no match.
 
-    Items with fewer than ``min_words`` words, null and empty ones too, would turn up by chance and
-    are ignored. Items with the same words are one, under the smallest id. The index is broadcast in
-    slices of about ``index_bytes``, with a scan of the corpus for each.
+    In scripts without spaces, each letter counts as a word. An item that is shorter than a shingle
+    must occur word for word. Items with fewer than ``min_words`` words and also fewer than
+    ``min_letters`` letters and digits, null and empty ones too, would turn up by chance. They are
+    not searched: a warning counts them, and ``skipped_items`` lists them.
+
+    Items with the same words are one, under the smallest id. The index is broadcast in slices of
+    about ``index_bytes``, with a scan of the corpus for each.
 
     A null or empty document matches nothing, and a long one is searched whole. Null and repeated
     ids are handed on.
@@ -57,30 +89,40 @@ class Decontaminator:
 
     shingle_words: int = 5
     threshold: float = 0.5
-    min_words: int = 8
+    min_words: int = 5
+    min_letters: int = 16
     index_bytes: int = 128 * 1024 * 1024
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.shingle_words <= self.min_words):
-            raise ValueError("it takes a threshold in (0, 1], and items of at least one shingle")
+        if not (0 < self.threshold <= 1 and self.shingle_words > 0 and self.min_words > 0):
+            raise ValueError("threshold must be in (0, 1], shingle_words and min_words positive")
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The best span for each distinct document and item that match, the first of equal ones:
         ``doc_id``, ``text_hash``, ``item_id``, ``start_word`` (from 0) and ``similarity``."""
+        width = F.least(F.size("words"), F.lit(self.shingle_words))
+        items, widths, n_skipped = pin_with(
+            self._items(benchmark).drop("text"),
+            F.collect_set(F.when(F.col("searched"), width)),
+            F.count_if(~F.col("searched")),
+        )
+        if n_skipped:
+            log.warning("%d benchmark items are too short to be searched", n_skipped)
+        widths = sorted(widths) or [self.shingle_words]
         items = (
-            benchmark.select("item_id", whole_text())
-            .groupBy(F.expr(_WORDS).alias("words"))
+            items.where("searched")
+            .groupBy("words")
             .agg(F.min("item_id").alias("item_id"))
-            .where(F.size("words") >= self.min_words)
             .select(
                 "item_id",
                 F.xxhash64("words").alias("item"),
-                (F.size("words") - self.shingle_words + 1).alias("length"),
-                F.array_distinct(self._shingles(F.col("words"))).alias("wanted"),
+                width.alias("width"),
+                (F.size("words") - width + 1).alias("length"),
+                F.array_distinct(_shingles_by(F.col("words"), width, widths)).alias("wanted"),
             )
         )
         items, n_items = pin_with(items, F.count("*"))
-        shingles = items.select("item", "length", F.explode("wanted").alias("shingle"))
+        shingles = items.select("item", "width", "length", F.explode("wanted").alias("shingle"))
         common = as_lookup(shingles.groupBy("shingle").count().where("count > 1"))
         shingles, n_indexed = lookup_with(
             self._ranked(_weighted(shingles, common, n_items)), F.count_if("indexed")
@@ -89,8 +131,8 @@ class Decontaminator:
             F.sum("weight").alias("item_weight"), F.count_if("needed").alias("fewest")
         )
         texts = docs.select(doc_id(), text_hash(), whole_text())
-        candidates = self._candidates(texts, shingles.rows.where("indexed"), n_indexed)
-        found = self._stretches(texts, candidates, as_lookup(items.join(sums, "item")))
+        candidates = self._candidates(texts, shingles.rows.where("indexed"), n_indexed, widths)
+        found = self._stretches(texts, candidates, as_lookup(items.join(sums, "item")), widths)
         return self._best_spans(_weighted(found, common, n_items), shingles)
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -116,16 +158,16 @@ class Decontaminator:
         """The rows that match no item, unchanged."""
         return without(docs, self.matches(docs, benchmark))
 
-    def _shingles(self, words: Column) -> Column:
-        """The hash of the shingle at each place."""
-
-        def of(bound: Column) -> Column:
-            return F.transform(
-                places(F.size(bound) - self.shingle_words + 1),
-                lambda at: F.xxhash64(*(bound[at + step] for step in range(self.shingle_words))),
-            )
+    def skipped_items(self, benchmark: DataFrame) -> DataFrame:
+        """``item_id`` and ``text`` of the items that are too short to be searched."""
+        return self._items(benchmark).where("NOT searched").select("item_id", "text")
 
-        return let(words, of)
+    def _items(self, benchmark: DataFrame) -> DataFrame:
+        """Each item with its ``words``, and whether they are enough to be ``searched``."""
+        n_words, n_letters = F.size("words"), F.length(F.array_join("words", ""))
+        enough = (n_words >= self.min_words) | (n_letters >= max(self.min_letters, 1))
+        items = benchmark.select("item_id", whole_text()).withColumn("words", F.expr(_WORDS))
+        return items.withColumn("searched", enough)
 
     def _ranked(self, shingles: DataFrame) -> DataFrame:
         """Mark each item's heaviest shingles. A match holds one of those that are ``indexed``, and
@@ -140,33 +182,40 @@ class Decontaminator:
             (before / whole < self.threshold).alias("needed"),
         )
 
-    def _candidates(self, texts: DataFrame, index: DataFrame, n_indexed: int) -> DataFrame:
+    def _candidates(
+        self, texts: DataFrame, index: DataFrame, n_indexed: int, widths: list[int]
+    ) -> DataFrame:
         """Ranges from a ``first`` to a ``last`` start, which cover all spans with a shingle of the
-        ``index``. An item's spans have ``length`` shingles."""
+        ``index``. An item's spans have ``length`` shingles of ``width`` words."""
         if not n_indexed:
             return texts.sparkSession.createDataFrame([], _CANDIDATES)
         slices = math.ceil(n_indexed * _INDEX_ROW_BYTES / self.index_bytes)
-        shingles = F.posexplode(self._shingles(F.expr(_WORDS))).alias("place", "shingle")
-        probes = texts.select("text_hash", shingles)
+        lists = let(F.expr(_WORDS), lambda words: F.array(*(_shingles(words, n) for n in widths)))
+        probes = texts.select("text_hash", F.explode(lists).alias("shingles"))
+        probes = probes.select("text_hash", F.posexplode("shingles").alias("place", "shingle"))
+        item = ["item", "width", "length"]
         first = (F.min("place") - F.col("length") + 1).alias("first")
 
         def search(number: int) -> DataFrame:
             own = index.where(F.pmod(F.xxhash64("item", "shingle"), F.lit(slices)) == number)
-            hits = probes.join(F.broadcast(own.select("shingle", "item", "length")), "shingle")
-            near = hits.groupBy("text_hash", "item", "length", F.expr("place div length AS part"))
+            hits = probes.join(F.broadcast(own.select("shingle", *item)), "shingle")
+            near = hits.groupBy("text_hash", *item, F.expr("place div length AS part"))
             return pin(near.agg(first, F.max("place").alias("last")).drop("part"))
 
         return union_all(map(search, range(slices)))
 
-    def _stretches(self, texts: DataFrame, candidates: DataFrame, items: Lookup) -> DataFrame:
+    def _stretches(
+        self, texts: DataFrame, candidates: DataFrame, items: Lookup, widths: list[int]
+    ) -> DataFrame:
         """Each ``shingle`` under a candidate's spans, with its ``place``. Stretches that as a whole
         share too few with the item are left out."""
 
         def stretches(words: Column) -> Column:
             def stretch(spot: Column) -> Column:
                 begin = F.greatest(spot["first"], F.lit(0))
-                end = spot["last"] + spot["length"] + self.shingle_words - 1
-                found = self._shingles(F.slice(words, begin + 1, end - begin)).alias("found")
+                end = spot["last"] + spot["length"] + spot["width"] - 1
+                own = F.slice(words, begin + 1, end - begin)
+                found = _shingles_by(own, spot["width"], widths).alias("found")
                 return F.struct(*(spot[key].alias(key) for key in ("item", "first", "last")), found)
 
             return F.transform("spots", stretch)
