@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tillroll.analytics import queries, recommendations
 from tillroll.analytics.baskets import frequent_sets
 from tillroll.analytics.customer_models import repeat_probabilities, segment_customers
 from tillroll.analytics.regression import forecast_revenue
+from tillroll.operators.joins import as_lookup
 from tillroll.operators.staging import staged_lines
 
 CUSTOMER_LINES = "FROM ($staged_warehouse) WHERE order_date NOTNULL AND customer_id <> 'ANONYMOUS'"
@@ -199,6 +201,33 @@ def test_a_niche_behind_sixty_thousand_better_sellers_is_learned(spark):
     assert [row.product_name for row in best.collect()] == ["niche-0"]
 
 
+def test_lists_equal_scoring_the_whole_catalogue(spark, monkeypatch):
+    rng, groups = np.random.default_rng(1), recommendations.TASTE_GROUPS
+    tastes = rng.dirichlet([0.5] * 1500, groups)
+    shares = np.vstack([rng.dirichlet([spread] * groups, 20) for spread in (0.01, 0.1, 10)])
+    products, customers = [f"P-{n}" for n in range(1500)], [f"C-{n}" for n in range(60)]
+    orders = np.argsort(-shares @ tastes)
+
+    def model(name, values, **columns):
+        columns |= {f"{name}_{group}": own for group, own in enumerate(values)}
+        return as_lookup(spark.createDataFrame(pa.table(columns)))
+
+    fitted = (
+        model("taste", np.log(tastes), product_name=products),
+        model("share", shares.T, customer_id=customers, owned=[1] * 60),
+    )
+    monkeypatch.setattr(recommendations, "_fit", lambda *_: fitted)
+    bought = {"customer_id": customers, "product_name": [products[own[0]] for own in orders]}
+    lines = spark.createDataFrame(pa.table(bought))
+    lines = lines.selectExpr("*", "'A-1' AS order_id", "DATE'2024-01-08' AS order_date")
+    expected = [
+        (customer, position, products[own[position]])
+        for customer, own in zip(customers, orders)
+        for position in range(1, 11)
+    ]
+    assert_same_rows(recommendations.recommend(lines), expected)
+
+
 def test_recommendations_beat_the_best_sellers_on_held_out_days(spark, large_data):
     bought, later = purchases(large_data)
     lists = checked_lists(queries.product_recommendations(spark, large_data), bought)

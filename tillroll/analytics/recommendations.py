@@ -27,8 +27,13 @@ TOLERANCE = 2e-3
 _PRIOR_PURCHASES = 100
 # The weight of a whole history levels off towards this, so that resellers do not shape the groups.
 _HISTORY_SCALE = 15
-# A customer's candidates come from the rankings of this many of their likeliest groups.
+# A draft from this many of a customer's likeliest groups sets the score that others must reach.
 _NEAREST_GROUPS = 3
+# This part of that score is split evenly, not by share, so that far groups are hardly read.
+_EVEN_QUOTA = 0.25
+# Rankings have this many steps per unit of taste. Like the two above, it changes no result.
+_STEPS = 32
+_ROUNDING = 1e-9
 
 
 def _each_group(template: str) -> list[str]:
@@ -84,25 +89,71 @@ def _fit(purchases: DataFrame, count: int, seed: int) -> tuple[Lookup, Lookup]:
         )
 
 
-def _candidates(tastes: DataFrame, members: DataFrame, wanted: int) -> DataFrame:
-    """The tops of each customer's nearest groups, deep enough to leave ``wanted`` unbought."""
+def _rankings(tastes: DataFrame) -> tuple[Lookup, Lookup]:
+    """Each group's products by falling steps of taste, and its ``depths``: how many products it
+    has down to each step."""
     scores = f"posexplode(array({', '.join(_each_group('taste_{g}'))})) AS (taste_group, taste)"
     products = tastes.selectExpr("product_name", scores).selectExpr(
         "taste_group",
         "product_name",
-        "floor(taste * -32) AS step",
+        f"greatest(floor(taste * -{_STEPS}), 0) AS step",
         "hash(product_name) & 15 AS lot",
     )
-    offsets = bucket_offsets(products, ["step", "lot"], within=["taste_group"])
+    offsets = pin(bucket_offsets(products, ["step", "lot"], within=["taste_group"]))
     ranked = with_position(products, offsets, order_by=["product_name"])
-    ranked = as_lookup(ranked.select("taste_group", "position", "product_name"))
+    down_to = "aggregate(steps, 0L, (so_far, it) -> so_far + if(it.step <= at, it.products, 0))"
+    depths = (
+        offsets.groupBy("taste_group", "step")
+        .agg(F.sum("count").alias("products"))
+        .groupBy("taste_group")
+        .agg(F.expr("collect_list(struct(step, products)) AS steps"), F.expr("max(step) AS lowest"))
+        .selectExpr("taste_group", f"transform(sequence(0, lowest), at -> {down_to}) AS depths")
+    )
+    return as_lookup(ranked.select("taste_group", "position", "product_name")), as_lookup(depths)
+
 
+def _first_depths(members: DataFrame, wanted: int) -> DataFrame:
+    """The tops of each customer's nearest groups, deep enough to leave ``wanted`` unbought."""
     groups = ", ".join(_each_group("struct(-share_{g} AS distance, {g} AS taste_group)"))
     nearest = f"inline(slice(sort_array(array({groups})), 1, {_NEAREST_GROUPS}))"
-    lists = members.selectExpr("customer_id", "owned", nearest).drop("distance")
-    places = repeat_rows(lists, F.col("owned") + wanted).withColumnRenamed("copy_no", "position")
+    return members.selectExpr("customer_id", f"owned + {wanted} AS depth", nearest).drop("distance")
+
+
+def _sure_depths(bars: DataFrame, members: Lookup, depths: Lookup) -> DataFrame:
+    """How deep to read each group's ranking to meet every product that reaches a customer's score.
+
+    The score is split into a quota for each group. A product that reaches it gets at least the
+    quota from some group (Cao and Wang, "Efficient Top-K Query Calculation in Distributed
+    Networks", 2004). No customer reads more than the catalogue: one whole ranking holds it all.
+    """
+    shares = f"posexplode(array({', '.join(_each_group('share_{g}'))})) AS (taste_group, share)"
+    quota = f"score * ({1 - _EVEN_QUOTA}D * share + {_EVEN_QUOTA / TASTE_GROUPS}D)"
+    step = f"floor((ln(share) - ln({quota}) + {_ROUNDING}D) * {_STEPS})"
+    customer = Window.partitionBy("customer_id")
+    return (
+        join_lookup(bars, members, ["customer_id"])
+        .selectExpr("customer_id", "score", shares)
+        .selectExpr("customer_id", "taste_group", f"{step} AS step")
+        .where("step >= 0")
+        .transform(join_lookup, depths, ["taste_group"])
+        .selectExpr(
+            "customer_id",
+            "taste_group",
+            "depths[int(least(step, size(depths) - 1))] AS depth",
+            "element_at(depths, -1) AS catalogue",
+        )
+        .withColumn("whole", F.sum("depth").over(customer) >= F.col("catalogue"))
+        .withColumn("leads", F.col("taste_group") == F.min("taste_group").over(customer))
+        .where("leads OR NOT whole")
+        .selectExpr("customer_id", "if(whole, catalogue, depth) AS depth", "taste_group")
+    )
+
+
+def _candidates(lists: DataFrame, ranked: Lookup) -> DataFrame:
+    """The products down to the ``depth`` of each customer's ``taste_group``."""
+    places = repeat_rows(lists, F.col("depth")).withColumnRenamed("copy_no", "position")
     offered = join_lookup(places, ranked, ["taste_group", "position"])
-    return offered.select("customer_id", "product_name").distinct()
+    return offered.select("customer_id", "product_name")
 
 
 def recommend(
@@ -110,6 +161,7 @@ def recommend(
 ) -> DataFrame:
     """For each known customer, the ``wanted`` best products that they have not bought.
 
+    The lists are those that scoring the whole catalogue would give, with ties decided by name.
     Lines of the last ``held_out_days`` are treated as if they had not happened yet.
     """
     lines = customer_lines(staged).dropna(subset="product_name")
@@ -125,12 +177,22 @@ def recommend(
     purchases = pin(join_lookup(bought, histories, ["customer_id"]).withColumn("weight", weight))
     tastes, members = _fit(purchases, count, seed)
 
-    new = _candidates(tastes.rows, members.rows, wanted).join(bought, bought.columns, "left_anti")
-    scored = join_lookup(join_lookup(new, tastes, ["product_name"]), members, ["customer_id"])
+    ranked, depths = _rankings(tastes.rows)
     score = " + ".join(_each_group("share_{g} * exp(taste_{g})"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_name")
-    return (
-        scored.selectExpr("customer_id", "product_name", f"{score} AS score")
-        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_name")
-        .where(F.col("position") <= wanted)
-    )
+
+    def best_of(offered: DataFrame) -> DataFrame:
+        new = offered.distinct().join(bought, bought.columns, "left_anti")
+        scored = join_lookup(join_lookup(new, tastes, ["product_name"]), members, ["customer_id"])
+        return (
+            scored.selectExpr("customer_id", "product_name", f"{score} AS score")
+            .withColumn("position", F.row_number().over(best_first))
+            .where(F.col("position") <= wanted)
+        )
+
+    # A draft that is not full already holds all that its customer has not bought.
+    draft = pin(best_of(_candidates(_first_depths(members.rows, wanted), ranked)))
+    bars = draft.where(F.col("position") == wanted).select("customer_id", "score")
+    rivals = _candidates(_sure_depths(bars, members, depths), ranked)
+    best = best_of(rivals.union(draft.select(rivals.columns)))
+    return best.select("customer_id", "position", "product_name")
