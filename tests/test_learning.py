@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, fetch
+from tests.compare import assert_same_rows, fetch, plan_of
 from tests.samples import sale, sales_frame
 from tillroll.analytics import queries, recommendations
 from tillroll.analytics.baskets import frequent_sets
 from tillroll.analytics.customer_models import repeat_probabilities, segment_customers
 from tillroll.analytics.regression import forecast_revenue
+from tillroll.operators import joins
 from tillroll.operators.joins import as_lookup
 from tillroll.operators.staging import staged_lines
 
@@ -228,6 +229,29 @@ def test_lists_equal_scoring_the_whole_catalogue(spark, monkeypatch):
     assert_same_rows(recommendations.recommend(lines), expected)
 
 
+def made_up_purchases(spark, customers, products):
+    return spark.range(customers * 8).selectExpr(
+        f"concat('C-', id % {customers}) AS customer_id",
+        f"concat('P-', pmod(hash(id), {products})) AS product_name",
+        "DATE'2024-01-08' AS order_date",
+    )
+
+
+def test_a_small_model_needs_no_join_per_pass_and_no_candidate_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 20_000)
+    monkeypatch.setattr(joins, "_salted_join", lambda *_: pytest.fail("purchases were shuffled"))
+    lists = recommendations.recommend(made_up_purchases(spark, customers=3000, products=40))
+    assert "Generate" not in plan_of(lists)
+    assert lists.count() == 3000 * 10
+
+
+def test_lists_are_the_same_if_the_model_is_too_large_to_broadcast(spark, monkeypatch):
+    lines = made_up_purchases(spark, customers=200, products=150)
+    expected = recommendations.recommend(lines).collect()
+    monkeypatch.setattr(recommendations.Histories, "gather", lambda *_: None)
+    assert_same_rows(recommendations.recommend(lines), expected)
+
+
 def test_recommendations_beat_the_best_sellers_on_held_out_days(spark, large_data):
     bought, later = purchases(large_data)
     lists = checked_lists(queries.product_recommendations(spark, large_data), bought)

@@ -1,19 +1,23 @@
 """Recommend products from what customers of similar taste buy.
 
 The model is a mixture of taste groups (Breese, Heckerman and Kadie, 1998), fitted by expectation
-maximization on all purchases. It is a DataFrame with a row per product; only the groups' sizes come
-back from a pass. Every step is a join and a sum that is merged on the map side, so neither a best
-seller nor a huge account is a hot spot, and no pairs of products or customers are formed.
+maximization on all purchases. It has a row per product. While that fits a broadcast, it is taken to
+the customers' ``histories``. A larger model stays a DataFrame, and every step is a join. Either way
+sums are merged on the map side, so neither a best seller nor a huge account is a hot spot, and no
+pairs of products or customers are formed.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics.customers import customer_lines, last_order_date
+from tillroll.analytics.histories import Histories, as_matrix
 from tillroll.operators.joins import Lookup, as_lookup, join_lookup, lookup_with
 from tillroll.operators.sequencing import bucket_offsets, repeat_rows, with_position
 from tillroll.runtime.scratch import pin, pin_with
@@ -27,6 +31,7 @@ TOLERANCE = 2e-3
 _PRIOR_PURCHASES = 100
 # The weight of a whole history levels off towards this, so that resellers do not shape the groups.
 _HISTORY_SCALE = 15
+_WEIGHT = f"{_HISTORY_SCALE} / hypot(owned, {_HISTORY_SCALE}D)"
 # A draft from this many of a customer's likeliest groups sets the score that others must reach.
 _NEAREST_GROUPS = 3
 # This part of that score is split evenly, not by share, so that far groups are hardly read.
@@ -69,18 +74,26 @@ def _memberships(purchases: DataFrame, tastes: Lookup, sizes: list[float]) -> tu
     return lookup_with(customers, F.sum("fit"))
 
 
-def _fit(purchases: DataFrame, count: int, seed: int) -> tuple[Lookup, Lookup]:
-    """Tastes and memberships, starting from popularity with random tilts."""
-    prior = f"count(*) * {_PRIOR_PURCHASES / count}D"
+def _first_credits(bought: DataFrame, prior: str, seed: int) -> Lookup:
+    """Each product's ``prior``, and the credits to start from: popularity with random tilts."""
     tilt = f"exp(pmod(xxhash64({seed}, {{g}}, product_name), 3500) / 1000)"
-    credits = purchases.groupBy("product_name").agg(
-        *_aggregates(f"{prior} * {tilt} AS credit_{{g}}")
-    )
+    products = bought.groupBy("product_name").agg(F.expr(f"{prior} AS prior"))
+    return as_lookup(products.selectExpr("*", *_each_group(f"prior * {tilt} AS credit_{{g}}")))
+
+
+def _has_settled(likelihood: float, before: float) -> bool:
+    return likelihood - before <= TOLERANCE * max(abs(likelihood), 1)
+
+
+def _fit_by_joins(bought: DataFrame, credits: DataFrame, prior: str) -> tuple[Lookup, Lookup]:
+    owners = as_lookup(bought.groupBy("customer_id").agg(F.count("*").alias("owned")))
+    purchases = join_lookup(bought, owners, ["customer_id"])
+    purchases = pin(purchases.withColumn("weight", F.expr(_WEIGHT)))
     before = -math.inf
     while True:
         tastes, sizes = _as_model(credits)
         members, likelihood = _memberships(purchases, tastes, sizes)
-        if likelihood - before <= TOLERANCE * max(abs(likelihood), 1):
+        if _has_settled(likelihood, before):
             return tastes, members
         before = likelihood
         credits = join_lookup(purchases.drop("owned"), members, ["customer_id"])
@@ -89,6 +102,30 @@ def _fit(purchases: DataFrame, count: int, seed: int) -> tuple[Lookup, Lookup]:
         )
 
 
+def _fit_by_broadcast(histories: Histories, start: DataFrame) -> tuple[Lookup, Lookup]:
+    products = start.toArrow().sort_by("product_name")
+    credits, before = as_matrix(products, _each_group("credit_{g}")), -math.inf
+    while True:
+        totals = credits.sum(axis=0)
+        tastes, sizes = np.log(credits / totals), np.log(totals / totals.sum())
+        earned, likelihood = histories.credits(tastes, sizes)
+        if _has_settled(likelihood, before):
+            break
+        credits, before = as_matrix(products, ["prior"]) + earned, likelihood
+    model = pa.table([histories.names, *tastes.T], ["product_name", *_each_group("taste_{g}")])
+    members = histories.memberships(tastes, sizes, _each_group("share_{g}"))
+    return as_lookup(start.sparkSession.createDataFrame(model)), as_lookup(members)
+
+
+def _fit(
+    bought: DataFrame, histories: Histories | None, start: DataFrame, prior: str
+) -> tuple[Lookup, Lookup]:
+    """Tastes and memberships, from the credits in ``start``."""
+    if histories:
+        return _fit_by_broadcast(histories, start)
+    return _fit_by_joins(bought, start, prior)
+
+
 def _rankings(tastes: DataFrame) -> tuple[Lookup, Lookup]:
     """Each group's products by falling steps of taste, and its ``depths``: how many products it
     has down to each step."""
@@ -156,27 +193,8 @@ def _candidates(lists: DataFrame, ranked: Lookup) -> DataFrame:
     return offered.select("customer_id", "product_name")
 
 
-def recommend(
-    staged: DataFrame, wanted: int = 10, held_out_days: int = 0, seed: int = 0
-) -> DataFrame:
-    """For each known customer, the ``wanted`` best products that they have not bought.
-
-    The lists are those that scoring the whole catalogue would give, with ties decided by name.
-    Lines of the last ``held_out_days`` are treated as if they had not happened yet.
-    """
-    lines = customer_lines(staged).dropna(subset="product_name")
-    if held_out_days:
-        cutoff = F.date_sub(last_order_date(lines), held_out_days)
-        lines = lines.where(F.col("order_date") <= cutoff)
-    bought, count = pin_with(lines.select("customer_id", "product_name").distinct(), F.count("*"))
-    if not count:
-        return bought.select("customer_id", F.lit(1).alias("position"), "product_name")
-
-    histories = as_lookup(bought.groupBy("customer_id").agg(F.count("*").alias("owned")))
-    weight = _HISTORY_SCALE / F.hypot("owned", float(_HISTORY_SCALE))
-    purchases = pin(join_lookup(bought, histories, ["customer_id"]).withColumn("weight", weight))
-    tastes, members = _fit(purchases, count, seed)
-
+def _best_by_joins(bought: DataFrame, tastes: Lookup, members: Lookup, wanted: int) -> DataFrame:
+    """Each customer's list, from the tops of the groups' rankings."""
     ranked, depths = _rankings(tastes.rows)
     score = " + ".join(_each_group("share_{g} * exp(taste_{g})"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_name")
@@ -196,3 +214,31 @@ def recommend(
     rivals = _candidates(_sure_depths(bars, members, depths), ranked)
     best = best_of(rivals.union(draft.select(rivals.columns)))
     return best.select("customer_id", "position", "product_name")
+
+
+def recommend(
+    staged: DataFrame, wanted: int = 10, held_out_days: int = 0, seed: int = 0
+) -> DataFrame:
+    """For each known customer, the ``wanted`` best products that they have not bought.
+
+    The lists are those that scoring the whole catalogue would give, with ties decided by name.
+    Lines of the last ``held_out_days`` are treated as if they had not happened yet.
+    """
+    lines = customer_lines(staged).dropna(subset="product_name")
+    if held_out_days:
+        cutoff = F.date_sub(last_order_date(lines), held_out_days)
+        lines = lines.where(F.col("order_date") <= cutoff)
+    bought, count = pin_with(lines.select("customer_id", "product_name").distinct(), F.count("*"))
+    if not count or wanted < 1:
+        return bought.select("customer_id", F.lit(1).alias("position"), "product_name").limit(0)
+
+    prior = f"count(*) * {_PRIOR_PURCHASES / count}D"
+    start, histories = _first_credits(bought, prior, seed), None
+    if start.is_small:
+        names = start.rows.select("product_name").toArrow()[0].combine_chunks().sort()
+        histories = Histories.gather(bought, names, _WEIGHT)
+    tastes, members = _fit(bought, histories, start.rows, prior)
+    if not histories:
+        return _best_by_joins(bought, tastes, members, wanted)
+    shares = members.rows.select("customer_id", *_each_group("share_{g}"))
+    return histories.best_products(shares, tastes.rows.toArrow(), wanted)
