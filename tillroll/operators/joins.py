@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-from tillroll.runtime.scratch import pin_with
+from tillroll.runtime.scratch import pin, pin_with
 from tillroll.runtime.session import shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -18,6 +18,11 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _WORD_BYTES = 8
 _MIN_KEY_BUCKETS = 256
 
+# A sieve has a 64-bit word for so many bytes of its lookup, up to a size that is safe to broadcast.
+_BYTES_PER_SIEVE_WORD = 256
+_MAX_SIEVE_WORDS = 2**20
+_SIEVE_BITS_PER_KEY = 4
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -71,6 +76,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys as ``rows`` types them, so that both sides of a join agree on it."""
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+
+
 def _salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that cuts the hot keys of ``rows`` into pieces of ordinary size.
 
@@ -79,8 +89,7 @@ def _salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str
     holds, and ``side`` is copied to each piece, which at most doubles it.
     """
     buckets = max(shuffle_partitions(rows.sparkSession), _MIN_KEY_BUCKETS)
-    typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
-    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(buckets)).cast("int")
+    bucket = F.pmod(_key_hash(rows, keys), F.lit(buckets)).cast("int")
 
     sizes = dict(rows.groupBy(bucket).count().collect())
     fair_share = sum(sizes.values()) // buckets + 1
@@ -104,3 +113,46 @@ def join_lookup(
     if lookup.is_small:
         return join_on(rows, lookup.rows.hint("broadcast"), keys, how)
     return _salted_join(rows, lookup.rows, keys, how)
+
+
+def _sift(rows: DataFrame, lookup: Lookup, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a key of ``lookup``, and those that surely have none.
+
+    Each key sets a few bits in one word of a sieve (a Bloom filter). A row that misses one of its
+    bits has no match. A crowded sieve only lets more rows through.
+    """
+    words = min(lookup.size_bytes // _BYTES_PER_SIEVE_WORD + 1, _MAX_SIEVE_WORDS)
+    word = F.expr(f"shiftrightunsigned(_hash, 32) % {words}")
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_SIEVE_BITS_PER_KEY)
+    )
+
+    def hashed(side: DataFrame) -> DataFrame:
+        return side.withColumn("_hash", _key_hash(rows, keys)).withColumn("_word", word)
+
+    sieve = pin(hashed(lookup.rows).groupBy("_word").agg(F.expr(f"bit_or({bits}) AS _bits")))
+    tested = hashed(rows).join(sieve.hint("broadcast"), "_word", "left")
+    may_match = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    helpers = ("_hash", "_word", "_bits")
+    return tested.where(may_match).drop(*helpers), tested.where(~may_match).drop(*helpers)
+
+
+def join_sparse(
+    rows: DataFrame,
+    lookup: Lookup,
+    keys: Sequence[str] = (),
+    how: str = "inner",
+    after_shuffle: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """``join_lookup`` for wide rows of which most have no match. Those are never shuffled.
+
+    ``after_shuffle`` may lay out the rows that were.
+    """
+    if lookup.is_small:
+        return join_lookup(rows, lookup, keys, how)
+    suspects, others = _sift(rows, lookup, keys or lookup.rows.columns)
+    joined = join_lookup(suspects, lookup, keys, how)
+    joined = after_shuffle(joined).select(*(f"`{name}`" for name in joined.columns))
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(others, allowMissingColumns=True)

@@ -17,7 +17,7 @@ from tillroll.functions.dates import time_literal, utc_now
 from tillroll.functions.money import line_revenue, total
 from tillroll.operators.cleaning import cleaned_lines
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_sparse
 from tillroll.operators.uploads import ARRIVAL_ORDER, with_upload
 from tillroll.plans import loads, models, quarantine_review, setup
 from tillroll.plans.cleaning import clean_file_uploads
@@ -198,7 +198,7 @@ def warehouse_upsert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = with_upload(snapshot.table("raw_sales"), snapshot.table("uploads"))
     updated = loads.upsert_lines(sales, cleaned_lines(raw, run_time))
 
-    marked = join_lookup(
+    marked = join_sparse(
         sales.read().withColumns(loads.line_key_columns()),
         updated.narrowed(lambda keys: keys.withColumn("was_stored", F.lit(True))),
         loads.LINE_KEY,

@@ -27,7 +27,7 @@ from tillroll.errors import CheckFailed, UnfinishedChange, WriteConflict
 from tillroll.functions.dates import is_one_of
 from tillroll.operators.days import distinct_days
 from tillroll.operators.frames import conform, empty_frame
-from tillroll.operators.joins import Lookup, join_lookup
+from tillroll.operators.joins import Lookup, join_lookup, join_sparse
 from tillroll.runtime.actions import observed
 from tillroll.runtime.storage import Folder, unique_name
 
@@ -94,9 +94,8 @@ class FileTable:
     def join(
         self, rows: DataFrame, lookup: Lookup, keys: Sequence[str] = (), how: str = "inner"
     ) -> DataFrame:
-        """``join_lookup`` for rows on their way into the table: regrouped if it took a shuffle."""
-        joined = join_lookup(rows, lookup, keys, how)
-        return joined if lookup.is_small else self.regroup(joined)
+        """``join_sparse`` for rows on their way into the table. Shuffled ones are regrouped."""
+        return join_sparse(rows, lookup, keys, how, self.regroup)
 
     def before_change(self, change: Change) -> Change:
         """The change as it is to be stored, just before its files are swapped."""
