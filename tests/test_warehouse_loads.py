@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, fetch
 from tests.samples import PowerCut, data_files, frame, sale, sales_frame
 from tillroll import schemas
 from tillroll.operators.staging import staged_lines
-from tillroll.plans import warehouse_queries
+from tillroll.plans import facts, warehouse_queries
 from tillroll.plans.facts import FactLoadReport, load_facts
 from tillroll.plans.loads import LoadReport, load_dates, remove_copies, upsert_lines
 from tillroll.plans.setup import set_up
@@ -146,6 +146,33 @@ def test_replaced_facts_get_the_next_keys_wherever_a_load_stops(spark, warehouse
     assert warehouse.fact.greatest_key() == 4
 
 
+@pytest.mark.parametrize("copies, stored_batches", [(3, 0), (9, 1)])
+def test_a_batch_of_facts_is_copied_only_if_one_day_of_a_region_overfills_a_task(
+    spark, warehouse, monkeypatch, copies, stored_batches
+):
+    kept, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda *call: kept.append(call) or keep(*call))
+    monkeypatch.setattr(facts, "ROWS_PER_TASK", 7, raising=False)
+    days, regions = ["2024-01-09", "2024-02-01", "2024-01-02"], ["North", "", None]
+    rows = [sale(day, region=region) for day in days for region in regions] * copies
+    lines = staged_lines(sales_frame(spark, rows))
+    assert load_facts(warehouse.fact, lines) == FactLoadReport(1, len(rows), 0)
+    assert len(kept) == stored_batches
+    assert_same_rows(warehouse.fact.read().select("sale_key"), zip(range(1, len(rows) + 1)))
+    assert_same_rows(warehouse.fact.read().drop("sale_key"), lines.select(schemas.FACT.names[1:]))
+
+
+def test_other_lines_for_the_days_of_a_stopped_fact_load_are_loaded(spark, warehouse, cut_power):
+    def load(order_id):
+        load_facts(warehouse.fact, staged_lines(sales_frame(spark, [sale(order_id=order_id)])))
+
+    cut_power(1)
+    with pytest.raises(PowerCut):
+        load("first")
+    load("second")
+    assert_same_rows(warehouse.fact.read().select("sale_key", "order_id"), [(2, "second")])
+
+
 def test_keys_of_a_withdrawn_day_are_never_used_again(spark, warehouse):
     lines = staged_lines(sales_frame(spark, [sale()] * 2))
     load_facts(warehouse.fact, lines)

@@ -6,21 +6,34 @@ import logging
 from collections.abc import Collection
 from dataclasses import astuple, dataclass
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.errors import CheckFailed
 from tillroll.functions.dates import is_one_of
-from tillroll.operators.days import dated, distinct_days, undated_count
-from tillroll.operators.sequencing import number_stored_rows
+from tillroll.functions.integers import quotient
+from tillroll.operators.days import dated, distinct_days
+from tillroll.operators.frames import conform, sum_or_zero
+from tillroll.operators.joins import Lookup, as_lookup, join_lookup, lookup_with
+from tillroll.operators.sequencing import bucket_offsets, number_stored_rows
 from tillroll.quality.constraints import distinct_numbers
-from tillroll.runtime.actions import observed
 from tillroll.runtime.scratch import Scratch
-from tillroll.sources.warehouse import FactTable
+from tillroll.sources.file_table import Change
+from tillroll.sources.warehouse import MIN_ROWS_PER_TASK, FactTable
 
 log = logging.getLogger(__name__)
 
+# About so many new facts are sorted and numbered by one task.
+ROWS_PER_TASK = 1_000_000
+
+# A cell is one region's lines of one day. They lie side by side in the table.
+_CELL = ("region", "order_date")
+
+# The bits of ``monotonically_increasing_id`` that count the rows of a task.
+_PLACE_IN_TASK = 2**33 - 1
+
 
 @dataclass(frozen=True)
 class FactLoadReport:
@@ -31,6 +44,57 @@ class FactLoadReport:
     undated_rows: int
 
 
+class _RangeWriter(FactTable):
+    """Numbers a batch while it is written, so that it needs neither a copy nor a sample.
+
+    The batch's cells are lined up as the table orders them, and cut into ranges. Their sizes give
+    each range its first key. One task writes a range and counts on from there, so a task that is
+    run again hands out the same set of keys.
+    """
+
+    def __init__(self, fact: FactTable, first_key: int, row_count: int):
+        super().__init__(fact.spark, fact.folder.path)
+        per_core = row_count // self.spark.sparkContext.defaultParallelism + 1
+        self.first_key = first_key
+        self.range_rows = min(max(per_core, MIN_ROWS_PER_TASK), ROWS_PER_TASK)
+        self.ranges = row_count // self.range_rows + 1
+
+    def number(self, lines: DataFrame, cells: Lookup) -> Change:
+        """Prepare the dated ``lines``, which ``cells`` has counted, under consecutive keys."""
+        by_month = dated(cells.rows).withColumns(self.derived_partitions())
+        offsets = bucket_offsets(by_month, [*self.partition_by, *_CELL], weight="lines")
+        its_range = Window.partitionBy(quotient(F.col("offset"), self.range_rows))
+        first_key = F.min("offset").over(its_range) + self.first_key
+        starts = as_lookup(offsets.select(*_CELL, first_key.alias("sale_key")))
+        return self.prepare(join_lookup(lines, starts, _CELL, "left"))
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        its_range = quotient(F.col("sale_key") - self.first_key, self.range_rows)
+        return rows.repartitionById(self.ranges, its_range.cast("int"))
+
+    def completed(self, rows: DataFrame) -> DataFrame:
+        place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_TASK)
+        return rows.withColumn("sale_key", F.col("sale_key") + place)
+
+
+def _count_cells(staged: DataFrame) -> tuple[Lookup, list[date], int, int, int]:
+    """The ``lines`` of each cell; then the days, the undated and dated rows, the largest cell."""
+    dated_lines = F.when(F.col("order_date").isNotNull(), F.col("lines"))
+    return lookup_with(
+        staged.groupBy(*_CELL).agg(F.count("*").alias("lines")),
+        distinct_days(),
+        sum_or_zero("lines") - sum_or_zero(dated_lines),
+        sum_or_zero(dated_lines),
+        F.coalesce(F.max(dated_lines), F.lit(0)),
+    )
+
+
+def _checksum(fact: FactTable, lines: DataFrame) -> Decimal | None:
+    """A figure for what the table holds of ``lines``, whatever their order and their keys."""
+    values = conform(lines, fact.schema).drop("sale_key")
+    return values.agg(F.sum(F.xxhash64(*values.columns).cast("decimal(38, 0)"))).first()[0]
+
+
 def load_facts(
     fact: FactTable, staged: DataFrame, also_replace: Collection[date] = (), name: str | None = None
 ) -> FactLoadReport:
@@ -48,18 +112,24 @@ def load_facts(
     if name and (earlier := fact.applied(name)):
         return FactLoadReport(*earlier.notes["report"])
 
-    checksum = F.sum(F.xxhash64(*staged.columns).cast("decimal(38, 0)"))
-    staged, figures = observed(staged, distinct_days(), undated_count(), checksum.cast("string"))
-    with Scratch(fact.spark) as scratch:
-        batch = scratch.keep(dated(staged))
-        days, undated_rows, checksum = figures()
-        days = sorted({*days, *also_replace})
-        identity = [checksum, *map(date.isoformat, days)]
-        if finished and finished.notes.get("batch") == identity:
+    cells, days, undated_rows, dated_rows, largest = _count_cells(staged)
+    days = sorted({*days, *also_replace})
+    identity = list(map(date.isoformat, days))
+    if finished and finished.notes.get("batch") == identity:
+        if _checksum(fact, fact.read_dates(days)) == _checksum(fact, dated(staged)):
             return FactLoadReport(*finished.notes["report"])
-        greatest_key = fact.greatest_key()
-        change = fact.prepare(number_stored_rows(batch, "sale_key", greatest_key + 1))
 
+    greatest_key = fact.greatest_key()
+    if cells.is_small and largest <= ROWS_PER_TASK:
+        change = _RangeWriter(fact, greatest_key + 1, dated_rows).number(dated(staged), cells)
+    else:
+        # Only a stored copy tells apart the rows of a cell that several tasks have to share.
+        with Scratch(fact.spark) as scratch:
+            batch = scratch.keep(dated(staged))
+            change = fact.prepare(number_stored_rows(batch, "sale_key", greatest_key + 1))
+
+    if change.new_rows != dated_rows:
+        raise CheckFailed(f"the batch changed from {dated_rows} to {change.new_rows} rows")
     if undated_rows:
         log.warning("left out %d staged rows without an order date", undated_rows)
     if repeats := change.new_rows - distinct_numbers(fact.preview(change), "sale_key"):

@@ -72,6 +72,10 @@ class FileTable:
         self.spark = spark
         self.folder = Folder(spark, path)
 
+    def completed(self, rows: DataFrame) -> DataFrame:
+        """Each writing task's sorted rows, as they are to be stored."""
+        return rows
+
     def derived_partitions(self) -> dict[str, Column]:
         """Whole-number partition columns that are computed from the rows, not part of them."""
         return {}
@@ -237,6 +241,7 @@ class FileTable:
         content, figures = observed(content, F.count("*"), *map(F.count, self.required))
         if self.sort_by:
             content = content.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        content = self.completed(content)
         writer = content.write.partitionBy(*self.partition_by).options(**self.write_options)
         writer.save(self.folder.locate(f"{folder}/new"), self.file_format, mode="append")
 

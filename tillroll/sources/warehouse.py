@@ -29,7 +29,9 @@ REJECTED_SALES_TABLE = "staging.rejected_sales"
 
 _MONTH = schemas.struct(order_month=schemas.INT)
 _USED_KEYS = "_used_keys"
-_MIN_ROWS_PER_TASK = 20_000
+
+# Fewer rows are not worth a task and a file of their own.
+MIN_ROWS_PER_TASK = 20_000
 
 
 def _year_and_month(day: str) -> Column:
@@ -178,7 +180,7 @@ class FactTable(DatedTable):
         ranges of a much-repeated line. Rows with equal keys are told apart by their task.
         """
         row_count, cores = rows.count(), self.spark.sparkContext.defaultParallelism
-        ranges = max(row_count // ROWS_PER_FILE, min(row_count // _MIN_ROWS_PER_TASK, cores), 1)
+        ranges = max(row_count // ROWS_PER_FILE, min(row_count // MIN_ROWS_PER_TASK, cores), 1)
         order = (*self.partition_by, *self.sort_by, "_task")
         tagged = rows.withColumn("_task", F.spark_partition_id())
         return tagged.repartitionByRange(ranges, *order).drop("_task")
