@@ -7,11 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import as_lookup, join_lookup
+from tillroll.operators.joins import Lookup, as_lookup, join_lookup
 
 # Uploads are ordered by these columns; the id only breaks ties in time.
 ARRIVAL_ORDER = ("uploaded_at", "upload_id")
 
+# Up to so many upload ids are spelled out in a filter. It saves work and changes no result.
+_MAX_IDS_IN_FILTER = 10_000
+
+
+def lines_of_uploads(raw: DataFrame, uploads: Lookup) -> DataFrame:
+    """The rows of these ``uploads``, with their columns.
+
+    Spark moves later filters, such as the gate, ahead of a join. Named in a filter of their own,
+    the uploads are picked first, and the scan can skip the parts of files that have none of them.
+    """
+    ids = uploads.rows.select("upload_id").dropna().limit(_MAX_IDS_IN_FILTER + 1).collect()
+    if 0 < len(ids) <= _MAX_IDS_IN_FILTER:
+        raw = raw.where(f"upload_id IN ({', '.join(f'{it}L' for (it,) in ids)})")
+    return join_lookup(raw, uploads, ["upload_id"])
+
 
 def with_upload(raw: DataFrame, uploads: DataFrame) -> DataFrame:
     """The rows of listed uploads, with their ``source_file`` and ``uploaded_at``."""

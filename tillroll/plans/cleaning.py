@@ -17,7 +17,7 @@ from tillroll.errors import CheckFailed
 from tillroll.operators.cleaning import cleaned_lines, rejected_lines
 from tillroll.operators.days import distinct_days
 from tillroll.operators.joins import Lookup, as_lookup, join_lookup
-from tillroll.operators.uploads import latest_upload, with_upload
+from tillroll.operators.uploads import latest_upload, lines_of_uploads, with_upload
 from tillroll.runtime.actions import observed, side_by_side
 from tillroll.runtime.scratch import Scratch
 from tillroll.sources.lake import Lake, Quarantine
@@ -107,7 +107,7 @@ def clean_file_uploads(
     stored = lake.files.read().select(*offered.columns)
     latest = latest_upload(offered.union(stored), per=["source_file"])
     current = as_lookup(latest.join(offered, "upload_id", "left_semi"))
-    lines = join_lookup(raw, current, ["upload_id"])
+    lines = lines_of_uploads(raw, current)
     return store_batch(lines, current, ["source_file"], lake, processed_at)
 
 
