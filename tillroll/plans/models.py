@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -63,11 +63,11 @@ def build_mart(warehouse: Warehouse, mart: Mart, staged: DataFrame) -> DataFrame
     return warehouse.mart(mart.name).replace(mart.build(staged))
 
 
-def build_models(warehouse: Warehouse) -> None:
+def build_models(warehouse: Warehouse, only: Sequence[Mart] = MARTS) -> None:
     """Define the staging view, then build the marts, which depend on nothing else."""
     warehouse.staging_view()
     staged = warehouse.staged()
-    side_by_side(warehouse.spark, *(partial(build_mart, warehouse, mart, staged) for mart in MARTS))
+    side_by_side(warehouse.spark, *(partial(build_mart, warehouse, mart, staged) for mart in only))
 
 
 def model_tests(warehouse: Warehouse) -> DataFrame:

@@ -30,6 +30,7 @@ from tillroll.plans.models import (
 from tillroll.runtime.actions import side_by_side
 from tillroll.runtime.scratch import pin
 from tillroll.schemas import DAILY_SUMMARY, DAILY_SUMMARY_KEY
+from tillroll.sources.versioned_table import Version
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -140,6 +141,19 @@ def _refresh_facts(warehouse: Warehouse, loaded: Collection[date], name: str | N
     load_facts(warehouse.fact, lines, also_replace=loaded, name=name)
 
 
+def _rebuild_customer_tables(warehouse: Warehouse, staged: DataFrame) -> Version:
+    """Store the customer months. From them, build the cohort mart and stage the first purchases."""
+    warehouse.customer_months.overwrite(marts.customer_months(staged))
+    months = warehouse.customer_months.read()
+    firsts = marts.first_purchases(months.withColumnRenamed("month", "order_date"))
+    first_purchases, _ = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.first_purchase.stage(firsts),
+        lambda: warehouse.mart(COHORT_MART.name).replace(marts.cohorts_of_months(months)),
+    )
+    return first_purchases
+
+
 def rebuild_warehouse(
     warehouse: Warehouse, loaded: Collection[date] = (), name: str | None = None
 ) -> None:
@@ -155,11 +169,10 @@ def rebuild_warehouse(
         facts = partial(load_facts, warehouse.fact, staged, loaded, name)
     first_purchases, *_ = side_by_side(
         warehouse.spark,
-        lambda: warehouse.first_purchase.stage(marts.first_purchases(staged)),
-        lambda: build_models(warehouse),
+        lambda: _rebuild_customer_tables(warehouse, staged),
+        lambda: build_models(warehouse, only=(REGION_MART, PRODUCT_MART)),
         facts,
         lambda: store_daily_summary(warehouse.daily_summary, marts.daily_summary(staged)),
-        lambda: warehouse.customer_months.overwrite(marts.customer_months(staged)),
     )
     warehouse.first_purchase.publish(first_purchases)
 
