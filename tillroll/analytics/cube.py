@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
@@ -13,39 +15,62 @@ from tillroll.operators.frames import union_all
 DIMENSION_BITS = {"month": 4, "region": 2, "category": 1}
 _CELL = ("rolled_up", *DIMENSION_BITS)
 
+# The dimensions that a subtotal keeps are always the first few of one of these orders.
+_SORT_ORDERS = (("month", "region", "category"), ("region", "category"), ("category", "month"))
+
+# A task sorts the cells of about this many lines. More lines make more tasks, not larger ones.
+LINES_PER_TASK = 1_000_000
+
 
-def _count_in_subtotals(lines: DataFrame, member: str, name: str, **sums: Column) -> DataFrame:
+def _first_in_subtotals(member: str) -> dict[int, Column]:
+    """By ``rolled_up``: whether a row is the one that counts its member in that subtotal."""
+    firsts = {}
+    for order in _SORT_ORDERS:
+        in_order = Window.partitionBy(member).orderBy(*order)
+        rolled_up, is_first = sum(DIMENSION_BITS.values()), F.row_number().over(in_order) == 1
+        firsts.setdefault(rolled_up, is_first)
+        for column in order:
+            rolled_up -= DIMENSION_BITS[column]
+            is_first |= ~F.lag(column).over(in_order).eqNullSafe(F.col(column))
+            firsts[rolled_up] = is_first
+    return firsts
+
+
+def _count_in_subtotals(
+    lines: DataFrame, tasks: int, member: str, name: str, **sums: Column
+) -> DataFrame:
     """Count the distinct ``member`` values of all eight subtotals, and add up ``sums``.
 
-    A plain cube would shuffle each line eight times per distinct count. Here a member's cells, each
-    reduced to one row, are brought together first; the eightfold copies then merge in place.
+    A plain cube would hold each member's cells eight times. Here they are sorted, and one of them
+    is marked for each subtotal. Marks can be added up, so only the cells' totals are copied.
     """
     cells = lines.groupBy(member, *DIMENSION_BITS).agg(
         F.count("*"), *(F.sum(values).alias(column) for column, values in sums.items())
     )
-    subsets = F.explode(F.sequence(F.lit(0), F.lit(sum(DIMENSION_BITS.values()))))
+    marks = {f"first_{bits}": mark for bits, mark in sorted(_first_in_subtotals(member).items())}
     blanked = {
         column: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(column))
         for column, bit in DIMENSION_BITS.items()
     }
-    carried = [F.sum(column).alias(column) for column in sums]
+    counts = F.array(*map(F.count_if, marks)).alias("counts")
     return (
-        cells.repartition(member)
-        .withColumn("rolled_up", subsets)
+        cells.repartition(tasks, member)
+        .withColumns(marks)
+        .groupBy(*DIMENSION_BITS)
+        .agg(counts, *(F.sum(column).alias(column) for column in sums))
+        .select(*DIMENSION_BITS, *sums, F.posexplode("counts").alias("rolled_up", name))
         .withColumns(blanked)
-        .groupBy(member, *_CELL)
-        .agg(F.count("*"), *carried)
-        .groupBy(*_CELL)
-        .agg(F.count("*").alias(name), *carried)
     )
 
 
 def subtotals(staged: DataFrame) -> DataFrame:
     """Orders, customers, units and revenue for every subset of month, region and category."""
     lines = staged.withColumn("month", month_start("order_date"))
-    orders = _count_in_subtotals(lines, "order_id", "orders")
+    cores = staged.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(staged.count() / LINES_PER_TASK), cores)
+    orders = _count_in_subtotals(lines, tasks, "order_id", "orders")
     customers = _count_in_subtotals(
-        lines, "customer_id", "customers", units=F.col("quantity"), cents=to_cents("revenue")
+        lines, tasks, "customer_id", "customers", units=F.col("quantity"), cents=to_cents("revenue")
     )
     return (
         union_all([orders, customers])
